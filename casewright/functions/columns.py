@@ -42,14 +42,14 @@ def columns_of_kind(rows: DataFrame, kind: str, exclude: Collection[str] = ()) -
 
 def as_number(name: str) -> Column:
     """A numeric column as a double, with NaN and the infinities as null."""
-    value = column(name).cast("double")
+    value = f"double({quoted(name)})"
     # Spark orders NaN above infinity, so this one comparison rules out all three.
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.expr(f"if(abs({value}) < double('inf'), {value}, null)")
 
 
 def as_text(name: str) -> Column:
     """A column as text, unchanged if it is text already."""
-    return column(name).cast("string")
+    return F.expr(f"string({quoted(name)})")
 
 
 def is_missing(field: T.StructField) -> Column:

@@ -16,8 +16,8 @@ from casewright.models.preparation import Preparation
 from casewright.models.settings import Settings
 from casewright.models.softmax import with_softmax
 from casewright.models.training_set import LABEL, WEIGHT, TrainingSet
+from casewright.operators.counts import stack
 from casewright.operators.lookup import Lookup
-from casewright.operators.profile import stack
 from casewright.sources.files import Files
 from casewright.sources.workspace import stage
 

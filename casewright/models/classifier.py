@@ -19,16 +19,16 @@ from casewright.models.settings import (
     SUPPORT_VECTORS,
     Settings,
 )
-from casewright.models.training_set import Problem, TrainingSet, training_set
-from casewright.models.trees import TreeScorer
+from casewright.models.training_set import Problem, TrainingSet, collapse, training_set
+from casewright.models.trees import ForestScorer, TreeScorer
+from casewright.operators.counts import stack
 from casewright.operators.evaluation import ACTUAL, PREDICTED
-from casewright.operators.profile import stack
 from casewright.session import map_together
 from casewright.sources.files import Files
 
 _SCORERS = {
     DECISION_TREE: TreeScorer,
-    RANDOM_FOREST: TreeScorer,
+    RANDOM_FOREST: ForestScorer,
     LINEAR_MODEL: LinearScorer,
     SUPPORT_VECTORS: LinearScorer,
     NAIVE_BAYES: BayesScorer,
@@ -47,7 +47,7 @@ class Classifier:
     label_type: str
     settings: Settings
     n_trained: int
-    scorer: TreeScorer | LinearScorer | BayesScorer
+    scorer: TreeScorer | ForestScorer | LinearScorer | BayesScorer
 
     @classmethod
     def fit(cls, data: TrainingSet, settings: Settings) -> "Classifier":
@@ -118,7 +118,7 @@ class Classifier:
 
 def train(rows: DataFrame, problem: Problem, settings: Settings) -> Classifier:
     """Learn the fills and the preparation from ``rows``, and a model from the labelled ones."""
-    with training_set(rows, problem) as data:
+    with training_set(collapse(rows, problem), problem) as data:
         return Classifier.fit(data, settings)
 
 
@@ -126,7 +126,7 @@ def train_many(
     rows: DataFrame, problem: Problem, settings: Mapping[str, Settings]
 ) -> dict[str, Classifier]:
     """Train several models side by side. The rows are read and prepared once for all of them."""
-    with training_set(rows, problem) as data:
+    with training_set(collapse(rows, problem), problem) as data:
         models = map_together(rows.sparkSession, partial(Classifier.fit, data), settings.values())
     return dict(zip(settings, models))
 

@@ -1,6 +1,7 @@
 """Choosing a tree's depth by cross-validation over folds that the case id decides."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from casewright.functions.columns import column
 from casewright.functions.hashing import hash_bucket
-from casewright.models.classifier import train
+from casewright.models.classifier import Classifier
 from casewright.models.inspection import ancestor, with_leaf_path
 from casewright.models.settings import DECISION_TREE, Settings
-from casewright.models.training_set import Problem
+from casewright.models.training_set import WEIGHT, Problem, collapse, training_set
 from casewright.session import map_together
 from casewright.sources.tables import local_table
 
@@ -29,33 +30,33 @@ def cross_validate_depths(
     take no part.
 
     Trees grow greedily, so a shallow tree is the top of a deeper one. Only the deepest is trained
-    for each fold, and one last scan, which counts the cases in each leaf, scores every depth.
+    for each fold, and counting the cases in its leaves scores every depth. The cases are read once.
     """
     spark, folds = cases.sparkSession, range(n_folds)
-    fold = hash_bucket(column(problem.id_col), n_folds)
-    rows = problem.labelled(problem.view(cases)).where(column(problem.id_col).isNotNull())
+    case_id = column(problem.id_col)
+    rows = problem.labelled(cases).where(case_id.isNotNull())
+    weighted = collapse(rows, problem, keep=[hash_bucket(case_id, n_folds).alias("_fold")])
     deepest = Settings(DECISION_TREE, impurity=impurity, max_depth=max(depths))
-    trees = map_together(spark, lambda k: train(rows.where(fold != k), problem, deepest), folds)
 
-    paths = [f"_path_{k}" for k in folds]
-    routed = rows.withColumn("_own_fold", fold)
-    for tree, path in zip(trees, paths):
-        routed = with_leaf_path(tree, routed, path)
-    held_out = F.col("_own_fold") == F.col("fold")
-    per_leaf = (
-        routed.select(
-            "_own_fold",
+    def leaf_counts(fold: int) -> DataFrame:
+        held_out = F.col("_fold") == fold
+        with training_set(weighted.where(~held_out), problem) as data:
+            tree = Classifier.fit(data, deepest)
+        return with_leaf_path(tree, weighted, "_path").select(
+            F.lit(fold).alias("fold"),
+            F.col("_path").alias("path"),
             problem.class_index().alias("class_index"),
-            F.posexplode(F.array(paths)).alias("fold", "path"),
+            F.when(~held_out, F.col(WEIGHT)).alias("n_trained"),
+            F.when(held_out, F.col(WEIGHT)).alias("n_cases"),
         )
-        .groupBy("fold", "path", "class_index")
-        .agg(F.count_if(~held_out).alias("n_trained"), F.count_if(held_out).alias("n_cases"))
-    )
 
     sizes = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_trained", "n_cases")]
     majority = F.struct("n_trained", -F.col("class_index"))
     per_node = (
-        per_leaf.withColumn("max_depth", F.explode(F.lit(list(depths))))
+        reduce(DataFrame.union, map_together(spark, leaf_counts, folds))
+        .groupBy("fold", "path", "class_index")
+        .agg(*sizes)
+        .withColumn("max_depth", F.explode(F.lit(list(depths))))
         .withColumn("node", ancestor(F.col("path"), F.col("max_depth")))
         .groupBy("max_depth", "fold", "node", "class_index")
         .agg(*sizes)

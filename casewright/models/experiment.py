@@ -15,7 +15,7 @@ from casewright.operators.evaluation import accuracy, confusion_matrix, confusio
 from casewright.operators.ledger import Ledger
 from casewright.operators.split import BUILD, FULL, HashSplit
 from casewright.session import run_together
-from casewright.sources.tables import local_table
+from casewright.sources.tables import local_table, spread
 from casewright.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ class Experiment:
         self.ledger = Ledger(workspace)
         split = split or HashSplit(problem.id_col)
         self.cases = problem.view(cases)
-        self.build, self.holdout = split.build(self.cases), split.holdout(self.cases)
+        self.build, self.holdout = split.build(self.cases), spread(split.holdout(self.cases))
         self._spark = workspace.spark
 
     def compare(self, settings: Mapping[str, Settings]) -> dict[str, Classifier]:

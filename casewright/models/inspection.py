@@ -10,7 +10,9 @@ from casewright.functions.arithmetic import sum_if
 from casewright.functions.columns import column
 from casewright.functions.literals import literal
 from casewright.models.classifier import Classifier
-from casewright.operators.profile import value_counts
+from casewright.models.training_set import WEIGHT
+from casewright.models.trees import features_of
+from casewright.operators.counts import value_counts
 from casewright.sources.tables import local_table
 
 ROOT = "T"
@@ -30,6 +32,7 @@ class Node(NamedTuple):
 
 
 _NODES = "node_path string, split_column string, threshold double, left_indexes array<int>"
+_STEPS = "array<struct<feature int, threshold double, subset array<double>, left int, right int>>"
 
 
 def nodes(tree: Classifier) -> list[Node]:
@@ -56,10 +59,35 @@ def nodes(tree: Classifier) -> list[Node]:
 
 
 def with_leaf_path(tree: Classifier, rows: DataFrame, output: str) -> DataFrame:
-    """``rows`` with the path of the leaf that a decision tree sends each to."""
-    paths = [node.node_path for node in nodes(tree) if node.split_column is None]
-    path = literal(paths, "array<string>")[F.col("_leaf")]
-    return tree.scorer.leaves(rows, "_leaf").select(*map(column, rows.columns), path.alias(output))
+    """``rows`` with the path of the leaf that a decision tree sends each to.
+
+    The tree is a constant array, in which a row's node moves down one step per projection. This is
+    many times faster than MLlib's leaf column, and the plan grows only with the depth.
+    """
+    found, predictors = nodes(tree), tree.preparation.predictors
+    index_of = {node.node_path: index for index, node in enumerate(found)}
+    steps = [
+        {
+            "feature": predictors.index(node.split_column) if node.split_column else 0,
+            "threshold": node.threshold,
+            "subset": node.left_indexes,
+            "left": index_of.get(node.node_path + "L", index),
+            "right": index_of.get(node.node_path + "R", index),
+        }
+        for index, node in enumerate(found)
+    ]
+    step = literal(steps, _STEPS)[F.col("_node")]
+    value = F.col("_values")[step["feature"]]
+    goes_left = F.coalesce(value <= step["threshold"], F.array_contains(step["subset"], value))
+    child = F.when(goes_left, step["left"]).otherwise(step["right"])
+
+    routed, features = features_of(rows, tree.preparation)
+    values = F.array([feature.cast("double") for feature in features.values()])
+    routed = routed.withColumns({"_values": values, "_node": F.lit(0)})
+    for _ in range(max(map(len, index_of)) - len(ROOT)):
+        routed = routed.withColumn("_node", child)
+    path = literal(list(index_of), "array<string>")[F.col("_node")]
+    return routed.select(*map(column, rows.columns), path.alias(output))
 
 
 def ancestor(path: Column, depth: Column) -> Column:
@@ -115,7 +143,8 @@ def log_odds_coefficients(model: Classifier, rows: DataFrame) -> DataFrame:
         raise ValueError("log odds need exactly two classes")
     intercept, numbers, categories = model.scorer.terms(1)
     plain = [("intercept", None, intercept), *((name, None, c) for name, c in numbers.items())]
-    terms = local_table(rows.sparkSession, plain, "term string, category string, coefficient double")
+    schema = "term string, category string, coefficient double"
+    terms = local_table(rows.sparkSession, plain, schema)
 
     filled = model.preparation.fills.apply(model.problem.labelled(rows))
     trained = value_counts(filled, list(categories)).withColumnRenamed("value", "key")
@@ -139,7 +168,7 @@ def bayes_likelihoods(model: Classifier) -> DataFrame:
 
 
 def predictor_importance(forest: Classifier, rows: DataFrame) -> DataFrame:
-    """Rank the predictors of a tree or forest by how much it relies on them.
+    """Rank the predictors of a forest by how much it relies on them.
 
     ``importance`` is a predictor's share of the impurity that the splits removed, and decides the
     ``place``. That measure favours predictors with many values, so ``accuracy_loss`` gives a second
@@ -147,13 +176,17 @@ def predictor_importance(forest: Classifier, rows: DataFrame) -> DataFrame:
     takes its fill throughout. A predictor that is low on both can be dropped.
     """
     problem, names = forest.problem, forest.preparation.predictors
-    variants = problem.labelled(rows).withColumn("_withheld", F.explode(F.lit([None, *names])))
+    weighted = problem.labelled(rows).withColumn(WEIGHT, F.lit(1))
+    merged = forest.scorer.levels.collapse(weighted, keep=[problem.target])
+    variants = merged.repartition(rows.sparkSession.sparkContext.defaultParallelism).withColumn(
+        "_withheld", F.explode(F.lit([None, *names]))
+    )
     kept = {name: F.when(~F.col("_withheld").eqNullSafe(name), column(name)) for name in names}
     is_correct = F.col("predicted_value") == column(problem.target)
     accuracies = (
         forest.predict(variants.withColumns(kept))
         .groupBy(F.col("_withheld").alias("predictor"))
-        .agg(F.avg(is_correct.cast("double")).alias("accuracy"))
+        .agg((sum_if(is_correct, WEIGHT) / F.sum(WEIGHT)).alias("accuracy"))
     )
     with_all = F.max(F.when(F.col("predictor").isNull(), F.col("accuracy")))
     loss = with_all.over(Window.partitionBy()) - F.col("accuracy")

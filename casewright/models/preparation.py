@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from casewright.functions.binning import equal_width_bin
 from casewright.functions.columns import NUMERIC, OTHER, TEXT, as_number, column, columns_of_kind
 from casewright.functions.literals import literal
+from casewright.operators.counts import most_frequent, value_counts
 from casewright.operators.impute import Fills
 from casewright.operators.lookup import INLINE_ENTRIES, Lookup
 from casewright.operators.ordering import ascending, number_rows
-from casewright.operators.profile import summarize_counts, value_counts
 from casewright.session import run_together
 from casewright.sources.files import Files
 from casewright.sources.tables import local_table
@@ -58,16 +58,20 @@ class Preparation:
 
     @classmethod
     def learn(
-        cls, rows: DataFrame, predictors: Sequence[str], inline_entries: int = INLINE_ENTRIES
+        cls,
+        rows: DataFrame,
+        predictors: Sequence[str],
+        weight: str | None = None,
+        inline_entries: int = INLINE_ENTRIES,
     ) -> "Preparation":
-        """Learn from all of ``rows``, whatever their labels."""
-        rows = rows.select([column(name) for name in predictors])
-        if unusable := columns_of_kind(rows, OTHER):
+        """Learn from all ``rows``. With ``weight``, a row counts as often as that column says."""
+        chosen = rows.select([column(name) for name in predictors])
+        if unusable := columns_of_kind(chosen, OTHER):
             raise TypeError(f"predictors must be numbers or text: {', '.join(unusable)}")
         numbers, (texts, categories) = run_together(
             rows.sparkSession,
-            lambda: _learn_numbers(rows),
-            lambda: _learn_texts(rows, inline_entries),
+            lambda: _learn_numbers(rows, columns_of_kind(chosen, NUMERIC), weight),
+            lambda: _learn_texts(rows, columns_of_kind(chosen, TEXT), weight, inline_entries),
         )
         return cls(numbers, texts, Lookup(categories, inline_entries))
 
@@ -155,24 +159,30 @@ class Preparation:
         return rows.select(column(id_col), *(self.bin(n).alias(f"{n}_bin") for n in self.numbers))
 
 
-def _learn_numbers(rows: DataFrame) -> dict[str, NumberStats]:
-    names = columns_of_kind(rows, NUMERIC)
+def _learn_numbers(
+    rows: DataFrame, names: Sequence[str], weight: str | None
+) -> dict[str, NumberStats]:
     if not names:
         return {}
-    summaries = []
-    for name in names:
-        value = as_number(name)
-        # Filled values sit on the mean: they add to the count, but not to the squared distances.
-        variance = F.var_pop(value) * F.count(value) / (F.count("*") - 1)
-        std = F.when(F.min(value) < F.max(value), F.sqrt(variance)).otherwise(0.0)
-        summaries.append(F.array(F.avg(value), std, F.min(value), F.max(value)))
-    (found,) = rows.agg(*summaries).collect()
-    return {name: NumberStats(*summary) for name, summary in zip(names, found)}
-
-
-def _learn_texts(rows: DataFrame, inline_entries: int) -> tuple[dict[str, TextStats], DataFrame]:
-    names = columns_of_kind(rows, TEXT)
-    counts = value_counts(rows, names)
+    stacked = F.posexplode(F.array([as_number(name) for name in names])).alias("position", "value")
+    cells = rows.select((F.col(weight) if weight else F.lit(1)).alias("times"), stacked)
+    times, value = F.col("times"), F.col("value")
+    mean = F.sum(times * value) / F.sum(F.when(value.isNotNull(), times))
+    # The weighted sum of squared distances from the mean, in one pass and without subtracting large
+    # squares. Filled values sit on the mean, so they add to the count only.
+    spread = F.covar_pop(times * value, value) - mean * F.covar_pop(times, value)
+    variance = F.greatest(F.count(value) * spread, F.lit(0.0)) / (F.sum(times) - 1)
+    std = F.when(F.min(value) < F.max(value), F.sqrt(variance)).otherwise(0.0)
+    per_column = cells.groupBy("position").agg(mean, std, F.min(value), F.max(value)).collect()
+    stats = dict.fromkeys(names, NumberStats(None, 0.0, None, None))
+    stats.update((names[position], NumberStats(*found)) for position, *found in per_column)
+    return stats
+
+
+def _learn_texts(
+    rows: DataFrame, names: Sequence[str], weight: str | None, inline_entries: int
+) -> tuple[dict[str, TextStats], DataFrame]:
+    counts = value_counts(rows, names, weight)
     fetched = counts.limit(inline_entries + 1).collect()
     if len(fetched) <= inline_entries:
         return _number_few(rows.sparkSession, fetched, names)
@@ -192,8 +202,9 @@ def _number_few(
 
 def _number_many(counts: DataFrame, names: Sequence[str]) -> tuple[dict[str, TextStats], DataFrame]:
     """The same for categories that are too many to fetch: they are sorted on the cluster."""
-    profile = {row.column_name: row for row in summarize_counts(counts, names).collect()}
-    stats = {name: TextStats(profile[name].top, profile[name].n_unique) for name in names}
+    per_column = counts.groupBy("column_name").agg(most_frequent(), F.count("*")).collect()
+    stats = dict.fromkeys(names, TextStats(None, 0))
+    stats.update((name, TextStats(mode, n_categories)) for name, mode, n_categories in per_column)
     sizes = (stats[name].n_categories for name in sorted(names))
     first_row = literal(dict(zip(sorted(names), accumulate(sizes, initial=1))), "map<string,long>")
     numbered = number_rows(counts.drop("n_rows"), [ascending("column_name"), ascending("value")])

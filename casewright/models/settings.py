@@ -47,21 +47,28 @@ class Settings:
     max_depth: int = 5
     n_trees: int = 20
 
+    def __post_init__(self) -> None:
+        if self.algorithm not in ALGORITHMS:
+            raise ValueError(f"algorithm {self.algorithm!r} is none of {', '.join(ALGORITHMS)}")
+
+    @classmethod
+    def from_pairs(cls, pairs: Mapping[str, str | int | None]) -> "Settings":
+        """The settings that sound names and values stand for. Absent ones keep their defaults."""
+        impurity = pairs.get("TREE_IMPURITY_METRIC") or cls.impurity
+        return cls(
+            algorithm=pairs["ALGO_NAME"].removeprefix("ALGO_"),
+            auto_prepare=pairs.get("PREP_AUTO") != "OFF",
+            impurity=impurity.removeprefix("TREE_IMPURITY_").lower(),
+            max_depth=int(pairs.get("TREE_TERM_MAX_DEPTH") or cls.max_depth),
+            n_trees=int(pairs.get("RFOR_NUM_TREES") or cls.n_trees),
+        )
+
     @classmethod
     def from_verdict(cls, row: Row) -> "Settings":
-        """The settings in an 'ok' row of ``validate_settings``. Absent ones keep their defaults."""
+        """The settings in a row of ``validate_settings``, which must be 'ok'."""
         if row.verdict != "ok":
             raise ValueError(f"settings {row.settings_name} are refused: {row.verdict}")
-        given = {
-            "impurity": row.impurity and row.impurity.removeprefix("TREE_IMPURITY_").lower(),
-            "max_depth": row.max_depth,
-            "n_trees": row.n_trees,
-        }
-        return cls(
-            algorithm=row.algo_name.removeprefix("ALGO_"),
-            auto_prepare=row.prep_auto != "OFF",
-            **{name: value for name, value in given.items() if value is not None},
-        )
+        return cls.from_pairs({name: row[output] for name, (output, _) in KNOWN_SETTINGS.items()})
 
 
 def validate_settings(settings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.arithmetic import sum_if
@@ -91,36 +91,42 @@ def nominal(index: Column, name: str, n_values: int) -> Column:
     return index.cast("double").alias(name, metadata={"ml_attr": attribute})
 
 
-@contextmanager
-def training_set(rows: DataFrame, problem: Problem) -> Iterator[TrainingSet]:
-    """Learn the preparation from all ``rows``, and hold the labelled ones ready for many passes.
+def collapse(rows: DataFrame, problem: Problem, keep: Sequence[Column] = ()) -> DataFrame:
+    """Each distinct combination of predictors, target and ``keep`` once, with its count as weight.
 
-    Equal rows collapse into one with a weight. That loses nothing, shrinks every pass of a solver
-    and leaves no hot group. The result is staged, so losing an executor late in training does not
-    repeat the scan. It is then dealt out and sorted by content alone, which makes a seeded forest
-    the same on any cluster and for any order of the input.
+    This is the only scan of the cases that training needs. It loses nothing, shrinks every pass of
+    a solver and leaves no hot group. The result is staged, so losing an executor late in training
+    does not repeat the scan.
     """
-    predictors = [column(name) for name in problem.predictors]
+    groups = rows.groupBy(*map(column, [*problem.predictors, problem.target]), *keep)
+    return stage(groups.agg(F.count("*").alias(WEIGHT)))
 
-    def collapse() -> tuple[DataFrame, Row]:
-        groups = problem.labelled(rows).groupBy(*predictors, problem.class_index().alias(LABEL))
-        distinct = stage(groups.agg(F.count("*").alias(WEIGHT)))
-        per_class = [sum_if(F.col(LABEL) == index, WEIGHT) for index in range(len(problem.classes))]
-        return distinct, distinct.agg(F.count("*"), *per_class).collect()[0]
 
-    preparation, (distinct, (n_distinct, *counts)) = run_together(
-        rows.sparkSession, lambda: Preparation.learn(rows, problem.predictors), collapse
+@contextmanager
+def training_set(weighted: DataFrame, problem: Problem) -> Iterator[TrainingSet]:
+    """Learn the preparation from all collapsed rows, and hold the labelled ones for many passes."""
+    predictors = [column(name) for name in problem.predictors]
+    label = problem.class_index().alias(LABEL)
+    labelled = problem.labelled(weighted).select(*predictors, label, WEIGHT)
+    per_class = [sum_if(F.col(LABEL) == index, WEIGHT) for index in range(len(problem.classes))]
+    preparation, ((n_distinct, *counts),) = run_together(
+        weighted.sparkSession,
+        lambda: Preparation.learn(weighted, problem.predictors, WEIGHT),
+        labelled.agg(F.count("*"), *per_class).collect,
     )
-    dealt = distinct.repartition(_partitions_for(n_distinct), *predictors, LABEL)
-    label_type = rows.select(column(problem.target)).schema[0].dataType.simpleString()
-    with cached(dealt.sortWithinPartitions(*predictors, LABEL)) as weighted:
-        yield TrainingSet(problem, label_type, preparation, weighted, n_distinct, tuple(counts))
+    label_type = weighted.select(column(problem.target)).schema[0].dataType.simpleString()
+    with cached(deal(labelled, n_distinct)) as rows:
+        yield TrainingSet(problem, label_type, preparation, rows, n_distinct, tuple(counts))
 
 
-def _partitions_for(n_rows: int) -> int:
-    """8 for a hundred thousand rows, 700 for a billion, and at most two million rows in each.
+def deal(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Partition and sort at most ``max_rows`` distinct rows by content alone.
 
-    Solvers run many short jobs. The square root balances the work in a task against the cost of
-    launching one more.
+    That makes a seeded forest the same on any cluster and for any order of the input. Solvers run
+    many short jobs, so the partition count grows with the square root of the rows, which balances
+    the work in a task against the cost of launching one: 8 for a hundred thousand rows, 700 for a
+    billion. Beyond that, partitions stay at two million rows.
     """
-    return max(1, math.ceil(math.sqrt(n_rows) / 45), math.ceil(n_rows / 2_000_000))
+    partitions = max(1, math.ceil(math.sqrt(max_rows) / 45), math.ceil(max_rows / 2_000_000))
+    content = [column(name) for name in rows.columns]
+    return rows.repartition(partitions, *content).sortWithinPartitions(content)

@@ -1,6 +1,7 @@
 """Decision trees and random forests, grown by MLlib."""
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -9,96 +10,181 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.functions.columns import column
+from casewright.functions.literals import literal
 from casewright.models.preparation import Preparation
-from casewright.models.settings import RANDOM_FOREST, Settings
-from casewright.models.training_set import LABEL, WEIGHT, TrainingSet, nominal
+from casewright.models.settings import Settings
+from casewright.models.training_set import LABEL, WEIGHT, TrainingSet, deal, nominal
+from casewright.operators.quantiles import distributions
+from casewright.session import cached
 from casewright.sources.files import Files
 
 SEED = 42
-THRESHOLDS_PER_NUMBER = 32
+# A tree tries to split a number at fewer than this many places.
+LEVELS_PER_NUMBER = 32
 # Above this, a text predictor is split by ranges of its category numbers instead of by subsets.
 MAX_SUBSET_CATEGORIES = 1_024
-# A forest draws rows at random. A row with a large weight is drawn in this many separate shares.
-_BOOTSTRAP_SHARES = 64
-
-_COLUMNS = {
-    "featuresCol": "_features",
-    "labelCol": LABEL,
-    "weightCol": WEIGHT,
-    "predictionCol": "_prediction",
-    "probabilityCol": "_probability",
-    "rawPredictionCol": "_votes",
-}
+# Each tree of a forest draws rows at random. Heavy rows are first cut into shares, so that no draw
+# decides over more than one part in this many of the total weight.
+_BOOTSTRAP_PARTS = 10_000
 
 
 @dataclass(frozen=True)
 class TreeScorer:
     preparation: Preparation
-    model: DecisionTreeClassificationModel | RandomForestClassificationModel
+    model: DecisionTreeClassificationModel
 
     @classmethod
     def fit(cls, data: TrainingSet, settings: Settings) -> "TreeScorer":
-        preparation, is_forest = data.preparation, settings.algorithm == RANDOM_FOREST
-        bins = max([THRESHOLDS_PER_NUMBER, *_subset_sizes(preparation).values()])
-        parameters = {
-            **_COLUMNS,
-            "impurity": settings.impurity,
-            "maxDepth": settings.max_depth,
-            "maxBins": bins,
-            "seed": SEED,
-        }
-        rows = _with_features(data.rows, preparation).select("_features", *data.label_and_weight())
+        learner = DecisionTreeClassifier(**_parameters(data.preparation, settings))
+        rows = _assemble(*features_of(data.rows, data.preparation), data.preparation)
+        rows = rows.select("_features", *data.label_and_weight())
         # MLlib wants at least as many rows as bins, whatever their weights.
-        shares = F.lit(math.ceil(bins / data.n_distinct))
-        if is_forest:
-            shares = F.greatest(shares, F.least(WEIGHT, F.lit(_BOOTSTRAP_SHARES)).cast("int"))
+        shares = F.lit(math.ceil(learner.getMaxBins() / data.n_distinct))
+        return cls(data.preparation, learner.fit(_in_shares(rows, shares)))
+
+    def probabilities(self, rows: DataFrame, output: str) -> DataFrame:
+        rows = _assemble(*features_of(rows, self.preparation), self.preparation)
+        return self.model.transform(rows).withColumn(output, vector_to_array(F.col("_probability")))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.model.write().session(spark).save(f"{folder}/tree")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, preparation: Preparation) -> "TreeScorer":
+        reader = DecisionTreeClassificationModel.read().session(spark)
+        return cls(preparation, reader.load(f"{folder}/tree"))
+
+
+@dataclass(frozen=True)
+class Levels:
+    """A few values of each number, at even quantiles, to which all its values are rounded down.
+
+    A tree only ever tries a few thresholds per number, so this takes nothing from it. But rows then
+    fall into far fewer distinct combinations, whose number levels off as the table grows, and a
+    forest that visits each row once per tree and depth visits only those.
+    """
+
+    preparation: Preparation
+    values: Mapping[str, list[float]]
+
+    @classmethod
+    def learn(cls, data: TrainingSet) -> "Levels":
+        names = list(data.preparation.numbers)
+        filled = data.rows.select([data.preparation.number(name).alias(name) for name in names])
+        fractions = [step / (LEVELS_PER_NUMBER - 1) for step in range(LEVELS_PER_NUMBER)]
+        found = distributions(filled, names, fractions, rank_error=0.25 / LEVELS_PER_NUMBER)
+        return cls(data.preparation, {name: sorted(set(d.quantiles)) for name, d in found.items()})
+
+    def n_combinations(self) -> int:
+        """How many different rows of levels and categories there can be."""
+        categories = map(self.preparation.n_indexes, self.preparation.texts)
+        return math.prod(map(len, self.values.values())) * math.prod(categories)
+
+    def round_down(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """``rows`` with helper columns, and each filled number at its level over them."""
+        rounded = {}
+        for position, (name, values) in enumerate(self.values.items()):
+            number, level = f"_number_{position}", f"_level_{position}"
+            bucketizer = Bucketizer(
+                splits=[-math.inf, *values, math.inf], inputCol=number, outputCol=level
+            )
+            rows = bucketizer.transform(rows.withColumn(number, self.preparation.number(name)))
+            rounded[name] = literal([values[0], *values], "array<double>")[F.col(level).cast("int")]
+        return rows, rounded
+
+    def collapse(self, weighted: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Merge weighted rows that agree in ``keep``, their categories and their levels."""
+        rows, rounded = self.round_down(weighted)
+        numbers = [value.alias(name) for name, value in rounded.items()]
+        groups = rows.groupBy(*numbers, *map(column, [*self.preparation.texts, *keep]))
+        return groups.agg(F.sum(WEIGHT).alias(WEIGHT))
+
+
+@dataclass(frozen=True)
+class ForestScorer:
+    levels: Levels
+    model: RandomForestClassificationModel
+
+    @classmethod
+    def fit(cls, data: TrainingSet, settings: Settings) -> "ForestScorer":
+        label_and_weight = data.label_and_weight()
+        parameters = _parameters(data.preparation, settings)
+        levels = Levels.learn(data)
+        parts = max(min(data.n_rows, _BOOTSTRAP_PARTS), parameters["maxBins"])
+        shares = F.ceil(F.col(WEIGHT) * parts / data.n_rows).cast("int")
+        max_rows = min(data.n_distinct, levels.n_combinations() * len(data.class_counts))
+        with cached(deal(levels.collapse(data.rows, keep=[LABEL]), max_rows)) as merged:
+            rows = _assemble_levels(merged, levels).select("_features", *label_and_weight)
             learner = RandomForestClassifier(numTrees=settings.n_trees, **parameters)
-        else:
-            learner = DecisionTreeClassifier(**parameters)
-        rows = rows.withColumn(WEIGHT, F.explode(F.array_repeat(F.col(WEIGHT) / shares, shares)))
-        return cls(preparation, learner.fit(rows))
+            return cls(levels, learner.fit(_in_shares(rows, shares)))
+
+    @property
+    def preparation(self) -> Preparation:
+        return self.levels.preparation
 
     def probabilities(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = self.model.transform(_with_features(rows, self.preparation))
+        scored = self.model.transform(_assemble_levels(rows, self.levels))
         return scored.withColumn(output, vector_to_array(F.col("_probability")))
 
-    def leaves(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the number of the leaf that a single tree sends each row to, from 0, left first."""
-        features = _with_features(rows, self.preparation)
-        scored = self.model.transform(features, {self.model.leafCol: output})
-        return scored.withColumn(output, F.col(output).cast("int"))
-
     def save(self, spark: SparkSession, folder: str) -> None:
-        kind = "forest" if isinstance(self.model, RandomForestClassificationModel) else "tree"
-        self.model.write().session(spark).save(f"{folder}/{kind}")
+        self.model.write().session(spark).save(f"{folder}/forest")
+        Files(spark, folder).write_json(f"{folder}/levels.json", self.levels.values)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, preparation: Preparation) -> "TreeScorer":
-        if Files(spark, folder).exists(f"{folder}/forest"):
-            return cls(preparation, RandomForestClassificationModel.load(f"{folder}/forest"))
-        return cls(preparation, DecisionTreeClassificationModel.load(f"{folder}/tree"))
+    def load(cls, spark: SparkSession, folder: str, preparation: Preparation) -> "ForestScorer":
+        levels = Levels(preparation, Files(spark, folder).read_json(f"{folder}/levels.json"))
+        reader = RandomForestClassificationModel.read().session(spark)
+        return cls(levels, reader.load(f"{folder}/forest"))
 
 
-def _with_features(rows: DataFrame, preparation: Preparation) -> DataFrame:
-    """Add the vector ``_features``: the filled numbers, then the category numbers."""
+def features_of(rows: DataFrame, preparation: Preparation) -> tuple[DataFrame, dict[str, Column]]:
+    """``rows`` with helper columns, and what a tree sees: filled numbers, then category numbers."""
     rows, indexes = preparation.index_categories(rows)
+    return rows, {name: preparation.number(name) for name in preparation.numbers} | indexes
+
+
+def _assemble(rows: DataFrame, features: dict[str, Column], preparation: Preparation) -> DataFrame:
+    """Add the vector ``_features``."""
     sizes = _subset_sizes(preparation)
-    names = [f"_feature_{position}" for position in range(len(preparation.predictors))]
-    features = []
-    for predictor, name in zip(preparation.predictors, names):
-        if predictor in preparation.numbers:
-            features.append(preparation.number(predictor).alias(name))
-        elif predictor in sizes:
-            features.append(nominal(indexes[predictor], name, sizes[predictor]))
-        else:
-            features.append(indexes[predictor].cast("double").alias(name))
+    names = [f"_feature_{position}" for position in range(len(features))]
+    columns = [
+        nominal(value, name, sizes[predictor]) if predictor in sizes else value.alias(name)
+        for name, (predictor, value) in zip(names, features.items())
+    ]
     assembler = VectorAssembler(inputCols=names, outputCol="_features")
-    return assembler.transform(rows.select("*", *features))
+    return assembler.transform(rows.select("*", *columns))
+
+
+def _assemble_levels(rows: DataFrame, levels: Levels) -> DataFrame:
+    rows, features = features_of(rows, levels.preparation)
+    rows, rounded = levels.round_down(rows)
+    return _assemble(rows, features | rounded, levels.preparation)
+
+
+def _in_shares(rows: DataFrame, shares: Column) -> DataFrame:
+    """Each row as that many rows, which divide its weight."""
+    return rows.withColumn(WEIGHT, F.explode(F.array_repeat(F.col(WEIGHT) / shares, shares)))
+
+
+def _parameters(preparation: Preparation, settings: Settings) -> dict:
+    return {
+        "featuresCol": "_features",
+        "labelCol": LABEL,
+        "weightCol": WEIGHT,
+        "predictionCol": "_prediction",
+        "probabilityCol": "_probability",
+        "rawPredictionCol": "_votes",
+        "impurity": settings.impurity,
+        "maxDepth": settings.max_depth,
+        "maxBins": max([LEVELS_PER_NUMBER, *_subset_sizes(preparation).values()]),
+        "seed": SEED,
+    }
 
 
 def _subset_sizes(preparation: Preparation) -> dict[str, int]:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.arithmetic import chi_square_tail
-from casewright.functions.columns import as_text, column
-from casewright.operators.profile import stack
+from casewright.functions.columns import as_number, as_text, column
+from casewright.operators.counts import stack, with_groups
+from casewright.operators.quantiles import distributions
 from casewright.sources.tables import local_table
 
 
@@ -42,6 +43,24 @@ def crosstabs(
     return cells.groupBy("feature", "feature_value").agg(*outcome_counts(target, classes))
 
 
+def crosstab_by_quantile(
+    rows: DataFrame, feature: str, bands: int, target: str, classes: Sequence
+) -> DataFrame:
+    """Outcome counts for ``bands`` equally full ranges of a number, each with its extremes.
+
+    ``band`` counts from 1 and is null for a missing number. A value on a quantile falls in the
+    lower band, so many ties can leave a band empty.
+    """
+    found = distributions(rows, [feature], [step / bands for step in range(1, bands)])[feature]
+    value = as_number(feature)
+    band = sum(((value > edge).cast("int") for edge in found.quantiles), F.lit(1))
+    return rows.groupBy(band.alias("band")).agg(
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        *outcome_counts(target, classes, zero_fill=True),
+    )
+
+
 def crosstab_with_subtotals(
     rows: DataFrame, features: Sequence[str], target: str, classes: Sequence
 ) -> DataFrame:
@@ -59,8 +78,8 @@ def crosstab_with_subtotals(
     counts = details.columns[len(features) :]
     # A rollup of no rows has no total, so one row without counts stands in and is filtered out.
     seed = local_table(rows.sparkSession, [(True,)], "_seed boolean")
-    level = F.grouping_id()
-    kind = F.when(level == 0, "detail").when(level == 2 ** len(keys) - 1, "total").otherwise("subtotal")
+    level, top_level = F.grouping_id(), 2 ** len(keys) - 1
+    kind = F.when(level == 0, "detail").when(level == top_level, "total").otherwise("subtotal")
     return (
         details.unionByName(seed, allowMissingColumns=True)
         .rollup(keys)
@@ -83,7 +102,7 @@ def chi_square_tests(
     observed = [f"observed_{index}" for index in range(len(classes))]
     margins = [f"margin_{index}" for index in range(len(classes))]
     categories = cells.groupBy(F.col("column_name").alias("feature"), "value").agg(
-        *(F.count_if(F.col("_label") == label).alias(name) for label, name in zip(classes, observed))
+        *(F.count_if(F.col("_label") == label).alias(n) for label, n in zip(classes, observed))
     )
     per_feature = categories.groupBy("feature").agg(
         *(F.sum(count).alias(margin) for count, margin in zip(observed, margins))
@@ -99,10 +118,9 @@ def chi_square_tests(
         "feature", in_category.alias("n_rows"), sum(terms).alias("term"), n_labels.alias("n_labels")
     )
 
-    names = local_table(rows.sparkSession, [(name,) for name in features], "feature string")
     dof = F.zeroifnull((F.count("term") - 1) * (F.max("n_labels") - 1))
     return (
-        contributions.unionByName(names, allowMissingColumns=True)
+        with_groups(contributions, "feature", features)
         .groupBy("feature")
         .agg(
             F.zeroifnull(F.sum("n_rows")).alias("n_rows"),

@@ -3,8 +3,8 @@
 Three shapes of table pass between these functions:
 
 * *predictions*: ``model_name``, the case id, ``predicted_value`` and its ``probability``;
-* *outcomes*: ``model_name, actual_target_value, predicted_target_value`` and ``n_cases``, the number
-  of cases the row stands for, plus whatever else is known about them;
+* *outcomes*: ``model_name, actual_target_value, predicted_target_value`` and ``n_cases``, the
+  number of cases the row stands for, plus whatever else is known about them;
 * a *confusion matrix*: outcomes summed down to those four columns.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.functions.arithmetic import rounded_share, sum_if
+from casewright.functions.binning import equal_width_bin
 from casewright.functions.columns import column
 from casewright.operators.scores import most_likely
 
@@ -25,8 +26,10 @@ def best_predictions(predictions: DataFrame, id_col: str) -> DataFrame:
     return most_likely(predictions, ["model_name", id_col], "predicted_value")
 
 
-def count_labels(cases: DataFrame, id_col: str, target: str, segments: Sequence[str] = ()) -> DataFrame:
-    """The labelled cases, with rows that agree in id, label and segments collapsed to ``n_cases``."""
+def count_labels(
+    cases: DataFrame, id_col: str, target: str, segments: Sequence[str] = ()
+) -> DataFrame:
+    """The labelled cases, counted as ``n_cases`` by id, label and segments."""
     case_id, label = column(id_col), column(target)
     return (
         cases.where(case_id.isNotNull() & label.isNotNull())
@@ -53,7 +56,7 @@ def confusion_matrix(outcomes: DataFrame) -> DataFrame:
 
 
 def confusion_report(matrix: DataFrame, classes: Sequence) -> DataFrame:
-    """The matrix in wide form: ``pred_<class>`` and ``total`` per actual class, and a 'TOTAL' row."""
+    """The wide matrix: ``pred_<class>`` and ``total`` per actual class, and a 'TOTAL' row."""
     actual = F.when(F.grouping(ACTUAL) == 1, "TOTAL").otherwise(F.col(ACTUAL).cast("string"))
     cells = [
         F.sum(F.when(F.col(PREDICTED) == label, F.col("n_cases"))).alias(f"pred_{label}")
@@ -119,7 +122,7 @@ def precision_recall(matrix: DataFrame) -> DataFrame:
 
 
 def threshold_sweep(outcomes: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per model and threshold: the cases strictly above it, the others, and the former's accuracy."""
+    """Per model and threshold: the cases strictly above it, their accuracy, and the others."""
     steps = []
     for percent in percents:
         kept = F.col("probability") > percent / 100
@@ -139,7 +142,27 @@ def threshold_sweep(outcomes: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
-def model_agreement(predictions: DataFrame, cases: DataFrame, id_col: str, target: str) -> DataFrame:
+def calibration(outcomes: DataFrame, bands: int = 10) -> DataFrame:
+    """Per model and band of probability: what the model claimed on average, and what it achieved.
+
+    ``band`` counts from 0 in equal steps of probability. A well calibrated model's ``gap``, its
+    mean probability less its accuracy, is near 0 in every band.
+    """
+    n_cases, probability = F.sum("n_cases"), F.col("probability")
+    return (
+        outcomes.groupBy("model_name", equal_width_bin(probability, 0.0, 1.0, bands).alias("band"))
+        .agg(
+            n_cases.alias("n_cases"),
+            (F.sum(probability * F.col("n_cases")) / n_cases).alias("mean_probability"),
+            (sum_if(_correct(), "n_cases") / n_cases).alias("accuracy"),
+        )
+        .withColumn("gap", F.col("mean_probability") - F.col("accuracy"))
+    )
+
+
+def model_agreement(
+    predictions: DataFrame, cases: DataFrame, id_col: str, target: str
+) -> DataFrame:
     """For each two models, on the cases both scored: how often they agree, or only one is right.
 
     Cases are never paired up. Each is reduced to its ballot, which has one vote per model, and

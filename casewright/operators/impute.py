@@ -16,10 +16,11 @@ from casewright.functions.columns import (
     kind_of,
 )
 from casewright.operators.copies import repeat_rows
-from casewright.operators.profile import most_frequent, stack, text_profile, value_counts
+from casewright.operators.counts import most_frequent, stack, value_counts
+from casewright.operators.profile import text_profile
 from casewright.session import run_together
 from casewright.sources.tables import local_table
-from casewright.sources.workspace import Workspace
+from casewright.sources.workspace import Workspace, stage
 
 VALUES_PER_BLOCK = 256
 
@@ -39,7 +40,7 @@ def text_fills(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
 
 
 def fill_table_name(basis: str, kind: str) -> str:
-    """The stored table of numeric or text fills that were learned from the rows called ``basis``."""
+    """The table of numeric or text fills that were learned from the rows called ``basis``."""
     return f"{basis}_{kind}_fills"
 
 
@@ -56,7 +57,8 @@ class Fills:
 
     @classmethod
     def load(cls, workspace: Workspace, basis: str) -> "Fills":
-        return cls._from_tables(*(workspace.read(fill_table_name(basis, k)) for k in (NUMERIC, TEXT)))
+        tables = [workspace.read(fill_table_name(basis, kind)) for kind in (NUMERIC, TEXT)]
+        return cls._from_tables(*tables)
 
     @classmethod
     def _from_tables(cls, numbers: DataFrame, texts: DataFrame) -> "Fills":
@@ -96,10 +98,9 @@ def impute(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def filled_values(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
-    """One row per value that ``impute`` fills: ``column_name``, the id, ``new_number, new_text``."""
-    cells = _cells(rows, id_col, columns).where(_is_gap())
-    new_number, new_text = _new_values(rows, columns)
-    return cells.select("column_name", column(id_col), new_number, new_text)
+    """A row per value that ``impute`` fills: ``column_name``, the id, ``new_number, new_text``."""
+    gaps = _cells(rows, columns, keep=[id_col]).where(_is_gap())
+    return gaps.select("column_name", column(id_col), *_new_values(rows, columns))
 
 
 def audit_imputation(
@@ -110,18 +111,13 @@ def audit_imputation(
     This is what joining the table to its filled view on the id shows, so an id with k rows gives
     k * k. Where ids repeat a lot, ``filled_values`` is the report to use.
 
-    Only distinct values are joined, and their counts are multiplied. An id with many distinct values
-    is cut into blocks that different tasks join.
+    Only distinct values are joined, and their counts are multiplied. An id with many distinct
+    values is cut into blocks that different tasks join.
     """
     case = ["column_name", "_id"]
-    cells = _cells(rows, id_col, columns).withColumnRenamed(id_col, "_id").dropna(subset="_id")
-    versions = cells.groupBy(*case, "number", "text").agg(F.count("*").alias("copies"))
-    with_gap = (
-        versions.groupBy(case)
-        .agg(F.ceil(F.count("*") / values_per_block).alias("blocks"), F.max(F.when(_is_gap(), F.col("copies"))).alias("gaps"))
-        .where(F.col("gaps").isNotNull())
-    )
-    audited = versions.join(with_gap, case)
+    versions = stage(_values_of_ids_with_gaps(rows, id_col, columns))
+    blocks = versions.groupBy(case).agg(F.ceil(F.count("*") / values_per_block).alias("blocks"))
+    audited = versions.join(blocks.where(F.col("blocks") > 1), case, "left").fillna(1, "blocks")
     old = audited.select(
         *case,
         F.pmod(F.xxhash64("number", "text"), F.col("blocks")).alias("block"),
@@ -154,14 +150,30 @@ def _value_and_fill(rows: DataFrame, name: str) -> tuple[Column, Column]:
     return as_text(name), value_counts(rows, [name]).agg(most_frequent()).scalar()
 
 
-def _cells(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
+def _cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per row and column, with the value in either ``number`` or ``text``."""
     cells = {}
     for name in columns:
-        number = as_number(name) if _is_numeric(rows, name) else F.lit(None).cast("double")
-        text = F.lit(None).cast("string") if _is_numeric(rows, name) else as_text(name)
+        number, text = F.lit(None).cast("double"), as_text(name)
+        if _is_numeric(rows, name):
+            number, text = as_number(name), F.lit(None).cast("string")
         cells[name] = F.struct(number.alias("number"), text.alias("text"))
-    return stack(rows, cells, keep=[id_col]).select(column(id_col), "column_name", "value.*")
+    return stack(rows, cells, keep).select(*map(column, keep), "column_name", "value.*")
+
+
+def _values_of_ids_with_gaps(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
+    """Distinct ``_cells`` and their ``copies``, for each id and column in which it has a gap."""
+    values = [column(name) for name in columns]
+    rows = rows.select(column(id_col).alias("_id"), *values).where(F.col("_id").isNotNull())
+    gaps = _cells(rows, columns, keep=["_id"]).where(_is_gap())
+    gaps_by_id = gaps.groupBy("_id").agg(F.collect_set("column_name").alias("_gaps"))
+    versions = rows.groupBy("_id", *values).agg(F.count("*").alias("_copies"))
+    return (
+        _cells(versions.join(gaps_by_id, "_id"), columns, keep=["_id", "_gaps", "_copies"])
+        .where(F.array_contains("_gaps", F.col("column_name")))
+        .groupBy("column_name", "_id", "number", "text")
+        .agg(F.sum("_copies").alias("copies"))
+    )
 
 
 def _is_gap() -> Column:

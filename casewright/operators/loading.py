@@ -25,11 +25,12 @@ def loaded_rows(judged: DataFrame, schema: StructType) -> DataFrame:
 
 def rejected_records(judged: DataFrame) -> DataFrame:
     """The bad records, unchanged, each with its place and the reason."""
-    return judged.where(F.col("status") == REJECTED).select("file_name", "line_no", "line", "reason")
+    rejected = judged.where(F.col("status") == REJECTED)
+    return rejected.select("file_name", "line_no", "line", "reason")
 
 
 def load_counts() -> list[Column]:
-    """Aggregates over judged lines: records read, and how many were loaded, rejected and skipped."""
+    """Aggregates over judged lines: how many records were read, loaded, rejected and skipped."""
     status = F.col("status")
     outcomes = [F.count_if(status == s).alias(f"n_{s}") for s in (LOADED, REJECTED, SKIPPED)]
     return [F.count_if(status != HEADER).alias("n_read"), *outcomes]

@@ -1,4 +1,4 @@
-"""The text profile for columns of documents, where shuffling the values would move the whole table."""
+"""The text profile for documents, where shuffling the values would move the whole table."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.columns import TEXT, as_text, columns_of_kind
-from casewright.operators.profile import stack, text_profile
+from casewright.operators.counts import stack
+from casewright.operators.profile import text_profile
 from casewright.sources.tables import local_table
 from casewright.sources.workspace import stage
 
@@ -50,7 +51,8 @@ def long_text_profile(
         return texts.agg(F.lit(name).alias("column_name"), F.min("text").alias("top"))
 
     known = [(name, *numbers[:3]) for name, numbers in summary.items()]
-    counted = local_table(spark, known, "column_name string, n_values long, n_unique long, freq long")
+    schema = "column_name string, n_values long, n_unique long, freq long"
+    counted = local_table(spark, known, schema)
     tops = reduce(DataFrame.union, map(profile, columns))
     return tops.join(F.broadcast(counted), "column_name").select(
         "column_name", "n_values", "n_unique", "top", "freq"

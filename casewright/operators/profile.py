@@ -1,7 +1,7 @@
-"""Exact column profiles of any table or view.
+"""Column profiles of any table or view.
 
-Columns are found from the schema at run time. Pass ``columns`` to choose them yourself, for instance
-to profile a numeric code as a category. The number of scans never depends on the number of columns.
+Columns are found from the schema at run time. Pass ``columns`` to choose them yourself, say to
+profile a numeric code as a category. The number of scans does not grow with the number of columns.
 """
 
 from collections import defaultdict
@@ -11,10 +11,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.arithmetic import scaled_share, sum_if
+from casewright.functions.arithmetic import scaled_share
 from casewright.functions.columns import (
     NUMERIC,
-    OTHER,
     TEXT,
     as_number,
     as_text,
@@ -23,8 +22,15 @@ from casewright.functions.columns import (
     is_missing,
     kind_of,
 )
+from casewright.operators.counts import (
+    count_by_position,
+    most_frequent,
+    name_positions,
+    stack,
+    with_groups,
+)
 from casewright.operators.quantiles import distributions
-from casewright.session import run_together
+from casewright.session import map_together, run_together
 from casewright.sources.delimited import declared_widths
 from casewright.sources.tables import local_table
 from casewright.sources.workspace import Workspace
@@ -38,61 +44,32 @@ _NUMERIC_PROFILE = (
 _union_all = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
-def numeric_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
+def numeric_profile(
+    rows: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.0
+) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of each numeric column.
+
+    The quartiles are exact, unless ``rank_error`` lets their ranks be off by that share of the
+    values. An error of 0.001 usually saves every scan but the first.
+    """
     columns = columns_of_kind(rows, NUMERIC) if columns is None else columns
-    found = distributions(rows, columns, QUARTILES)
-    profile = [(name, d.count, d.mean, d.std, d.low, *d.quantiles, d.high) for name, d in found.items()]
+    found = distributions(rows, columns, QUARTILES, rank_error)
+    profile = [(n, d.count, d.mean, d.std, d.low, *d.quantiles, d.high) for n, d in found.items()]
     return local_table(rows.sparkSession, profile, _NUMERIC_PROFILE)
 
 
-def stack(rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``column_name, value`` per row and named expression, after the ``keep`` columns."""
-    if not values:
-        return stack(rows, {"": F.lit("")}, keep).where(F.lit(False))
-    cells = [F.struct(F.lit(n).alias("column_name"), v.alias("value")) for n, v in values.items()]
-    return rows.select(*map(column, keep), F.inline(F.array(cells)))
-
-
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, value, n_rows`` for each distinct present value of the columns, as text."""
-    cells = stack(rows, {name: as_text(name) for name in columns})
-    present = cells.where(F.col("value").isNotNull())
-    return present.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
-
-
-def most_frequent(value: str = "value", count: str = "n_rows") -> Column:
-    """The aggregate that picks the mode from value counts. The smallest value wins a tie."""
-    ranked = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))
-    return F.min(F.when(F.col(value).isNotNull(), ranked))["value"]
-
-
-def summarize_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The text profile of ``columns``, from their ``value_counts``."""
-    return (
-        _with_every_column(counts, columns)
-        .groupBy("column_name")
-        .agg(
-            F.sum("n_rows").alias("n_values"),
-            F.count("value").alias("n_unique"),
-            most_frequent().alias("top"),
-            F.max("n_rows").alias("freq"),
-        )
-    )
-
-
 def text_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, distinct count, most frequent value and its count for each text column.
+    """Exact count, distinct count, most frequent value and its count for each text column.
 
-    All four come from one grouped count, in which a frequent value collapses before the shuffle.
-    For long values, ``long_text_profile`` gives the same result and moves far less.
+    For long values, ``long_text_profile`` gives the same result and shuffles far less.
     """
     columns = columns_of_kind(rows, TEXT) if columns is None else columns
-    return summarize_counts(value_counts(rows, columns), columns)
+    top, freq = most_frequent().alias("top"), F.zeroifnull(F.max("n_rows")).alias("freq")
+    return _summarize_values(rows, {name: as_text(name) for name in columns}, top, freq)
 
 
 def store_profiles(rows: DataFrame, workspace: Workspace, prefix: str = "") -> DataFrame:
-    """Replace the tables ``<prefix>num_stats`` and ``<prefix>char_stats`` with profiles of ``rows``.
+    """Replace ``<prefix>num_stats`` and ``<prefix>char_stats`` with the profiles of ``rows``.
 
     Returns both as stored, in one frame with a ``kind`` column.
     """
@@ -109,39 +86,25 @@ def store_profiles(rows: DataFrame, workspace: Workspace, prefix: str = "") -> D
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:
-    """Present, missing and distinct counts of each numeric and text column, in one shuffle of values.
+    """Exact present, missing and distinct counts of each numeric and text column.
 
-    Numeric columns also get ``mean, min_value, max_value``, and text columns ``top``. Values are
+    Numeric columns also get ``mean, min_value, max_value``, and text columns ``top``. Numbers are
     told apart in their own type, so ids too large for a double stay distinct.
     """
-    by_type: dict[str, dict[str, Column]] = defaultdict(dict)
-    by_type["string"] = {name: as_text(name) for name in columns_of_kind(rows, TEXT)}
+    by_type: dict[str, dict[str, Column]] = defaultdict(dict, double={})
     for name in columns_of_kind(rows, NUMERIC):
         finite = F.when(as_number(name).isNotNull(), column(name))
         by_type[rows.schema[name].dataType.simpleString()][name] = finite
-    text, *numbers = slots = [f"value_{index}" for index in range(len(by_type))]
-    cells = [
-        stack(rows, values).withColumnRenamed("value", slot)
-        for slot, values in zip(slots, by_type.values())
+    number, n_rows = F.col("value").cast("double"), F.col("n_rows")
+    measures = [
+        (F.sum(number * n_rows) / F.sum(n_rows)).alias("mean"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
     ]
-    counts = reduce(_union_all, cells).groupBy("column_name", *slots).agg(F.count("*").alias("n_rows"))
-
-    number = F.coalesce(*map(as_number, numbers), F.lit(None).cast("double"))
-    present = number.isNotNull() | F.col(text).isNotNull()
-    profiled = [field.name for field in rows.schema if kind_of(field.dataType) != OTHER]
-    return (
-        _with_every_column(counts, profiled)
-        .groupBy("column_name")
-        .agg(
-            sum_if(present, "n_rows").alias("n_values"),
-            sum_if(~present, "n_rows").alias("null_ct"),
-            F.count_if(present).alias("n_unique"),
-            F.try_divide(F.sum(number * F.col("n_rows")), sum_if(present, "n_rows")).alias("mean"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-            most_frequent(text).alias("top"),
-        )
-    )
+    numbers = [_summarize_values(rows, values, *measures) for values in by_type.values()]
+    summary = reduce(_union_all, [*numbers, text_profile(rows).drop("freq")])
+    null_ct = (rows.agg(F.count("*")).scalar() - F.col("n_values")).alias("null_ct")
+    return summary.select("column_name", "n_values", null_ct, *summary.columns[2:])
 
 
 def compare_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -163,7 +126,7 @@ def compare_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
             local_table(spark, medians, "column_name string, median double"),
         ).withColumn("side", F.lit(label))
 
-    sides = run_together(spark, *(partial(describe, label) for label in tables))
+    sides = map_together(spark, describe, tables)
     side_by_side = [
         F.max(F.when(F.col("side") == label, F.col(statistic))).alias(f"{label}_{statistic}")
         for statistic in ("null_share", "n_unique", "mean", "median", "top")
@@ -200,22 +163,31 @@ def describe_columns(rows: DataFrame, widths: Mapping[str, int] | None = None) -
     texts = columns_of_kind(rows, TEXT)
     widths = declared_widths(rows.schema) if widths is None else widths
     widths = {name: widths[name] for name in texts if name in widths}
-    no_length = F.lit(None).cast("int")
-    described = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).alias("column_no"),
-            F.lit(kind_of(field.dataType)).alias("kind"),
-            F.lit(widths.get(field.name)).cast("int").alias("declared_width"),
-            F.lit(widths.get(field.name, -1) == max(widths.values(), default=0)).alias("is_widest"),
-            F.max(F.length(as_text(field.name)) if field.name in texts else no_length).alias("longest"),
+    widest = max(widths.values(), default=None)
+    described = []
+    for position, field in enumerate(rows.schema, start=1):
+        width = widths.get(field.name)
+        longest = F.max(F.length(as_text(field.name))) if field.name in texts else F.lit(None)
+        described.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.lit(position).alias("column_no"),
+                F.lit(kind_of(field.dataType)).alias("kind"),
+                F.lit(width).cast("int").alias("declared_width"),
+                F.lit(width is not None and width == widest).alias("is_widest"),
+                longest.cast("int").alias("longest"),
+            )
         )
-        for position, field in enumerate(rows.schema, start=1)
-    ]
-    return rows.agg(F.array(described).alias("columns")).select(F.inline("columns"))
+    return rows.agg(F.array(described).alias("columns")).select(F.inline_outer("columns"))
 
 
-def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a count of zero per column, so that a column without values still gets a row."""
-    zeros = [(name, 0) for name in columns]
-    return _union_all(counts, local_table(counts.sparkSession, zeros, "column_name string, n_rows long"))
+def _summarize_values(rows: DataFrame, values: Mapping[str, Column], *more: Column) -> DataFrame:
+    """``column_name, n_values, n_unique`` and ``more`` aggregates of each column's value counts."""
+    counts = count_by_position(rows, list(values.values()))
+    n_values, n_unique = F.zeroifnull(F.sum("n_rows")), F.count("value")
+    summary = (
+        with_groups(counts, "position", range(len(values)))
+        .groupBy("position")
+        .agg(n_values.alias("n_values"), n_unique.alias("n_unique"), *more)
+    )
+    return name_positions(summary, list(values))

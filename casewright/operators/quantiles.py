@@ -1,28 +1,30 @@
 """Exact quantiles and moments of numeric columns, without sorting or shuffling the table.
 
-Spark's exact ``percentile`` gathers all distinct values of a column in one task. Here the first scan
+Spark's exact ``percentile`` gathers all distinct values of a column in one task. Here a first scan
 counts the values into narrow cells, which tells what ranks each cell covers. Only the cells around
 a wanted quantile matter, and each further scan splits those until they hold a single value. Tables
-of up to a hundred million rows usually take two scans, and tables of a trillion three.
+of up to a hundred million rows usually take two scans, and tables of a trillion three. If a small
+error in rank is allowed, the first scan is usually enough.
 """
 
 import math
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.functions.columns import as_number
+from casewright.functions.literals import literal
 from casewright.sources.tables import local_table
 
 # A cell with at most this many values is split by value, and a larger one into equal parts.
 SORTABLE_CELL = 500_000
 PARTS_PER_SPLIT = 16_384
-_SIGNIFICANT_BITS = 9
+# The first cells hold values that agree in their leading bits. Finer cells cost more to count, and
+# pay only if they are fine enough for the allowed error to make a second scan unnecessary.
+_COARSE_BITS, _FINE_BITS = 9, 12
 
 
 @dataclass(frozen=True)
@@ -55,12 +57,14 @@ def distributions(
     rows: DataFrame,
     columns: Sequence[str],
     fractions: Sequence[float],
+    rank_error: float = 0.0,
     sortable_cell: int = SORTABLE_CELL,
 ) -> dict[str, Distribution]:
     """Describe each column, with quantiles interpolated at sorted position ``fraction * (n - 1)``.
 
-    Null, NaN and infinite values are ignored. ``rows`` is scanned more than once and must give the
-    same values each time. At most two cells per column and fraction ever leave the executors.
+    A quantile's rank is off by at most ``rank_error * n``, and the other statistics are always
+    exact. Null, NaN and infinite values are ignored. ``rows`` may be scanned again and must give
+    the same values each time. At most two cells per column and fraction leave the executors.
     """
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"fractions must lie from 0 to 1: {list(fractions)}")
@@ -69,11 +73,15 @@ def distributions(
     stacked = F.posexplode(F.array([as_number(name) for name in columns]))
     values = rows.select(stacked.alias("series", "value")).where(F.col("value").isNotNull())
 
-    first = _around(_first_cells(values), fractions).collect()
+    def is_settled(cell: _Cell) -> bool:
+        return cell.low == cell.high or cell.size <= rank_error * cell.total
+
+    bits = _FINE_BITS if 2**-_FINE_BITS <= rank_error / 4 < 2**-_COARSE_BITS else _COARSE_BITS
+    first = _around(_first_cells(values, bits), fractions).collect()
     cells = [_Cell(*(row[field] for field in _Cell._fields)) for row in first]
-    while mixed := [cell for cell in cells if cell.low < cell.high]:
-        parts = _around(_split(values, mixed, sortable_cell), fractions).collect()
-        cells = [cell for cell in cells if cell.low == cell.high] + [_Cell(*row) for row in parts]
+    while coarse := [cell for cell in cells if not is_settled(cell)]:
+        parts = _around(_split(values, coarse, sortable_cell), fractions).collect()
+        cells = [*filter(is_settled, cells), *(_Cell(*row) for row in parts)]
 
     empty = Distribution(0, None, None, None, None, (None,) * len(fractions))
     found = dict.fromkeys(columns, empty)
@@ -90,16 +98,16 @@ def _extent() -> list[Column]:
     return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
 
 
-def _rounded(value: Column) -> Column:
+def _rounded(value: Column, bits: int) -> Column:
     """``value`` to a few significant bits (Veltkamp's splitting): cells that suit any magnitude."""
     safe = F.least(F.greatest(value, F.lit(-1e290)), F.lit(1e290))
-    scaled = safe * (2.0 ** (53 - _SIGNIFICANT_BITS) + 1)
+    scaled = safe * (2.0 ** (53 - bits) + 1)
     return scaled - (scaled - safe)
 
 
-def _first_cells(values: DataFrame) -> DataFrame:
+def _first_cells(values: DataFrame, bits: int) -> DataFrame:
     """Cells over all values. Each also carries its column's moments, merged from the cells' own."""
-    cells = values.groupBy("series", _rounded(F.col("value"))).agg(
+    cells = values.groupBy("series", _rounded(F.col("value"), bits)).agg(
         *_extent(), F.sum("value").alias("sum"), F.var_pop("value").alias("variance")
     )
     whole, size = Window.partitionBy("series"), F.col("size")
@@ -133,18 +141,21 @@ def _split(values: DataFrame, cells: list[_Cell], sortable_cell: int) -> DataFra
 
 def _around(cells: DataFrame, fractions: Sequence[float]) -> DataFrame:
     """The cells that hold a value next to one of the quantile positions."""
-    before, after = F.col("rank") - 1, F.col("rank") + F.col("size")
-    positions = [float(fraction) * (F.col("total") - 1) for fraction in fractions]
-    return cells.where(reduce(operator.or_, [(at > before) & (at < after) for at in positions]))
+    before, after, last = F.col("rank") - 1, F.col("rank") + F.col("size"), F.col("total") - 1
+    wanted = literal(list(fractions), "array<double>")
+    return cells.where(F.exists(wanted, lambda q: (q * last > before) & (q * last < after)))
 
 
 def _value_at(cells: list[_Cell], position: float) -> float:
     def ranked(rank: int) -> float:
         for cell in cells:
             if cell.rank <= rank < cell.rank + cell.size:
-                return cell.low
+                return _between(cell.low, cell.high, (rank - cell.rank) / max(cell.size - 1, 1))
         raise RuntimeError("the table changed while its quantiles were being computed")
 
-    lower, upper = ranked(math.floor(position)), ranked(math.ceil(position))
-    weight = position - math.floor(position)
-    return lower if lower == upper else lower * (1 - weight) + upper * weight
+    return _between(ranked(math.floor(position)), ranked(math.ceil(position)), position % 1)
+
+
+def _between(low: float, high: float, fraction: float) -> float:
+    """Linear interpolation that neither overflows nor strays outside its ends by rounding."""
+    return min(max(low * (1 - fraction) + high * fraction, low), high)

@@ -28,8 +28,10 @@ def most_likely(scores: DataFrame, keys: Sequence[str], class_col: str = "predic
     )
 
 
-def above_threshold(scores: DataFrame, id_col: str, target: str, threshold: float = 0.5) -> DataFrame:
-    """The id and class of every score strictly above ``threshold``, with the class named ``target``."""
+def above_threshold(
+    scores: DataFrame, id_col: str, target: str, threshold: float = 0.5
+) -> DataFrame:
+    """The id and, named ``target``, the class of every score strictly above ``threshold``."""
     kept = scores.where(F.col("probability") > threshold)
     return kept.select(column(id_col), F.col("prediction").alias(target))
 
@@ -64,9 +66,9 @@ def check_scores(scores: DataFrame, cases: DataFrame, id_col: str, classes: Sequ
     * 'bad_probability': one is null or outside 0 to 1, or they do not sum to 1.
     """
     case_id, probability, is_case = column(id_col), F.col("probability"), F.col("is_case")
-    both = scores.select(case_id, "prediction", probability, F.lit(False).alias("is_case")).unionByName(
-        cases.select(case_id, F.lit(True).alias("is_case")), allowMissingColumns=True
-    )
+    scored = scores.select(case_id, "prediction", probability, F.lit(False).alias("is_case"))
+    wanted = cases.select(case_id, F.lit(True).alias("is_case"))
+    both = scored.unionByName(wanted, allowMissingColumns=True)
     n_scores = F.count_if(~is_case)
     one_per_class = n_scores == len(classes)
     for label in classes:

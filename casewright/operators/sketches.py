@@ -1,14 +1,12 @@
-"""Approximate profiles: one scan, and only fixed-size sketches are shuffled."""
+"""An approximate text profile: one scan, and only fixed-size sketches are shuffled."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.columns import NUMERIC, TEXT, as_number, as_text, columns_of_kind
-from casewright.operators.profile import QUARTILES, stack
-from casewright.sources.tables import local_table
+from casewright.functions.columns import TEXT, as_text, columns_of_kind
+from casewright.operators.counts import stack, with_groups
 
 # One task merges all sketches of a column, so their number must not grow with the table.
 _MAX_SKETCHES = 16_384
@@ -18,24 +16,6 @@ _HLL_LOG2_BUCKETS = 16
 _TRACKED_VALUES = 2_000
 
 
-def sketch_numeric_profile(
-    rows: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.001
-) -> DataFrame:
-    """Exact counts and extremes, and quartiles whose rank is off by at most ``rank_error * n``."""
-    columns = columns_of_kind(rows, NUMERIC) if columns is None else columns
-    # Half the allowed error leaves room for what merging the sketches adds.
-    accuracy = math.ceil(2 / rank_error)
-    summary = _sketch(
-        rows,
-        {name: as_number(name) for name in columns},
-        F.min("value").alias("min_value"),
-        F.percentile_approx(F.col("value").cast("double"), QUARTILES, accuracy).alias("quartiles"),
-        F.max("value").alias("max_value"),
-    )
-    quartiles = [F.col("quartiles")[i].alias(f"p{100 * q:.0f}") for i, q in enumerate(QUARTILES)]
-    return summary.select("column_name", "n_values", "min_value", *quartiles, "max_value")
-
-
 def sketch_text_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The columns of ``text_profile`` from a HyperLogLog sketch and a frequent-items sketch.
 
@@ -43,29 +23,25 @@ def sketch_text_profile(rows: DataFrame, columns: Sequence[str] | None = None) -
     smallest is then given, with a count of 1.
     """
     columns = columns_of_kind(rows, TEXT) if columns is None else columns
-    summary = _sketch(
-        rows,
-        {name: as_text(name) for name in columns},
-        F.hll_sketch_agg("value", _HLL_LOG2_BUCKETS).alias("seen"),
-        F.expr(f"approx_top_k(value, 1, {_TRACKED_VALUES}) FILTER (WHERE value IS NOT NULL)").alias(
-            "leaders"
-        ),
-        F.min("value").alias("smallest"),
+    cells = stack(rows.coalesce(_MAX_SKETCHES), {name: as_text(name) for name in columns})
+    present = cells.where(F.col("value").isNotNull())
+    leaders = f"approx_top_k(value, 1, {_TRACKED_VALUES}) FILTER (WHERE value IS NOT NULL)"
+    summary = (
+        with_groups(present, "column_name", columns)
+        .groupBy("column_name")
+        .agg(
+            F.count("value").alias("n_values"),
+            F.hll_sketch_agg("value", _HLL_LOG2_BUCKETS).alias("seen"),
+            F.get(F.expr(leaders), 0).alias("leader"),
+            F.min("value").alias("smallest"),
+        )
     )
-    leader, n_values = F.get("leaders", 0), F.col("n_values")
     # The distinct-count sketch skips the empty string, which is the smallest value if it occurs.
     n_unique = F.hll_sketch_estimate("seen") + F.col("smallest").eqNullSafe("").cast("long")
     return summary.select(
         "column_name",
-        n_values,
-        F.least(n_unique, n_values).alias("n_unique"),
-        F.coalesce(leader["item"], "smallest").alias("top"),
-        F.coalesce(leader["count"], F.least(n_values, F.lit(1))).alias("freq"),
+        "n_values",
+        F.least(n_unique, "n_values").alias("n_unique"),
+        F.coalesce("leader.item", "smallest").alias("top"),
+        F.coalesce("leader.count", F.least("n_values", F.lit(1))).alias("freq"),
     )
-
-
-def _sketch(rows: DataFrame, values: Mapping[str, Column], *sketches: Column) -> DataFrame:
-    """One row per column, also for an empty table, with its count of values and its sketches."""
-    names = local_table(rows.sparkSession, [(name,) for name in values], "column_name string")
-    cells = stack(rows.coalesce(_MAX_SKETCHES), values).unionByName(names, allowMissingColumns=True)
-    return cells.groupBy("column_name").agg(F.count("value").alias("n_values"), *sketches)

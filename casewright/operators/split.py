@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from casewright.functions.columns import as_number, column
 from casewright.functions.hashing import hash_bucket
+from casewright.operators.counts import with_groups
 from casewright.operators.crosstab import outcome_counts
-from casewright.sources.tables import local_table
 
 BUILD, HOLDOUT, NEITHER, FULL = "build", "holdout", "neither", "full"
 
@@ -61,13 +61,12 @@ def split_balance(
     counts = ["n_rows", "n_ids", *per_id.columns[2 : 2 + len(classes)]]
 
     assigned = split.assign(per_id).withColumn("n_ids", F.col("bucket").isNotNull().cast("long"))
-    names = local_table(rows.sparkSession, [(BUILD,), (HOLDOUT,), (NEITHER,)], "split_name string")
     means = [
         F.try_divide(F.sum(f"_sum_{index}"), F.sum(f"_count_{index}")).alias(f"mean_{name}")
         for index, name in enumerate(measures)
     ]
     return (
-        assigned.unionByName(names, allowMissingColumns=True)
+        with_groups(assigned, "split_name", [BUILD, HOLDOUT, NEITHER])
         .withColumn("split_name", F.explode(F.array("split_name", F.lit(FULL))))
         .groupBy("split_name")
         .agg(*(F.zeroifnull(F.sum(column(name))).alias(name) for name in counts), *means)

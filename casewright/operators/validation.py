@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from casewright.functions.arithmetic import sum_if
 from casewright.functions.columns import as_text, column
-from casewright.operators.profile import stack
+from casewright.operators.counts import stack
 
 
-def check_case_ids(labelled: DataFrame, unlabelled: DataFrame, id_col: str, target: str) -> DataFrame:
+def check_case_ids(
+    labelled: DataFrame, unlabelled: DataFrame, id_col: str, target: str
+) -> DataFrame:
     """The ids that occur more than once in the two tables together, and null if any id is missing.
 
     ``n_labelled`` and ``n_unlabelled`` count an id's rows, ``n_versions`` its distinct rows, and

@@ -66,6 +66,11 @@ def threshold_coverage_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(_outcomes(spark, data_dir), THRESHOLD_PERCENTS)
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each model's probabilities can be trusted, before thresholding on them."""
+    return evaluation.calibration(_outcomes(spark, data_dir))
+
+
 def _predictions_and_cases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     predictions = read_table(spark, data_dir, "past_predictions")
     return predictions, read_table(spark, data_dir, "passengers")

@@ -59,9 +59,16 @@ MODEL_AGREEMENT = f"""{_PAIRS}
     FROM pairs a JOIN best b ON a.passengerid = b.passengerid AND a.model_name < b.model_name
     GROUP BY 1, 2"""
 
+CALIBRATION = f"""{_PAIRS}
+    SELECT model_name, least(greatest(floor(10 * probability), 0), 9)::INTEGER AS band,
+           count(*) AS n_cases, avg(probability) AS mean_probability,
+           avg(correct::INTEGER) AS accuracy, mean_probability - accuracy AS gap
+    FROM pairs GROUP BY 1, 2"""
+
 THRESHOLD_SWEEP = f"""{_PAIRS}
     SELECT model_name, threshold_pct, count(*) FILTER (kept) AS n_kept,
-           count(*) FILTER (NOT kept) AS n_unscored, count(*) FILTER (kept AND correct) AS n_correct,
+           count(*) FILTER (NOT kept) AS n_unscored,
+           count(*) FILTER (kept AND correct) AS n_correct,
            avg(correct::INTEGER) FILTER (kept) AS accuracy
     FROM (SELECT *, probability > threshold_pct / 100 AS kept
           FROM (SELECT *, unnest([50, 60, 70, 80, 90]) AS threshold_pct FROM pairs))

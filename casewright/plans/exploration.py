@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.functions.columns import composite_label
+from casewright.functions.columns import composite_label, is_missing
 from casewright.operators.crosstab import (
     chi_square_tests,
     crosstab,
+    crosstab_by_quantile,
     crosstab_with_subtotals,
     crosstabs,
 )
@@ -66,6 +67,22 @@ def explore_outcome_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes_by_feature(exploration_view(_passengers(spark, data_dir)))
 
 
+def outcome_by_fare_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each outcome per quarter of the fares, whose long tail defeats bands of equal width."""
+    counts = crosstab_by_quantile(_passengers(spark, data_dir), "fare", 4, TARGET, CLASSES)
+    return counts.withColumn("share_1", survival_rate()).orderBy(ascending("band"))
+
+
+def outcome_by_missing_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare outcomes where each column is missing and present, before dropping or filling it."""
+    passengers = _passengers(spark, data_dir)
+    states = {
+        field.name: F.when(is_missing(field), "missing").otherwise("present")
+        for field in passengers.drop(ID, TARGET).schema
+    }
+    return crosstabs(passengers, states, TARGET, CLASSES).withColumn("share_1", survival_rate())
+
+
 def outcome_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each outcome per ticket, with empty cells as zero."""
     return crosstab(_passengers(spark, data_dir), "ticket", TARGET, CLASSES, zero_fill=True)

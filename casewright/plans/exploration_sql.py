@@ -1,6 +1,6 @@
 """The results of the exploration jobs, in DuckDB SQL."""
 
-from casewright.plans.passengers_sql import filled, mean, mode, union_all
+from casewright.plans.passengers_sql import LABELLED_COLUMNS, filled, mean, mode, union_all
 
 OUTCOME_COUNTS = """
     nullif(count(*) FILTER (survived = 0), 0) AS survived_0,
@@ -42,6 +42,23 @@ OUTCOMES_BY_FEATURE = union_all(
     for name in ("pclass", "sex", "cls_sex", "sibsp", "parch", "embarked", "age_bin")
 )
 
+_SHARE = "avg(survived) FILTER (survived IN (0, 1)) AS share_1"
+
+OUTCOMES_BY_FARE_QUARTILE = f"""
+    SELECT CASE WHEN fare <= q[1] THEN 1 WHEN fare <= q[2] THEN 2 WHEN fare <= q[3] THEN 3
+                WHEN fare > q[3] THEN 4 END AS band,
+           min(fare) AS min_value, max(fare) AS max_value, {OUTCOME_COUNTS_FROM_ZERO}, {_SHARE}
+    FROM (SELECT *, (SELECT quantile_cont(fare, [0.25, 0.5, 0.75]) FROM passengers) AS q
+          FROM passengers)
+    GROUP BY 1"""
+
+OUTCOMES_BY_MISSING_VALUE = union_all(
+    f"""SELECT '{name}' AS feature, if({name} IS NULL, 'missing', 'present') AS feature_value,
+               {OUTCOME_COUNTS}, {_SHARE}
+        FROM passengers GROUP BY 2"""
+    for name in LABELLED_COLUMNS[2:]
+)
+
 OUTCOMES_BY_TICKET = f"""
     SELECT ticket, {OUTCOME_COUNTS_FROM_ZERO}, count(*) AS n_rows FROM passengers GROUP BY 1"""
 

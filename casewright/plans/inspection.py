@@ -10,7 +10,6 @@ from casewright.models.inspection import (
 )
 from casewright.plans.passengers import BAYES, FOREST, LOGISTIC, TREE
 from casewright.plans.training import final_model, survival_experiment
-from casewright.sources.tables import spread
 
 
 def logistic_coefficients(
@@ -39,4 +38,4 @@ def forest_predictor_importance(
 ) -> DataFrame:
     """Rank the predictors by how much the final forest relies on them, to decide which to drop."""
     experiment = survival_experiment(spark, data_dir, output)
-    return predictor_importance(final_model(experiment, FOREST), spread(experiment.cases))
+    return predictor_importance(final_model(experiment, FOREST), experiment.cases)

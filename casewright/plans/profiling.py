@@ -15,7 +15,7 @@ from casewright.operators.profile import (
     numeric_profile,
     store_profiles,
 )
-from casewright.operators.sketches import sketch_numeric_profile, sketch_text_profile
+from casewright.operators.sketches import sketch_text_profile
 from casewright.operators.validation import check_case_ids, unseen_values
 from casewright.plans.exploration import prepare_exploration_view
 from casewright.plans.passengers import ID, PREDICTORS, TARGET
@@ -93,8 +93,9 @@ def null_report_many_tables(
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the numeric passenger columns in one scan, with quartiles within 0.1% in rank."""
-    return sketch_numeric_profile(read_table(spark, data_dir, "passengers"))
+    """Profile the numeric passenger columns cheaply, with quartiles within 0.1% in rank."""
+    passengers = read_table(spark, data_dir, "passengers")
+    return numeric_profile(passengers, rank_error=0.001).drop("mean", "std")
 
 
 def approx_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from casewright.plans.passengers import (
 from casewright.plans.training import final_model, survival_experiment
 from casewright.session import run_together
 from casewright.sources.delimited import export_csv, read_export
-from casewright.sources.tables import read_table
+from casewright.sources.tables import read_table, spread
 from casewright.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,8 @@ THRESHOLD = 0.5
 
 def store_scores(new_cases: DataFrame, workspace: Workspace, model_name: str) -> DataFrame:
     """Apply a stored model to raw cases, into the table ``scores``, which is returned."""
-    scores = workspace.replace("scores", ModelCatalog(workspace).load(model_name).apply(new_cases))
+    model = ModelCatalog(workspace).load(model_name)
+    scores = workspace.replace("scores", model.apply(spread(new_cases)))
     log.info("%s gave %d per-class scores", model_name, scores.count())
     return scores
 

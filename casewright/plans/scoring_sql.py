@@ -21,7 +21,8 @@ BAYES_PROBABILITIES = f"""
 LIKELIEST_CLASSES = """
     SELECT passengerid, prediction AS predicted_value, probability
     FROM past_scores WHERE COLUMNS(* EXCLUDE cost) IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY passengerid ORDER BY probability DESC, prediction) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY passengerid ORDER BY probability DESC, prediction) = 1"""
 
 KEPT_PREDICTIONS = """
     SELECT passengerid, prediction AS survived FROM past_scores WHERE probability > 0.5"""

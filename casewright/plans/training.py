@@ -34,7 +34,7 @@ from casewright.plans.passengers import (
     TARGET,
     TREE,
 )
-from casewright.sources.tables import read_table
+from casewright.sources.tables import read_table, spread
 from casewright.sources.workspace import Workspace
 
 BEST_MODEL = "BEST_MODEL_FULL"
@@ -61,8 +61,7 @@ def compare_standard_models(experiment: Experiment) -> None:
 
 def final_model(experiment: Experiment, name: str) -> Classifier:
     """Train a standard model on all labelled cases, and store it as ``<name>_FULL``."""
-    settings = standard_settings(experiment.workspace, name)[name]
-    return experiment.train_final(f"{name}_FULL", settings)
+    return experiment.train_final(f"{name}_FULL", Settings.from_pairs(STANDARD_SETTINGS[name]))
 
 
 def decision_tree_holdout(
@@ -183,7 +182,7 @@ def classify_three_class_target(spark: SparkSession, data_dir: str) -> DataFrame
     cases = problem.labelled(passengers.withColumn(problem.target, class_name))
     forest = train(SPLIT.build(cases), problem, Settings(RANDOM_FOREST, n_trees=100))
     shares = [F.col("shares")[i].alias(f"p_{label}") for i, label in enumerate(problem.classes)]
-    return forest.probabilities(SPLIT.holdout(cases), "shares").select(
+    return forest.probabilities(spread(SPLIT.holdout(cases)), "shares").select(
         ID, problem.target, forest.likeliest("shares").alias("predicted_class"), *shares
     )
 

@@ -37,7 +37,7 @@ def map_together(
     """Apply ``work`` to each item concurrently, so that their Spark jobs share the cluster.
 
     Results keep the order of the items. The threads inherit the caller's job group and tags, so
-    cancelling the caller cancels them. An error is raised here, and items not yet begun are dropped.
+    cancelling the caller cancels them. An error is raised here and stops the items not yet begun.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -81,26 +81,23 @@ def judge_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
         F.length(record[name]) > width for name, width in declared_widths(schema).items()
     )
     well_shaped = _matches(line, ",".join([_ANY_FIELD] * len(schema)))
-    verdict = (
+    status = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(_matches(line, f"{_EMPTY_FIELD}(?:,{_EMPTY_FIELD})*+"), SKIPPED)
-        .when(record.isNull(), F.when(well_shaped, "number").otherwise("shape"))
-        .when(too_large, "number")
-        .when(too_wide, "width")
+        .when(record.isNull() | too_large | too_wide, REJECTED)
         .otherwise(LOADED)
     )
-    is_fault = ~F.col("status").isin(HEADER, SKIPPED, LOADED)
+    reason = (
+        F.when(F.col("status") != REJECTED, F.lit(None))
+        .when(~well_shaped, "shape")
+        .when(record.isNull() | too_large, "number")
+        .otherwise("width")
+    )
     # A generator keeps the optimiser from copying the parse into every filter on its fields.
     return (
         lines.withColumn("record", F.explode(F.array(parsed)))
-        .withColumn("status", verdict)
-        .withColumns(
-            {
-                "status": F.when(is_fault, REJECTED).otherwise(F.col("status")),
-                "reason": F.when(is_fault, F.col("status")),
-                "record": record.dropFields(_OVERFLOW),
-            }
-        )
+        .withColumn("status", status)
+        .withColumns({"reason": reason, "record": record.dropFields(_OVERFLOW)})
     )
 
 

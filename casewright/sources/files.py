@@ -20,7 +20,8 @@ class Files:
         """The names in a folder, sorted. A missing folder is empty."""
         if not self.exists(folder):
             return []
-        return sorted(item.getPath().getName() for item in self._system.listStatus(self._path(folder)))
+        items = self._system.listStatus(self._path(folder))
+        return sorted(item.getPath().getName() for item in items)
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Spark does not cut files finer than the first, and less than the second is not worth a task.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALLEST_SHARE_BYTES = 128 << 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which is one file or a folder of files."""
@@ -28,7 +32,7 @@ def stream_table(
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A one-partition DataFrame of a few rows. It goes through Arrow, so no Python worker starts."""
+    """A one-partition DataFrame of a few rows. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
@@ -43,10 +47,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a table scan that has far fewer splits than there are cores.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a table that is too small for Spark to read in enough splits.
 
-    It pays before costly per-row work. A large table has splits enough and is returned as it is.
+    It pays before costly per-row work. A larger table, or a stream, is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    shares = min(cores, size // _SMALLEST_SHARE_BYTES)
+    return rows.repartition(shares) if shares > 2 * (1 + size // _SMALLEST_SPLIT_BYTES) else rows

@@ -115,7 +115,7 @@ class Workspace:
         return stale
 
     def _home(self, name: str) -> str:
-        """The folder for all versions of a name. Names may come from data, so odd ones are hashed."""
+        """The folder of a name's versions. Names may come from data, so odd ones are hashed."""
         if not _PLAIN_NAME.fullmatch(name):
             name = "name-" + hashlib.sha256(name.encode()).hexdigest()
         return f"{self.root}/{name}"
