@@ -1,11 +1,12 @@
 """Comparing results, and asking DuckDB for the expected ones."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -42,6 +43,17 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(frame, result.fetchall())
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -96,15 +96,19 @@ def awkward() -> dict[str, list[tuple]]:
         (_case_id(rng), rng.choice(models), rng.choice([0, 1, 0, 1, -1, None]), rng.choice(chances))
         for _ in range(500)
     ]
-    scores = [(_case_id(rng), rng.choice([0, 1, None]), rng.choice(chances), None) for _ in range(45)]
+    scores = [
+        (_case_id(rng), rng.choice([0, 1, None]), rng.choice(chances), None) for _ in range(45)
+    ]
     for case_id in _IDS[::2]:
         share = rng.choice([0.5, 0.25, 0.8, 1.5])
-        scores += [(case_id, 0, share, 1 - share), (case_id, 1, rng.choice([1 - share, 0.1]), share)]
+        rest = rng.choice([1 - share, 0.1])
+        scores += [(case_id, 0, share, 1 - share), (case_id, 1, rest, 1 - rest)]
+    catalogued = ["a", "b", "QUAY_TREE_B", "QUAY_BAYES_B", "unmatched", "all_null", "dt_model"]
     measures = [None, NAN, INF, -INF, -0.0, 0.0, 1e-300, -2.5, 1e12, 0.1]
     long_text = "word " * 5_000
     texts = [long_text + "b", long_text + "a"] * 2 + [long_text, "", None]
     return {
-        "passengers": _passengers(rng, "passengers", 150) + [_passengers(rng, "passengers", 1)[0]] * 3,
+        "passengers": _passengers(rng, "passengers", 150) + _passengers(rng, "passengers", 1) * 3,
         "new_passengers": _passengers(rng, "new_passengers", 60)
         + [(500, 5, "New", "other", 200.0, 9, 0, "unseen", -99.0, "Z1", "new")] * 2,
         "labelled_lines": _lines(rng, "passengers"),
@@ -112,10 +116,7 @@ def awkward() -> dict[str, list[tuple]]:
         "past_predictions": [*predictions, (999, "unmatched", 1, 0.9), (1, "all_null", None, None)],
         "past_scores": scores,
         "model_settings": _settings(),
-        "model_catalog": [
-            (name, "DECISION_TREE")
-            for name in ["a", "b", "QUAY_TREE_B", "QUAY_BAYES_B", "unmatched", "all_null", "dt_model"]
-        ],
+        "model_catalog": [(name, "DECISION_TREE") for name in catalogued],
         "lineitem": [
             (i, None, 4 if i == 0 else None, i % 4, rng.choice(measures), rng.random(), 0.1, NAN)
             + ("A", _START)

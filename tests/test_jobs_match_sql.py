@@ -54,6 +54,8 @@ EXPECTED = {
     exploration.prepare_exploration_view: exploration_sql.EXPLORATION_VIEW,
     exploration.outcome_by_age_band: exploration_sql.OUTCOMES_BY_AGE_BAND,
     exploration.explore_outcome_crosstabs: exploration_sql.OUTCOMES_BY_FEATURE,
+    exploration.outcome_by_fare_quartile: exploration_sql.OUTCOMES_BY_FARE_QUARTILE,
+    exploration.outcome_by_missing_value: exploration_sql.OUTCOMES_BY_MISSING_VALUE,
     exploration.outcome_by_ticket: exploration_sql.OUTCOMES_BY_TICKET,
     exploration.outcome_rates_with_subtotals: exploration_sql.OUTCOME_RATES,
     preparation.split_build_holdout: preparation_sql.SPLIT_CASES,
@@ -80,6 +82,7 @@ EXPECTED = {
     evaluation.class_precision_recall: evaluation_sql.PRECISION_AND_RECALL,
     evaluation.model_agreement_pairs: evaluation_sql.MODEL_AGREEMENT,
     evaluation.threshold_coverage_sweep: evaluation_sql.THRESHOLD_SWEEP,
+    evaluation.probability_calibration: evaluation_sql.CALIBRATION,
     streaming.stream_load_labelled: streaming_sql.LOADED_LABELLED,
     streaming.stream_daily_load_report: streaming_sql.DAILY_LOAD_LOG,
     streaming.stream_numeric_profile: streaming_sql.NEW_CASE_PROFILE,
