@@ -1,12 +1,17 @@
-"""The command line: run one job on a folder of tables, or classify comma-separated files."""
+"""Classify comma-separated files, run one job on a folder of tables, or query stored results."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
+from casewright.models.deployment import PREDICTIONS
+from casewright.models.training_set import Problem
+from casewright.operators.scores import THRESHOLD
 from casewright.plans import (
     evaluation,
     exploration,
@@ -19,7 +24,7 @@ from casewright.plans import (
     workflow,
 )
 from casewright.session import build_session
-from casewright.sources.delimited import read_lines
+from casewright.sources.delimited import declared_schema, read_lines
 from casewright.sources.workspace import Workspace
 from casewright.streaming import jobs as streaming
 
@@ -58,6 +63,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "run" and args.output and not _stores_results(args.job):
         parser.error(f"{args.job} stores nothing, so it takes no --output")
+    if args.command == "classify":
+        layout = [args.schema, args.id, args.target]
+        if any([*layout, args.predictors, args.classes]) and not all(layout):
+            parser.error("other files than passenger lists need --schema, --id and --target")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casewright").setLevel(logging.INFO)
     args.action(build_session(args.local, args.memory), args)
@@ -73,10 +82,25 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
+    study = _own_study(args) if args.schema else workflow.PASSENGER_STUDY
     workspace = Workspace(spark, args.output)
     labelled, unlabelled = read_lines(spark, args.labelled), read_lines(spark, args.unlabelled)
-    workflow.classify(labelled, unlabelled, workspace)
-    print(workspace.location("predictions"))
+    workflow.classify(labelled, unlabelled, replace(study, threshold=args.threshold), workspace)
+    print(workspace.location(PREDICTIONS))
+
+
+def _own_study(args: argparse.Namespace) -> workflow.Study:
+    schema = declared_schema(args.schema)
+    others = [name for name in schema.names if name not in (args.id, args.target)]
+    classes = args.classes or ["0", "1"]
+    if isinstance(schema[args.target].dataType, IntegralType):
+        classes = [int(label) for label in classes]
+    return workflow.Study(schema, Problem(args.id, args.target, args.predictors or others, classes))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    Workspace(spark, args.output).register_views()
+    spark.sql(args.query).show(args.show, truncate=60)
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,8 +126,21 @@ def _parser() -> argparse.ArgumentParser:
     classify.add_argument("--labelled", required=True, help="file, folder or pattern")
     classify.add_argument("--unlabelled", required=True, help="file, folder or pattern")
     classify.add_argument("--output", required=True, help="workspace for all results")
+    classify.add_argument("--threshold", type=float, default=THRESHOLD, help="(default: 0.5)")
+    layout = classify.add_argument_group("for other files than passenger lists")
+    layout.add_argument("--schema", help="a labelled record: 'id bigint, plan varchar(8), ...'")
+    layout.add_argument("--id", help="the field that identifies a case")
+    layout.add_argument("--target", help="the field to predict, which unlabelled records lack")
+    layout.add_argument("--predictors", nargs="+", help="(default: all other fields)")
+    layout.add_argument("--classes", nargs="+", help="the labels to learn (default: 0 1)")
     classify.set_defaults(action=_classify)
 
+    sql = commands.add_parser("sql", help="query the tables of a workspace by name")
+    sql.add_argument("query", help="Spark SQL, such as 'SHOW TABLES'")
+    sql.add_argument("--output", required=True, help="the workspace")
+    sql.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
+    sql.set_defaults(action=_sql)
+
     superseded = commands.add_parser("superseded", help="list a workspace's outdated folders")
     superseded.add_argument("--output", required=True, help="the workspace")
     superseded.set_defaults(action=_superseded)

@@ -5,6 +5,7 @@ measures. This one is a single grouped count.
 """
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.arithmetic import sum_if
+from casewright.functions.literals import literal
 from casewright.models.preparation import Preparation
 from casewright.models.settings import Settings
 from casewright.models.softmax import with_softmax
@@ -21,40 +23,42 @@ from casewright.operators.lookup import Lookup
 from casewright.sources.files import Files
 from casewright.sources.workspace import stage
 
-_LIKELIHOODS = (
-    "predictor string, predictor_value string, n_rows array<long>, likelihood array<double>"
-)
+_COUNTS = "predictor string, predictor_value string, n_rows array<long>"
 
 
 @dataclass(frozen=True)
 class BayesScorer:
-    """``likelihoods`` has a row per predictor and training value, with arrays indexed by class."""
+    """``counts`` has a row per predictor and training value, with ``n_rows`` indexed by class.
+
+    ``n_values`` says how many such rows each predictor has.
+    """
 
     preparation: Preparation
+    counts: DataFrame
     binned: bool
-    class_counts: tuple[int, ...]
-    likelihoods: DataFrame
+    class_counts: Sequence[int]
+    n_values: Mapping[str, int]
 
     @classmethod
     def fit(cls, data: TrainingSet, settings: Settings) -> "BayesScorer":
         values = _values(data.preparation, settings.auto_prepare)
+        texts = {name: value.cast("string") for name, value in values.items()}
         per_class = [sum_if(F.col(LABEL) == i, WEIGHT) for i in range(len(data.class_counts))]
-        counts = (
-            stack(data.rows, values, keep=[LABEL, WEIGHT])
+        counts = stage(
+            stack(data.rows, texts, keep=[LABEL, WEIGHT])
             .toDF(LABEL, WEIGHT, "predictor", "predictor_value")
             .where(F.col("predictor_value").isNotNull())
             .groupBy("predictor", "predictor_value")
             .agg(F.array(per_class).alias("n_rows"))
         )
-        per_predictor = counts.groupBy("predictor").agg(F.count("*").alias("n_values"))
-        smoothed = [
-            (F.col("n_rows")[index] + 1) / (n_class + F.col("n_values"))
-            for index, n_class in enumerate(data.class_counts)
-        ]
-        likelihoods = counts.join(F.broadcast(per_predictor), "predictor").select(
-            *counts.columns, F.array(smoothed).alias("likelihood")
-        )
-        return cls(data.preparation, settings.auto_prepare, data.class_counts, stage(likelihoods))
+        n_values = dict(counts.groupBy("predictor").count().collect())
+        return cls(data.preparation, counts, settings.auto_prepare, data.class_counts, n_values)
+
+    def likelihood(self, class_index: Column | int) -> Column:
+        """Over ``counts``: the smoothed share of a class's rows that have the row's value."""
+        n_class = literal(self.class_counts, "array<long>")[class_index]
+        n_values = literal(self.n_values, "map<string,long>")[F.col("predictor")]
+        return (F.col("n_rows")[class_index] + 1) / (n_class + n_values)
 
     def probabilities(self, rows: DataFrame, output: str) -> DataFrame:
         """A value that no training row had is skipped. Without training rows, all is null."""
@@ -70,28 +74,26 @@ class BayesScorer:
         return with_softmax(self._evidence.attach(rows, wanted), log_weights, output)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.likelihoods.write.parquet(f"{folder}/likelihoods")
-        document = {"binned": self.binned, "class_counts": self.class_counts}
+        self.counts.write.parquet(f"{folder}/counts")
+        document = {name: getattr(self, name) for name in ("binned", "class_counts", "n_values")}
         Files(spark, folder).write_json(f"{folder}/bayes.json", document)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, preparation: Preparation) -> "BayesScorer":
-        document = Files(spark, folder).read_json(f"{folder}/bayes.json")
-        likelihoods = spark.read.schema(_LIKELIHOODS).parquet(f"{folder}/likelihoods")
-        return cls(preparation, document["binned"], tuple(document["class_counts"]), likelihoods)
+        counts = spark.read.schema(_COUNTS).parquet(f"{folder}/counts")
+        return cls(preparation, counts, **Files(spark, folder).read_json(f"{folder}/bayes.json"))
 
     @cached_property
     def _evidence(self) -> Lookup:
-        logs = self.likelihoods.select(
-            "predictor", "predictor_value", F.transform("likelihood", lambda p: F.ln(p))
-        )
-        return Lookup(logs.toDF("column_name", "key", "value"))
+        logs = F.array([F.ln(self.likelihood(i)) for i in range(len(self.class_counts))])
+        entries = self.counts.select("predictor", "predictor_value", logs)
+        return Lookup(entries.toDF("column_name", "key", "value"))
 
 
 def _values(preparation: Preparation, binned: bool) -> dict[str, Column]:
-    """Each predictor's value as text: its category, its bin, or else the number itself."""
+    """What the model sees of each predictor: its category, its bin, or else the number itself."""
     values = {name: preparation.fills.filled(name) for name in preparation.predictors}
     for name in preparation.numbers:
-        # Adding zero turns -0.0 into 0.0, which would otherwise be another text.
-        values[name] = (preparation.bin(name) if binned else values[name] + 0.0).cast("string")
+        # Adding zero turns -0.0 into 0.0, which would otherwise be counted under another text.
+        values[name] = preparation.bin(name) if binned else values[name] + 0.0
     return values

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +23,9 @@ class ModelCatalog:
         self._spark = workspace.spark
 
     def __contains__(self, name: str) -> bool:
-        """Whether a model of that name can be loaded."""
-        return self._workspace.exists(_stored_as(name))
+        """Whether a model of that name can be loaded. One that is only listed cannot."""
+        entry = self._entry(name)
+        return entry is not None and entry.n_trained is not None
 
     def entries(self) -> DataFrame:
         """``model_name, algorithm, n_trained`` for every model."""
@@ -51,18 +52,23 @@ class ModelCatalog:
 
     def drop(self, name: str) -> None:
         """Forget a model. Dropping one that is not there is no error."""
-        self._workspace.drop(_stored_as(name))
-        if self.algorithm(name) is not None:
+        if self._entry(name) is not None:
             self._workspace.replace(CATALOG, self.entries().where(F.col("model_name") != name))
+        self._workspace.drop(_stored_as(name))
 
     def load(self, name: str) -> Classifier:
         """The model of that name. Raises ``LookupError`` if it was dropped or never stored."""
+        if name not in self:
+            raise LookupError(f"no model is stored as {name!r} in {self._workspace.root}")
         return Classifier.load(self._spark, self._workspace.location(_stored_as(name)))
 
     def algorithm(self, name: str) -> str | None:
-        entry = self.entries().where(F.col("model_name") == name).first()
+        entry = self._entry(name)
         return None if entry is None else entry.algorithm
 
+    def _entry(self, name: str) -> Row | None:
+        return next(iter(self.entries().where(F.col("model_name") == name).collect()), None)
+
 
 def _stored_as(name: str) -> str:
     return f"classifier_{name}"

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,8 @@ from casewright.models.settings import (
     SUPPORT_VECTORS,
     Settings,
 )
-from casewright.models.training_set import Problem, TrainingSet, collapse, training_set
+from casewright.models.training_set import WEIGHT, Problem, TrainingSet, collapse, training_set
 from casewright.models.trees import ForestScorer, TreeScorer
-from casewright.operators.counts import stack
 from casewright.operators.evaluation import ACTUAL, PREDICTED
 from casewright.session import map_together
 from casewright.sources.files import Files
@@ -132,17 +131,25 @@ def train_many(
 
 
 def outcomes(models: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
-    """What models of one problem predict for the labelled ``rows``, all scored in the same scan.
+    """What models of one problem predict for the labelled ``rows``, which are read only once.
 
-    The label travels with its row, so nothing is joined and repeated ids count once per row.
+    The label travels with its row, so nothing is joined and repeated ids count once per row. Each
+    model scores in a branch of its own: chained in one projection, they would make generated code
+    too long for the JVM to compile, which is several times slower.
     """
     problem = next(iter(models.values())).problem
-    scored, predictions = problem.labelled(rows), {}
-    for position, (name, model) in enumerate(models.items()):
-        scored = model.probabilities(scored, f"_shares_{position}")
-        predictions[name] = model.likeliest(f"_shares_{position}")
-    pairs = stack(scored, predictions, keep=[problem.target]).toDF(ACTUAL, "model_name", PREDICTED)
-    return pairs.withColumn("n_cases", F.lit(1))
+    rows = problem.labelled(rows)
+    weighted = collapse(rows, problem) if len(models) > 1 else rows.withColumn(WEIGHT, F.lit(1))
+    branches = [
+        model.predict(weighted).select(
+            F.lit(name).alias("model_name"),
+            column(problem.target).alias(ACTUAL),
+            F.col("predicted_value").alias(PREDICTED),
+            F.col(WEIGHT).alias("n_cases"),
+        )
+        for name, model in models.items()
+    ]
+    return reduce(DataFrame.union, branches)
 
 
 def _top_index(probabilities: str) -> Column:

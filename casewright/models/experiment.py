@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,6 @@ from casewright.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 MATRICES = "holdout_matrices"
-# Models share a scan of the holdout in groups of this size, which keeps each plan small.
-MODELS_PER_SCAN = 8
 
 _FACTS = "model_name string, algo_name string, n_trained long, in_sample boolean, refit_of string"
 
@@ -89,12 +86,7 @@ class Experiment:
         )
 
     def _store_matrices(self, models: Mapping[str, Classifier]) -> DataFrame:
-        named = list(models.items())
-        scans = [
-            outcomes(dict(named[start : start + MODELS_PER_SCAN]), self.holdout)
-            for start in range(0, len(named), MODELS_PER_SCAN)
-        ]
-        matrices = confusion_matrix(reduce(DataFrame.union, scans))
+        matrices = confusion_matrix(outcomes(models, self.holdout))
         is_retrained = F.col("model_name").isin(list(models))
         return self.workspace.replace_where(MATRICES, is_retrained, matrices)
 

@@ -157,13 +157,13 @@ def bayes_likelihoods(model: Classifier) -> DataFrame:
     """A naive Bayes model as a row per predictor, value and class, with its counts."""
     index = F.col("class_index")
     per_class = F.posexplode(model.labels()).alias("class_index", "class_value")
-    return model.scorer.likelihoods.select("*", per_class).select(
+    return model.scorer.counts.select("*", per_class).select(
         "predictor",
         "predictor_value",
         "class_value",
         F.col("n_rows")[index].alias("n_rows"),
         literal(model.scorer.class_counts, "array<long>")[index].alias("n_class"),
-        F.col("likelihood")[index].alias("likelihood"),
+        model.scorer.likelihood(index).alias("likelihood"),
     )
 
 

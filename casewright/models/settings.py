@@ -30,7 +30,7 @@ KNOWN_SETTINGS = {
     "RFOR_NUM_TREES": ("n_trees", range(1, 1001)),
 }
 
-MAX_SETTINGS_TABLES = 10_000
+MAX_SETTINGS_TABLES = 1_000
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ from casewright.sources.tables import local_table
 from casewright.sources.workspace import Workspace, stage
 
 VALUES_PER_BLOCK = 256
+_SALTS = 256
 
 
 def numeric_fills(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
@@ -94,7 +95,7 @@ def impute(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The statistics are scalar subqueries, so the result is a lazy view and no row is shuffled.
     """
-    return rows.withColumns({name: F.coalesce(*_value_and_fill(rows, name)) for name in columns})
+    return rows.withColumns({n: F.coalesce(_value(rows, n), _own_fill(rows, n)) for n in columns})
 
 
 def filled_values(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
@@ -144,10 +145,14 @@ def _is_numeric(rows: DataFrame, name: str) -> bool:
     return kind_of(rows.select(column(name)).schema[0].dataType) == NUMERIC
 
 
-def _value_and_fill(rows: DataFrame, name: str) -> tuple[Column, Column]:
+def _value(rows: DataFrame, name: str) -> Column:
+    return as_number(name) if _is_numeric(rows, name) else as_text(name)
+
+
+def _own_fill(rows: DataFrame, name: str) -> Column:
     if _is_numeric(rows, name):
-        return as_number(name), rows.agg(F.avg(as_number(name))).scalar()
-    return as_text(name), value_counts(rows, [name]).agg(most_frequent()).scalar()
+        return rows.agg(F.avg(as_number(name))).scalar()
+    return value_counts(rows, [name]).agg(most_frequent()).scalar()
 
 
 def _cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -162,14 +167,25 @@ def _cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> Data
 
 
 def _values_of_ids_with_gaps(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
-    """Distinct ``_cells`` and their ``copies``, for each id and column in which it has a gap."""
+    """Distinct ``_cells`` and their ``copies``, for each id and column in which it has a gap.
+
+    The join is salted by the values. An id is repeated only over the salts that its rows span, so
+    the usual id with one row stays one row.
+    """
     values = [column(name) for name in columns]
+    salt = F.pmod(F.xxhash64(*values), F.lit(_SALTS))
     rows = rows.select(column(id_col).alias("_id"), *values).where(F.col("_id").isNotNull())
-    gaps = _cells(rows, columns, keep=["_id"]).where(_is_gap())
-    gaps_by_id = gaps.groupBy("_id").agg(F.collect_set("column_name").alias("_gaps"))
+    gaps = [F.when(F.count(_value(rows, name)) < F.count("*"), name) for name in columns]
+    with_gaps = (
+        rows.groupBy("_id")
+        .agg(F.array(gaps).alias("_gaps"), F.min(salt).alias("first"), F.max(salt).alias("last"))
+        .where(F.array_max("_gaps").isNotNull())
+        .select("_id", "_gaps", F.explode(F.sequence("first", "last")).alias("_salt"))
+    )
     versions = rows.groupBy("_id", *values).agg(F.count("*").alias("_copies"))
+    audited = versions.withColumn("_salt", salt).join(with_gaps, ["_id", "_salt"])
     return (
-        _cells(versions.join(gaps_by_id, "_id"), columns, keep=["_id", "_gaps", "_copies"])
+        _cells(audited, columns, keep=["_id", "_gaps", "_copies"])
         .where(F.array_contains("_gaps", F.col("column_name")))
         .groupBy("column_name", "_id", "number", "text")
         .agg(F.sum("_copies").alias("copies"))
@@ -184,8 +200,7 @@ def _new_values(rows: DataFrame, columns: Sequence[str]) -> tuple[Column, Column
     """``new_number`` and ``new_text``: the values of ``_cells`` after filling."""
     choices = {"number": [F.col("number")], "text": [F.col("text")]}
     for name in columns:
-        _, fill = _value_and_fill(rows, name)
         slot = "number" if _is_numeric(rows, name) else "text"
-        choices[slot].append(F.when(F.col("column_name") == name, fill))
+        choices[slot].append(F.when(F.col("column_name") == name, _own_fill(rows, name)))
     new_number, new_text = (F.coalesce(*c).alias(f"new_{slot}") for slot, c in choices.items())
     return new_number, new_text

@@ -23,7 +23,8 @@ class Ledger:
     """The ledger of a workspace.
 
     ``in_sample`` marks an accuracy measured on rows that the model was trained on. Such a figure
-    flatters the model, so ``best_model`` never goes by it.
+    flatters the model, so ``best_model`` never goes by it. Rows are only ever added: ``clear`` the
+    ledger before comparing models anew under the same names.
     """
 
     def __init__(self, workspace: Workspace):

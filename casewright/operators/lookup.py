@@ -22,7 +22,7 @@ class Lookup:
     def __init__(self, entries: DataFrame, inline_entries: int = INLINE_ENTRIES):
         self.entries = entries.select("column_name", "key", "value")
         self._inline_entries = inline_entries
-        self._map_type = f"map<string,{entries.schema['value'].dataType.simpleString()}>"
+        self._value_type = entries.schema["value"].dataType.simpleString()
         self._long_lists: set[str] = set()
         inline = self.entries.limit(inline_entries + 1).collect()
         if len(inline) > inline_entries:
@@ -34,17 +34,26 @@ class Lookup:
             self._short_lists[name][key] = value
 
     def attach(self, rows: DataFrame, wanted: Mapping[str, tuple[str, Column]]) -> DataFrame:
-        """Add a column for each ``output: (list name, key)``, null where the list lacks the key."""
+        """Add a column for each ``output: (list name, key)``, null where the list lacks the key.
+
+        A key may be a number, and then matches the entry that has its text.
+        """
+        keys = rows.select([key for _, key in wanted.values()])
         result, constants = rows, {}
-        for output, (name, key) in wanted.items():
+        for (output, (name, key)), (_, key_type) in zip(wanted.items(), keys.dtypes):
             if name in self._long_lists:
-                entries = self.entries.where(F.col("column_name") == name)
-                hot = {} if rows.isStreaming else self._hot_entries(rows, key, entries)
-                result = self._join(result, key, entries, hot, output)
+                text, entries = key.cast("string"), self.entries.where(F.col("column_name") == name)
+                hot = {} if rows.isStreaming else self._hot_entries(rows, text, entries)
+                result = self._join(result, text, entries, hot, output)
             else:
-                constants[output] = literal(self._short_lists[name], self._map_type)[key]
+                constants[output] = self._constant(self._short_lists[name], key_type)[key]
         return result.withColumns(constants)
 
+    def _constant(self, entries: dict, key_type: str) -> Column:
+        keys = literal(list(entries), "array<string>").cast(f"array<{key_type}>")
+        values = literal(list(entries.values()), f"array<{self._value_type}>")
+        return F.map_from_arrays(keys, values)
+
     def _hot_entries(self, rows: DataFrame, key: Column, entries: DataFrame) -> dict:
         """The keys that ``rows`` uses most, with their values. Any other key is provably rare."""
         counts = rows.where(key.isNotNull()).groupBy(key.alias("key")).count()
@@ -65,6 +74,6 @@ class Lookup:
         return (
             rows.withColumn("_route", F.coalesce(route, scattered))
             .join(targets, "_route", "left")
-            .withColumn(output, F.coalesce("_joined", literal(hot, self._map_type)[key]))
+            .withColumn(output, F.coalesce("_joined", self._constant(hot, "string")[key]))
             .drop("_route", "_joined")
         )

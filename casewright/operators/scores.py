@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casewright.functions.columns import column
 from casewright.operators.copies import repeat_rows
 
+THRESHOLD = 0.5
 SUM_TOLERANCE = 1e-6
 
 
@@ -29,7 +30,7 @@ def most_likely(scores: DataFrame, keys: Sequence[str], class_col: str = "predic
 
 
 def above_threshold(
-    scores: DataFrame, id_col: str, target: str, threshold: float = 0.5
+    scores: DataFrame, id_col: str, target: str, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The id and, named ``target``, the class of every score strictly above ``threshold``."""
     kept = scores.where(F.col("probability") > threshold)

@@ -55,16 +55,16 @@ def outcome_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstab(view, "age_bin", TARGET, CLASSES).drop("n_rows").orderBy(ascending("age_bin"))
 
 
-def outcomes_by_feature(view: DataFrame) -> DataFrame:
+def outcomes_by_feature(passengers: DataFrame) -> DataFrame:
     """Outcome counts by six columns of the exploration view, and by class and sex together."""
     features = {name: F.col(name) for name in (*CODED_FEATURES, "age_bin")}
     features["cls_sex"] = composite_label("pclass", "sex")
-    return crosstabs(view, features, TARGET, CLASSES)
+    return crosstabs(exploration_view(passengers), features, TARGET, CLASSES)
 
 
 def explore_outcome_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each outcome by seven features of the cleaned passengers."""
-    return outcomes_by_feature(exploration_view(_passengers(spark, data_dir)))
+    return outcomes_by_feature(_passengers(spark, data_dir))
 
 
 def outcome_by_fare_quartile(spark: SparkSession, data_dir: str) -> DataFrame:

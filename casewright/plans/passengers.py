@@ -70,5 +70,6 @@ def exploration_view(passengers: DataFrame) -> DataFrame:
 
 
 def survival_rate() -> Column:
-    """The share of class 1 in a row of outcome counts, or null if both counts are 0."""
-    return F.try_divide("survived_1", F.col("survived_0") + F.col("survived_1"))
+    """The share of class 1 in a row of outcome counts, or null if it counts no case."""
+    died, lived = F.zeroifnull("survived_0"), F.zeroifnull("survived_1")
+    return F.try_divide(lived, died + lived)

@@ -1,16 +1,13 @@
 """Jobs that score new passengers, and that check, threshold and export per-class scores."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.models.catalog import ModelCatalog
-from casewright.operators.ordering import ascending
+from casewright.models.deployment import PREDICTIONS, export_predictions, store_scores
 from casewright.operators.scores import (
+    THRESHOLD,
     above_threshold,
     check_scores,
-    count_uncovered,
     most_likely,
     uncovered_ids,
 )
@@ -22,49 +19,14 @@ from casewright.plans.passengers import (
     FOREST,
     ID,
     LOGISTIC,
+    SURVIVAL,
     TARGET,
 )
 from casewright.plans.training import final_model, survival_experiment
-from casewright.session import run_together
 from casewright.sources.delimited import export_csv, read_export
-from casewright.sources.tables import read_table, spread
+from casewright.sources.tables import read_table
 from casewright.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
-THRESHOLD = 0.5
-
-
-def store_scores(new_cases: DataFrame, workspace: Workspace, model_name: str) -> DataFrame:
-    """Apply a stored model to raw cases, into the table ``scores``, which is returned."""
-    model = ModelCatalog(workspace).load(model_name)
-    scores = workspace.replace("scores", model.apply(spread(new_cases)))
-    log.info("%s gave %d per-class scores", model_name, scores.count())
-    return scores
-
-
-def export_predictions(new_cases: DataFrame, scores: DataFrame, workspace: Workspace) -> DataFrame:
-    """Keep the classes above the threshold, check that they cover the cases, and export them.
-
-    Defines the view ``kept_predictions``, exports it as ``predictions`` and lists the ids it lacks,
-    in rising order, in the table ``unscored``. Returns one row per case, with null for no class.
-    """
-    kept = above_threshold(scores, ID, TARGET, THRESHOLD)
-    kept.createOrReplaceTempView("kept_predictions")
-
-    def report_unscored() -> None:
-        missing = count_uncovered(new_cases, kept, ID).orderBy(ascending(ID))
-        if n_ids := workspace.replace("unscored", missing).count():
-            log.warning("%d id(s) lack a prediction: see %s", n_ids, workspace.location("unscored"))
-
-    run_together(
-        workspace.spark,
-        report_unscored,
-        lambda: export_csv(kept, workspace, "predictions", EXPORT_HEADER),
-    )
-    decision = F.when(F.col("probability") > THRESHOLD, F.col("prediction"))
-    return scores.where("is_likeliest").select(ID, decision.alias(TARGET))
-
 
 def apply_model_per_class(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -84,7 +46,7 @@ def score_and_export_predictions(
     final_model(experiment, FOREST)
     new_cases = _new_cases(spark, data_dir)
     scores = store_scores(new_cases, experiment.workspace, FINAL_FOREST)
-    return export_predictions(new_cases, scores, experiment.workspace)
+    return export_predictions(new_cases, scores, SURVIVAL, experiment.workspace, EXPORT_HEADER)
 
 
 def score_with_reloaded_model(
@@ -122,14 +84,14 @@ def threshold_and_export_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Export the stored scores above one half as id and label, and return the exported records."""
-    kept = above_threshold(_past_scores(spark, data_dir), ID, TARGET, THRESHOLD)
-    folder = export_csv(kept, Workspace(spark, output), "predictions", EXPORT_HEADER, single_file)
+    kept = above_threshold(_past_scores(spark, data_dir), ID, TARGET)
+    folder = export_csv(kept, Workspace(spark, output), PREDICTIONS, EXPORT_HEADER, single_file)
     return read_export(spark, folder, kept.schema)
 
 
 def unscored_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the new passengers whom the stored scores leave without a class above one half."""
-    kept = above_threshold(_past_scores(spark, data_dir), ID, TARGET, THRESHOLD)
+    kept = above_threshold(_past_scores(spark, data_dir), ID, TARGET)
     return uncovered_ids(_new_cases(spark, data_dir), kept, ID)
 
 

@@ -1,34 +1,36 @@
 """Whole workflows. Each stops at its first error, and can simply be run again afterwards."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from casewright.models.deployment import export_predictions, store_scores
 from casewright.models.experiment import Experiment
+from casewright.models.training_set import Problem
 from casewright.operators.ledger import LEDGER, Ledger, evaluate_predictions
 from casewright.operators.loading import load_table
 from casewright.operators.profile import null_report, store_profiles
+from casewright.operators.scores import THRESHOLD
 from casewright.plans.exploration import outcomes_by_feature
 from casewright.plans.loading import delivered_lines
 from casewright.plans.passengers import (
+    EXPORT_HEADER,
     FINAL_FOREST,
     FOREST,
     ID,
     LABELLED_SCHEMA,
-    SPLIT,
     SURVIVAL,
     TARGET,
-    UNLABELLED_SCHEMA,
-    exploration_view,
 )
-from casewright.plans.scoring import export_predictions, store_scores
 from casewright.plans.training import compare_standard_models
 from casewright.session import run_together
-from casewright.sources.tables import local_table, read_table
+from casewright.sources.tables import read_table
 from casewright.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -36,40 +38,67 @@ log = logging.getLogger(__name__)
 REPORT_TABLES = ("cases", "num_stats", "char_stats", "null_ct", LEDGER)
 
 
-class DrillStop(RuntimeError):
-    """The deliberate failure by which a recovery drill stops a run."""
+@dataclass(frozen=True)
+class Study:
+    """What ``classify`` needs to know about one kind of case.
+
+    ``schema`` describes a labelled record. An unlabelled one has the same fields but the target.
+    ``explore`` may turn the labelled table into a report of outcome counts.
+    """
+
+    schema: StructType
+    problem: Problem
+    export_header: Sequence[str] | None = None
+    explore: Callable[[DataFrame], DataFrame] | None = None
+    threshold: float = THRESHOLD
+
+    def __post_init__(self) -> None:
+        named = {self.problem.id_col, self.problem.target, *self.problem.predictors}
+        if unknown := named - set(self.schema.names):
+            raise ValueError(f"the schema has no field {', '.join(sorted(unknown))}")
 
+    @property
+    def unlabelled_schema(self) -> StructType:
+        return StructType([field for field in self.schema if field.name != self.problem.target])
 
-def classify(labelled: DataFrame, unlabelled: DataFrame, workspace: Workspace) -> DataFrame:
+
+PASSENGER_STUDY = Study(LABELLED_SCHEMA, SURVIVAL, EXPORT_HEADER, outcomes_by_feature)
+
+
+def classify(
+    labelled: DataFrame, unlabelled: DataFrame, study: Study, workspace: Workspace
+) -> DataFrame:
     """Take the lines of labelled and unlabelled files all the way to exported predictions.
 
     The workspace receives both loaded tables with their bad records, logs and profiles, outcome
     counts by feature, five compared models and their ledger, the forest refitted on all labelled
     cases, its scores and the export ``predictions``. Returns the class of each unlabelled case.
     """
-    spark = workspace.spark
     with _step("load"):
         cases, new_cases = run_together(
-            spark,
-            lambda: load_table(labelled, LABELLED_SCHEMA, workspace, "labelled"),
-            lambda: load_table(unlabelled, UNLABELLED_SCHEMA, workspace, "unlabelled"),
+            workspace.spark,
+            lambda: load_table(labelled, study.schema, workspace, "labelled"),
+            lambda: load_table(unlabelled, study.unlabelled_schema, workspace, "unlabelled"),
         )
     with _step("profile and explore"):
-        run_together(
-            spark,
+        reports = [
             lambda: store_profiles(cases, workspace, "labelled_"),
             lambda: store_profiles(new_cases, workspace, "unlabelled_"),
             lambda: workspace.replace("labelled_null_ct", null_report(cases).drop("n_rows")),
-            lambda: workspace.replace("outcomes", outcomes_by_feature(exploration_view(cases))),
-        )
-    experiment = Experiment(cases, SURVIVAL, workspace, SPLIT)
+        ]
+        if study.explore:
+            reports.append(lambda: workspace.replace("outcomes", study.explore(cases)))
+        run_together(workspace.spark, *reports)
+    experiment = Experiment(cases, study.problem, workspace)
     with _step("compare models"):
         compare_standard_models(experiment)
     with _step("refit the forest"):
         experiment.refit(FOREST, FINAL_FOREST)
     with _step("score and export"):
         scores = store_scores(new_cases, workspace, FINAL_FOREST)
-        return export_predictions(new_cases, scores, workspace)
+        return export_predictions(
+            new_cases, scores, study.problem, workspace, study.export_header, study.threshold
+        )
 
 
 def classify_files_end_to_end(
@@ -77,7 +106,7 @@ def classify_files_end_to_end(
 ) -> DataFrame:
     """Load and profile the delivered files, compare five models, refit, score and export."""
     lines = (delivered_lines(spark, data_dir, name) for name in ("labelled", "unlabelled"))
-    return classify(*lines, Workspace(spark, output))
+    return classify(*lines, PASSENGER_STUDY, Workspace(spark, output))
 
 
 def refresh_reports(
@@ -85,12 +114,11 @@ def refresh_reports(
     predictions: DataFrame,
     catalog: DataFrame,
     workspace: Workspace,
-    on_ledger_row: Callable[[str], None] = lambda model_name: None,
+    ledger: Ledger | None = None,
 ) -> None:
     """Store the cases, their profiles and null report, and a ledger of the catalogued models.
 
     Every stage starts its tables afresh, so it does not matter what an earlier run left behind.
-    ``on_ledger_row`` hears the name of each model as soon as its row is stored.
     """
     with _step("store the cases"):
         cases = workspace.replace("cases", passengers)
@@ -99,12 +127,21 @@ def refresh_reports(
     with _step("count nulls"):
         workspace.replace("null_ct", null_report(cases).drop("n_rows"))
     with _step("fill the ledger"):
-        ledger = Ledger(workspace)
+        ledger = ledger or Ledger(workspace)
         ledger.clear()
-        entries = evaluate_predictions(predictions, cases, catalog, ID, TARGET, workspace)
-        for entry in entries.toLocalIterator():
-            ledger.append(local_table(workspace.spark, [entry], entries.schema.toDDL()))
-            on_ledger_row(entry.model_name)
+        ledger.append(evaluate_predictions(predictions, cases, catalog, ID, TARGET, workspace))
+
+
+class DrillStop(RuntimeError):
+    """The deliberate failure by which a recovery drill stops a run."""
+
+
+class _FailingLedger(Ledger):
+    """A ledger that breaks down as soon as it has stored one row."""
+
+    def append(self, entries: DataFrame) -> None:
+        super().append(entries.orderBy("model_name").limit(1))
+        raise DrillStop("stopped on purpose after the first ledger row")
 
 
 def rerun_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -115,12 +152,8 @@ def rerun_after_stop(spark: SparkSession, data_dir: str, output: str | None = No
     workspace = Workspace(spark, output)
     names = ("passengers", "past_predictions", "model_catalog")
     inputs = [read_table(spark, data_dir, name) for name in names]
-
-    def stop(model_name: str) -> None:
-        raise DrillStop(f"stopped on purpose after the ledger row of {model_name}")
-
     with suppress(DrillStop):
-        refresh_reports(*inputs, workspace, on_ledger_row=stop)
+        refresh_reports(*inputs, workspace, _FailingLedger(workspace))
     refresh_reports(*inputs, workspace)
     counts = [
         workspace.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))

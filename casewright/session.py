@@ -19,6 +19,8 @@ def build_session(local_cores: int | None = None, memory: str = "4g") -> SparkSe
     builder = (
         SparkSession.builder.appName("casewright")
         .config("spark.sql.session.timeZone", "UTC")
+        # The JVM does not compile longer methods, which models with many predictors would generate.
+        .config("spark.sql.codegen.hugeMethodLimit", 8000)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -33,6 +33,16 @@ def text_field(name: str, width: int) -> T.StructField:
     return T.StructField(name, T.StringType(), metadata={"width": width})
 
 
+def declared_schema(ddl: str) -> T.StructType:
+    """A schema from text such as 'id bigint, name varchar(30)', with the widths kept."""
+    return T.StructType(
+        [
+            text_field(f.name, f.dataType.length) if isinstance(f.dataType, T.VarcharType) else f
+            for f in T.StructType.fromDDL(ddl)
+        ]
+    )
+
+
 def declared_widths(schema: T.StructType) -> dict[str, int]:
     """The widths that ``text_field`` declared, by field name."""
     return {field.name: field.metadata["width"] for field in schema if "width" in field.metadata}

@@ -26,6 +26,10 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a folder that this application made removed when the application ends."""
+        self._system.deleteOnExit(self._path(folder))
+
     def write_json(self, path: str, document: Any) -> None:
         """Create a new file that appears whole or not at all."""
         draft = self._path(f"{path}.draft")

@@ -36,10 +36,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` with a scratch table, which outlives any executor."""
+    """Cut the lineage of ``rows`` with a scratch table that lasts as long as the application."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    Files(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -102,6 +103,16 @@ class Workspace:
         """The folder that holds the current content of ``name``."""
         return self._require(name)[0]
 
+    def register_views(self) -> list[str]:
+        """Make each stored table a temporary view of the same name, for Spark SQL to query."""
+        names = []
+        for name in filter(_PLAIN_NAME.fullmatch, self._files.names_in(self.root)):
+            _, marker = self._current(self._home(name)) or (None, {})
+            if marker.get("schema"):
+                self.read(name).createOrReplaceTempView(name)
+                names.append(name)
+        return names
+
     def superseded(self) -> list[str]:
         """Folders that were replaced, dropped or left unfinished, for a retention job to remove.
 

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from casewright.cli import available_jobs, main
-from casewright.plans import loading_sql, workflow
+from casewright.plans import loading_sql, profiling, workflow
 from casewright.sources.tables import read_table
 from casewright.sources.workspace import Workspace
 from tests.helpers import assert_matches_sql, assert_rows, rows_of
@@ -53,6 +53,32 @@ def test_files_are_classified_and_a_rerun_replaces_every_output(
     assert workspace.read("holdout_matrices").count() == 6 * 4
 
 
+def test_files_of_another_schema_are_classified_and_queried(spark, tmp_path, workspace, capsys):
+    def size(weight):
+        return ["small", "medium", "large"][weight // 30]
+
+    records = [f"p{n},{size(n % 90)},{n % 90},box" for n in range(400)] + ["p400,small,1,too wide"]
+    (tmp_path / "known.csv").write_text("\n".join(["code,size,weight,wrap", *records]))
+    (tmp_path / "new.csv").write_text("code,weight,wrap\nq1,5,bag\nq2,45,\nq3,85,box\n")
+    main(
+        ["classify", "--output", workspace.root, "--threshold", "0"]
+        + ["--labelled", str(tmp_path / "known.csv"), "--unlabelled", str(tmp_path / "new.csv")]
+        + ["--schema", "code string, size string, weight int, wrap varchar(3)"]
+        + ["--id", "code", "--target", "size", "--classes", "small", "medium", "large"]
+    )
+    assert exported(workspace) == ["q1,small", "q2,medium", "q3,large"]
+    main(["sql", "--output", workspace.root, "SELECT line_no, reason FROM labelled_rejects"])
+    assert "402| width" in capsys.readouterr().out
+
+
+def test_profiling_the_view_leaves_no_row_of_the_earlier_profile(spark, small_dir, workspace):
+    profiling.profile_labelled_table(spark, small_dir, workspace.root)
+    profiling.reprofile_prepared_view(spark, small_dir, workspace.root)
+    texts = workspace.read("char_stats").select("column_name")
+    assert_rows(texts, zip(["age_bin", "embarked", "sex"]))
+    assert workspace.read("num_stats").where("column_name = 'age'").isEmpty()
+
+
 def test_a_run_after_a_stop_ends_like_a_clean_run(spark, odd_dir, tmp_path, workspace, caplog):
     workflow.rerun_after_stop(spark, odd_dir, workspace.root)
     assert "step 'fill the ledger' stopped the run" in caplog.text
