@@ -83,9 +83,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
     study = _own_study(args) if args.schema else workflow.PASSENGER_STUDY
+    export = replace(study.export, threshold=args.threshold, single_file=args.single_file)
     workspace = Workspace(spark, args.output)
     labelled, unlabelled = read_lines(spark, args.labelled), read_lines(spark, args.unlabelled)
-    workflow.classify(labelled, unlabelled, replace(study, threshold=args.threshold), workspace)
+    workflow.classify(labelled, unlabelled, replace(study, export=export), workspace)
     print(workspace.location(PREDICTIONS))
 
 
@@ -126,7 +127,10 @@ def _parser() -> argparse.ArgumentParser:
     classify.add_argument("--labelled", required=True, help="file, folder or pattern")
     classify.add_argument("--unlabelled", required=True, help="file, folder or pattern")
     classify.add_argument("--output", required=True, help="workspace for all results")
-    classify.add_argument("--threshold", type=float, default=THRESHOLD, help="(default: 0.5)")
+    classify.add_argument(
+        "--threshold", type=float, default=THRESHOLD, help="probability to exceed (default: 0.5)"
+    )
+    classify.add_argument("--single-file", action="store_true", help="for a small export only")
     layout = classify.add_argument_group("for other files than passenger lists")
     layout.add_argument("--schema", help="a labelled record: 'id bigint, plan varchar(8), ...'")
     layout.add_argument("--id", help="the field that identifies a case")

@@ -40,6 +40,10 @@ def columns_of_kind(rows: DataFrame, kind: str, exclude: Collection[str] = ()) -
     ]
 
 
+def is_numeric(rows: DataFrame, name: str) -> bool:
+    return kind_of(rows.select(column(name)).schema[0].dataType) == NUMERIC
+
+
 def as_number(name: str) -> Column:
     """A numeric column as a double, with NaN and the infinities as null."""
     value = f"double({quoted(name)})"
@@ -52,6 +56,11 @@ def as_text(name: str) -> Column:
     return F.expr(f"string({quoted(name)})")
 
 
+def value_of(rows: DataFrame, name: str) -> Column:
+    """``as_number`` or ``as_text``, whichever suits the column."""
+    return as_number(name) if is_numeric(rows, name) else as_text(name)
+
+
 def is_missing(field: T.StructField) -> Column:
     """True for null, and for NaN in a floating-point column."""
     value = column(field.name)

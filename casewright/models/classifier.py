@@ -21,7 +21,7 @@ from casewright.models.settings import (
 )
 from casewright.models.training_set import WEIGHT, Problem, TrainingSet, collapse, training_set
 from casewright.models.trees import ForestScorer, TreeScorer
-from casewright.operators.evaluation import ACTUAL, PREDICTED
+from casewright.operators.evaluation import as_outcomes
 from casewright.session import map_together
 from casewright.sources.files import Files
 
@@ -141,12 +141,7 @@ def outcomes(models: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
     rows = problem.labelled(rows)
     weighted = collapse(rows, problem) if len(models) > 1 else rows.withColumn(WEIGHT, F.lit(1))
     branches = [
-        model.predict(weighted).select(
-            F.lit(name).alias("model_name"),
-            column(problem.target).alias(ACTUAL),
-            F.col("predicted_value").alias(PREDICTED),
-            F.col(WEIGHT).alias("n_cases"),
-        )
+        as_outcomes(model.predict(weighted), name, problem.target, WEIGHT)
         for name, model in models.items()
     ]
     return reduce(DataFrame.union, branches)

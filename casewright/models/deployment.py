@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,15 @@ SCORES, UNSCORED, PREDICTIONS = "scores", "unscored", "predictions"
 KEPT_VIEW = "kept_predictions"
 
 
+@dataclass(frozen=True)
+class Export:
+    """How predictions leave. Without a ``header``, the id and target columns name the fields."""
+
+    header: Sequence[str] | None = None
+    threshold: float = THRESHOLD
+    single_file: bool = False
+
+
 def store_scores(new_cases: DataFrame, workspace: Workspace, model_name: str) -> DataFrame:
     """Apply a stored model to raw cases, into the table ``scores``, which is returned."""
     model = ModelCatalog(workspace).load(model_name)
@@ -35,8 +45,7 @@ def export_predictions(
     scores: DataFrame,
     problem: Problem,
     workspace: Workspace,
-    header: Sequence[str] | None = None,
-    threshold: float = THRESHOLD,
+    export: Export = Export(),
 ) -> DataFrame:
     """Keep each case's likeliest class if it is above the threshold, check coverage, and export.
 
@@ -44,7 +53,7 @@ def export_predictions(
     in rising order, in the table ``unscored``. Returns one row per case, with null for no class.
     """
     id_col, likeliest = problem.id_col, scores.where("is_likeliest")
-    kept = above_threshold(likeliest, id_col, problem.target, threshold)
+    kept = above_threshold(likeliest, id_col, problem.target, export.threshold)
     kept.createOrReplaceTempView(KEPT_VIEW)
 
     def report_unscored() -> None:
@@ -53,7 +62,9 @@ def export_predictions(
             log.warning("%d id(s) lack a prediction: see %s", n_ids, workspace.location(UNSCORED))
 
     run_together(
-        workspace.spark, report_unscored, lambda: export_csv(kept, workspace, PREDICTIONS, header)
+        workspace.spark,
+        report_unscored,
+        lambda: export_csv(kept, workspace, PREDICTIONS, export.header, export.single_file),
     )
-    decision = F.when(F.col("probability") > threshold, F.col("prediction"))
+    decision = F.when(F.col("probability") > export.threshold, F.col("prediction"))
     return likeliest.select(column(id_col), decision.alias(problem.target))

@@ -1,7 +1,7 @@
 """Training and evaluating named models, with a stored record of every step."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,12 @@ from casewright.models.catalog import ModelCatalog
 from casewright.models.classifier import Classifier, outcomes, train_many
 from casewright.models.settings import Settings, load_settings
 from casewright.models.training_set import Problem
-from casewright.operators.evaluation import accuracy, confusion_matrix, confusion_report
+from casewright.operators.evaluation import (
+    accuracy,
+    as_outcomes,
+    confusion_matrix,
+    confusion_report,
+)
 from casewright.operators.ledger import Ledger
 from casewright.operators.split import BUILD, FULL, HashSplit
 from casewright.session import run_together
@@ -52,9 +57,25 @@ class Experiment:
         if not settings:
             return {}
         models = train_many(self.build, self.problem, settings)
-        self._store_and_evaluate(models, BUILD)
+        self._record(models, BUILD, lambda: outcomes(models, self.holdout))
         return models
 
+    def predict_holdout(self, name: str, settings: Settings) -> DataFrame:
+        """Like ``compare`` for one model, but keep its prediction for every holdout row.
+
+        Returns the table ``<name>_predictions``: id, target, ``predicted_value, probability``.
+        """
+        problem, table = self.problem, f"{name}_predictions"
+        models = train_many(self.build, problem, {name: settings})
+
+        def score() -> DataFrame:
+            scored = models[name].predict(self.holdout).drop(*problem.predictors)
+            stored = self.workspace.replace(table, scored)
+            return as_outcomes(problem.labelled(stored), name, problem.target)
+
+        self._record(models, BUILD, score)
+        return self.workspace.read(table)
+
     def train_final(self, name: str, settings: Settings) -> Classifier:
         """Learn new fills and a model from all cases, and store them apart from the build ones."""
         models = train_many(self.cases, self.problem, {name: settings})
@@ -68,7 +89,7 @@ class Experiment:
         """
         settings = load_settings(self.workspace, original)[original]
         models = train_many(self.cases, self.problem, {name: settings})
-        self._store_and_evaluate(models, FULL, refit_of=original)
+        self._record(models, FULL, lambda: outcomes(models, self.holdout), refit_of=original)
         return models[name]
 
     def report(self, name: str) -> DataFrame:
@@ -85,16 +106,19 @@ class Experiment:
             lambda: self.catalog.store(models),
         )
 
-    def _store_matrices(self, models: Mapping[str, Classifier]) -> DataFrame:
-        matrices = confusion_matrix(outcomes(models, self.holdout))
-        is_retrained = F.col("model_name").isin(list(models))
-        return self.workspace.replace_where(MATRICES, is_retrained, matrices)
-
-    def _store_and_evaluate(
-        self, models: Mapping[str, Classifier], basis: str, refit_of: str | None = None
+    def _record(
+        self,
+        models: Mapping[str, Classifier],
+        basis: str,
+        score: Callable[[], DataFrame],
+        refit_of: str | None = None,
     ) -> None:
+        """Store the models, with matrices and ledger rows from the outcomes of ``score``."""
+        is_retrained = F.col("model_name").isin(list(models))
         _, matrices = run_together(
-            self._spark, lambda: self._store(models, basis), lambda: self._store_matrices(models)
+            self._spark,
+            lambda: self._store(models, basis),
+            lambda: self.workspace.replace_where(MATRICES, is_retrained, confusion_matrix(score())),
         )
         facts = [
             (name, model.settings.algorithm, model.n_trained, basis == FULL, refit_of)

@@ -37,8 +37,9 @@ class Problem:
         object.__setattr__(self, "classes", tuple(sorted(set(self.classes))))
         if not 2 <= len(self.classes) <= MAX_CLASSES:
             raise ValueError(f"expected 2 to {MAX_CLASSES} classes, not {len(self.classes)}")
-        if not self.predictors or self.target.lower() in map(str.lower, self.predictors):
-            raise ValueError("there must be predictors, and the target cannot be one of them")
+        names = [name.lower() for name in (self.id_col, self.target, *self.predictors)]
+        if not self.predictors or len(set(names)) < len(names):
+            raise ValueError("expected an id, a target and predictors that are different columns")
 
     @classmethod
     def infer(cls, rows: DataFrame, id_col: str, target: str) -> "Problem":

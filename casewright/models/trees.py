@@ -65,9 +65,9 @@ class TreeScorer:
 class Levels:
     """A few values of each number, at even quantiles, to which all its values are rounded down.
 
-    A tree only ever tries a few thresholds per number, so this takes nothing from it. But rows then
-    fall into far fewer distinct combinations, whose number levels off as the table grows, and a
-    forest that visits each row once per tree and depth visits only those.
+    A tree only ever tries a few thresholds per number, so it loses next to nothing. But rows then
+    fall into far fewer distinct combinations, whose number levels off as the table grows. A forest
+    visits each row once per tree and depth, so it gains the most from that.
     """
 
     preparation: Preparation
@@ -88,15 +88,17 @@ class Levels:
 
     def round_down(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         """``rows`` with helper columns, and each filled number at its level over them."""
-        rounded = {}
-        for position, (name, values) in enumerate(self.values.items()):
-            number, level = f"_number_{position}", f"_level_{position}"
-            bucketizer = Bucketizer(
-                splits=[-math.inf, *values, math.inf], inputCol=number, outputCol=level
-            )
-            rows = bucketizer.transform(rows.withColumn(number, self.preparation.number(name)))
-            rounded[name] = literal([values[0], *values], "array<double>")[F.col(level).cast("int")]
-        return rows, rounded
+        if not self.values:
+            return rows, {}
+        numbers = {f"_number_{i}": self.preparation.number(n) for i, n in enumerate(self.values)}
+        buckets = [f"_bucket_{position}" for position in range(len(self.values))]
+        splits = [[-math.inf, *values, math.inf] for values in self.values.values()]
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(numbers), outputCols=buckets)
+        rounded = {
+            name: literal([values[0], *values], "array<double>")[F.col(bucket).cast("int")]
+            for bucket, (name, values) in zip(buckets, self.values.items())
+        }
+        return bucketizer.transform(rows.withColumns(numbers)), rounded
 
     def collapse(self, weighted: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Merge weighted rows that agree in ``keep``, their categories and their levels."""

@@ -11,19 +11,15 @@ from casewright.functions.columns import (
     TEXT,
     as_number,
     as_text,
-    column,
     columns_of_kind,
-    kind_of,
+    is_numeric,
+    value_of,
 )
-from casewright.operators.copies import repeat_rows
 from casewright.operators.counts import most_frequent, stack, value_counts
 from casewright.operators.profile import text_profile
 from casewright.session import run_together
 from casewright.sources.tables import local_table
-from casewright.sources.workspace import Workspace, stage
-
-VALUES_PER_BLOCK = 256
-_SALTS = 256
+from casewright.sources.workspace import Workspace
 
 
 def numeric_fills(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
@@ -95,112 +91,12 @@ def impute(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The statistics are scalar subqueries, so the result is a lazy view and no row is shuffled.
     """
-    return rows.withColumns({n: F.coalesce(_value(rows, n), _own_fill(rows, n)) for n in columns})
-
-
-def filled_values(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
-    """A row per value that ``impute`` fills: ``column_name``, the id, ``new_number, new_text``."""
-    gaps = _cells(rows, columns, keep=[id_col]).where(_is_gap())
-    return gaps.select("column_name", column(id_col), *_new_values(rows, columns))
+    filled = {name: F.coalesce(value_of(rows, name), own_fill(rows, name)) for name in columns}
+    return rows.withColumns(filled)
 
 
-def audit_imputation(
-    rows: DataFrame, id_col: str, columns: Sequence[str], values_per_block: int = VALUES_PER_BLOCK
-) -> DataFrame:
-    """Old and new values side by side, for every id that has a gap in one of ``columns``.
-
-    This is what joining the table to its filled view on the id shows, so an id with k rows gives
-    k * k. Where ids repeat a lot, ``filled_values`` is the report to use.
-
-    Only distinct values are joined, and their counts are multiplied. An id with many distinct
-    values is cut into blocks that different tasks join.
-    """
-    case = ["column_name", "_id"]
-    versions = stage(_values_of_ids_with_gaps(rows, id_col, columns))
-    blocks = versions.groupBy(case).agg(F.ceil(F.count("*") / values_per_block).alias("blocks"))
-    audited = versions.join(blocks.where(F.col("blocks") > 1), case, "left").fillna(1, "blocks")
-    old = audited.select(
-        *case,
-        F.pmod(F.xxhash64("number", "text"), F.col("blocks")).alias("block"),
-        F.col("number").alias("old_number"),
-        F.col("text").alias("old_text"),
-        F.col("copies").alias("old_copies"),
-    )
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    new = audited.select(*case, every_block, "number", "text", "copies")
-    new_number, new_text = _new_values(rows, columns)
-    paired = old.join(new, [*case, "block"]).select(
-        "column_name",
-        F.col("_id").alias(id_col),
-        "old_number",
-        new_number,
-        "old_text",
-        new_text,
-        (F.col("old_copies") * F.col("copies")).alias("_copies"),
-    )
-    return repeat_rows(paired, "_copies")
-
-
-def _is_numeric(rows: DataFrame, name: str) -> bool:
-    return kind_of(rows.select(column(name)).schema[0].dataType) == NUMERIC
-
-
-def _value(rows: DataFrame, name: str) -> Column:
-    return as_number(name) if _is_numeric(rows, name) else as_text(name)
-
-
-def _own_fill(rows: DataFrame, name: str) -> Column:
-    if _is_numeric(rows, name):
+def own_fill(rows: DataFrame, name: str) -> Column:
+    """The mean or the mode of one column, as a scalar subquery."""
+    if is_numeric(rows, name):
         return rows.agg(F.avg(as_number(name))).scalar()
     return value_counts(rows, [name]).agg(most_frequent()).scalar()
-
-
-def _cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per row and column, with the value in either ``number`` or ``text``."""
-    cells = {}
-    for name in columns:
-        number, text = F.lit(None).cast("double"), as_text(name)
-        if _is_numeric(rows, name):
-            number, text = as_number(name), F.lit(None).cast("string")
-        cells[name] = F.struct(number.alias("number"), text.alias("text"))
-    return stack(rows, cells, keep).select(*map(column, keep), "column_name", "value.*")
-
-
-def _values_of_ids_with_gaps(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
-    """Distinct ``_cells`` and their ``copies``, for each id and column in which it has a gap.
-
-    The join is salted by the values. An id is repeated only over the salts that its rows span, so
-    the usual id with one row stays one row.
-    """
-    values = [column(name) for name in columns]
-    salt = F.pmod(F.xxhash64(*values), F.lit(_SALTS))
-    rows = rows.select(column(id_col).alias("_id"), *values).where(F.col("_id").isNotNull())
-    gaps = [F.when(F.count(_value(rows, name)) < F.count("*"), name) for name in columns]
-    with_gaps = (
-        rows.groupBy("_id")
-        .agg(F.array(gaps).alias("_gaps"), F.min(salt).alias("first"), F.max(salt).alias("last"))
-        .where(F.array_max("_gaps").isNotNull())
-        .select("_id", "_gaps", F.explode(F.sequence("first", "last")).alias("_salt"))
-    )
-    versions = rows.groupBy("_id", *values).agg(F.count("*").alias("_copies"))
-    audited = versions.withColumn("_salt", salt).join(with_gaps, ["_id", "_salt"])
-    return (
-        _cells(audited, columns, keep=["_id", "_gaps", "_copies"])
-        .where(F.array_contains("_gaps", F.col("column_name")))
-        .groupBy("column_name", "_id", "number", "text")
-        .agg(F.sum("_copies").alias("copies"))
-    )
-
-
-def _is_gap() -> Column:
-    return F.col("number").isNull() & F.col("text").isNull()
-
-
-def _new_values(rows: DataFrame, columns: Sequence[str]) -> tuple[Column, Column]:
-    """``new_number`` and ``new_text``: the values of ``_cells`` after filling."""
-    choices = {"number": [F.col("number")], "text": [F.col("text")]}
-    for name in columns:
-        slot = "number" if _is_numeric(rows, name) else "text"
-        choices[slot].append(F.when(F.col("column_name") == name, _own_fill(rows, name)))
-    new_number, new_text = (F.coalesce(*c).alias(f"new_{slot}") for slot, c in choices.items())
-    return new_number, new_text

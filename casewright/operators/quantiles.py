@@ -132,11 +132,15 @@ def _split(values: DataFrame, cells: list[_Cell], sortable_cell: int) -> DataFra
     parts = (
         values.join(parents, "series")
         .where(value.between(low, high))
-        .groupBy("series", "total", "rank", part)
+        .groupBy("series", "total", "rank", F.col("size").alias("expected"), part)
         .agg(*_extent())
     )
-    running = F.sum("size").over(Window.partitionBy("series", "rank").orderBy("low"))
-    return parts.withColumn("rank", F.col("rank") + running - F.col("size")).select(*_Cell._fields)
+    parent = Window.partitionBy("series", "rank")
+    rank = F.col("rank") + F.sum("size").over(parent.orderBy("low")) - F.col("size")
+    # Parts that do not add up to their cell would give wrong ranks. Without them the search fails.
+    adds_up = F.sum("size").over(parent) == F.col("expected")
+    ranked = parts.withColumns({"rank": rank, "adds_up": adds_up})
+    return ranked.where("adds_up").select(*_Cell._fields)
 
 
 def _around(cells: DataFrame, fractions: Sequence[float]) -> DataFrame:

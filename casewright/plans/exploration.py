@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.columns import composite_label, is_missing
+from casewright.operators.audit import audit_imputation, filled_values
 from casewright.operators.crosstab import (
     chi_square_tests,
     crosstab,
@@ -11,7 +12,7 @@ from casewright.operators.crosstab import (
     crosstab_with_subtotals,
     crosstabs,
 )
-from casewright.operators.impute import audit_imputation, filled_values, impute
+from casewright.operators.impute import impute
 from casewright.operators.ordering import ascending
 from casewright.plans.passengers import (
     CLASSES,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.models.deployment import PREDICTIONS, export_predictions, store_scores
+from casewright.models.deployment import PREDICTIONS, Export, export_predictions, store_scores
 from casewright.operators.scores import (
     THRESHOLD,
     above_threshold,
@@ -44,9 +44,9 @@ def score_and_export_predictions(
     """Score the new passengers with the final forest, check coverage and export the predictions."""
     experiment = survival_experiment(spark, data_dir, output)
     final_model(experiment, FOREST)
-    new_cases = _new_cases(spark, data_dir)
-    scores = store_scores(new_cases, experiment.workspace, FINAL_FOREST)
-    return export_predictions(new_cases, scores, SURVIVAL, experiment.workspace, EXPORT_HEADER)
+    new_cases, workspace = _new_cases(spark, data_dir), experiment.workspace
+    scores = store_scores(new_cases, workspace, FINAL_FOREST)
+    return export_predictions(new_cases, scores, SURVIVAL, workspace, Export(EXPORT_HEADER))
 
 
 def score_with_reloaded_model(

@@ -31,7 +31,6 @@ from casewright.plans.passengers import (
     SPLIT,
     STANDARD_SETTINGS,
     SURVIVAL,
-    TARGET,
     TREE,
 )
 from casewright.sources.tables import read_table, spread
@@ -189,8 +188,7 @@ def classify_three_class_target(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _holdout_predictions(experiment: Experiment, name: str) -> DataFrame:
     """Train and evaluate a standard model, and define the view ``<name>_holdout`` of its output."""
-    model = experiment.compare(standard_settings(experiment.workspace, name))[name]
-    scored = model.predict(experiment.holdout)
-    predictions = scored.select(ID, TARGET, "predicted_value", "probability")
+    settings = standard_settings(experiment.workspace, name)[name]
+    predictions = experiment.predict_holdout(name, settings)
     predictions.createOrReplaceTempView(f"{name}_holdout")
     return predictions

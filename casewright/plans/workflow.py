@@ -1,7 +1,7 @@
 """Whole workflows. Each stops at its first error, and can simply be run again afterwards."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import reduce
@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casewright.models.deployment import export_predictions, store_scores
+from casewright.models.deployment import Export, export_predictions, store_scores
 from casewright.models.experiment import Experiment
 from casewright.models.training_set import Problem
 from casewright.operators.ledger import LEDGER, Ledger, evaluate_predictions
 from casewright.operators.loading import load_table
 from casewright.operators.profile import null_report, store_profiles
-from casewright.operators.scores import THRESHOLD
 from casewright.plans.exploration import outcomes_by_feature
 from casewright.plans.loading import delivered_lines
 from casewright.plans.passengers import (
@@ -48,9 +47,8 @@ class Study:
 
     schema: StructType
     problem: Problem
-    export_header: Sequence[str] | None = None
+    export: Export = Export()
     explore: Callable[[DataFrame], DataFrame] | None = None
-    threshold: float = THRESHOLD
 
     def __post_init__(self) -> None:
         named = {self.problem.id_col, self.problem.target, *self.problem.predictors}
@@ -62,7 +60,7 @@ class Study:
         return StructType([field for field in self.schema if field.name != self.problem.target])
 
 
-PASSENGER_STUDY = Study(LABELLED_SCHEMA, SURVIVAL, EXPORT_HEADER, outcomes_by_feature)
+PASSENGER_STUDY = Study(LABELLED_SCHEMA, SURVIVAL, Export(EXPORT_HEADER), outcomes_by_feature)
 
 
 def classify(
@@ -96,9 +94,7 @@ def classify(
         experiment.refit(FOREST, FINAL_FOREST)
     with _step("score and export"):
         scores = store_scores(new_cases, workspace, FINAL_FOREST)
-        return export_predictions(
-            new_cases, scores, study.problem, workspace, study.export_header, study.threshold
-        )
+        return export_predictions(new_cases, scores, study.problem, workspace, study.export)
 
 
 def classify_files_end_to_end(

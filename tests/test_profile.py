@@ -61,6 +61,12 @@ def test_quantiles_of_the_largest_doubles_do_not_overflow(spark):
     assert found.quantiles == (-1.7e308, 0.0, 1.7e308)
 
 
+def test_values_that_change_between_scans_are_an_error(spark):
+    moving = F.col("id") + F.unix_micros(F.current_timestamp()) % 10**9 / 1_000
+    with pytest.raises(RuntimeError, match="changed"):
+        distributions(spark.range(10).select((1e9 + moving).alias("x")), ["x"], [0.5])
+
+
 def assert_within_rank_error(values, quantiles, error=0.001):
     for fraction, answer in zip(QUARTILES, quantiles):
         assert (values < answer).sum() <= (fraction + error) * len(values) + 1

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewright.models.preparation import Preparation
+from casewright.operators.audit import audit_imputation
 from casewright.operators.copies import repeat_rows
-from casewright.operators.impute import audit_imputation
 from casewright.operators.lookup import Lookup
 from casewright.operators.ordering import ascending, descending, number_rows
 from casewright.plans import evaluation, exploration, preparation, profiling, scoring

@@ -61,7 +61,7 @@ def test_files_of_another_schema_are_classified_and_queried(spark, tmp_path, wor
     (tmp_path / "known.csv").write_text("\n".join(["code,size,weight,wrap", *records]))
     (tmp_path / "new.csv").write_text("code,weight,wrap\nq1,5,bag\nq2,45,\nq3,85,box\n")
     main(
-        ["classify", "--output", workspace.root, "--threshold", "0"]
+        ["classify", "--output", workspace.root, "--threshold", "0", "--single-file"]
         + ["--labelled", str(tmp_path / "known.csv"), "--unlabelled", str(tmp_path / "new.csv")]
         + ["--schema", "code string, size string, weight int, wrap varchar(3)"]
         + ["--id", "code", "--target", "size", "--classes", "small", "medium", "large"]
