@@ -1,5 +1,7 @@
 """Every job with an exact result equals its SQL, on the sample tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from casewright.plans import (
@@ -93,12 +95,24 @@ EXPECTED = {
 NEEDS_ROWS = {training.model_catalog_replace_and_drop}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "hollow_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, odd_dir, hollow_dir, empty_dir):
+    """A session per set of tables, so that a job can run on all at once without sharing views."""
+    return {folder: spark.newSession() for folder in (sample_dir, odd_dir, hollow_dir, empty_dir)}
+
+
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    if tables == "empty_dir" and job in NEEDS_ROWS:
-        with pytest.raises(ValueError, match="no row has survived"):
-            job(spark, data_dir)
-    else:
-        assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir)
+def test_job_matches_its_sql(sessions, empty_dir, job):
+    def check(data_dir):
+        if data_dir == empty_dir and job in NEEDS_ROWS:
+            with pytest.raises(ValueError, match="no row has survived"):
+                job(sessions[data_dir], data_dir)
+        else:
+            assert_matches_sql(job(sessions[data_dir], data_dir), EXPECTED[job], data_dir)
+
+    with ThreadPoolExecutor(len(sessions)) as pool:
+        runs = {data_dir: pool.submit(check, data_dir) for data_dir in sessions}
+    for data_dir, run in runs.items():
+        if error := run.exception():
+            error.add_note(f"on the tables in {data_dir}")
+            raise error
