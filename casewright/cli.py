@@ -49,7 +49,8 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [p.name for p in parameters if p.default is p.empty]
-            if required == ["spark", "data_dir"] and not name.startswith("_"):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and required == ["spark", "data_dir"]:
                 jobs[name] = function
     return jobs
 
