@@ -30,17 +30,24 @@ class Files:
         """Have a folder that this application made removed when the application ends."""
         self._system.deleteOnExit(self._path(folder))
 
-    def write_json(self, path: str, document: Any) -> None:
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme and authority spelled out."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a new file that appears whole or not at all."""
         draft = self._path(f"{path}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def write_json(self, path: str, document: Any) -> None:
+        self.write_bytes(path, json.dumps(document).encode())
+
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
         try:
