@@ -1,0 +1,88 @@
+"""Many-to-one joins that withstand hot keys, and applying verdicts to a table of documents."""
+
+import functools
+import operator
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casewright.llm.texts import text_key, text_of
+from casewright.sources.workspace import stage
+
+BROADCAST_BYTES = 16 << 20
+ROWS_PER_SALT = 10_000
+_HOT_KEYS = 100_000
+
+
+def attach(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+) -> DataFrame:
+    """Add the columns of ``table``, a stored table with one row per key. Null keys match.
+
+    Its ``weight`` column says how many of ``rows`` have each key. A table that is measured to be
+    small is broadcast. Otherwise both sides are shuffled, and the rows of a heavy key are dealt
+    over several copies of its table row.
+    """
+    if _fits_in_memory(table):
+        return _join(rows, F.broadcast(table), keys, how)
+    salt, salts, fingerprint = spare_name(), spare_name(), spare_name()
+    total = table.agg(F.sum(weight)).first()[0] or 0
+    # No more than _HOT_KEYS keys can each have more than this share, which bounds the broadcast.
+    share = max(ROWS_PER_SALT, total // _HOT_KEYS)
+    heavy = table.where(F.col(weight) > share).groupBy(F.xxhash64(*keys).alias(fingerprint))
+    hot = heavy.agg(F.ceil(F.max(weight) / share).alias(salts))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        side = side.withColumn(fingerprint, F.xxhash64(*keys))
+        return _join(side, F.broadcast(hot), [fingerprint], "left").drop(fingerprint)
+
+    n_salts = F.coalesce(salts, F.lit(1))
+    dealt = with_salts(rows).withColumn(salt, F.spark_partition_id() % n_salts)
+    copied = with_salts(table).withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return _join(dealt.drop(salts), copied.drop(salts), [*keys, salt], how).drop(salt)
+
+
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` (doc_id, text_key, kept; one per row) lets stay.
+
+    Only the exceptions are joined, so while they are few no text is shuffled. Of rows that are
+    equal in both id and text at most one stays: the one whose JSON form sorts first.
+    """
+    key, n_rows, kept = spare_name(), spare_name(), spare_name()
+    exceptions = stage(
+        verdicts.groupBy("doc_id", F.col("text_key").alias(key))
+        .agg(F.count("*").alias(n_rows), F.bool_or("kept").alias(kept))
+        .where(~F.col(kept) | (F.col(n_rows) > 1))
+    )
+    keyed = docs.withColumn(key, text_key(text_of()))
+    judged = attach(keyed, exceptions, ["doc_id", key], n_rows, "left")
+    staying = judged.where(F.col(kept).isNull())
+    if not exceptions.where(F.col(kept)).isEmpty():
+        row = F.struct("*")
+        first = F.min_by(row, F.to_json(row)).alias("row")
+        repeated = judged.where(F.col(kept)).groupBy("doc_id", key).agg(first)
+        staying = staying.union(repeated.select("row.*"))
+    return staying.drop(key, n_rows, kept)
+
+
+def spare_name() -> str:
+    """A name for a working column that no input column has."""
+    return f"_{uuid.uuid4().int % 10**12:012d}"
+
+
+def _fits_in_memory(table: DataFrame) -> bool:
+    stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if stored_bytes > BROADCAST_BYTES:
+        return False
+    # Parquet may compress a table many times over, so measure the rows themselves too.
+    spelled_out = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (spelled_out or 0) <= BROADCAST_BYTES
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    theirs = {key: spare_name() for key in keys}
+    equal = (F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items())
+    matching = functools.reduce(operator.and_, equal)
+    return rows.join(table.withColumnsRenamed(theirs), matching, how).drop(*theirs.values())
