@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.llm.joins import attach
 from casewright.llm.tasks import ship_package
+from casewright.operators.joins import attach
 from casewright.sources.workspace import stage
 
 LINKS_PER_TASK = 500_000

@@ -9,16 +9,19 @@ identifier stands for nothing else, and only if it belongs to a recipe that occu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.llm.joins import attach, keep_documents
 from casewright.llm.texts import text_key, text_of
+from casewright.llm.verdicts import keep_documents
+from casewright.operators.joins import attach
 from casewright.sources.workspace import stage
 
 MIN_CHUNK_BYTES = 512
 MAX_CHUNK_BYTES = 4_096
 
 _BLANKS = " \t\n\v\f\r"
-# A chunk ends where the rolling hash, the low two bits of the last four bytes, has this value.
+# A chunk ends where a sliding window hashes to this value. The hash is the low two bits of every
+# twelfth byte, which can all be the last byte of a character whether it takes 1, 2, 3 or 4.
 _BORDER_HASH = (1, 2, 0, 3)
+_STRIDE = 12
 _DIGEST_BYTES = 32
 
 
@@ -70,8 +73,9 @@ def content_defined_chunks(text: Column) -> Column:
     A border depends on the bytes just before it, so an edit changes only the chunks around it.
     """
     classes = ("".join(f"\\x{byte:02x}" for byte in range(bits, 256, 4)) for bits in _BORDER_HASH)
-    border = "".join(f"[{members}]" for members in classes)
-    shortest, longest = (size - len(_BORDER_HASH) for size in (MIN_CHUNK_BYTES, MAX_CHUNK_BYTES))
+    border = f".{{{_STRIDE - 1}}}".join(f"[{members}]" for members in classes)
+    window = 1 + _STRIDE * (len(_BORDER_HASH) - 1)
+    shortest, longest = MIN_CHUNK_BYTES - window, MAX_CHUNK_BYTES - window
     pattern = f"(?s).{{{shortest},{longest}}}?{border}|.{{1,{MAX_CHUNK_BYTES}}}"
     return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(pattern), 0)
 

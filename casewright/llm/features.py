@@ -52,7 +52,8 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     in_text = owners << FEATURE_BITS
     keys = [in_text | _buckets(view, number)[codes] for number, view in enumerate(views)]
     repeats = (codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])
-    keys.append(in_text[1:][repeats] | _REPEATED_WORD)
+    # It weighs as much as all the views of a word together.
+    keys += [in_text[1:][repeats] | _REPEATED_WORD] * len(views)
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     rows = keys >> FEATURE_BITS
     values = np.sqrt(counts / (lengths[rows] + _LENGTH_PRIOR)).astype(np.float32)

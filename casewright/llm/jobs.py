@@ -60,8 +60,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ in white space at most, and mark the one that stays."""
-    copies = find_exact_copies(_documents(spark, data_dir))
-    return copies.withColumn("n_chunks", F.size("recipe")).drop("recipe", "text_key")
+    return find_exact_copies(_documents(spark, data_dir)).drop("recipe", "text_key")
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:

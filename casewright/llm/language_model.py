@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.hmm import HiddenMarkovModel
-from casewright.llm.joins import attach
 from casewright.llm.tasks import lists, records, ship_package, sliced_udf, slices
 from casewright.llm.texts import Words, split_words, text_of
-from casewright.sources.workspace import stage
+from casewright.operators.joins import attach
+from casewright.sources.files import Files
+from casewright.sources.workspace import Workspace, stage
 
 END = ""
 ENDING_SYMBOLS = 1_024
@@ -84,6 +85,31 @@ class LanguageModel:
     masses: np.ndarray
     hmm: HiddenMarkovModel
 
+    def save(self, workspace: Workspace, name: str) -> None:
+        words, counts, n_own = self.lexicon
+        document = {
+            "totals": [self.n_tokens, self.n_distinct],
+            "lexicon": [words.to_pylist(), counts.tolist(), n_own],
+            "masses": self.masses.tolist(),
+            "hmm": [self.hmm.transitions.tolist(), self.hmm.emissions.tolist()],
+        }
+        with workspace.publishing(name) as folder:
+            self.vocabulary.write.parquet(f"{folder}/vocabulary")
+            Files(workspace.spark, folder).write_json(f"{folder}/model.json", document)
+
+    @classmethod
+    def load(cls, workspace: Workspace, name: str) -> "LanguageModel":
+        folder = workspace.location(name)
+        document = Files(workspace.spark, folder).read_json(f"{folder}/model.json")
+        words, counts, n_own = document["lexicon"]
+        return cls(
+            workspace.spark.read.parquet(f"{folder}/vocabulary"),
+            *document["totals"],
+            Lexicon(pa.array(words, pa.string()), np.array(counts), n_own),
+            np.array(document["masses"]),
+            HiddenMarkovModel(*map(np.array, document["hmm"])),
+        )
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per input row: doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity.
 

@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewright.llm.joins import attach
 from casewright.llm.texts import text_of, word_count
+from casewright.operators.joins import attach
 from casewright.sources.workspace import stage
 
 

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from casewright.llm.bag_minhash import parities, shingle_bags, signatures, weighted_jaccard
 from casewright.llm.components import connected_components
-from casewright.llm.joins import attach, keep_documents
 from casewright.llm.tasks import records, sliced_udf
 from casewright.llm.texts import text_key, text_of
+from casewright.llm.verdicts import keep_documents
+from casewright.operators.joins import attach
 from casewright.sources.workspace import stage
 
 # A signature costs as much memory as a fair text does, so slices are bounded in rows as well.

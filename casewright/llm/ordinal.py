@@ -5,7 +5,7 @@ P(grade >= k) = sigmoid(s - threshold k). The tails therefore never cross.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,13 @@ from casewright.llm.features import FEATURE_BITS, SparseRows, hashed_features
 from casewright.llm.minimise import minimise
 from casewright.llm.tasks import Work, lists, records, sliced_udf
 from casewright.llm.texts import text_of
-from casewright.sources.workspace import stage
+from casewright.sources.files import Files
+from casewright.sources.workspace import Workspace, stage
 
 # How far from chance a feature's link with the grade must be, in standard errors. The second,
-# robust error also rules out features whose whole link rests on a handful of texts.
+# robust error also rules out features whose whole link rests on one or two texts.
 _SCREEN_Z = 4
-_SCREEN_ROBUST_Z = 2
+_SCREEN_ROBUST_Z = 1.5
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,16 @@ class OrdinalModel:
     features: tuple[int, ...] = ()
     weights: tuple[float, ...] = ()
 
+    def save(self, workspace: Workspace, name: str) -> None:
+        with workspace.publishing(name) as folder:
+            Files(workspace.spark, folder).write_json(f"{folder}/model.json", asdict(self))
+
+    @classmethod
+    def load(cls, workspace: Workspace, name: str) -> "OrdinalModel":
+        folder = workspace.location(name)
+        fields = Files(workspace.spark, folder).read_json(f"{folder}/model.json")
+        return cls(**{field: tuple(values) for field, values in fields.items()})
+
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The latent score of a whole text. An empty text scores zero."""
 
@@ -93,15 +104,20 @@ def rated_examples(docs: DataFrame, ratings: DataFrame, max_examples: int) -> Da
     return stage(examples.repartition(cores, "text").distinct())
 
 
-def fit_ordinal(examples: DataFrame, training: Training, default_grade: int) -> OrdinalModel:
+def fit_ordinal(
+    examples: DataFrame, training: Training, default_grade: int, rising_only: bool = False
+) -> OrdinalModel:
     """Fit by maximum likelihood on the rows of ``rated_examples``.
 
+    ``rising_only`` uses only the features that go with higher grades, so that the mere lack of
+    ordinary words cannot raise a text's grade.
+
     With one grade among the examples every text gets that grade, and with none ``default_grade``.
     """
     grades = sorted(row.grade for row in examples.select("grade").distinct().collect())
     if len(grades) < 2:
         return OrdinalModel(tuple(grades or [default_grade]), ())
-    features = _screen(examples, training.max_features)
+    features = _screen(examples, training.max_features, rising_only)
     entries = _entries(examples.sparkSession, features)(F.col("text")).alias("entries")
     table = examples.select(F.xxhash64("text", "grade").alias("order"), "grade", entries).toArrow()
     table = table.sort_by("order")
@@ -145,7 +161,7 @@ def cumulative_link_loss(
     return loss
 
 
-def _screen(examples: DataFrame, limit: int) -> np.ndarray:
+def _screen(examples: DataFrame, limit: int, rising_only: bool) -> np.ndarray:
     """The features that a score test links most strongly with the grade, in rising order."""
     n, mean, variance = examples.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
     entries = _entries(examples.sparkSession)(F.col("text")).alias("entries")
@@ -153,11 +169,12 @@ def _screen(examples: DataFrame, limit: int) -> np.ndarray:
     covariance, centre = F.sum(x * error), F.sum(x) / n
     plain = (F.sum(x * x) - n * centre**2) * variance
     robust = F.sum((x * error) ** 2) - 2 * centre * F.sum(x * error**2) + centre**2 * n * variance
+    link = covariance * (F.abs(covariance) if rising_only else covariance)
     strongest = (
         examples.select("grade", entries)
         .select("grade", F.inline("entries"))
         .groupBy("feature")
-        .agg((covariance**2).alias("link"), plain.alias("plain"), robust.alias("robust"))
+        .agg(link.alias("link"), plain.alias("plain"), robust.alias("robust"))
         .where(f"link > {_SCREEN_Z**2} * plain AND link > {_SCREEN_ROBUST_Z**2} * robust")
         .orderBy(F.try_divide("link", "plain").cast("float").desc(), "feature")
         .limit(limit)

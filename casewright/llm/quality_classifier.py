@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.llm.joins import spare_name
 from casewright.llm.ordinal import OrdinalModel, Training, fit_ordinal, rated_examples
 from casewright.llm.texts import text_of
+from casewright.operators.joins import spare_name
 
 JUNK, ABUSIVE_PROSE, CLEAN_PROSE = range(3)
 

@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from casewright.llm.bpe import Encoder, Vocabulary, encoder_udf
-from casewright.llm.joins import spare_name
 from casewright.llm.texts import text_of
+from casewright.operators.joins import spare_name
 
 PRE_TOKENS_PER_LEAF = 24
 EDITS = "array<struct<start: bigint, length: bigint, replacement: string>>"

@@ -10,7 +10,7 @@ from casewright.llm.ordinal import OrdinalModel, Training, fit_ordinal, rated_ex
 from casewright.llm.texts import BLANKS, text_of
 from casewright.sources.workspace import stage
 
-HARMLESS, OCCASIONAL, PERVASIVE = range(3)
+HARMLESS, OCCASIONAL, SUSTAINED = range(3)
 
 # A word is abusive if so many flagged texts hold it, and they are this share of all that do.
 _ABUSIVE_IN_TEXTS = 4
@@ -24,23 +24,25 @@ def fit_severity_model(
 
     If no document is rated, the model finds every text harmless.
     """
-    return fit_ordinal(rated_examples(docs, ratings, training.max_examples), training, HARMLESS)
+    examples = rated_examples(docs, ratings, training.max_examples)
+    return fit_ordinal(examples, training, HARMLESS, rising_only=True)
 
 
 def fit_severity_model_on_flags(
     docs: DataFrame,
     labels: DataFrame,
-    pervasive_share: float = 0.1,
+    sustained_words: int = 6,
     training: Training = Training(),
 ) -> OrdinalModel:
     """Learn three grades where raters only said yes or no: ``labels`` has doc_id and toxic (0/1).
 
     The flags decide what is harmless. Words that hardly occur outside flagged texts count as
-    abusive, and a flagged text is pervasive if they are ``pervasive_share`` of its words or more.
+    abusive, and a flagged text's abuse is sustained if it has ``sustained_words`` different ones.
     """
     flags = labels.select("doc_id", F.col("toxic").alias("grade"))
     examples = rated_examples(docs, flags, training.max_examples)
-    return fit_ordinal(stage(_graded(examples, pervasive_share)), training, HARMLESS)
+    graded = stage(_graded(examples, sustained_words))
+    return fit_ordinal(graded, training, HARMLESS, rising_only=True)
 
 
 def grade_toxicity(
@@ -67,25 +69,19 @@ def grade_toxicity(
     )
 
 
-def _graded(examples: DataFrame, pervasive_share: float) -> DataFrame:
+def _graded(examples: DataFrame, sustained_words: int) -> DataFrame:
     pattern = f"[^{BLANKS}{re.escape(PUNCTUATION)}]+"
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0))
     flagged = F.col("grade") > HARMLESS
     examples = examples.withColumn("example", F.xxhash64("text", "grade"))
-    worded = examples.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0))
+    uses = examples.select("example", "grade", F.explode(words).alias("word"))
     abusive = (
-        worded.select("grade", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
+        uses.groupBy("word")
         .agg(F.count_if(flagged).alias("n_flagged"), F.count("*").alias("n_texts"))
         .where(f"n_flagged >= {_ABUSIVE_IN_TEXTS} AND n_flagged >= {_ABUSIVE_PRECISION} * n_texts")
     )
-    shares = (
-        worded.where(flagged)
-        .select("example", F.explode("words").alias("word"))
-        .join(abusive, "word", "left")
-        .groupBy("example")
-        .agg((F.count("n_flagged") / F.count("*")).alias("share"))
-    )
-    severity = F.when(F.col("share") >= pervasive_share, PERVASIVE).otherwise(OCCASIONAL)
-    # There is at most one share per example, and the examples are bounded.
-    graded = examples.join(F.broadcast(shares), "example", "left")
+    counts = uses.where(flagged).join(abusive, "word").groupBy("example").count()
+    severity = F.when(F.col("count") >= sustained_words, SUSTAINED).otherwise(OCCASIONAL)
+    # There is at most one count per example, and the examples are bounded.
+    graded = examples.join(F.broadcast(counts), "example", "left")
     return graded.select("text", F.when(flagged, severity).otherwise(HARMLESS).alias("grade"))
