@@ -11,8 +11,8 @@ from casewright.llm.texts import hash_strings, scramble, split_words
 
 FEATURE_BITS = 22
 PUNCTUATION = string.punctuation + "«»“”„‘’¡¿…"
+REPEATED_WORD = 0
 
-_REPEATED_WORD = 0
 # Added to a text's length, so that one word of a very short text does not speak too loudly.
 _LENGTH_PRIOR = 40
 
@@ -52,8 +52,7 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     in_text = owners << FEATURE_BITS
     keys = [in_text | _buckets(view, number)[codes] for number, view in enumerate(views)]
     repeats = (codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])
-    # It weighs as much as all the views of a word together.
-    keys += [in_text[1:][repeats] | _REPEATED_WORD] * len(views)
+    keys.append(in_text[1:][repeats] | REPEATED_WORD)
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     rows = keys >> FEATURE_BITS
     values = np.sqrt(counts / (lengths[rows] + _LENGTH_PRIOR)).astype(np.float32)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.llm.features import FEATURE_BITS, SparseRows, hashed_features
+from casewright.llm.features import FEATURE_BITS, REPEATED_WORD, SparseRows, hashed_features
 from casewright.llm.minimise import minimise
 from casewright.llm.tasks import Work, lists, records, sliced_udf
 from casewright.llm.texts import text_of
@@ -179,7 +179,8 @@ def _screen(examples: DataFrame, limit: int, rising_only: bool) -> np.ndarray:
         .orderBy(F.try_divide("link", "plain").cast("float").desc(), "feature")
         .limit(limit)
     )
-    return np.sort(strongest.toArrow()["feature"].to_numpy())
+    # No other feature can stand in for this one, so it takes part even where stuttering is rare.
+    return np.union1d(strongest.toArrow()["feature"].to_numpy(), [REPEATED_WORD])
 
 
 def _entries(spark: SparkSession, only: np.ndarray | None = None) -> Callable[[Column], Column]:
