@@ -17,7 +17,7 @@ from casewright.llm.bpe import Encoder, Vocabulary, encoder_udf
 from casewright.llm.texts import text_of
 from casewright.operators.joins import spare_name
 
-PRE_TOKENS_PER_LEAF = 24
+PRE_TOKENS_PER_LEAF = 16
 EDITS = "array<struct<start: bigint, length: bigint, replacement: string>>"
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
