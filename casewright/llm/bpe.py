@@ -7,20 +7,23 @@ candidates, the winner is stored for every prefix, and following the winners bac
 gives the ids. No merge queue is needed, and the time is linear even for one endless word.
 """
 
+import functools
 import json
 import os
+import re
 import unicodedata
 import weakref
 from array import array
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -30,13 +33,13 @@ from casewright.llm.texts import text_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The pre-token pattern of byte-level BPE, and the bytes that its files spell as themselves.
-_PRE_TOKEN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+# The pre-token pattern of byte-level BPE over letters L, numbers N and white space Z, and the bytes
+# that its files spell as themselves.
+_PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{Z}{L}{N}]+|[{Z}]+(?![^{Z}])|[{Z}]+"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_BEYOND_LATIN = regex.compile(r"[^\x00-\xff]+")
+_BASIC_PLANE = 0x10000
+_BEYOND_LATIN = re.compile(r"[^\x00-\xff]+")
 _ID_BYTES = 4
 
 
@@ -79,8 +82,8 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._specials = vocabulary.specials
-        spellings = sorted(map(regex.escape, self._specials), key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(spellings) or '(?!)'})")
+        spellings = sorted(map(re.escape, self._specials), key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(spellings) or '(?!)'})")
         self._sizes = [len(token) for token in vocabulary.tokens]
         self._ranks = {merge[:2]: rank for rank, merge in enumerate(vocabulary.merges)}
         self._origins = {i: (-1, i, i) for i, size in enumerate(self._sizes) if size == 1}
@@ -210,10 +213,24 @@ class _Cache(dict):
 
 
 def _pre_tokens(text: str) -> list[str]:
-    # Regex engines disagree on whether very new characters are letters. For the rare text that has
-    # one, the engine that the vocabulary was made for decides.
+    """Split with Python's own fast engine, unless a rare character needs the tokenizer's."""
     unusual = "" if text.isascii() else "".join(_BEYOND_LATIN.findall(text))
-    if any(unicodedata.category(character) == "Cn" for character in set(unusual)):
+    if any(map(_is_beyond_pattern, set(unusual))):
         spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
         return [text[start:end] for _, (start, end) in spans]
-    return _PRE_TOKEN.findall(text)
+    return _pattern().findall(text)
+
+
+def _is_beyond_pattern(character: str) -> bool:
+    """True for letters and numbers outside the basic plane, and for what is too new to Python."""
+    category = unicodedata.category(character)
+    return category == "Cn" or (category[0] in "LN" and ord(character) >= _BASIC_PLANE)
+
+
+@functools.cache
+def _pattern() -> re.Pattern:
+    classes = defaultdict(str, Z=r"\t-\r\x85")
+    for kind, run in groupby(range(_BASIC_PLANE), lambda at: unicodedata.category(chr(at))[0]):
+        points = list(run)
+        classes[kind] += f"\\u{points[0]:04x}-\\u{points[-1]:04x}"
+    return re.compile(_PRE_TOKEN.format_map(classes))
