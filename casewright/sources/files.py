@@ -3,6 +3,7 @@
 import json
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +49,21 @@ class Files:
     def write_json(self, path: str, document: Any) -> None:
         self.write_bytes(path, json.dumps(document).encode())
 
+    def write_hint(self, path: str, number: int) -> None:
+        """Keep a number in a file that is rewritten in place, so readers must not depend on it."""
+        stream = self._system.create(self._path(path), True)
+        try:
+            stream.write(str(number).encode())
+        finally:
+            stream.close()
+
+    def read_hint(self, path: str) -> int | None:
+        """That number, or None if the file is missing or just being rewritten."""
+        try:
+            return self.read_json(path) if self.exists(path) else None
+        except (Py4JJavaError, ValueError):
+            return None
+
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
         try:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from casewright.sources.files import Files
+
 # Spark does not cut files finer than the first, and less than the second is not worth a task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SMALLEST_SHARE_BYTES = 128 << 10
@@ -17,6 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same, for a name that a person typed: its case does not matter."""
+    stored = Files(spark, data_dir).names_in(data_dir)
+    matches = [entry for entry in stored if entry.lower() == f"{name.lower()}.parquet"]
+    if len(matches) != 1:
+        raise LookupError(f"expected one table called {name!r} in {data_dir}, found {len(matches)}")
+    return spark.read.parquet(f"{data_dir}/{matches[0]}")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

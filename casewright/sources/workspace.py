@@ -1,24 +1,29 @@
-"""The folder where a job keeps its tables, exports and models by name.
+"""The folder where a job keeps its tables, views, exports and models by name.
 
 Replacing something never writes over it. The new content goes to the next numbered folder,
 ``<root>/<name>/v000002``, and takes the name over once it is complete. So a job that dies midway
 leaves the earlier content readable, a table can be rebuilt from itself, and nothing is deleted.
-A name has one writer at a time.
+A name has one writer at a time. A pointer beside the folders spares readers from listing them.
 """
 
 import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count, takewhile
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from casewright.functions.columns import column
 from casewright.sources.files import Files
 
 _MARKER = "_PUBLISHED"
+_POINTER = "_LATEST"
+_PART = "_part"
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]{0,99}")
 _VERSION = re.compile(r"v[0-9]+")
 
@@ -53,25 +58,57 @@ class Workspace:
         self._files = Files(spark, self.root)
 
     @contextmanager
-    def publishing(self, name: str, schema: StructType | None = None) -> Iterator[str]:
+    def publishing(
+        self, name: str, schema: StructType | None = None, details: dict | None = None
+    ) -> Iterator[str]:
         """Yield a new folder that replaces ``name`` if the block ends without an error.
 
         The folder exists and is empty. Give ``schema`` if it is to hold a Parquet table.
+        ``details`` are stored as they stand when the block ends, such as the table's ``subfolder``.
         """
         folder = self._next_folder(name)
         yield folder
-        self._files.write_json(f"{folder}/{_MARKER}", {"schema": schema and schema.jsonValue()})
+        marker = {"schema": schema and schema.jsonValue(), **(details or {})}
+        self._files.write_json(f"{folder}/{_MARKER}", marker)
+        self._files.write_hint(f"{self._home(name)}/{_POINTER}", _number(folder))
 
     def create(self, name: str, schema: StructType | None = None) -> None:
         """Start an empty table, or without a schema an empty folder, replacing any earlier one."""
         with self.publishing(name, schema):
             pass
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as a table, in place of any earlier one, and return the stored table."""
-        with self.publishing(name, rows.schema) as folder:
+    def replace(
+        self, name: str, rows: DataFrame, order: Sequence[str] = (), notes: dict | None = None
+    ) -> DataFrame:
+        """Store ``rows`` as a table, in place of any earlier one, and return the stored table.
+
+        Spark reads files in no fixed order, so a report names the columns by which ``read`` is to
+        sort it, nulls last. ``notes`` are published together with the rows.
+        """
+        with self.publishing(name, rows.schema, {"order": list(order), "notes": notes}) as folder:
             rows.write.parquet(folder, mode="append")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return _in_order(self.spark.read.schema(rows.schema).parquet(folder), order)
+
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column, notes: dict | None = None
+    ) -> None:
+        """Replace, all at once, those numbered parts of a table that ``rows`` has rows for."""
+        _, earlier = self._current(self._home(name)) or (None, {})
+        parts = earlier.get("parts", {})
+        with self.publishing(name, rows.schema, {"parts": parts, "notes": notes}) as folder:
+            dealt = rows.withColumn(_PART, part).repartition(_PART)
+            dealt.write.partitionBy(_PART).parquet(folder, mode="append")
+            written = [entry for entry in self._files.names_in(folder) if entry.startswith(_PART)]
+            parts.update(dict.fromkeys(written, _number(folder)))
+
+    def define_view(self, name: str, query: str) -> None:
+        """Store Spark SQL under a name. It names the tables and views that it reads in braces.
+
+        The view is evaluated whenever it is read, in any session, and so shows the current rows.
+        """
+        self._evaluate(query, within=[name])
+        with self.publishing(name, details={"view": query}):
+            pass
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to an existing table. Columns match by name, and absent ones are null."""
@@ -90,25 +127,40 @@ class Workspace:
     def drop(self, name: str) -> None:
         """Make ``name`` unavailable. Dropping what is not there is no error."""
         if self.exists(name):
-            self._files.write_json(f"{self._next_folder(name)}/{_MARKER}", {"dropped": True})
+            with self.publishing(name, details={"dropped": True}):
+                pass
 
     def exists(self, name: str) -> bool:
         return self._current(self._home(name)) is not None
 
     def read(self, name: str) -> DataFrame:
-        folder, schema = self._table(name)
-        return self.spark.read.schema(schema).parquet(folder)
+        """A table or a view."""
+        return self._read(name, within=[])
+
+    def read_parts(self, name: str, numbers: Iterable[int] | None = None) -> DataFrame:
+        """The given parts of a table that ``replace_parts`` keeps. No other file is opened."""
+        home, (_, marker) = self._home(name), self._require(name)
+        parts = marker["parts"]
+        wanted = parts if numbers is None else [f"{_PART}={number}" for number in numbers]
+        paths = [f"{_version(home, parts[part])}/{part}" for part in wanted if part in parts]
+        schema = StructType.fromJson(marker["schema"])
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def notes(self, name: str) -> dict:
+        """What was noted with the current content of ``name``, if there is any."""
+        _, marker = self._current(self._home(name)) or (None, {})
+        return marker.get("notes") or {}
 
     def location(self, name: str) -> str:
         """The folder that holds the current content of ``name``."""
         return self._require(name)[0]
 
     def register_views(self) -> list[str]:
-        """Make each stored table a temporary view of the same name, for Spark SQL to query."""
+        """Make each stored table and view a temporary view of the same name, for Spark SQL."""
         names = []
         for name in filter(_PLAIN_NAME.fullmatch, self._files.names_in(self.root)):
             _, marker = self._current(self._home(name)) or (None, {})
-            if marker.get("schema"):
+            if marker.get("schema") or marker.get("view"):
                 self.read(name).createOrReplaceTempView(name)
                 names.append(name)
         return names
@@ -121,8 +173,9 @@ class Workspace:
         stale = []
         for entry in self._files.names_in(self.root):
             home = f"{self.root}/{entry}"
-            current, _ = self._current(home) or (None, None)
-            stale += [folder for folder in self._folders(home) if folder != current]
+            current, marker = self._current(home) or (None, {})
+            in_use = {current, *(_version(home, n) for n in marker.get("parts", {}).values())}
+            stale += [folder for folder in self._folders(home) if folder not in in_use]
         return stale
 
     def _home(self, name: str) -> str:
@@ -136,16 +189,23 @@ class Workspace:
         versions = filter(_VERSION.fullmatch, self._files.names_in(home))
         return [f"{home}/{v}" for v in sorted(versions, key=lambda v: int(v[1:]), reverse=True)]
 
+    def _recent(self, home: str) -> list[str]:
+        """The same, but only back to the folder that the pointer names, if that can be trusted."""
+        latest = self._files.read_hint(f"{home}/{_POINTER}")
+        if latest is None or not self._files.exists(f"{_version(home, latest)}/{_MARKER}"):
+            return self._folders(home)
+        onward = (_version(home, number) for number in count(latest))
+        return list(takewhile(self._files.exists, onward))[::-1]
+
     def _next_folder(self, name: str) -> str:
         home = self._home(name)
-        earlier = self._folders(home)
-        last = int(earlier[0].rpartition("/v")[2]) if earlier else 0
-        folder = f"{home}/v{last + 1:06d}"
+        earlier = self._recent(home)
+        folder = _version(home, _number(earlier[0]) + 1 if earlier else 1)
         self._files.make_folder(folder)
         return folder
 
     def _current(self, home: str) -> tuple[str, dict] | None:
-        for folder in self._folders(home):
+        for folder in self._recent(home):
             if self._files.exists(f"{folder}/{_MARKER}"):
                 marker = self._files.read_json(f"{folder}/{_MARKER}")
                 return None if marker.get("dropped") else (folder, marker)
@@ -159,6 +219,33 @@ class Workspace:
 
     def _table(self, name: str) -> tuple[str, StructType]:
         folder, marker = self._require(name)
-        if not marker["schema"]:
-            raise LookupError(f"{name!r} in {self.root} is not a table")
-        return folder, StructType.fromJson(marker["schema"])
+        if not marker["schema"] or "parts" in marker:
+            raise LookupError(f"{name!r} in {self.root} is not a plain table")
+        return f"{folder}/{marker.get('subfolder', '')}", StructType.fromJson(marker["schema"])
+
+    def _read(self, name: str, within: list[str]) -> DataFrame:
+        if name in within:
+            raise ValueError(f"view {name} would read itself")
+        _, marker = self._require(name)
+        if "view" in marker:
+            return self._evaluate(marker["view"], [*within, name])
+        if "parts" in marker:
+            return self.read_parts(name)
+        folder, schema = self._table(name)
+        return _in_order(self.spark.read.schema(schema).parquet(folder), marker.get("order", ()))
+
+    def _evaluate(self, query: str, within: list[str]) -> DataFrame:
+        names = {name for _, name, _, _ in Formatter().parse(query) if name}
+        return self.spark.sql(query, **{name: self._read(name, within) for name in names})
+
+
+def _version(home: str, number: int) -> str:
+    return f"{home}/v{number:06d}"
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/v")[2])
+
+
+def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.orderBy([column(name).asc_nulls_last() for name in order]) if order else rows

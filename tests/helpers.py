@@ -1,6 +1,8 @@
 """Comparing results, and asking DuckDB for the expected ones."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -65,6 +67,23 @@ def largest_partition(frame: DataFrame) -> int:
     return sizes.agg(F.max("count")).first()[0]
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count the ``rows_read`` from files and the ``bytes_shuffled`` by the jobs of a block."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+
+
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, (int, float)):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

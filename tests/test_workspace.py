@@ -74,6 +74,34 @@ def test_odd_names_stay_inside_the_workspace(spark, workspace, name):
     assert workspace.read(name).count() == 1
 
 
+@pytest.mark.parametrize("pointer", ["", "1", "99"])
+def test_a_torn_or_stale_pointer_does_no_harm(spark, workspace, pointer):
+    for size in (1, 2, 3):
+        workspace.replace("t", spark.range(size))
+    Path(workspace.root, "t", "_LATEST").write_text(pointer)
+    assert workspace.read("t").count() == 3
+    workspace.replace("t", spark.range(4))
+    assert workspace.location("t").endswith("v000004")
+
+
+def test_a_report_of_several_files_is_read_back_in_order(spark, workspace):
+    numbers = spark.range(0, 50_000, numPartitions=7).select(F.nullifzero("id").alias("id"))
+    workspace.replace("report", numbers, order=["id"])
+    assert workspace.read("report").toArrow()["id"].to_pylist() == [*range(1, 50_000), None]
+
+
+def test_a_view_follows_its_table_into_another_session(spark, workspace):
+    workspace.replace("t", spark.range(4))
+    workspace.define_view("even", "SELECT * FROM {t} WHERE id % 2 = 0")
+    workspace.define_view("total", "SELECT sum(id) FROM {even}")
+    workspace.replace("t", spark.range(7))
+    later = Workspace(spark.newSession(), workspace.root)
+    assert later.register_views() == ["even", "t", "total"]
+    assert_rows(later.spark.sql("SELECT * FROM total"), [(12,)])
+    with pytest.raises(ValueError, match="itself"):
+        workspace.define_view("even", "SELECT * FROM {total}")
+
+
 def test_staging_writes_to_the_shared_folder_of_the_session(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = stage(spark.range(3)).inputFiles()
