@@ -86,8 +86,9 @@ class BayesScorer:
     @cached_property
     def _evidence(self) -> Lookup:
         logs = F.array([F.ln(self.likelihood(i)) for i in range(len(self.class_counts))])
-        entries = self.counts.select("predictor", "predictor_value", logs)
-        return Lookup(entries.toDF("column_name", "key", "value"))
+        n_rows = sum(F.col("n_rows")[i] for i in range(len(self.class_counts)))
+        entries = self.counts.select("predictor", "predictor_value", logs, n_rows)
+        return Lookup(entries.toDF("column_name", "key", "value", "n_rows"))
 
 
 def _values(preparation: Preparation, binned: bool) -> dict[str, Column]:

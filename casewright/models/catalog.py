@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casewright.models.classifier import Classifier
+from casewright.operators.ledger import CATALOG
 from casewright.session import map_together
 from casewright.sources.tables import local_table
 from casewright.sources.workspace import Workspace
 
-CATALOG = "model_catalog"
 _SCHEMA = "model_name string, algorithm string, n_trained long"
 
 

@@ -19,7 +19,7 @@ from casewright.models.settings import (
     SUPPORT_VECTORS,
     Settings,
 )
-from casewright.models.training_set import WEIGHT, Problem, TrainingSet, collapse, training_set
+from casewright.models.training_set import Problem, TrainingSet, collapse, training_set
 from casewright.models.trees import ForestScorer, TreeScorer
 from casewright.operators.evaluation import as_outcomes
 from casewright.session import map_together
@@ -131,7 +131,7 @@ def train_many(
 
 
 def outcomes(models: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
-    """What models of one problem predict for the labelled ``rows``, which are read only once.
+    """What models of one problem predict for the labelled ``rows``, scored where they are read.
 
     The label travels with its row, so nothing is joined and repeated ids count once per row. Each
     model scores in a branch of its own: chained in one projection, they would make generated code
@@ -139,11 +139,7 @@ def outcomes(models: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
     """
     problem = next(iter(models.values())).problem
     rows = problem.labelled(rows)
-    weighted = collapse(rows, problem) if len(models) > 1 else rows.withColumn(WEIGHT, F.lit(1))
-    branches = [
-        as_outcomes(model.predict(weighted), name, problem.target, WEIGHT)
-        for name, model in models.items()
-    ]
+    branches = [as_outcomes(m.predict(rows), name, problem.target) for name, m in models.items()]
     return reduce(DataFrame.union, branches)
 
 

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.models.catalog import ModelCatalog
-from casewright.models.classifier import Classifier, outcomes, train_many
+from casewright.models.classifier import Classifier, outcomes, train, train_many
 from casewright.models.settings import Settings, load_settings
 from casewright.models.training_set import Problem
 from casewright.operators.evaluation import (
@@ -24,16 +25,25 @@ from casewright.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-MATRICES = "holdout_matrices"
+MATRICES, REPORTS = "holdout_matrices", "holdout_reports"
 
 _FACTS = "model_name string, algo_name string, n_trained long, in_sample boolean, refit_of string"
 
 
+class Contender(NamedTuple):
+    """One side of a challenge. ``counts`` are the holdout cases, and those it got right."""
+
+    role: str
+    model: Classifier
+    counts: tuple[int, int]
+    kept: bool
+
+
 class Experiment:
     """One problem on one table of labelled cases, split into a build and a holdout set.
 
     The workspace receives the fill tables, the models and their catalog, each model's confusion
-    matrix and the accuracy ledger. Each matrix is also logged, with its totals, at level INFO.
+    matrix, long and wide with totals, and the accuracy ledger. Wide ones are logged at level INFO.
     """
 
     def __init__(
@@ -92,11 +102,35 @@ class Experiment:
         self._record(models, FULL, lambda: outcomes(models, self.holdout), refit_of=original)
         return models[name]
 
+    def challenge(self, name: str) -> tuple[Contender, Contender]:
+        """Retrain a stored model from its stored settings, and keep the better of the two.
+
+        Both are judged on this experiment's holdout and entered in the ledger, the new one as
+        ``<name>_CHALLENGER``. It takes over ``name`` only if it gets strictly more cases right.
+        """
+        rival = f"{name}_CHALLENGER"
+        settings = load_settings(self.workspace, name)[name]
+        models = {name: self.catalog.load(name), rival: train(self.build, self.problem, settings)}
+        matrices = self._enter(models, outcomes(models, self.holdout))
+        counts = dict.fromkeys(models, (0, 0))
+        counts |= {r.model_name: (r.n_cases, r.n_correct) for r in accuracy(matrices).collect()}
+        promoted = counts[rival] > counts[name]
+        if promoted:
+            # The name's latest matrix and ledger row must describe the model that it now loads.
+            won = matrices.where(F.col("model_name") == rival).withColumn("model_name", F.lit(name))
+            self._record({name: models[rival]}, BUILD, lambda: won)
+        return (
+            Contender("incumbent", models[name], counts[name], not promoted),
+            Contender("challenger", models[rival], counts[rival], promoted),
+        )
+
     def report(self, name: str) -> DataFrame:
         """The stored confusion matrix of one model, in wide form with totals."""
-        matrix = self.workspace.read(MATRICES).where(F.col("model_name") == name)
-        report = confusion_report(matrix, self.problem.classes).drop("model_name")
-        return report.orderBy(F.col("actual") == "TOTAL", "actual")
+        return self._reports([name]).drop("model_name")
+
+    def _reports(self, names: list[str]) -> DataFrame:
+        reports = self.workspace.read(REPORTS).where(F.col("model_name").isin(names))
+        return reports.orderBy("model_name", F.col("actual") == "TOTAL", "actual")
 
     def _store(self, models: Mapping[str, Classifier], basis: str) -> None:
         fills = next(iter(models.values())).preparation.fills
@@ -114,20 +148,35 @@ class Experiment:
         refit_of: str | None = None,
     ) -> None:
         """Store the models, with matrices and ledger rows from the outcomes of ``score``."""
-        is_retrained = F.col("model_name").isin(list(models))
-        _, matrices = run_together(
+        run_together(
             self._spark,
             lambda: self._store(models, basis),
-            lambda: self.workspace.replace_where(MATRICES, is_retrained, confusion_matrix(score())),
+            lambda: self._enter(models, score(), basis == FULL, refit_of),
         )
+
+    def _enter(
+        self,
+        models: Mapping[str, Classifier],
+        judged: DataFrame,
+        in_sample: bool = False,
+        refit_of: str | None = None,
+    ) -> DataFrame:
+        """Store and show the matrices of the outcomes ``judged``, and add to the ledger."""
+        workspace, is_own = self.workspace, F.col("model_name").isin(list(models))
+        matrices = workspace.replace_where(MATRICES, is_own, confusion_matrix(judged)).where(is_own)
         facts = [
-            (name, model.settings.algorithm, model.n_trained, basis == FULL, refit_of)
+            (name, model.settings.algorithm, model.n_trained, in_sample, refit_of)
             for name, model in models.items()
         ]
         entries = local_table(self._spark, facts, _FACTS)
         entries = entries.join(accuracy(matrices), "model_name", "left")
-        self.ledger.append(entries.fillna(0, ["n_cases", "n_correct"]))
+        wide = confusion_report(matrices, self.problem.classes)
+        run_together(
+            self._spark,
+            lambda: self.ledger.append(entries.fillna(0, ["n_cases", "n_correct"])),
+            lambda: workspace.replace_where(REPORTS, is_own, wide),
+        )
         if log.isEnabledFor(logging.INFO):
-            for name in models:
-                table = self.report(name).toPandas().to_string(index=False)
-                log.info("confusion matrix of %s:\n%s", name, table)
+            table = self._reports(list(models)).toPandas().to_string(index=False)
+            log.info("confusion matrices:\n%s", table)
+        return matrices

@@ -10,8 +10,7 @@ from casewright.functions.arithmetic import sum_if
 from casewright.functions.columns import column
 from casewright.functions.literals import literal
 from casewright.models.classifier import Classifier
-from casewright.models.training_set import WEIGHT
-from casewright.models.trees import features_of
+from casewright.models.training_set import WEIGHT, collapse
 from casewright.operators.counts import value_counts
 from casewright.sources.tables import local_table
 
@@ -21,36 +20,31 @@ ROOT = "T"
 class Node(NamedTuple):
     """A node of a tree. Its path is 'T' and then an 'L' or 'R' per step down.
 
-    Rows go left if their number is at most ``threshold`` or their category's number is among
-    ``left_indexes``. A leaf has no split column.
+    Rows go left if input number ``feature`` is at most ``threshold``. That is the number in
+    ``split_column``, or its category's share of the class ``share_of``. A leaf has none of these.
     """
 
     node_path: str
+    feature: int | None = None
     split_column: str | None = None
+    share_of: int | None = None
     threshold: float | None = None
-    left_indexes: list[int] | None = None
 
 
-_NODES = "node_path string, split_column string, threshold double, left_indexes array<int>"
-_STEPS = "array<struct<feature int, threshold double, subset array<double>, left int, right int>>"
+_NODES = "node_path string, feature int, split_column string, share_of int, threshold double"
+_STEPS = "array<struct<feature int, threshold double, left int, right int>>"
 
 
 def nodes(tree: Classifier) -> list[Node]:
     """The nodes of a decision tree, each before its children and left before right."""
-    preparation = tree.preparation
+    features = tree.scorer.inputs.features
 
     def walk(node: Any, path: str) -> Iterator[Node]:
         if node.getClass().getSimpleName() == "LeafNode":
             yield Node(path)
             return
         split = node.split()
-        name = preparation.predictors[split.featureIndex()]
-        if split.getClass().getSimpleName() == "CategoricalSplit":
-            yield Node(path, name, left_indexes=[int(index) for index in split.leftCategories()])
-        elif name in preparation.texts:
-            yield Node(path, name, left_indexes=list(range(int(split.threshold()) + 1)))
-        else:
-            yield Node(path, name, threshold=split.threshold())
+        yield Node(path, split.featureIndex(), *features[split.featureIndex()], split.threshold())
         yield from walk(node.leftChild(), path + "L")
         yield from walk(node.rightChild(), path + "R")
 
@@ -64,13 +58,12 @@ def with_leaf_path(tree: Classifier, rows: DataFrame, output: str) -> DataFrame:
     The tree is a constant array, in which a row's node moves down one step per projection. This is
     many times faster than MLlib's leaf column, and the plan grows only with the depth.
     """
-    found, predictors = nodes(tree), tree.preparation.predictors
+    found, inputs = nodes(tree), tree.scorer.inputs
     index_of = {node.node_path: index for index, node in enumerate(found)}
     steps = [
         {
-            "feature": predictors.index(node.split_column) if node.split_column else 0,
+            "feature": node.feature or 0,
             "threshold": node.threshold,
-            "subset": node.left_indexes,
             "left": index_of.get(node.node_path + "L", index),
             "right": index_of.get(node.node_path + "R", index),
         }
@@ -78,12 +71,10 @@ def with_leaf_path(tree: Classifier, rows: DataFrame, output: str) -> DataFrame:
     ]
     step = literal(steps, _STEPS)[F.col("_node")]
     value = F.col("_values")[step["feature"]]
-    goes_left = F.coalesce(value <= step["threshold"], F.array_contains(step["subset"], value))
-    child = F.when(goes_left, step["left"]).otherwise(step["right"])
+    child = F.when(value <= step["threshold"], step["left"]).otherwise(step["right"])
 
-    routed, features = features_of(rows, tree.preparation)
-    values = F.array([feature.cast("double") for feature in features.values()])
-    routed = routed.withColumns({"_values": values, "_node": F.lit(0)})
+    start = {"_values": F.array(inputs.columns), "_node": F.lit(0)}
+    routed = inputs.attach(rows).withColumns(start)
     for _ in range(max(map(len, index_of)) - len(ROOT)):
         routed = routed.withColumn("_node", child)
     path = literal(list(index_of), "array<string>")[F.col("_node")]
@@ -104,9 +95,9 @@ def tree_rules(tree: Classifier, rows: DataFrame) -> DataFrame:
     problem = tree.problem
     splits = local_table(rows.sparkSession, nodes(tree), _NODES)
     left_values = (
-        splits.select("node_path", "split_column", F.explode("left_indexes"))
-        .toDF("node_path", "column_name", "value")
-        .join(tree.preparation.categories.entries, ["column_name", "value"])
+        tree.scorer.inputs.shares.entries.withColumnRenamed("column_name", "split_column")
+        .join(F.broadcast(splits), "split_column")
+        .where(F.col("value")[F.col("share_of")] <= F.col("threshold"))
         .groupBy("node_path")
         .agg(F.to_json(F.sort_array(F.collect_list("key"))).alias("left_values"))
     )
@@ -122,7 +113,8 @@ def tree_rules(tree: Classifier, rows: DataFrame) -> DataFrame:
         .agg(*per_class)
     )
     return (
-        splits.drop("left_indexes")
+        splits.withColumn("threshold", F.when(F.isnull("share_of"), F.col("threshold")))
+        .drop("feature", "share_of")
         .join(left_values, "node_path", "left")
         .join(counts, "node_path", "left")
         .withColumns({name: F.zeroifnull(column(name)) for name in names})
@@ -176,8 +168,7 @@ def predictor_importance(forest: Classifier, rows: DataFrame) -> DataFrame:
     takes its fill throughout. A predictor that is low on both can be dropped.
     """
     problem, names = forest.problem, forest.preparation.predictors
-    weighted = problem.labelled(rows).withColumn(WEIGHT, F.lit(1))
-    merged = forest.scorer.levels.collapse(weighted, keep=[problem.target])
+    merged = collapse(problem.labelled(rows), problem)
     variants = merged.repartition(rows.sparkSession.sparkContext.defaultParallelism).withColumn(
         "_withheld", F.explode(F.lit([None, *names]))
     )
@@ -192,8 +183,10 @@ def predictor_importance(forest: Classifier, rows: DataFrame) -> DataFrame:
     loss = with_all.over(Window.partitionBy()) - F.col("accuracy")
     losses = accuracies.select("predictor", loss.alias("accuracy_loss"))
 
-    shares = zip(names, forest.scorer.model.featureImportances.toArray().tolist())
-    ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
+    scorer, shares = forest.scorer, dict.fromkeys(names, 0.0)
+    for (name, _), share in zip(scorer.inputs.features, scorer.model.featureImportances.toArray()):
+        shares[name] += float(share)
+    ranked = sorted(shares.items(), key=lambda share: (-share[1], share[0]))
     places = [(name, place, share) for place, (name, share) in enumerate(ranked, start=1)]
     table = local_table(rows.sparkSession, places, "predictor string, place int, importance double")
     return table.join(losses, "predictor", "left").orderBy("place")

@@ -4,9 +4,11 @@ MLlib fits both. Either ends up as one row of coefficients per class, in the pre
 so scoring is a plain column expression.
 """
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +22,12 @@ from casewright.models.training_set import LABEL, WEIGHT, TrainingSet, nominal
 from casewright.session import map_together
 from casewright.sources.files import Files
 
-# The solvers hold all coefficients in one process and send them to every task on each pass.
-MAX_COEFFICIENTS = 2_000_000
+log = logging.getLogger(__name__)
+
 # Just enough to keep the coefficient of a category that has only one label finite.
 LOGISTIC_PENALTY = 1e-6
 MARGIN_PENALTY = 0.01
-# Steps on the hinge loss take ever more passes each, and after this many hardly move the boundary.
-MARGIN_ITERATIONS = 20
+MARGIN_TOLERANCE = 1e-3
 
 _COLUMNS = {"featuresCol": "_features", "labelCol": LABEL, "weightCol": WEIGHT}
 
@@ -47,15 +48,15 @@ class LinearScorer:
     def fit(cls, data: TrainingSet, settings: Settings) -> "LinearScorer":
         preparation, scaled = data.preparation, settings.auto_prepare
         n_categories = sum(stats.n_categories for stats in preparation.texts.values())
-        if n_categories * len(data.class_counts) > MAX_COEFFICIENTS:
-            raise ValueError(f"{n_categories} categories are too many for a linear model")
+        if n_categories * len(data.class_counts) > settings.max_coefficients:
+            raise ValueError(f"{n_categories} categories need a larger max_coefficients")
         rows = _with_features(data.rows, preparation, scaled)
         rows = rows.select("_features", *data.label_and_weight())
         by_margin = settings.algorithm == SUPPORT_VECTORS
         solve = _fit_margins if by_margin else _fit_logistic
-        fitted = solve(rows, len(data.class_counts), standardize=scaled)
+        fitted = solve(rows, len(data.class_counts), settings)
         scorer = cls(preparation, _in_own_units(fitted, preparation) if scaled else fitted)
-        return scorer._calibrated(data) if by_margin else scorer
+        return scorer._calibrated(data, settings) if by_margin else scorer
 
     def probabilities(self, rows: DataFrame, output: str) -> DataFrame:
         return with_softmax(*self._scores(rows), output)
@@ -88,7 +89,7 @@ class LinearScorer:
             scores.append(sum(terms, F.lit(intercept)))
         return rows, scores
 
-    def _calibrated(self, data: TrainingSet) -> "LinearScorer":
+    def _calibrated(self, data: TrainingSet, settings: Settings) -> "LinearScorer":
         """Turn margins into probabilities by a logistic regression on them (Platt, 1999).
 
         Both steps are linear, so their product is again one row of coefficients per class.
@@ -97,7 +98,7 @@ class LinearScorer:
         names = [f"_margin_{index}" for index in range(len(margins))]
         rows = rows.select(*(m.alias(n) for m, n in zip(margins, names)), *data.label_and_weight())
         rows = VectorAssembler(inputCols=names, outputCol="_features").transform(rows)
-        curve = _fit_logistic(rows, len(data.class_counts), standardize=True)
+        curve = _fit_logistic(rows, len(data.class_counts), replace(settings, auto_prepare=True))
         coefficients = curve[:, 1:] @ self.coefficients
         coefficients[:, 0] += curve[:, 0]
         return LinearScorer(self.preparation, coefficients)
@@ -117,28 +118,35 @@ def _with_features(rows: DataFrame, preparation: Preparation, scaled: bool) -> D
     return VectorAssembler(inputCols=[*numbers, *blocks], outputCol="_features").transform(rows)
 
 
-def _fit_logistic(rows: DataFrame, n_classes: int, standardize: bool) -> np.ndarray:
-    family = "binomial" if n_classes == 2 else "multinomial"
-    model = LogisticRegression(
-        family=family, regParam=LOGISTIC_PENALTY, standardization=standardize, **_COLUMNS
+def _solve(learner: LinearSVC | LogisticRegression, rows: DataFrame, settings: Settings) -> Model:
+    model = learner.setParams(
+        tol=settings.tolerance or learner.getTol(),
+        maxIter=settings.max_iterations,
+        standardization=settings.auto_prepare,
+        **_COLUMNS,
     ).fit(rows)
+    summary = model.summary() if isinstance(learner, LinearSVC) else model.summary
+    if summary.totalIterations >= settings.max_iterations:
+        log.warning("%s did not converge in %d steps", settings.algorithm, settings.max_iterations)
+    return model
+
+
+def _fit_logistic(rows: DataFrame, n_classes: int, settings: Settings) -> np.ndarray:
+    family = "binomial" if n_classes == 2 else "multinomial"
+    model = _solve(LogisticRegression(family=family, regParam=LOGISTIC_PENALTY), rows, settings)
     # If all rows have one label, MLlib answers with an infinite intercept.
     intercepts = np.nan_to_num(model.interceptVector.toArray(), posinf=40.0, neginf=-40.0)
     fitted = np.column_stack([intercepts, model.coefficientMatrix.toArray()])
     return np.vstack([np.zeros_like(fitted), fitted]) if n_classes == 2 else fitted
 
 
-def _fit_margins(rows: DataFrame, n_classes: int, standardize: bool) -> np.ndarray:
+def _fit_margins(rows: DataFrame, n_classes: int, settings: Settings) -> np.ndarray:
     """One separating plane for two classes, and otherwise one per class against the rest."""
 
     def separate(class_index: int) -> list[float]:
         is_class = nominal(F.col(LABEL) == class_index, LABEL, 2)
-        model = LinearSVC(
-            regParam=MARGIN_PENALTY,
-            maxIter=MARGIN_ITERATIONS,
-            standardization=standardize,
-            **_COLUMNS,
-        ).fit(rows.select("_features", is_class, WEIGHT))
+        learner = LinearSVC(regParam=MARGIN_PENALTY, tol=MARGIN_TOLERANCE)
+        model = _solve(learner, rows.select("_features", is_class, WEIGHT), settings)
         return [model.intercept, *model.coefficients.toArray()]
 
     classes = [1] if n_classes == 2 else range(n_classes)

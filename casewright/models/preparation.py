@@ -1,7 +1,7 @@
 """What is learned about the predictors before training, and applied unchanged at scoring time.
 
-Every algorithm gets filled values. Trees also need categories as numbers, linear models z-scores
-and one-hot categories, and naive Bayes numbers in bins.
+Every algorithm gets filled values. Categories can be had as numbers, linear models also need
+z-scores and one-hot categories, and naive Bayes numbers in bins.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,7 +18,7 @@ from casewright.functions.literals import literal
 from casewright.operators.counts import most_frequent, value_counts
 from casewright.operators.impute import Fills
 from casewright.operators.lookup import INLINE_ENTRIES, Lookup
-from casewright.operators.ordering import ascending, number_rows
+from casewright.operators.ordering import number_rows
 from casewright.session import run_together
 from casewright.sources.files import Files
 from casewright.sources.tables import local_table
@@ -26,7 +26,7 @@ from casewright.sources.workspace import stage
 
 BAYES_BINS = 10
 
-_CATEGORIES = "column_name string, key string, value int"
+_CATEGORIES = "column_name string, key string, value int, n_rows long"
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ class Preparation:
         return cls(numbers, texts, Lookup(categories, inline_entries))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.categories.entries.write.parquet(f"{folder}/categories")
+        self.categories.save(f"{folder}/categories")
         document = {
             "numbers": {name: asdict(stats) for name, stats in self.numbers.items()},
             "texts": {name: asdict(stats) for name, stats in self.texts.items()},
@@ -89,7 +89,7 @@ class Preparation:
         return cls(
             {name: NumberStats(**stats) for name, stats in document["numbers"].items()},
             {name: TextStats(**stats) for name, stats in document["texts"].items()},
-            Lookup(spark.read.schema(_CATEGORIES).parquet(f"{folder}/categories")),
+            Lookup.load(spark, f"{folder}/categories"),
         )
 
     @property
@@ -196,7 +196,7 @@ def _number_few(
     for name in names:
         own = dict(sorted((row.value, row.n_rows) for row in counts if row.column_name == name))
         stats[name] = TextStats(max(own, key=own.get, default=None), len(own))
-        entries += [(name, category, index) for index, category in enumerate(own)]
+        entries += [(name, category, index, own[category]) for index, category in enumerate(own)]
     return stats, local_table(spark, entries, _CATEGORIES)
 
 
@@ -207,6 +207,7 @@ def _number_many(counts: DataFrame, names: Sequence[str]) -> tuple[dict[str, Tex
     stats.update((name, TextStats(mode, n_categories)) for name, mode, n_categories in per_column)
     sizes = (stats[name].n_categories for name in sorted(names))
     first_row = literal(dict(zip(sorted(names), accumulate(sizes, initial=1))), "map<string,long>")
-    numbered = number_rows(counts.drop("n_rows"), [ascending("column_name"), ascending("value")])
+    numbered = number_rows(counts, ["column_name", "value"])
     index = (F.col("row_no") - first_row[F.col("column_name")]).cast("int")
-    return stats, numbered.select("column_name", F.col("value").alias("key"), index.alias("value"))
+    entries = numbered.select("column_name", "value", index, "n_rows")
+    return stats, stage(entries.toDF("column_name", "key", "value", "n_rows"))

@@ -1,16 +1,17 @@
 """Training settings, kept as tables of names and values so that a trial needs no code change."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from casewright.session import map_together
-from casewright.sources.tables import collect_at_most, local_table
-from casewright.sources.workspace import Workspace
+from casewright.sources.tables import local_table
+from casewright.sources.workspace import Workspace, stage
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ KNOWN_SETTINGS = {
     "RFOR_NUM_TREES": ("n_trees", range(1, 1001)),
 }
 
-MAX_SETTINGS_TABLES = 1_000
+TRIALS_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,14 @@ class Settings:
 
     Without ``auto_prepare``, linear models take numbers unscaled, and naive Bayes takes each
     distinct number for a category. Trees need no such preparation either way.
+
+    Trees try up to ``max_bins`` - 1 thresholds per predictor, at quantiles of the cases. They learn
+    from every labelled case, or, if ``max_cases`` is set, from about that many, chosen by a hash.
+
+    Linear solvers run until twenty steps together gain less than ``tolerance``, by default 1e-6
+    for the logistic loss and 1e-3 for the hinge loss, and warn if ``max_iterations`` are not
+    enough. They hold all coefficients in one process and send them to every task on each pass, so
+    they refuse to fit more than ``max_coefficients``.
     """
 
     algorithm: str
@@ -46,6 +55,11 @@ class Settings:
     impurity: str = "gini"
     max_depth: int = 5
     n_trees: int = 20
+    max_bins: int = 32
+    max_cases: int | None = None
+    tolerance: float | None = None
+    max_iterations: int = 1_000
+    max_coefficients: int = 2_000_000
 
     def __post_init__(self) -> None:
         if self.algorithm not in ALGORITHMS:
@@ -98,19 +112,20 @@ def validate_settings(settings: DataFrame) -> DataFrame:
     return judged.withColumns({output: F.when(is_ok, F.col(output)) for output in typed})
 
 
-def sound_settings(settings: DataFrame, workspace: Workspace) -> dict[str, Settings]:
-    """The settings tables that pass validation, by name. The others go to ``refused_settings``."""
-    verdicts = collect_at_most(validate_settings(settings), MAX_SETTINGS_TABLES, "settings tables")
-    sound, refused = {}, []
-    for row in sorted(verdicts):
-        if row.verdict == "ok":
-            sound[row.settings_name] = Settings.from_verdict(row)
-        else:
-            log.warning("settings %s are refused: %s", row.settings_name, row.verdict)
-            refused.append((row.settings_name, row.verdict))
-    schema = "settings_name string, verdict string"
-    workspace.replace("refused_settings", local_table(workspace.spark, refused, schema))
-    return sound
+def sound_settings(
+    settings: DataFrame, workspace: Workspace, batch_size: int = TRIALS_PER_BATCH
+) -> Iterator[dict[str, Settings]]:
+    """The settings tables that pass validation, by name and in batches, however many there are.
+
+    The others go to the table ``refused_settings``.
+    """
+    verdicts, is_ok = stage(validate_settings(settings)), F.col("verdict") == "ok"
+    refused = verdicts.where(~is_ok).select("settings_name", "verdict")
+    if n_refused := workspace.replace("refused_settings", refused).count():
+        where = workspace.location("refused_settings")
+        log.warning("%d settings table(s) are refused: see %s", n_refused, where)
+    batches = batched(verdicts.where(is_ok).toLocalIterator(), batch_size)
+    return ({row.settings_name: Settings.from_verdict(row) for row in rows} for rows in batches)
 
 
 def store_settings(workspace: Workspace, by_model: Mapping[str, Mapping[str, str]]) -> None:

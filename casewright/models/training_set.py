@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from casewright.functions.arithmetic import sum_if
 from casewright.functions.columns import OTHER, column, kind_of
 from casewright.models.preparation import Preparation
+from casewright.operators.copies import repeat_rows
 from casewright.session import cached, run_together
 from casewright.sources.tables import collect_at_most
 from casewright.sources.workspace import stage
 
 LABEL, WEIGHT = "_label", "_weight"
-MAX_CLASSES = 100
 
 
 @dataclass(frozen=True)
@@ -35,19 +35,22 @@ class Problem:
     def __post_init__(self) -> None:
         object.__setattr__(self, "predictors", tuple(self.predictors))
         object.__setattr__(self, "classes", tuple(sorted(set(self.classes))))
-        if not 2 <= len(self.classes) <= MAX_CLASSES:
-            raise ValueError(f"expected 2 to {MAX_CLASSES} classes, not {len(self.classes)}")
+        if len(self.classes) < 2:
+            raise ValueError(f"expected 2 or more classes, not {len(self.classes)}")
         names = [name.lower() for name in (self.id_col, self.target, *self.predictors)]
         if not self.predictors or len(set(names)) < len(names):
             raise ValueError("expected an id, a target and predictors that are different columns")
 
     @classmethod
-    def infer(cls, rows: DataFrame, id_col: str, target: str) -> "Problem":
-        """Take each label that occurs for a class, and each other usable column for a predictor."""
+    def infer(cls, rows: DataFrame, id_col: str, target: str, max_classes: int = 100) -> "Problem":
+        """Take each label that occurs for a class, and each other usable column for a predictor.
+
+        More than ``max_classes`` labels are an error, since that is most likely the wrong column.
+        """
         others = rows.drop(id_col, target).schema
         predictors = [field.name for field in others if kind_of(field.dataType) != OTHER]
         labels = rows.select(column(target)).where(column(target).isNotNull()).distinct()
-        classes = [row[0] for row in collect_at_most(labels, MAX_CLASSES, "classes")]
+        classes = [row[0] for row in collect_at_most(labels, max_classes, "classes")]
         return cls(id_col, target, predictors, classes)
 
     def view(self, rows: DataFrame) -> DataFrame:
@@ -86,6 +89,14 @@ class TrainingSet:
         return [nominal(F.col(LABEL), LABEL, len(self.class_counts)), F.col(WEIGHT).cast("double")]
 
 
+def one_row_per_case(weighted: DataFrame, n_cases: int, max_cases: int | None) -> DataFrame:
+    """Undo the collapse, and spread the copies of a heavy row. ``max_cases`` thins them evenly."""
+    cases = repeat_rows(weighted, WEIGHT, copy_no="_copy_no")
+    if max_cases is not None and max_cases < n_cases:
+        cases = cases.where(F.pmod(F.xxhash64("*"), F.lit(n_cases)) < max_cases)
+    return deal(cases, min(n_cases, max_cases or n_cases))
+
+
 def nominal(index: Column, name: str, n_values: int) -> Column:
     """``index`` with the metadata by which MLlib knows a category from a number."""
     attribute = {"type": "nominal", "num_vals": n_values}

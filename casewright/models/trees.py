@@ -1,8 +1,13 @@
-"""Decision trees and random forests, grown by MLlib."""
+"""Decision trees and random forests, grown by MLlib from the cases as they are.
 
-import math
-from collections.abc import Mapping, Sequence
+A text predictor enters as each category's share of a class. With two classes, the best subset of
+categories is always a range of that share (Breiman and others, 1984), so one method serves three
+categories or three million.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -10,186 +15,133 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.functions.columns import column
-from casewright.functions.literals import literal
+from casewright.functions.arithmetic import sum_if
 from casewright.models.preparation import Preparation
 from casewright.models.settings import Settings
-from casewright.models.training_set import LABEL, WEIGHT, TrainingSet, deal, nominal
-from casewright.operators.quantiles import distributions
+from casewright.models.training_set import LABEL, WEIGHT, TrainingSet, one_row_per_case
+from casewright.operators.counts import stack
+from casewright.operators.lookup import Lookup
 from casewright.session import cached
 from casewright.sources.files import Files
+from casewright.sources.workspace import stage
 
 SEED = 42
-# A tree tries to split a number at fewer than this many places.
-LEVELS_PER_NUMBER = 32
-# Above this, a text predictor is split by ranges of its category numbers instead of by subsets.
-MAX_SUBSET_CATEGORIES = 1_024
-# Each tree of a forest draws rows at random. Heavy rows are first cut into shares, so that no draw
-# decides over more than one part in this many of the total weight.
-_BOOTSTRAP_PARTS = 10_000
-
-
-@dataclass(frozen=True)
-class TreeScorer:
-    preparation: Preparation
-    model: DecisionTreeClassificationModel
-
-    @classmethod
-    def fit(cls, data: TrainingSet, settings: Settings) -> "TreeScorer":
-        learner = DecisionTreeClassifier(**_parameters(data.preparation, settings))
-        rows = _assemble(*features_of(data.rows, data.preparation), data.preparation)
-        rows = rows.select("_features", *data.label_and_weight())
-        # MLlib wants at least as many rows as bins, whatever their weights.
-        shares = F.lit(math.ceil(learner.getMaxBins() / data.n_distinct))
-        return cls(data.preparation, learner.fit(_in_shares(rows, shares)))
-
-    def probabilities(self, rows: DataFrame, output: str) -> DataFrame:
-        rows = _assemble(*features_of(rows, self.preparation), self.preparation)
-        return self.model.transform(rows).withColumn(output, vector_to_array(F.col("_probability")))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().session(spark).save(f"{folder}/tree")
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, preparation: Preparation) -> "TreeScorer":
-        reader = DecisionTreeClassificationModel.read().session(spark)
-        return cls(preparation, reader.load(f"{folder}/tree"))
 
 
 @dataclass(frozen=True)
-class Levels:
-    """A few values of each number, at even quantiles, to which all its values are rounded down.
+class TreeInputs:
+    """What a tree sees of a row: the filled numbers, then the class shares of its categories.
 
-    A tree only ever tries a few thresholds per number, so it loses next to nothing. But rows then
-    fall into far fewer distinct combinations, whose number levels off as the table grows. A forest
-    visits each row once per tree and depth, so it gains the most from that.
+    A category that no training case had takes the ``overall`` shares.
     """
 
     preparation: Preparation
-    values: Mapping[str, list[float]]
+    shares: Lookup
+    overall: Sequence[float]
 
     @classmethod
-    def learn(cls, data: TrainingSet) -> "Levels":
-        names = list(data.preparation.numbers)
-        filled = data.rows.select([data.preparation.number(name).alias(name) for name in names])
-        fractions = [step / (LEVELS_PER_NUMBER - 1) for step in range(LEVELS_PER_NUMBER)]
-        found = distributions(filled, names, fractions, rank_error=0.25 / LEVELS_PER_NUMBER)
-        return cls(data.preparation, {name: sorted(set(d.quantiles)) for name, d in found.items()})
-
-    def n_combinations(self) -> int:
-        """How many different rows of levels and categories there can be."""
-        categories = map(self.preparation.n_indexes, self.preparation.texts)
-        return math.prod(map(len, self.values.values())) * math.prod(categories)
-
-    def round_down(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-        """``rows`` with helper columns, and each filled number at its level over them."""
-        if not self.values:
-            return rows, {}
-        numbers = {f"_number_{i}": self.preparation.number(n) for i, n in enumerate(self.values)}
-        buckets = [f"_bucket_{position}" for position in range(len(self.values))]
-        splits = [[-math.inf, *values, math.inf] for values in self.values.values()]
-        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(numbers), outputCols=buckets)
-        rounded = {
-            name: literal([values[0], *values], "array<double>")[F.col(bucket).cast("int")]
-            for bucket, (name, values) in zip(buckets, self.values.items())
-        }
-        return bucketizer.transform(rows.withColumns(numbers)), rounded
-
-    def collapse(self, weighted: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Merge weighted rows that agree in ``keep``, their categories and their levels."""
-        rows, rounded = self.round_down(weighted)
-        numbers = [value.alias(name) for name, value in rounded.items()]
-        groups = rows.groupBy(*numbers, *map(column, [*self.preparation.texts, *keep]))
-        return groups.agg(F.sum(WEIGHT).alias(WEIGHT))
+    def learn(cls, data: TrainingSet) -> "TreeInputs":
+        preparation, classes = data.preparation, range(len(data.class_counts))
+        texts = {name: preparation.fills.filled(name) for name in preparation.texts}
+        shares = [sum_if(F.col(LABEL) == index, WEIGHT) / F.sum(WEIGHT) for index in classes]
+        entries = (
+            stack(data.rows, texts, keep=[LABEL, WEIGHT])
+            .dropna()
+            .groupBy("column_name", F.col("value").alias("key"))
+            .agg(F.array(shares).alias("value"), F.sum(WEIGHT).alias("n_rows"))
+        )
+        overall = [count / data.n_rows for count in data.class_counts]
+        return cls(preparation, Lookup(stage(entries)), overall)
+
+    @property
+    def features(self) -> list[tuple[str, int | None]]:
+        """Each input's predictor and, for text, the class whose share it is."""
+        classes = [1] if len(self.overall) == 2 else range(len(self.overall))
+        numbers = [(name, None) for name in self.preparation.numbers]
+        return numbers + [(name, index) for name in self.preparation.texts for index in classes]
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"_feature_{position}" for position in range(len(self.features))]
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the inputs to raw rows, as the doubles called ``columns``."""
+        preparation = self.preparation
+        helpers = {name: f"_shares_{position}" for position, name in enumerate(preparation.texts)}
+        wanted = {helpers[name]: (name, preparation.fills.filled(name)) for name in helpers}
+        values = [
+            preparation.number(name)
+            if index is None
+            else F.coalesce(F.col(helpers[name])[index], F.lit(self.overall[index]))
+            for name, index in self.features
+        ]
+        return self.shares.attach(rows, wanted).withColumns(dict(zip(self.columns, values)))
+
+    def assemble(self, rows: DataFrame) -> DataFrame:
+        """Add those columns as the vector ``_features``."""
+        return VectorAssembler(inputCols=self.columns, outputCol="_features").transform(rows)
 
 
 @dataclass(frozen=True)
-class ForestScorer:
-    levels: Levels
-    model: RandomForestClassificationModel
+class TreeScorer:
+    inputs: TreeInputs
+    model: DecisionTreeClassificationModel | RandomForestClassificationModel
+
+    model_class: ClassVar[type] = DecisionTreeClassificationModel
 
     @classmethod
-    def fit(cls, data: TrainingSet, settings: Settings) -> "ForestScorer":
-        label_and_weight = data.label_and_weight()
-        parameters = _parameters(data.preparation, settings)
-        levels = Levels.learn(data)
-        parts = max(min(data.n_rows, _BOOTSTRAP_PARTS), parameters["maxBins"])
-        shares = F.ceil(F.col(WEIGHT) * parts / data.n_rows).cast("int")
-        max_rows = min(data.n_distinct, levels.n_combinations() * len(data.class_counts))
-        with cached(deal(levels.collapse(data.rows, keep=[LABEL]), max_rows)) as merged:
-            rows = _assemble_levels(merged, levels).select("_features", *label_and_weight)
-            learner = RandomForestClassifier(numTrees=settings.n_trees, **parameters)
-            return cls(levels, learner.fit(_in_shares(rows, shares)))
+    def fit(cls, data: TrainingSet, settings: Settings) -> Self:
+        """MLlib draws rows for its bootstrap and its thresholds, so it gets one row per case."""
+        label, _ = data.label_and_weight()
+        inputs = TreeInputs.learn(data)
+        learner = cls._learner(
+            settings,
+            featuresCol="_features",
+            labelCol=LABEL,
+            predictionCol="_prediction",
+            probabilityCol="_probability",
+            rawPredictionCol="_votes",
+            impurity=settings.impurity,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            seed=SEED,
+        )
+        weighted = inputs.attach(data.rows).select(*inputs.columns, LABEL, WEIGHT)
+        with cached(one_row_per_case(weighted, data.n_rows, settings.max_cases)) as cases:
+            return cls(inputs, learner.fit(inputs.assemble(cases).select("_features", label)))
 
     @property
     def preparation(self) -> Preparation:
-        return self.levels.preparation
+        return self.inputs.preparation
 
     def probabilities(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = self.model.transform(_assemble_levels(rows, self.levels))
+        scored = self.model.transform(self.inputs.assemble(self.inputs.attach(rows)))
         return scored.withColumn(output, vector_to_array(F.col("_probability")))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().session(spark).save(f"{folder}/forest")
-        Files(spark, folder).write_json(f"{folder}/levels.json", self.levels.values)
+        self.model.write().session(spark).save(f"{folder}/trees")
+        self.inputs.shares.save(f"{folder}/shares")
+        Files(spark, folder).write_json(f"{folder}/overall.json", self.inputs.overall)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, preparation: Preparation) -> "ForestScorer":
-        levels = Levels(preparation, Files(spark, folder).read_json(f"{folder}/levels.json"))
-        reader = RandomForestClassificationModel.read().session(spark)
-        return cls(levels, reader.load(f"{folder}/forest"))
-
-
-def features_of(rows: DataFrame, preparation: Preparation) -> tuple[DataFrame, dict[str, Column]]:
-    """``rows`` with helper columns, and what a tree sees: filled numbers, then category numbers."""
-    rows, indexes = preparation.index_categories(rows)
-    return rows, {name: preparation.number(name) for name in preparation.numbers} | indexes
-
-
-def _assemble(rows: DataFrame, features: dict[str, Column], preparation: Preparation) -> DataFrame:
-    """Add the vector ``_features``."""
-    sizes = _subset_sizes(preparation)
-    names = [f"_feature_{position}" for position in range(len(features))]
-    columns = [
-        nominal(value, name, sizes[predictor]) if predictor in sizes else value.alias(name)
-        for name, (predictor, value) in zip(names, features.items())
-    ]
-    assembler = VectorAssembler(inputCols=names, outputCol="_features")
-    return assembler.transform(rows.select("*", *columns))
-
-
-def _assemble_levels(rows: DataFrame, levels: Levels) -> DataFrame:
-    rows, features = features_of(rows, levels.preparation)
-    rows, rounded = levels.round_down(rows)
-    return _assemble(rows, features | rounded, levels.preparation)
-
-
-def _in_shares(rows: DataFrame, shares: Column) -> DataFrame:
-    """Each row as that many rows, which divide its weight."""
-    return rows.withColumn(WEIGHT, F.explode(F.array_repeat(F.col(WEIGHT) / shares, shares)))
-
-
-def _parameters(preparation: Preparation, settings: Settings) -> dict:
-    return {
-        "featuresCol": "_features",
-        "labelCol": LABEL,
-        "weightCol": WEIGHT,
-        "predictionCol": "_prediction",
-        "probabilityCol": "_probability",
-        "rawPredictionCol": "_votes",
-        "impurity": settings.impurity,
-        "maxDepth": settings.max_depth,
-        "maxBins": max([LEVELS_PER_NUMBER, *_subset_sizes(preparation).values()]),
-        "seed": SEED,
-    }
-
-
-def _subset_sizes(preparation: Preparation) -> dict[str, int]:
-    """The number of values of each text predictor that has few enough to be split by subsets."""
-    sizes = {name: preparation.n_indexes(name) for name in preparation.texts}
-    return {name: size for name, size in sizes.items() if size <= MAX_SUBSET_CATEGORIES}
+    def load(cls, spark: SparkSession, folder: str, preparation: Preparation) -> Self:
+        overall = Files(spark, folder).read_json(f"{folder}/overall.json")
+        inputs = TreeInputs(preparation, Lookup.load(spark, f"{folder}/shares"), overall)
+        return cls(inputs, cls.model_class.read().session(spark).load(f"{folder}/trees"))
+
+    @staticmethod
+    def _learner(settings: Settings, **parameters) -> DecisionTreeClassifier:
+        return DecisionTreeClassifier(**parameters)
+
+
+class ForestScorer(TreeScorer):
+    model_class = RandomForestClassificationModel
+
+    @staticmethod
+    def _learner(settings: Settings, **parameters) -> RandomForestClassifier:
+        return RandomForestClassifier(numTrees=settings.n_trees, **parameters)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 COPIES_PER_BATCH = 10_000
 
 
-def repeat_rows(rows: DataFrame, times: str, batch: int = COPIES_PER_BATCH) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, times: str, batch: int = COPIES_PER_BATCH, copy_no: str | None = None
+) -> DataFrame:
     """Each row as many times as its ``times`` column says, without that column.
 
     Ordinary rows are repeated where they are. A row with more than ``batch`` copies is first cut
-    into batches that are dealt out over the cluster.
+    into batches that are dealt out over the cluster. A column ``copy_no`` may number the copies.
     """
     count, done = F.col(times), F.col("_done")
     # The partition count is explicit because adaptive execution would merge these few small rows.
@@ -23,11 +25,12 @@ def repeat_rows(rows: DataFrame, times: str, batch: int = COPIES_PER_BATCH) -> D
         .withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(batch).cast("long"))))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
-    ordinary = _repeat(rows.where(count <= batch), count)
-    hot = _repeat(batches, F.least(count - done, F.lit(batch))).drop("_done")
-    return ordinary.unionByName(hot).drop(times)
+    ordinary = _repeat(rows.where(count <= batch), count, F.lit(0))
+    hot = _repeat(batches, F.least(count - done, F.lit(batch)), done).drop("_done")
+    copies = ordinary.unionByName(hot).drop(times)
+    return copies.withColumnRenamed("_copy", copy_no) if copy_no else copies.drop("_copy")
 
 
-def _repeat(rows: DataFrame, count: Column) -> DataFrame:
-    copies = F.explode(F.array_repeat(F.lit(True), count.cast("int")))
-    return rows.withColumn("_copy", copies).drop("_copy")
+def _repeat(rows: DataFrame, count: Column, first: Column) -> DataFrame:
+    numbers = F.when(count > 0, F.sequence(first.cast("long"), first + count - 1))
+    return rows.withColumn("_copy", F.explode(numbers))

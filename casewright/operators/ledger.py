@@ -12,10 +12,10 @@ from casewright.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-LEDGER = "ledger"
+LEDGER, CATALOG = "ledger", "model_catalog"
 _SCHEMA = (
     "model_name string, algo_name string, n_cases long, n_correct long, accuracy double,"
-    " n_trained long, in_sample boolean, refit_of string"
+    " n_trained long, in_sample boolean, refit_of string, entry_no long"
 )
 
 
@@ -23,8 +23,8 @@ class Ledger:
     """The ledger of a workspace.
 
     ``in_sample`` marks an accuracy measured on rows that the model was trained on. Such a figure
-    flatters the model, so ``best_model`` never goes by it. Rows are only ever added: ``clear`` the
-    ledger before comparing models anew under the same names.
+    flatters the model, so ``best_model`` never goes by it. Rows are only ever added, and
+    ``entry_no`` counts the additions.
     """
 
     def __init__(self, workspace: Workspace):
@@ -37,14 +37,25 @@ class Ledger:
     def append(self, entries: DataFrame) -> None:
         if not self._workspace.exists(LEDGER):
             self.clear()
-        self._workspace.append(LEDGER, entries)
+        entry_no = self.read().agg(F.zeroifnull(F.max("entry_no")) + 1).scalar()
+        self._workspace.append(LEDGER, entries.withColumn("entry_no", entry_no))
 
     def read(self) -> DataFrame:
         return self._workspace.read(LEDGER)
 
     def best_model(self) -> str:
-        """The name of the most accurate model on held-out rows, ties to the smallest name."""
-        fair = self.read().where(~F.col("in_sample").eqNullSafe(True)).dropna(subset="accuracy")
+        """The name of the most accurate model on held-out rows, ties to the smallest name.
+
+        Only a name's latest row counts. Where the workspace has a catalog, that row must still
+        describe the model in it, so one that was dropped or replaced since cannot be chosen.
+        """
+        last_row = F.max_by(F.struct("*"), "entry_no").alias("row")
+        latest = self.read().groupBy("model_name").agg(last_row).select("row.*")
+        if self._workspace.exists(CATALOG):
+            stored = self._workspace.read(CATALOG).withColumnRenamed("algorithm", "algo_name")
+            same = [latest[name].eqNullSafe(stored[name]) for name in stored.columns]
+            latest = latest.join(stored, same, "left_semi")
+        fair = latest.where(~F.col("in_sample").eqNullSafe(True)).dropna(subset="accuracy")
         best = fair.orderBy(F.desc("accuracy"), "model_name").first()
         if best is None:
             raise LookupError("the ledger holds no accuracy on held-out rows")

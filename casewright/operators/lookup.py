@@ -3,36 +3,60 @@
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.functions.columns import OTHER, column, kind_of
 from casewright.functions.literals import literal
+from casewright.sources.files import Files
+from casewright.sources.tables import local_table
 
 INLINE_ENTRIES = 1_000
+STREAM_SALTS = 32
 
 
 class Lookup:
-    """One list of keys and values per column, from rows of ``column_name, key, value``.
+    """One list of keys and values per column, from rows of ``column_name, key, value, n_rows``.
 
-    Keys are text, not null and unique within their list. A list that is checked to have at most
-    ``inline_entries`` entries becomes a constant in the plan, so using it moves no data. A longer
-    one stays a table and is joined.
+    Keys are text, not null and unique within their list, and ``n_rows`` says how often each was
+    seen. A list that is checked to have at most ``inline_entries`` entries becomes a constant in
+    the plan, so using it moves no data. A longer one stays a table and is joined, except for its
+    hot keys, which become constants too.
+
+    A table is asked which of its keys are hot, but a stream cannot be. There the keys that were
+    seen most are taken out, and any other key, known or not, is dealt over ``STREAM_SALTS`` tasks.
     """
 
     def __init__(self, entries: DataFrame, inline_entries: int = INLINE_ENTRIES):
-        self.entries = entries.select("column_name", "key", "value")
+        self.entries = entries.select("column_name", "key", "value", "n_rows")
         self._inline_entries = inline_entries
         self._value_type = entries.schema["value"].dataType.simpleString()
         self._long_lists: set[str] = set()
-        inline = self.entries.limit(inline_entries + 1).collect()
-        if len(inline) > inline_entries:
+        self._inline = self.entries.limit(inline_entries + 1).collect()
+        if len(self._inline) > inline_entries:
             sizes = entries.groupBy("column_name").count().collect()
             self._long_lists = {name for name, size in sizes if size > inline_entries}
-            inline = self.entries.where(~F.col("column_name").isin(self._long_lists)).collect()
+            is_short = ~F.col("column_name").isin(self._long_lists)
+            self._inline = self.entries.where(is_short).collect()
         self._short_lists: dict[str, dict] = defaultdict(dict)
-        for name, key, value in inline:
+        for name, key, value, _ in self._inline:
             self._short_lists[name][key] = value
 
+    def save(self, folder: str) -> None:
+        """Write the lists to a new folder. Short ones need no Spark job."""
+        document = {"schema": self.entries.schema.toDDL(), "entries": self._inline}
+        if self._long_lists:
+            self.entries.write.parquet(f"{folder}/entries")
+            document["entries"] = None
+        Files(self.entries.sparkSession, folder).write_json(f"{folder}/lookup.json", document)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Lookup":
+        document = Files(spark, folder).read_json(f"{folder}/lookup.json")
+        if document["entries"] is None:
+            return cls(spark.read.schema(document["schema"]).parquet(f"{folder}/entries"))
+        return cls(local_table(spark, document["entries"], document["schema"]))
+
     def attach(self, rows: DataFrame, wanted: Mapping[str, tuple[str, Column]]) -> DataFrame:
         """Add a column for each ``output: (list name, key)``, null where the list lacks the key.
 
@@ -42,9 +66,8 @@ class Lookup:
         result, constants = rows, {}
         for (output, (name, key)), (_, key_type) in zip(wanted.items(), keys.dtypes):
             if name in self._long_lists:
-                text, entries = key.cast("string"), self.entries.where(F.col("column_name") == name)
-                hot = {} if rows.isStreaming else self._hot_entries(rows, text, entries)
-                result = self._join(result, text, entries, hot, output)
+                entries = self.entries.where(F.col("column_name") == name)
+                result = self._join(result, key.cast("string"), entries, output)
             else:
                 constants[output] = self._constant(self._short_lists[name], key_type)[key]
         return result.withColumns(constants)
@@ -55,24 +78,27 @@ class Lookup:
         return F.map_from_arrays(keys, values)
 
     def _hot_entries(self, rows: DataFrame, key: Column, entries: DataFrame) -> dict:
-        """The keys that ``rows`` uses most, with their values. Any other key is provably rare."""
-        counts = rows.where(key.isNotNull()).groupBy(key.alias("key")).count()
-        hottest = counts.orderBy(F.desc("count"), "key").limit(self._inline_entries)
+        """The most frequent keys, with their values. In a table, any other key is provably rare."""
+        counts = entries
+        if not rows.isStreaming:
+            counts = rows.groupBy(key.alias("key")).agg(F.count("*").alias("n_rows")).dropna()
+        hottest = counts.orderBy(F.desc("n_rows"), "key").limit(self._inline_entries)
         hot = dict.fromkeys(row.key for row in hottest.collect())
         hot.update(entries.where(F.col("key").isin(list(hot))).select("key", "value").collect())
         return hot
 
-    def _join(
-        self, rows: DataFrame, key: Column, entries: DataFrame, hot: dict, output: str
-    ) -> DataFrame:
+    def _join(self, rows: DataFrame, key: Column, entries: DataFrame, output: str) -> DataFrame:
         """Join on rare keys only. Rows with a hot or null key scatter, and match nothing there."""
-        scattered = F.concat(F.lit("#"), F.spark_partition_id().cast("string"))
-        route = F.when(~key.isin(list(hot)), F.concat(F.lit("="), key))
-        targets = entries.select(
-            F.concat(F.lit("="), "key").alias("_route"), F.col("value").alias("_joined")
+        hot = self._hot_entries(rows, key, entries)
+        salts = STREAM_SALTS if rows.isStreaming else 1
+        plain = [column(field.name) for field in rows.schema if kind_of(field.dataType) != OTHER]
+        draw = F.xxhash64(F.spark_partition_id(), *plain)
+        route = F.when(~key.isin(list(hot)), F.concat_ws("=", F.pmod(draw, F.lit(salts)), key))
+        targets = entries.withColumn("salt", F.explode(F.lit(list(range(salts))))).select(
+            F.concat_ws("=", "salt", "key").alias("_route"), F.col("value").alias("_joined")
         )
         return (
-            rows.withColumn("_route", F.coalesce(route, scattered))
+            rows.withColumn("_route", F.coalesce(route, draw.cast("string")))
             .join(targets, "_route", "left")
             .withColumn(output, F.coalesce("_joined", self._constant(hot, "string")[key]))
             .drop("_route", "_joined")

@@ -27,10 +27,10 @@ from casewright.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
-def split_build_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_build_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the cases by id, and define the views ``full_cases, build_cases, holdout_cases``.
 
-    Logs the size of each set, and returns the cases that have an id with their bucket and set.
+    Stores their sizes as ``split_counts``. Returns the cases with an id, their bucket and set.
     """
     cases = _cases(spark, data_dir)
     sets = {FULL: cases, BUILD: SPLIT.build(cases), HOLDOUT: SPLIT.holdout(cases)}
@@ -38,7 +38,9 @@ def split_build_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.createOrReplaceTempView(f"{name}_cases")
     assigned = SPLIT.assign(cases)
     in_set = [F.count_if(F.col("split_name") == name).alias(name) for name in (BUILD, HOLDOUT)]
-    log.info("rows per set: %s", assigned.agg(F.count("*").alias(FULL), *in_set).first().asDict())
+    counts = assigned.agg(F.count("*").alias(FULL), *in_set)
+    stored = Workspace(spark, output).replace("split_counts", counts)
+    log.info("rows per set: %s", stored.first().asDict())
     return assigned.where(F.col(ID).isNotNull())
 
 

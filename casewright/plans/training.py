@@ -20,6 +20,7 @@ from casewright.models.settings import (
 )
 from casewright.models.training_set import Problem
 from casewright.operators.evaluation import with_place
+from casewright.plans.loading import load_delivery
 from casewright.plans.passengers import (
     BAYES,
     FINAL_FOREST,
@@ -33,7 +34,8 @@ from casewright.plans.passengers import (
     SURVIVAL,
     TREE,
 )
-from casewright.sources.tables import read_table, spread
+from casewright.session import run_together
+from casewright.sources.tables import local_table, read_table, spread
 from casewright.sources.workspace import Workspace
 
 BEST_MODEL = "BEST_MODEL_FULL"
@@ -131,6 +133,37 @@ def refit_best_by_holdout(
     )
 
 
+def retrain_and_promote_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Retrain the stored forest after a labelled delivery, and replace it only if that helps.
+
+    A workspace without the forest first gets one from the passengers. Returns a row each for the
+    incumbent and the challenger, judged on the holdout of the passengers and the delivery together.
+    """
+    workspace, passengers = Workspace(spark, output), read_table(spark, data_dir, "passengers")
+
+    def ensure_incumbent() -> None:
+        if FOREST not in ModelCatalog(workspace):
+            settings = standard_settings(workspace, FOREST)
+            ModelCatalog(workspace).store(train_many(SPLIT.build(passengers), SURVIVAL, settings))
+
+    def grow_table() -> None:
+        workspace.replace("cases", passengers)
+        workspace.append("cases", load_delivery(data_dir, "labelled", workspace))
+
+    run_together(spark, ensure_incumbent, grow_table)
+    experiment = Experiment(workspace.read("cases"), SURVIVAL, workspace, SPLIT)
+    rows = [
+        (c.role, c.model.n_trained, c.model.preparation.fills.means["age"], *c.counts, c.kept)
+        for c in experiment.challenge(FOREST)
+    ]
+    schema = "role string, n_trained long, age_fill double, n_cases long, n_correct long"
+    table = local_table(spark, rows, f"{schema}, kept boolean")
+    accuracy = F.try_divide("n_correct", "n_cases").alias("accuracy")
+    return table.select(*table.columns[:-1], accuracy, "kept")
+
+
 def validate_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each settings table into typed training parameters, or say why it is refused."""
     return validate_settings(read_table(spark, data_dir, "model_settings"))
@@ -141,9 +174,10 @@ def train_from_settings_table(
 ) -> DataFrame:
     """Train and evaluate one model for each sound settings table, and report the refused ones."""
     experiment = survival_experiment(spark, data_dir, output)
-    trials = sound_settings(read_table(spark, data_dir, "model_settings"), experiment.workspace)
+    batches = sound_settings(read_table(spark, data_dir, "model_settings"), experiment.workspace)
     experiment.ledger.clear()
-    experiment.compare(trials)
+    for trials in batches:
+        experiment.compare(trials)
     return experiment.ledger.read().select(
         F.col("model_name").alias("settings_name"),
         F.concat(F.lit("ALGO_"), "algo_name").alias("algo_name"),

@@ -1,5 +1,6 @@
 """The five classifiers, on a small generated problem that has nothing to do with passengers."""
 
+import json
 import random
 
 import pytest
@@ -16,6 +17,7 @@ from casewright.models.settings import (
     DECISION_TREE,
     NAIVE_BAYES,
     RANDOM_FOREST,
+    SUPPORT_VECTORS,
     Settings,
     load_settings,
     store_settings,
@@ -115,15 +117,41 @@ def test_a_tie_goes_to_the_smallest_class(spark):
     assert model.predict(rows).first()[-2:] == (False, 0.5)
 
 
-def test_thousands_of_categories_are_all_kept(spark):
-    code = F.col("id") % 1_500
-    rows = spark.range(6_000).select(
-        "id", F.format_string("c%04d", code).alias("x"), (code >= 750).cast("int").alias("y")
+@pytest.mark.parametrize("n_codes", [1_023, 1_024, 5_000])
+def test_alternating_labels_are_learned_over_any_number_of_categories(spark, n_codes):
+    code = F.col("id") % n_codes
+    rows = spark.range(4 * n_codes).select(
+        "id",
+        F.format_string("c%04d", code).alias("x"),
+        F.pmod(F.hash("id"), F.lit(3)).alias("noise"),
+        (code % 2).cast("int").alias("y"),
     )
-    found = train_many(rows, Problem.infer(rows, "id", "y"), EVERY_ALGORITHM)
+    names = ALGORITHMS if n_codes == 1_024 else (DECISION_TREE, RANDOM_FOREST)
+    found = train_many(rows, Problem.infer(rows, "id", "y"), {n: Settings(n) for n in names})
     assert min(accuracies(found, rows).values()) > 0.95
     (root,) = tree_rules(found[DECISION_TREE], rows).where("node_path = 'T'").collect()
-    assert root.left_values.startswith('["c0000","c0001"') and root.threshold is None
+    assert json.loads(root.left_values) == [f"c{n:04d}" for n in range(0, n_codes, 2)]
+    assert root.threshold is None
+
+
+def test_a_solver_that_runs_out_of_steps_says_so(spark, caplog):
+    rows = plants(spark, 200, seed=8).where("kind <> 'reed'")
+    problem = Problem("id", "kind", PREDICTORS, ["moss", "fern"])
+    train(rows, problem, Settings(SUPPORT_VECTORS))
+    assert "did not converge" not in caplog.text
+    train(rows, problem, Settings(SUPPORT_VECTORS, max_iterations=2))
+    assert "did not converge in 2 steps" in caplog.text
+    with pytest.raises(ValueError, match="max_coefficients"):
+        train(rows, problem, Settings(SUPPORT_VECTORS, max_coefficients=3))
+
+
+@pytest.mark.parametrize("max_cases, expected", [(None, 30_000), (3_000, 3_000)])
+def test_a_tree_learns_from_every_case_unless_it_is_given_a_bound(spark, max_cases, expected):
+    rows = spark.range(30_000).select("id", F.lit(1).alias("x"), (F.col("id") % 4 == 0).alias("y"))
+    tree = train(rows, Problem.infer(rows, "id", "y"), Settings(DECISION_TREE, max_cases=max_cases))
+    n_seen = tree.scorer.model._call_java("rootNode").impurityStats().count()
+    assert n_seen == pytest.approx(expected, abs=200 if max_cases else 0)
+    assert tree.predict(rows).first().probability == pytest.approx(0.75, abs=0.03)
 
 
 def test_importance_tells_signal_from_noise(spark, models):
@@ -178,6 +206,30 @@ def test_a_refit_is_recorded_apart_and_never_chosen_as_best(spark, workspace):
         assert report[-1].total == experiment.holdout.count()
 
 
+def test_a_dropped_or_outdated_model_is_never_the_best(spark, workspace):
+    experiment = Experiment(plants(spark, 300, seed=7), PLANTS, workspace)
+    tree, stump = Settings(DECISION_TREE), Settings(DECISION_TREE, max_depth=1)
+    experiment.compare({"a": tree, "b": tree, "c": tree, "d": tree})
+    assert experiment.ledger.best_model() == "a"
+    experiment.catalog.drop("a")
+    experiment.compare({"b": stump})
+    experiment.train_final("c", stump)
+    assert experiment.ledger.best_model() == "d"
+
+
+def test_a_challenger_takes_over_only_if_it_is_better(spark, workspace):
+    rows = plants(spark, 400, seed=9)
+    store_settings(workspace, {"m": {"ALGO_NAME": "ALGO_DECISION_TREE"}})
+    without_reeds = rows.where("soil <> 'mud'")
+    Experiment(without_reeds, PLANTS, workspace).compare(load_settings(workspace, "m"))
+    experiment = Experiment(rows, PLANTS, workspace)
+    for promoted in (True, False):
+        incumbent, challenger = experiment.challenge("m")
+        assert (incumbent.kept, challenger.kept) == (not promoted, promoted)
+        assert experiment.catalog.load("m").n_trained == experiment.build.count()
+        assert experiment.ledger.best_model() == "m"
+
+
 def test_replaced_and_dropped_models_can_no_longer_be_loaded(workspace, models):
     catalog = ModelCatalog(workspace)
     catalog.drop("absent")
