@@ -6,21 +6,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from casewright.functions.columns import column
+from casewright.functions.columns import column, quoted
 from casewright.models.catalog import ModelCatalog
+from casewright.models.classifier import Classifier
 from casewright.models.training_set import Problem
-from casewright.operators.ordering import ascending
-from casewright.operators.scores import THRESHOLD, above_threshold, count_uncovered
+from casewright.operators.loading import SOURCE_FILE, load_table
+from casewright.operators.scores import THRESHOLD, count_uncovered
 from casewright.session import run_together
-from casewright.sources.delimited import export_csv
+from casewright.sources.delimited import export_csv, read_lines
 from casewright.sources.tables import spread
-from casewright.sources.workspace import Workspace
+from casewright.sources.workspace import Workspace, stage
 
 log = logging.getLogger(__name__)
 
 SCORES, UNSCORED, PREDICTIONS = "scores", "unscored", "predictions"
-KEPT_VIEW = "kept_predictions"
+DELIVERY, KEPT_VIEW = "delivery", "kept_predictions"
 
 
 @dataclass(frozen=True)
@@ -34,37 +36,79 @@ class Export:
 
 def store_scores(new_cases: DataFrame, workspace: Workspace, model_name: str) -> DataFrame:
     """Apply a stored model to raw cases, into the table ``scores``, which is returned."""
-    model = ModelCatalog(workspace).load(model_name)
-    scores = workspace.replace(SCORES, model.apply(spread(new_cases)))
-    log.info("%s gave %d per-class scores", model_name, scores.count())
-    return scores
+    return _store_scores(new_cases, workspace, ModelCatalog(workspace).load(model_name))
 
 
 def export_predictions(
-    new_cases: DataFrame,
-    scores: DataFrame,
-    problem: Problem,
-    workspace: Workspace,
-    export: Export = Export(),
+    problem: Problem, workspace: Workspace, export: Export = Export()
 ) -> DataFrame:
-    """Keep each case's likeliest class if it is above the threshold, check coverage, and export.
+    """Keep each stored score's likeliest class if above the threshold, check coverage, and export.
 
-    Defines the view ``kept_predictions``, exports it as ``predictions`` and lists the ids it lacks,
-    in rising order, in the table ``unscored``. Returns one row per case, with null for no class.
+    Defines the lasting view ``kept_predictions``, exports it as ``predictions`` and lists the ids
+    it lacks, in rising order, in the table ``unscored``. Returns one row per case, with null for
+    no class.
     """
-    id_col, likeliest = problem.id_col, scores.where("is_likeliest")
-    kept = above_threshold(likeliest, id_col, problem.target, export.threshold)
+    workspace.define_view(
+        KEPT_VIEW,
+        f"SELECT {quoted(problem.id_col)}, prediction AS {quoted(problem.target)}"
+        f" FROM {{{SCORES}}} WHERE is_likeliest AND probability > {float(export.threshold)}D",
+    )
+    kept, likeliest = workspace.read(KEPT_VIEW), workspace.read(SCORES).where("is_likeliest")
     kept.createOrReplaceTempView(KEPT_VIEW)
-
-    def report_unscored() -> None:
-        missing = count_uncovered(new_cases, kept, id_col).orderBy(ascending(id_col))
-        if n_ids := workspace.replace(UNSCORED, missing).count():
-            log.warning("%d id(s) lack a prediction: see %s", n_ids, workspace.location(UNSCORED))
-
+    decision = F.when(F.col("probability") > export.threshold, F.col("prediction"))
+    decided = likeliest.select(column(problem.id_col), decision.alias(problem.target))
     run_together(
         workspace.spark,
-        report_unscored,
+        lambda: _report_unscored(decided, kept, problem, workspace),
         lambda: export_csv(kept, workspace, PREDICTIONS, export.header, export.single_file),
     )
-    decision = F.when(F.col("probability") > export.threshold, F.col("prediction"))
-    return likeliest.select(column(id_col), decision.alias(problem.target))
+    return decided
+
+
+def score_delivery(
+    path: str, schema: StructType, workspace: Workspace, model_name: str, export: Export = Export()
+) -> DataFrame:
+    """The daily job: take the files at ``path`` to an export, with a stored model and no training.
+
+    They are loaded into the table ``delivery``, with rejects and a log. Returns a row per record:
+    its ``file_name`` and either its ``rejected_line``, or its id, ``probabilities`` and class.
+    """
+    model = ModelCatalog(workspace).load(model_name)
+    lines = read_lines(workspace.spark, path)
+    cases = load_table(lines, schema, workspace, DELIVERY, with_source_file=True)
+    _store_scores(cases, workspace, model)
+    export_predictions(model.problem, workspace, export)
+
+    is_decided = F.array_max("probabilities") > export.threshold
+    loaded = model.probabilities(cases).select(
+        F.col(SOURCE_FILE).alias("file_name"),
+        column(model.problem.id_col),
+        "probabilities",
+        F.when(is_decided, model.likeliest("probabilities")).alias(model.problem.target),
+    )
+    rejected = workspace.read(f"{DELIVERY}_rejects")
+    rejected = rejected.select("file_name", F.col("line_no").alias("rejected_line"))
+    return rejected.unionByName(loaded, allowMissingColumns=True)
+
+
+def _store_scores(new_cases: DataFrame, workspace: Workspace, model: Classifier) -> DataFrame:
+    return workspace.replace(SCORES, model.apply(spread(new_cases)))
+
+
+def _report_unscored(
+    decided: DataFrame, kept: DataFrame, problem: Problem, workspace: Workspace
+) -> None:
+    """Only the cases without a class or an id can lack a prediction, so only they are checked.
+
+    They are stored first. Spark then knows their size, and while they are few shuffles no other id.
+    """
+    id_col, case_id = problem.id_col, column(problem.id_col)
+    doubtful = stage(decided.where(case_id.isNull() | column(problem.target).isNull()))
+    missing = count_uncovered(doubtful, kept.join(doubtful, id_col, "left_semi"), id_col)
+    stored = workspace.replace(UNSCORED, missing, order=[id_col])
+    without_id = F.sum(F.when(case_id.isNull(), F.col("n_rows")))
+    n_ids, n_without_id = stored.agg(F.count(case_id), without_id).first()
+    if n_ids:
+        log.warning("%d id(s) lack a prediction: see %s", n_ids, workspace.location(UNSCORED))
+    if n_without_id:
+        log.info("%d case(s) have no id, so no prediction can be traced to them", n_without_id)

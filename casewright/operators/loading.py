@@ -2,37 +2,47 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from casewright.session import cached, run_together
+from casewright.operators.joins import attach
+from casewright.session import run_together
 from casewright.sources.delimited import HEADER, LOADED, REJECTED, SKIPPED, judge_records
-from casewright.sources.workspace import Workspace
+from casewright.sources.files import Files
+from casewright.sources.workspace import Workspace, stage
 
 log = logging.getLogger(__name__)
 
+# The column in which a loaded table can keep the file of each record.
+SOURCE_FILE = "_file"
+REJECT_COLUMNS = ("file_name", "line_no", "line", "reason")
+
+_SPLIT = [SOURCE_FILE, "_split"]
+_OUTCOMES = (LOADED, REJECTED, SKIPPED)
+_COUNTS = ("n_read", *(f"n_{outcome}" for outcome in _OUTCOMES))
+
 
 class LoadError(RuntimeError):
     """A load failed one of its checks, so the earlier table was kept."""
 
 
-def loaded_rows(judged: DataFrame, schema: StructType) -> DataFrame:
-    """The good records of ``judge_records`` as typed columns that keep their declared widths."""
-    fields = [F.col("record")[f.name].alias(f.name, metadata=f.metadata) for f in schema]
-    return judged.where(F.col("status") == LOADED).select(fields)
+def record_fields(schema: StructType) -> list[Column]:
+    """Over judged lines: the typed fields with their declared widths, null unless loaded."""
+    is_loaded, record = F.col("status") == LOADED, F.col("record")
+    return [F.when(is_loaded, record[f.name]).alias(f.name, metadata=f.metadata) for f in schema]
 
 
 def rejected_records(judged: DataFrame) -> DataFrame:
     """The bad records, unchanged, each with its place and the reason."""
     rejected = judged.where(F.col("status") == REJECTED)
-    return rejected.select("file_name", "line_no", "line", "reason")
+    return rejected.select(*REJECT_COLUMNS)
 
 
-def load_counts() -> list[Column]:
+def load_counts(status_col: str = "status") -> list[Column]:
     """Aggregates over judged lines: how many records were read, loaded, rejected and skipped."""
-    status = F.col("status")
-    outcomes = [F.count_if(status == s).alias(f"n_{s}") for s in (LOADED, REJECTED, SKIPPED)]
+    status = F.col(status_col)
+    outcomes = [F.count_if(status == s).alias(f"n_{s}") for s in _OUTCOMES]
     return [F.count_if(status != HEADER).alias("n_read"), *outcomes]
 
 
@@ -41,13 +51,13 @@ def load_log(judged: DataFrame) -> DataFrame:
     return judged.groupBy("file_name").agg(*load_counts())
 
 
-def quarantine(judged: DataFrame, workspace: Workspace, name: str) -> DataFrame:
-    """Set the bad records aside, and return them as stored.
+def quarantine(rejects: DataFrame, workspace: Workspace, name: str) -> DataFrame:
+    """Set the rows of ``rejected_records`` aside, and return them as stored.
 
     ``<name>_rejects`` is a table with places and reasons. ``<name>_bad_records`` holds the same
     lines as plain text, ready to be mended and delivered again.
     """
-    rejects = workspace.replace(f"{name}_rejects", rejected_records(judged).hint("rebalance"))
+    rejects = workspace.replace(f"{name}_rejects", rejects.hint("rebalance"))
     with workspace.publishing(f"{name}_bad_records") as folder:
         rejects.select("line").write.mode("append").text(folder)
     return rejects
@@ -59,30 +69,81 @@ def load_table(
     workspace: Workspace,
     name: str,
     reject_limit: int | None = None,
+    with_source_file: bool = False,
 ) -> DataFrame:
-    """Load ``file_name, line_no, line`` rows into the table ``name`` and return it as stored.
+    """Load lines into the table ``name`` and return it as stored.
 
-    Each line is parsed once. Bad records go to ``quarantine``, counts per file to
-    ``<name>_load_log``, and skipped records nowhere. The table replaces an earlier one only after
-    its row count is confirmed. Rejects stop the load only if they exceed ``reject_limit``.
+    ``lines`` are ``file_name, line_no, line`` rows, or those of ``read_lines``. They are read,
+    parsed and written once, in one folder per status, and the folder of good records is the table.
+    Bad records go on to ``quarantine`` and counts per file to ``<name>_load_log``. Of a skipped
+    record only its place is kept. Rejects stop the load only if they exceed ``reject_limit``.
     """
-    spark = lines.sparkSession
-    judged = judge_records(lines.select("file_name", "line_no", "line"), schema)
-    bad_line = F.when(F.col("status") == REJECTED, F.col("line"))
-    with cached(judged.withColumn("line", bad_line)) as judged:
-        per_file = workspace.replace(f"{name}_load_log", load_log(judged))
-        counts = per_file.drop("file_name").columns
-        totals = per_file.select([F.zeroifnull(F.sum(c)).alias(c) for c in counts]).first()
-        log.info("load of %s: %s", name, totals.asDict())
-        with workspace.publishing(name, schema) as folder:
-            run_together(
-                spark,
-                lambda: loaded_rows(judged, schema).write.parquet(folder, mode="append"),
-                lambda: quarantine(judged, workspace, name),
-            )
-            if reject_limit is not None and totals.n_rejected > reject_limit:
-                raise LoadError(f"{name}: {totals.n_rejected} rejects, limit {reject_limit}")
-            stored = spark.read.schema(schema).parquet(folder)
-            if (n_stored := stored.count()) != totals.n_loaded:
-                raise LoadError(f"{name}: {totals.n_loaded} records loaded, {n_stored} stored")
+    spark, is_numbered = lines.sparkSession, "line_no" in lines.columns
+    if is_numbered:
+        lines = lines.withColumns({"split_start": F.lit(0), "serial": F.col("line_no")})
+    else:
+        # A header is known only after the scan, as the line with its file's lowest serial.
+        lines = lines.withColumn("line_no", F.lit(None).cast("long"))
+    judged = judge_records(lines, schema).select(
+        *record_fields(schema),
+        F.col("file_name").alias(SOURCE_FILE),
+        F.col("split_start").alias("_split"),
+        F.col("serial").alias("_serial"),
+        F.when(F.col("status") == REJECTED, F.col("line")).alias("_line"),
+        F.col("reason").alias("_reason"),
+        F.col("status").alias("_status"),
+    )
+    if with_source_file:
+        schema = StructType([*schema, StructField(SOURCE_FILE, StringType())])
+
+    details = {"subfolder": f"_status={LOADED}"}
+    with workspace.publishing(name, schema, details) as folder:
+        judged.write.partitionBy("_status").parquet(folder, mode="append")
+        Files(spark, folder).make_folder(f"{folder}/{details['subfolder']}")
+        written = spark.read.schema(judged.schema).parquet(folder)
+        splits = stage(_splits(written, is_numbered))
+        line_no = F.col("_serial") + F.col("_offset")
+        placed = attach(written, splits.select(*_SPLIT, "_offset", "_size"), _SPLIT, "_size")
+        records = placed.where(line_no > 1)
+        rejects = records.where(F.col("_status") == REJECTED)
+        rejects = rejects.select(SOURCE_FILE, line_no, "_line", "_reason")
+        sums = [F.zeroifnull(F.sum(count)).alias(count) for count in _COUNTS]
+        per_file = splits.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(*sums)
+        totals, *_ = run_together(
+            spark,
+            splits.agg(*sums, F.count_if(F.col("_header") == LOADED).alias("n_misread")).first,
+            lambda: workspace.replace(f"{name}_load_log", per_file),
+            lambda: quarantine(rejects.toDF(*REJECT_COLUMNS), workspace, name),
+        )
+        log.info("load of %s: %s", name, {count: totals[count] for count in _COUNTS})
+        if reject_limit is not None and totals.n_rejected > reject_limit:
+            raise LoadError(f"{name}: {totals.n_rejected} rejects, limit {reject_limit}")
+        if totals.n_misread:
+            # Headers can pass for records, say if all fields are text. Only then is a copy needed.
+            details["subfolder"] = "without_headers"
+            good = records.where(F.col("_status") == LOADED).to(schema)
+            good.write.parquet(f"{folder}/{details['subfolder']}")
+        stored = spark.read.schema(schema).parquet(f"{folder}/{details['subfolder']}")
+        if (n_stored := stored.count()) != totals.n_loaded:
+            raise LoadError(f"{name}: {totals.n_loaded} records loaded, {n_stored} stored")
     return stored
+
+
+def _splits(written: DataFrame, is_numbered: bool) -> DataFrame:
+    """Per split: its load counts, and the ``_offset`` that turns a serial into a line number."""
+    status, size = F.col("_status"), F.col("_size")
+    splits = written.groupBy(_SPLIT).agg(
+        F.count("*").alias("_size"),
+        F.min("_serial").alias("_first"),
+        *(F.min(F.when(status == s, F.col("_serial"))).alias(s) for s in _OUTCOMES),
+        *load_counts("_status"),
+    )
+    if is_numbered:
+        return splits.withColumns({"_offset": F.lit(0), "_header": F.lit(HEADER)})
+    before = F.sum(size).over(Window.partitionBy(SOURCE_FILE).orderBy("_split")) - size
+    is_first = [F.when((before == 0) & (F.col(s) == F.col("_first")), s) for s in _OUTCOMES]
+    header = F.col("_header")
+    miscounted = [header.isNotNull(), *(header.eqNullSafe(s) for s in _OUTCOMES)]
+    return splits.withColumns(
+        {"_offset": before + 1 - F.col("_first"), "_header": F.coalesce(*is_first)}
+    ).withColumns({n: F.col(n) - wrong.cast("long") for n, wrong in zip(_COUNTS, miscounted)})

@@ -1,12 +1,19 @@
 """Previews, and row numbers over a whole table without a single-task window."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.columns import column
-from casewright.sources.workspace import stage
+from casewright.functions.literals import literal
+
+_SAMPLES_PER_RANGE = 100
+_LEAST_ROWS_PER_RANGE = 2_000
+# Spark counts the rows of a partition in the low 33 bits of an increasing id.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 def ascending(name: str) -> Column:
@@ -25,31 +32,68 @@ def preview(rows: DataFrame, key: str, size: int = 5) -> DataFrame:
     return rows.orderBy([ascending(name) for name in (key, *others)]).limit(size)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], output: str = "row_no") -> DataFrame:
-    """Sort ``rows`` and add each row's position in the whole table, from 1.
+def number_rows(
+    rows: DataFrame, by: Sequence[str], falling: Collection[str] = (), output: str = "row_no"
+) -> DataFrame:
+    """Sort a stored table, null as the largest value, and add each row's position from 1.
 
-    The input partition is the last sort key. That lets the range shuffle cut through a long run of
-    equal rows, which would otherwise all land in one task.
+    The ranges are fixed and counted first, so the rows are shuffled once and numbered where they
+    land. Partition i holds range i, and files written from the result are in order by name. The
+    input partition is the last sort key, which lets a range end inside a long run of equal rows.
     """
+    keys = [*by, "_origin"]
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    ordered = tagged.orderBy(*order, "_origin").drop("_origin")
-    return number_in_place(ordered, output, F.spark_partition_id())
+    bounds = _range_bounds(tagged.select([column(name) for name in keys]), falling)
+    ranged = _with_range(tagged, keys, falling, bounds)
+    counts = dict(ranged.groupBy("_range").count().collect())
+    sizes = [counts.get(index, 0) for index in range(len(bounds) + 1)]
+    ends = literal(list(accumulate(sizes, initial=0)), "array<long>")
 
+    position, index = F.col("_position"), F.col("_range")
+    changed = F.raise_error("the rows changed while they were being numbered")
+    checked = F.when(position <= ends[index + 1], position).otherwise(changed)
+    return (
+        ranged.repartitionById(len(sizes), index)
+        .sortWithinPartitions(_order(by, falling))
+        .withColumn("_position", F.monotonically_increasing_id() % _ROWS_PER_PARTITION)
+        .withColumn("_position", ends[index] + position + 1)
+        .select(checked.alias(output), *map(column, rows.columns))
+    )
 
-def number_in_place(
-    rows: DataFrame, output: str, chunk: Column, within: Sequence[str] = ()
-) -> DataFrame:
-    """Number rows in the order they already have, from 1 in each ``within`` group.
 
-    ``chunk`` orders the runs of consecutive rows that single tasks produce. Only one row per chunk
-    goes through the window. The rows are staged first, so that counting and numbering see the same
-    chunks even if tasks are retried. The offsets are staged too: Spark then knows their size, and
-    broadcasts them if they are small.
-    """
-    pinned = stage(rows.withColumns({"_chunk": chunk, "_serial": F.monotonically_increasing_id()}))
-    keys = [*within, "_chunk"]
-    chunks = pinned.groupBy(keys).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
-    before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_chunk")) - F.col("_size")
-    offsets = stage(chunks.select(*keys, (before + 1 - F.col("_first")).alias("_offset")))
-    position = (F.col("_serial") + F.col("_offset")).alias(output)
-    return pinned.join(offsets, keys).select(position, *map(column, rows.columns))
+def _order(names: Sequence[str], falling: Collection[str]) -> list[Column]:
+    return [descending(name) if name in falling else ascending(name) for name in names]
+
+
+def _range_bounds(keys: DataFrame, falling: Collection[str]) -> list[dict]:
+    """Keys that cut the table into about equal ranges, from a sample sized by their number."""
+    n_rows = keys.count()
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = min(partitions, n_rows // _LEAST_ROWS_PER_RANGE)
+    if n_ranges < 2:
+        return []
+    sample = keys.sample(n_ranges * _SAMPLES_PER_RANGE / n_rows, seed=0).repartition(1)
+    ordered = sample.sortWithinPartitions(_order(keys.columns, falling))
+    found = ordered.select(F.to_json(F.struct("*"))).collect()
+    return [json.loads(found[len(found) * cut // n_ranges][0]) for cut in range(1, n_ranges)]
+
+
+def _with_range(
+    rows: DataFrame, keys: Sequence[str], falling: Collection[str], bounds: list[dict]
+) -> DataFrame:
+    """Add ``_range``, the number of bounds before a row, by an unrolled binary search."""
+    fields = rows.select([column(name) for name in keys]).schema.toNullable().toDDL()
+    known = literal(bounds, f"array<struct<{fields}>>")
+    rows = rows.withColumn("_range", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
+        bound, is_past = F.col("_bound"), F.lit(False)
+        for name in reversed(keys):
+            later, earlier = column(name), bound[name]
+            if name in falling:
+                later, earlier = earlier, later
+            is_later = F.coalesce(later > earlier, later.isNull())
+            is_past = F.when(later.eqNullSafe(earlier), is_past).otherwise(is_later)
+        rows = rows.withColumn("_bound", F.get(known, F.col("_range") + step - 1)).withColumn(
+            "_range", F.col("_range") + F.when(bound.isNotNull() & is_past, step).otherwise(0)
+        )
+    return rows.drop("_bound")

@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.operators.loading import load_log, load_table, quarantine
-from casewright.operators.ordering import ascending, descending, number_rows, preview
+from casewright.operators.loading import load_log, load_table, quarantine, rejected_records
+from casewright.operators.ordering import number_rows, preview
 from casewright.operators.profile import column_statistics, describe_columns, store_profiles
 from casewright.plans.passengers import ID, LABELLED_SCHEMA, UNLABELLED_SCHEMA
 from casewright.session import map_together, run_together
@@ -22,16 +22,22 @@ def delivered_lines(spark: SparkSession, data_dir: str, input_name: str) -> Data
     return spread(read_table(spark, data_dir, f"{input_name}_lines"))
 
 
+def load_delivery(data_dir: str, input_name: str, workspace: Workspace) -> DataFrame:
+    """Load those lines into the table of the same name."""
+    lines = delivered_lines(workspace.spark, data_dir, input_name)
+    return load_table(lines, SCHEMAS[input_name], workspace, input_name)
+
+
 def load_labelled_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the labelled files into the typed table ``labelled``, setting bad records aside."""
-    return _load(data_dir, "labelled", Workspace(spark, output))
+    return load_delivery(data_dir, "labelled", Workspace(spark, output))
 
 
 def load_unlabelled_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load the files without a target into the table ``unlabelled``, setting bad records aside."""
-    return _load(data_dir, "unlabelled", Workspace(spark, output))
+    return load_delivery(data_dir, "unlabelled", Workspace(spark, output))
 
 
 def load_and_profile_unlabelled(
@@ -39,7 +45,8 @@ def load_and_profile_unlabelled(
 ) -> DataFrame:
     """Load the unlabelled files, then store and return the profile of every loaded column."""
     workspace = Workspace(spark, output)
-    return store_profiles(_load(data_dir, "unlabelled", workspace), workspace, "unlabelled_")
+    cases = load_delivery(data_dir, "unlabelled", workspace)
+    return store_profiles(cases, workspace, "unlabelled_")
 
 
 def csv_rejected_records(
@@ -49,7 +56,8 @@ def csv_rejected_records(
     workspace = Workspace(spark, output)
 
     def rejects(input_name: str) -> DataFrame:
-        stored = quarantine(_judged(spark, data_dir, input_name), workspace, input_name)
+        found = rejected_records(_judged(spark, data_dir, input_name))
+        stored = quarantine(found, workspace, input_name)
         return stored.select(F.lit(input_name).alias("input_name"), "*")
 
     return reduce(DataFrame.union, map_together(spark, rejects, SCHEMAS))
@@ -72,7 +80,7 @@ def append_delivery_refresh_stats(
     _, delivery = run_together(
         spark,
         lambda: workspace.replace("cases", read_table(spark, data_dir, "passengers")),
-        lambda: _load(data_dir, "labelled", workspace),
+        lambda: load_delivery(data_dir, "labelled", workspace),
     )
     workspace.append("cases", delivery)
     return workspace.replace("column_stats", column_statistics(workspace.read("cases")).drop("top"))
@@ -107,14 +115,9 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_cases_to_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every case with its position when sorted by ticket, falling fare and id."""
     cases = read_table(spark, data_dir, "passengers").select("ticket", "fare", ID)
-    numbered = number_rows(cases, [ascending("ticket"), descending("fare"), ascending(ID)])
+    numbered = number_rows(cases, ["ticket", "fare", ID], falling=["fare"])
     return Workspace(spark, output).replace("sorted_cases", numbered)
 
 
 def _judged(spark: SparkSession, data_dir: str, input_name: str) -> DataFrame:
     return judge_records(delivered_lines(spark, data_dir, input_name), SCHEMAS[input_name])
-
-
-def _load(data_dir: str, input_name: str, workspace: Workspace) -> DataFrame:
-    lines = delivered_lines(workspace.spark, data_dir, input_name)
-    return load_table(lines, SCHEMAS[input_name], workspace, input_name)

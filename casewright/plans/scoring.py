@@ -44,9 +44,8 @@ def score_and_export_predictions(
     """Score the new passengers with the final forest, check coverage and export the predictions."""
     experiment = survival_experiment(spark, data_dir, output)
     final_model(experiment, FOREST)
-    new_cases, workspace = _new_cases(spark, data_dir), experiment.workspace
-    scores = store_scores(new_cases, workspace, FINAL_FOREST)
-    return export_predictions(new_cases, scores, SURVIVAL, workspace, Export(EXPORT_HEADER))
+    store_scores(_new_cases(spark, data_dir), experiment.workspace, FINAL_FOREST)
+    return export_predictions(SURVIVAL, experiment.workspace, Export(EXPORT_HEADER))
 
 
 def score_with_reloaded_model(

@@ -93,8 +93,8 @@ def classify(
     with _step("refit the forest"):
         experiment.refit(FOREST, FINAL_FOREST)
     with _step("score and export"):
-        scores = store_scores(new_cases, workspace, FINAL_FOREST)
-        return export_predictions(new_cases, scores, study.problem, workspace, study.export)
+        store_scores(new_cases, workspace, FINAL_FOREST)
+        return export_predictions(study.problem, workspace, study.export)
 
 
 def classify_files_end_to_end(

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casewright.operators.ordering import number_in_place
 from casewright.sources.workspace import Workspace
 
 HEADER, SKIPPED, REJECTED, LOADED = "header", "skipped", "rejected", "loaded"
@@ -49,18 +48,17 @@ def declared_widths(schema: T.StructType) -> dict[str, int]:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at ``path`` as rows of ``file_name, line_no, line, written_at``.
+    """The plain or compressed text files at or below ``path``, read in parallel splits.
 
-    Large files are read in parallel splits, and their lines are still numbered from 1.
+    The rows are ``file_name, split_start, serial, line``. Within a split, ``serial`` rises by one
+    per line. That places every line without counting the lines before it.
     """
-    lines = spark.read.text(path).select(
+    return spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
     )
-    numbered = number_in_place(lines, "line_no", F.col("split_start"), within=["file_name"])
-    return numbered.select("file_name", "line_no", "line", "written_at")
 
 
 def judge_records(lines: DataFrame, schema: T.StructType) -> DataFrame:

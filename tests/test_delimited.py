@@ -1,5 +1,6 @@
 """Reading, judging and exporting comma-separated text. All records are made up for the tests."""
 
+import bz2
 import gzip
 import itertools
 from decimal import Decimal
@@ -8,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from casewright.operators.loading import LoadError, load_table, loaded_rows
+from casewright.operators.loading import LoadError, load_table, record_fields
 from casewright.operators.profile import describe_columns
 from casewright.sources.delimited import (
     export_csv,
@@ -46,6 +47,10 @@ def as_lines(spark, lines, first=1):
     return local_table(spark, rows, "file_name string, line_no long, line string")
 
 
+def loaded_rows(judged, schema):
+    return judged.where("status = 'loaded'").select(record_fields(schema))
+
+
 def split_by_hand(line):
     """The fields of a line, read one character at a time, or None if a quote is out of place."""
     fields, state = [""], "start"
@@ -113,14 +118,35 @@ def test_each_line_is_parsed_once(spark, workspace):
     assert plan_of(loaded_rows(judge_records(lines, SCHEMA), SCHEMA)).count("from_csv(") == 1
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    lines = [f"line {number}" if number % 7 else "" for number in range(1, 3_001)]
-    (tmp_path / "large.csv").write_text("\r\n".join(lines), newline="")
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines[:3]).encode()))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        read = read_lines(spark, str(tmp_path))
-    expected = [*enumerate(lines, start=1), *enumerate(lines[:3], start=1)]
-    assert_rows(read.select("line_no", "line"), expected)
+def test_rejects_keep_their_line_numbers_across_splits_and_compression(spark, tmp_path, workspace):
+    lines = ["" if n % 7 == 0 else f"{n},a,1,S" if n % 3 else f"bad {n}" for n in range(2, 3_001)]
+    content = "\r\n".join([DIRTY[0], *lines]).encode()
+    files = {"a.csv": content, "b.gz": gzip.compress(content), "c.bz2": bz2.compress(content)}
+    (tmp_path / "in").mkdir()
+    for name, packed in {**files, "header.csv": DIRTY[0].encode()}.items():
+        (tmp_path / "in" / name).write_bytes(packed)
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "9000"),
+        setting(spark, "spark.sql.files.openCostInBytes", "0"),
+    ):
+        read = read_lines(spark, str(tmp_path / "in"))
+        table = load_table(read, SCHEMA, workspace, "people")
+    assert all("/in/" in file for file in read.inputFiles())
+    bad = [(int(line[4:]), line) for line in lines if line.startswith("bad")]
+    good = [(int(line.split(",")[0]),) for line in lines if "," in line]
+    assert_rows(workspace.read("people_rejects").select("line_no", "line"), bad * 3)
+    assert_rows(table.select("id"), good * 3)
+    counts = [(len(lines), len(good), len(bad), lines.count(""))] * 3 + [(0, 0, 0, 0)]
+    assert_rows(workspace.read("people_load_log").drop("file_name"), counts)
+
+
+def test_a_header_that_passes_for_a_record_is_not_loaded(spark, tmp_path, workspace):
+    (tmp_path / "a.csv").write_text("x,y\nx,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("\n3,4\n")
+    lines, schema = read_lines(spark, f"{tmp_path}/*.csv"), StructType.fromDDL("x string, y string")
+    load_table(lines, schema, workspace, "texts")
+    assert_rows(workspace.read("texts"), [("x", "y"), ("1", "2"), ("3", "4")])
+    assert_rows(workspace.read("texts_load_log").drop("file_name"), [(2, 2, 0, 0), (1, 1, 0, 0)])
 
 
 @pytest.mark.parametrize("alphabet", ['a", \\#\0é', 'a"\n\r,'])

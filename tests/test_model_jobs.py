@@ -5,11 +5,19 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.sql import functions as F
 
 from casewright.models.catalog import ModelCatalog
+from casewright.models.deployment import Export, export_predictions
 from casewright.operators.impute import Fills
-from casewright.plans import inspection, scoring, training
+from casewright.plans import inspection, scoring, training, workflow
+from casewright.plans.loading_sql import LOADED_LABELLED, LOADED_UNLABELLED
+from casewright.plans.passengers import SPLIT, SURVIVAL
 from casewright.plans.passengers_sql import BUCKET, NUMERIC_PREDICTORS, TEXT_PREDICTORS, filled
+from casewright.sources.tables import read_table
 from casewright.sources.workspace import Workspace
 from tests.helpers import assert_rows, duck, rows_of
 
@@ -42,6 +50,25 @@ def entropy(labels):
     return -(shares * np.log2(shares)).sum() * len(labels)
 
 
+def large_groups(known, new, results):
+    """The training share of label 1, and the results, of each large group by sex and class."""
+    keys = ["sex", "pclass"]
+    once = new.dropna(subset=["passengerid", *keys]).drop_duplicates("passengerid", keep=False)
+    trained = known[known.survived.isin([0, 1])].groupby(keys).survived
+    found = [
+        (trained.mean()[group], rows)
+        for group, rows in once.merge(results, on="passengerid").groupby(keys)
+        if len(rows) >= 0.05 * len(new) and trained.size()[group] >= 0.05 * len(known)
+    ]
+    assert len(found) >= 4
+    return found
+
+
+def assert_clear_groups_keep_their_label(groups):
+    clear = [(rate, rows) for rate, rows in groups if not 0.2 <= rate <= 0.8]
+    assert clear and all((rows.survived == round(rate)).mean() >= 0.8 for rate, rows in clear)
+
+
 @pytest.mark.parametrize(
     "job, name, lead, tolerance",
     [
@@ -61,6 +88,8 @@ def test_a_holdout_job_beats_the_rule_and_keeps_its_records(
         assert_rows(predictions.select("passengerid", "survived"), connection.sql(sql).fetchall())
     scored = spark.table(f"{name}_holdout").toPandas()
     assert scored.probability.between(0.5, 1).all()
+    if name == "DT_MODEL":
+        assert len(scored.value_counts(["predicted_value", "probability"])) <= 16
     scored = scored[scored.survived.isin([0, 1])]
     found = (scored.predicted_value == scored.survived).mean()
     assert found >= rule_accuracy(holdout) + lead
@@ -70,9 +99,51 @@ def test_a_holdout_job_beats_the_rule_and_keeps_its_records(
     cells = scored.value_counts(["survived", "predicted_value"])
     expected = [(name, int(actual), int(guess), int(n)) for (actual, guess), n in cells.items()]
     assert_rows(workspace.read("holdout_matrices"), expected)
+    total = workspace.read("holdout_reports").where("actual = 'TOTAL'").first()
+    assert (total.pred_1, total.total) == (scored.predicted_value.sum(), len(scored))
     assert ModelCatalog(workspace).load(name).preparation.fills == Fills.load(workspace, "build")
 
 
+def test_the_forest_matches_a_plain_one_where_many_rows_are_equal(spark, sample_dir, tmp_path):
+    # Two large groups of equal passengers, made up for the test, that only a high fare tells apart.
+    equal = spark.range(-60_000, 0).selectExpr(
+        "id AS passengerid",
+        "int(pmod(id, 2)) AS survived",
+        "150D + 250 * survived AS fare",
+        "inline(array(struct(1 AS pclass, 'male' AS sex, 40D AS age)))",
+    )
+    cases = read_table(spark, sample_dir, "passengers").unionByName(equal, allowMissingColumns=True)
+    cases.where("survived IN (0, 1)").write.parquet(str(tmp_path / "passengers.parquet"))
+    ours = training.random_forest_holdout(spark, str(tmp_path))
+
+    cases = read_table(spark, str(tmp_path), "passengers")
+    cases = cases.fillna(30, NUMERIC_PREDICTORS)
+    steps = [
+        StringIndexer(inputCol="sex", outputCol="sex_index", handleInvalid="keep"),
+        VectorAssembler(inputCols=[*NUMERIC_PREDICTORS, "sex_index"], outputCol="features"),
+        RandomForestClassifier(labelCol="survived", predictionCol="predicted_value", seed=1),
+    ]
+    plain = Pipeline(stages=steps).fit(SPLIT.build(cases)).transform(SPLIT.holdout(cases))
+    right = F.avg((F.col("predicted_value") == F.col("survived")).cast("int"))
+    assert ours.agg(right).first()[0] > max(0.9, plain.agg(right).first()[0] - 0.01)
+
+
+def test_retraining_judges_both_forests_on_the_grown_holdout(spark, sample_dir, workspace):
+    found = training.retrain_and_promote_model(spark, sample_dir, workspace.root).collect()
+    grown = f"(FROM passengers UNION ALL ({LOADED_LABELLED}))"
+    tables = [fetch(sample_dir, f"SELECT *, {BUCKET} AS b FROM {t}") for t in ("passengers", grown)]
+    held_out = tables[1].dropna(subset="b").query("b > 60 and survived in (0, 1)")
+    for row, cases in zip(found, tables):
+        build = cases.dropna(subset="b").query("b <= 60")
+        assert (row.n_trained, row.n_cases) == (build.survived.isin([0, 1]).sum(), len(held_out))
+        assert row.age_fill == pytest.approx(build.age.mean())
+        assert row.accuracy == row.n_correct / row.n_cases >= rule_accuracy(held_out) + 0.06
+    incumbent, challenger = found
+    assert challenger.kept == (challenger.n_correct > incumbent.n_correct) != incumbent.kept
+    kept = challenger if challenger.kept else incumbent
+    assert ModelCatalog(workspace).load("RF_MODEL").preparation.fills.means["age"] == kept.age_fill
+
+
 def test_five_classifiers_are_ranked_on_one_holdout(spark, sample_dir, holdout):
     ranking = training.compare_five_classifiers(spark, sample_dir).toPandas().sort_values("place")
     assert list(ranking.place) == [1, 2, 3, 4, 5] and ranking.algo_name.is_unique
@@ -175,6 +246,18 @@ def test_following_the_listed_rules_gives_the_listed_counts(spark, sample_dir, l
     assert not unvisited
     assert sum(correct) / len(labelled) >= rule_accuracy(labelled) + 0.06
 
+    def gains(n_0, n_1):
+        sides = np.array([[n_0, n_1], [root.n_0 - n_0, root.n_1 - n_1]]) + 1e-12
+        within = (sides * np.log2(sides / sides.sum(axis=1, keepdims=True))).sum(axis=(0, 1))
+        return entropy(labelled.survived) + within
+
+    root, left = sorted(rules)[:2]
+    for name in NUMERIC_PREDICTORS + TEXT_PREDICTORS:
+        counts = labelled.groupby(name).survived.agg(["size", "sum", "mean"]).astype(float)
+        counts = (counts.sort_values("mean") if name in TEXT_PREDICTORS else counts).cumsum()
+        best = gains(counts["size"] - counts["sum"], counts["sum"]).max()
+        assert gains(left.n_0, left.n_1) >= 0.9 * best
+
 
 def test_class_and_sex_matter_more_to_the_forest_than_the_port(spark, sample_dir):
     ranking = inspection.forest_predictor_importance(spark, sample_dir).toPandas()
@@ -225,3 +308,33 @@ def test_a_reloaded_model_scores_exactly_as_the_original(spark, request, tmp_pat
     assert (scored.probability_before == scored.probability_after).all()
     assert (scored.predicted_value == (scored.probability_after > 0.5)).all()
     assert "GLR_MODEL_FULL" in ModelCatalog(Workspace(spark, str(tmp_path)))
+
+
+def test_scoring_jobs_follow_the_rates_of_large_groups(spark, sample_dir):
+    known, new = (fetch(sample_dir, f"FROM {table}") for table in ("passengers", "new_passengers"))
+    decided = scoring.score_and_export_predictions(spark, sample_dir).toPandas()
+    assert_clear_groups_keep_their_label(large_groups(known, new, decided))
+    reloaded = scoring.score_with_reloaded_model(spark, sample_dir).toPandas()
+    for rate, rows in large_groups(known, new, reloaded):
+        assert rows.probability_after.mean() == pytest.approx(rate, abs=0.15)
+
+
+def test_classified_files_follow_the_rates_of_large_groups(spark, sample_dir):
+    known, new = (fetch(sample_dir, sql) for sql in (LOADED_LABELLED, LOADED_UNLABELLED))
+    decided = workflow.classify_files_end_to_end(spark, sample_dir).toPandas()
+    assert_clear_groups_keep_their_label(large_groups(known, new, decided))
+
+
+def test_only_ids_without_any_prediction_are_reported_in_order(spark, workspace, caplog):
+    scores = spark.range(0, 9_000, numPartitions=5).selectExpr(
+        "nullifzero(id % 6000) AS passengerid",
+        "1 AS prediction",
+        "if(id < 6000, 0.6D, 0.9D) AS probability",
+        "true AS is_likeliest",
+    )
+    workspace.replace("scores", scores)
+    export_predictions(SURVIVAL, workspace)
+    assert "lack a prediction" not in caplog.text
+    export_predictions(SURVIVAL, workspace, Export(threshold=0.6))
+    assert "3000 id(s) lack a prediction" in caplog.text
+    assert [row[0] for row in workspace.read("unscored").collect()] == [*range(3_000, 6_000), None]

@@ -2,17 +2,21 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from casewright.models.preparation import Preparation
+from casewright.operators import joins
 from casewright.operators.audit import audit_imputation
 from casewright.operators.copies import repeat_rows
 from casewright.operators.lookup import Lookup
-from casewright.operators.ordering import ascending, descending, number_rows
-from casewright.plans import evaluation, exploration, preparation, profiling, scoring
-from casewright.sources.tables import local_table, read_table
+from casewright.operators.ordering import number_rows
+from casewright.plans import evaluation, exploration, loading, preparation, profiling, scoring
+from casewright.sources.tables import local_table, read_table, stream_table
+from casewright.sources.workspace import stage
+from casewright.streaming.sinks import append_to_table, finish
 from tests.helpers import assert_rows, largest_partition, plan_of, rows_of, setting
 
 
@@ -36,11 +40,17 @@ def test_the_copies_of_a_hot_row_are_made_by_many_tasks(spark):
 def test_row_numbers_have_no_gaps_when_most_rows_are_equal(spark, without_shortcuts):
     key = F.when(F.col("id") % 4 == 0, F.nullifzero(F.col("id") % 1_000)).otherwise(500)
     rows = spark.range(0, 20_000, numPartitions=16).select(key.alias("k"))
-    numbered = number_rows(rows, [descending("k")])
+    numbered = number_rows(rows, ["k"], falling=["k"])
     keys = [k for (k,) in reversed(rows_of(rows))]
     assert rows_of(numbered) == list(enumerate(keys, start=1))
-    sorted_runs = [spark.read.parquet(file).count() for file in numbered.inputFiles()]
-    assert max(sorted_runs) < 20_000 / 3
+    assert largest_partition(numbered) < 20_000 / 3
+    assert plan_of(number_rows(rows, ["k"])).count("Exchange") == 1
+
+
+def test_the_sorted_table_is_written_with_its_files_in_order(spark, sample_dir, workspace):
+    files = sorted(loading.sort_cases_to_table(spark, sample_dir, workspace.root).inputFiles())
+    positions = [n for file in files for n in pq.read_table(file)["row_no"].to_pylist()]
+    assert len(files) > 1 and positions == list(range(1, len(positions) + 1))
 
 
 def test_row_numbers_survive_a_failed_task(spark, without_shortcuts):
@@ -51,21 +61,54 @@ def test_row_numbers_survive_a_failed_task(spark, without_shortcuts):
             raise OSError("a task failure made up for the test")
 
     rows = spark.range(0, 5_000, numPartitions=4).mapInArrow(fail_once, "id long")
-    assert rows_of(number_rows(rows, [ascending("id")])) == [(n + 1, n) for n in range(5_000)]
+    assert rows_of(number_rows(rows, ["id"])) == [(n + 1, n) for n in range(5_000)]
 
 
 def test_a_long_list_is_joined_without_piling_up_hot_or_null_keys(spark, without_shortcuts):
-    entries = [("long", f"k{n}", n) for n in range(500)] + [("short", "k1", -1)]
-    lookup = Lookup(local_table(spark, entries, "column_name string, key string, value int"), 3)
+    entries = [("long", f"k{n}", n, 1) for n in range(500)] + [("short", "k1", -1, 1)]
+    schema = "column_name string, key string, value int, n_rows long"
+    lookup = Lookup(local_table(spark, entries, schema), 3)
     keys = [[f"k{n % 700}", "k1", "unseen", None][n % 4] for n in range(8_000)]
     rows = local_table(spark, zip(keys), "k string").repartition(64)
     found = lookup.attach(rows, {"a": ("long", F.col("k")), "b": ("short", F.col("k"))})
-    long_list = {key: value for _, key, value in entries[:-1]}
+    long_list = {key: value for _, key, value, _ in entries[:-1]}
     assert_rows(found, [(k, long_list.get(k), -1 if k == "k1" else None) for k in keys])
     assert "Broadcast" not in plan_of(found)
     assert largest_partition(found) < 8_000 / 4
 
 
+@pytest.mark.parametrize("hot", ["k1", "unseen"])
+def test_a_hot_category_in_a_stream_is_dealt_over_the_tasks(
+    spark, tmp_path, workspace, without_shortcuts, hot
+):
+    def half_are(key):
+        rest = F.concat(F.lit("k"), F.col("id") % 4_000)
+        keys = F.when(F.col("id") % 2 == 0, key).otherwise(rest).alias("k")
+        return spark.range(0, 80_000, numPartitions=1).select("id", keys)
+
+    Preparation.learn(half_are("k1"), ["k"]).save(spark, str(tmp_path / "model"))
+    stored = Preparation.load(spark, str(tmp_path / "model"))
+    half_are(hot).write.parquet(str(tmp_path / "new.parquet"))
+    indexed = stored.for_trees(stream_table(spark, str(tmp_path), "new"), "id")
+    finish(append_to_table(indexed.withColumn("task", F.spark_partition_id()), workspace, "out"))
+    found = workspace.read("out")
+    assert found.groupBy("task").count().agg(F.max("count")).first()[0] <= 80_000 / 4
+    assert stored.for_trees(half_are(hot), "id").exceptAll(found.drop("task")).isEmpty()
+    assert found.count() == 80_000
+
+
+def test_a_large_table_is_attached_without_piling_up_its_hot_key(
+    spark, without_shortcuts, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    key = F.when(F.col("id") % 2 == 0, F.col("id") % 1_000).alias("k")
+    rows = spark.range(0, 16_000, numPartitions=64).select(key)
+    found = joins.attach(rows, stage(rows.groupBy("k").count()), ["k"], "count")
+    assert_rows(found.groupBy("count").count(), [(8_000, 8_000), (16, 8_000)])
+    assert largest_partition(found) < 16_000 / 4
+
+
 def test_many_categories_are_numbered_as_few_are(spark, odd_dir, without_shortcuts):
     passengers, new = (read_table(spark, odd_dir, t) for t in ("passengers", "new_passengers"))
     passengers = passengers.withColumn("cabin", F.lit(None).cast("string"))
