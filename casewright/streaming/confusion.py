@@ -1,16 +1,21 @@
 """Confusion matrices that follow a stream of predictions.
 
 A later, more probable prediction for a case replaces the earlier one, however late it comes. So the
-best prediction of every case has to be remembered for good, and it is kept in a table rather than
-in the executors' state. Each batch changes the matrices only by what it revises.
+best predictions have to be remembered for good. They are kept beside the label counts, in a table
+with one row per labelled id that is bucketed by id. A batch reads and rewrites only the buckets of
+its own ids, and that costs the same on the first day as on the thousandth.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casewright.functions.columns import column
+from casewright.functions.hashing import hash_bucket
 from casewright.operators.evaluation import (
+    ACTUAL,
     PREDICTED,
     best_predictions,
     confusion_matrix,
@@ -21,17 +26,18 @@ from casewright.session import cached
 from casewright.sources.workspace import Workspace
 from casewright.streaming.sinks import for_each_batch
 
-REVISIONS, MATRICES = "prediction_revisions", "running_matrices"
-# A batch with at most this many predictions narrows the stored tables to its ids as they are read.
-BROADCAST_IDS = 2_000_000
+STANDINGS, MATRICES = "case_standings", "running_matrices"
+CASES_PER_BUCKET = 200_000
+# The workspace lists the buckets in one small file. Beyond this many, they grow instead.
+_MOST_BUCKETS = 50_000
 
 
 class RunningConfusion:
-    """Keeps two tables of a workspace current.
+    """Keeps two tables of a workspace current. ``cases`` is read once, for the first batch.
 
-    ``prediction_revisions`` gains a row whenever a case gets a first or a better prediction, and
-    ``running_matrices`` holds the counts. Rows of both carry their batch's number, by which a batch
-    that comes again after a stop takes effect only once.
+    ``case_standings`` has each id's labels and, per model, its best prediction now and before the
+    last change. ``running_matrices`` holds the counts. Both carry the number of their last batch,
+    by which a batch that comes again after a stop takes effect only once.
     """
 
     def __init__(
@@ -40,68 +46,87 @@ class RunningConfusion:
         id_col: str,
         target: str,
         workspace: Workspace,
-        broadcast_ids: int = BROADCAST_IDS,
+        cases_per_bucket: int = CASES_PER_BUCKET,
     ):
         self._cases = cases
         self._id_col = id_col
         self._target = target
         self._workspace = workspace
-        self._broadcast_ids = broadcast_ids
+        self._cases_per_bucket = cases_per_bucket
 
     def start(self, predictions: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(predictions, self.apply_batch, self._workspace, MATRICES, interval)
 
     def matrices(self) -> DataFrame:
-        return self._workspace.read(MATRICES).drop("batch_id")
+        return self._workspace.read(MATRICES)
 
     def best_predictions(self) -> DataFrame:
-        """The prediction that counts, for each model and case so far."""
-        return best_predictions(self._workspace.read(REVISIONS), self._id_col)
+        """The prediction that counts, for each model and labelled case so far."""
+        case_id = column(self._id_col)
+        entries = self._workspace.read(STANDINGS).select(case_id, _entries("best"))
+        return entries.select(
+            "model_name",
+            case_id,
+            F.col("choice.label").alias("predicted_value"),
+            (-F.col("choice.doubt")).alias("probability"),
+        )
 
     def apply_batch(self, predictions: DataFrame, batch_id: int) -> None:
-        workspace, this_batch = self._workspace, F.lit(batch_id).cast("long").alias("batch_id")
-        has_counts = workspace.exists(MATRICES)
-        if has_counts and workspace.read(MATRICES).where(F.col("batch_id") >= batch_id).head():
-            return
-        best = best_predictions(predictions, self._id_col)
-        with cached(best.select("*", this_batch)) as arrivals:
-            if not workspace.exists(REVISIONS):
-                workspace.create(REVISIONS, arrivals.schema)
-            history = workspace.read(REVISIONS).where(F.col("batch_id") < batch_id)
-            cases = self._cases
-            if arrivals.count() <= self._broadcast_ids:
-                ids = F.broadcast(arrivals.select(column(self._id_col)))
-                history, cases = (t.join(ids, self._id_col, "left_semi") for t in (history, cases))
-
-            with cached(self._improvements(arrivals, history)) as revisions:
-                workspace.append(REVISIONS, revisions.drop("replaced_value"))
-                counts = self._changes(revisions, cases)
-                if has_counts:
-                    counts = confusion_matrix(counts.unionByName(self.matrices()))
-                workspace.replace(MATRICES, counts.where("n_cases > 0").select("*", this_batch))
-
-    def _improvements(self, arrivals: DataFrame, history: DataFrame) -> DataFrame:
-        """The arrivals that beat all earlier predictions, with the ``replaced_value`` if any."""
-        earlier = best_predictions(history, self._id_col).select(
-            "model_name", column(self._id_col), preference("predicted_value").alias("earlier")
-        )
-        is_better = F.col("earlier").isNull() | (preference("predicted_value") < F.col("earlier"))
-        return (
-            arrivals.join(earlier, ["model_name", self._id_col], "left")
-            .where(is_better)
-            .withColumn("replaced_value", F.col("earlier.label"))
-            .drop("earlier")
-        )
+        workspace = self._workspace
+        if workspace.notes(STANDINGS).get("batch_id", -1) < batch_id:
+            self._revise(predictions, batch_id)
+        counted = workspace.notes(MATRICES)
+        if counted.get("batch_id", -1) < batch_id:
+            revised = workspace.read_parts(STANDINGS, workspace.notes(STANDINGS)["revised"])
+            counts = _changes(revised)
+            if counted:
+                counts = confusion_matrix(counts.unionByName(self.matrices()))
+            workspace.replace(MATRICES, counts.where("n_cases > 0"), notes={"batch_id": batch_id})
 
-    def _changes(self, revisions: DataFrame, cases: DataFrame) -> DataFrame:
-        """A matrix of differences: cases enter the cell of the new prediction and leave the old."""
-        moves = [
-            F.struct(F.col(value).alias(PREDICTED), F.lit(sign).alias("sign"))
-            for value, sign in (("predicted_value", 1), ("replaced_value", -1))
-        ]
-        outcomes = (
-            revisions.select("model_name", column(self._id_col), F.inline(F.array(moves)))
-            .where(F.col(PREDICTED).isNotNull())
-            .join(count_labels(cases, self._id_col, self._target), self._id_col)
-        )
-        return confusion_matrix(outcomes.withColumn("n_cases", F.col("sign") * F.col("n_cases")))
+    def _revise(self, predictions: DataFrame, batch_id: int) -> None:
+        """Merge a batch into the buckets that it touches."""
+        workspace, case_id = self._workspace, column(self._id_col)
+        notes = workspace.notes(STANDINGS)
+        n_buckets = notes.get("n_buckets") or self._count_buckets()
+        bucket = hash_bucket(case_id, n_buckets)
+        choices = F.collect_list(F.struct("model_name", preference("predicted_value")))
+        per_case = best_predictions(predictions, self._id_col).groupBy(case_id)
+        with cached(per_case.agg(F.map_from_entries(choices).alias("arrived"))) as arrivals:
+            touched = [number for (number,) in arrivals.select(bucket).distinct().collect()]
+            if notes:
+                standings = workspace.read_parts(STANDINGS, touched)
+            else:
+                standings = self._labels().withColumn("best", F.create_map())
+            arrived, best = F.col("arrived"), F.col("best")
+            best = best.cast(arrivals.schema["arrived"].dataType.simpleString())
+            merged = F.map_zip_with(best, arrived, lambda _, old, new: F.least(old, new))
+            revised = standings.join(arrivals, self._id_col, "left").select(
+                case_id,
+                "labels",
+                F.coalesce(merged, best).alias("best"),
+                F.when(arrived.isNotNull(), best).alias("replaced"),
+            )
+            notes = {"batch_id": batch_id, "n_buckets": n_buckets, "revised": touched}
+            workspace.replace_parts(STANDINGS, revised, bucket, notes)
+
+    def _count_buckets(self) -> int:
+        return min(max(math.ceil(self._cases.count() / self._cases_per_bucket), 1), _MOST_BUCKETS)
+
+    def _labels(self) -> DataFrame:
+        counts = count_labels(self._cases, self._id_col, self._target)
+        labels = F.collect_list(F.struct(ACTUAL, "n_cases")).alias("labels")
+        return counts.groupBy(column(self._id_col)).agg(labels)
+
+
+def _changes(revised: DataFrame) -> DataFrame:
+    """A matrix of differences: cases enter the cell of the new prediction and leave the old."""
+    labelled = revised.where("replaced IS NOT NULL").select("best", "replaced", F.inline("labels"))
+    entering, leaving = (
+        labelled.select(ACTUAL, (sign * F.col("n_cases")).alias("n_cases"), _entries(choices))
+        for choices, sign in (("best", 1), ("replaced", -1))
+    )
+    return confusion_matrix(entering.union(leaving).withColumn(PREDICTED, F.col("choice.label")))
+
+
+def _entries(choices: str) -> Column:
+    return F.explode(choices).alias("model_name", "choice")

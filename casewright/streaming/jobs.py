@@ -5,10 +5,11 @@ Each takes the files that have arrived so far and returns its stored result. Run
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewright.functions.columns import NUMERIC, columns_of_kind, composite_label
 from casewright.operators.crosstab import crosstab
-from casewright.operators.loading import loaded_rows, rejected_records
+from casewright.operators.loading import REJECT_COLUMNS, record_fields
 from casewright.plans.passengers import (
     CLASSES,
     FINAL_FOREST,
@@ -20,24 +21,36 @@ from casewright.plans.passengers import (
     UNLABELLED_SCHEMA,
 )
 from casewright.plans.training import final_model, survival_experiment
-from casewright.sources.delimited import judge_records
+from casewright.sources.delimited import LOADED, REJECTED, judge_records
 from casewright.sources.tables import read_table, stream_table
 from casewright.sources.workspace import Workspace
 from casewright.streaming.confusion import RunningConfusion
-from casewright.streaming.sinks import append_to_table, finish, mirror_to_table
+from casewright.streaming.sinks import append_to_table, finish, mirror_to_table, summary_session
 from casewright.streaming.summaries import daily_load_log, running_profile
 
 
 def stream_load_labelled(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load labelled lines into a table as they arrive, setting bad records aside."""
-    workspace = Workspace(spark, output)
+    """Load labelled lines into a table as they arrive, setting bad records aside.
+
+    One stream parses each line once and appends it to the folder of its status, so good and bad
+    records commit together. ``streamed_labelled`` and ``streamed_labelled_rejects`` read them.
+    """
+    workspace, status = Workspace(spark, output), F.col("status")
     judged = judge_records(stream_table(spark, data_dir, "labelled_lines"), LABELLED_SCHEMA)
-    finish(
-        append_to_table(loaded_rows(judged, LABELLED_SCHEMA), workspace, "streamed_labelled"),
-        append_to_table(rejected_records(judged), workspace, "streamed_labelled_rejects"),
+    bad_line = F.when(status == REJECTED, F.col("line")).alias("line")
+    records = judged.where(status.isin(LOADED, REJECTED)).select(
+        *record_fields(LABELLED_SCHEMA), "file_name", "line_no", bad_line, "reason", status
     )
+    finish(append_to_table(records, workspace, "streamed_records", folders_by=["status"]))
+    for name, wanted, columns in (
+        ("streamed_labelled", LOADED, LABELLED_SCHEMA.names),
+        ("streamed_labelled_rejects", REJECTED, REJECT_COLUMNS),
+    ):
+        if not workspace.exists(name):
+            rows = f"{{streamed_records}} WHERE status = '{wanted}'"
+            workspace.define_view(name, f"SELECT {', '.join(columns)} FROM {rows}")
     return workspace.read("streamed_labelled")
 
 
@@ -45,7 +58,8 @@ def stream_daily_load_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a load log of the unlabelled files per day written, late files in their own day."""
-    judged = judge_records(stream_table(spark, data_dir, "unlabelled_lines"), UNLABELLED_SCHEMA)
+    lines = stream_table(summary_session(spark), data_dir, "unlabelled_lines")
+    judged = judge_records(lines, UNLABELLED_SCHEMA)
     return _keep_current(daily_load_log(judged), Workspace(spark, output), "daily_load_log")
 
 
@@ -53,7 +67,7 @@ def stream_numeric_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the profile and null counts of the numeric predictors current as new cases arrive."""
-    cases = stream_table(spark, data_dir, "new_passengers").select(*PREDICTORS)
+    cases = stream_table(summary_session(spark), data_dir, "new_passengers").select(*PREDICTORS)
     profile = running_profile(cases, columns_of_kind(cases, NUMERIC))
     return _keep_current(profile, Workspace(spark, output), "running_num_stats")
 
@@ -63,7 +77,8 @@ def stream_outcome_crosstab(
 ) -> DataFrame:
     """Keep outcome counts by class and sex together current as labelled passengers arrive."""
     label = composite_label("pclass", "sex").alias("cls_sex")
-    counts = crosstab(stream_table(spark, data_dir, "passengers"), label, TARGET, CLASSES)
+    passengers = stream_table(summary_session(spark), data_dir, "passengers")
+    counts = crosstab(passengers, label, TARGET, CLASSES)
     return _keep_current(counts.drop("n_rows"), Workspace(spark, output), "running_outcomes")
 
 

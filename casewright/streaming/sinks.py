@@ -5,8 +5,7 @@ same workspace again therefore resumes it. Without an ``interval`` such as '1 mi
 takes what has arrived so far and then ends.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,8 +13,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from casewright.sources.workspace import Workspace
 
 
+def summary_session(spark: SparkSession, state_partitions: int = 4) -> SparkSession:
+    """A session of its own in which to read a stream that is summed up into few groups.
+
+    Such rows are combined where they are read, so the state needs only ``state_partitions``,
+    however large the cluster is. All other settings are those of ``spark``, which stays as it is.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
+
+
 def append_to_table(
-    rows: DataFrame, workspace: Workspace, name: str, interval: str | None = None
+    rows: DataFrame,
+    workspace: Workspace,
+    name: str,
+    interval: str | None = None,
+    folders_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a stream to a table. The file sink's log hides the files of an unfinished batch.
 
@@ -24,20 +40,15 @@ def append_to_table(
     if not workspace.exists(_checkpoint_name(name)):
         workspace.create(name, rows.schema)
     writer = rows.writeStream.format("parquet").option("path", workspace.location(name))
-    return _start(writer, workspace, name, interval)
+    return _start(writer.partitionBy(*folders_by), workspace, name, interval)
 
 
 def mirror_to_table(
-    summary: DataFrame,
-    workspace: Workspace,
-    name: str,
-    interval: str | None = None,
-    state_partitions: int = 4,
+    summary: DataFrame, workspace: Workspace, name: str, interval: str | None = None
 ) -> StreamingQuery:
     """Replace a table with a streaming aggregate after every batch, which is safe to repeat.
 
-    This is for summaries of few groups. Their rows are combined where they are read, so the state
-    needs only ``state_partitions``, however large the cluster is.
+    This is for summaries of few groups, which are best read in a ``summary_session``.
     """
 
     def publish(snapshot: DataFrame, _batch_id: int) -> None:
@@ -46,8 +57,7 @@ def mirror_to_table(
     if not workspace.exists(_checkpoint_name(name)):
         workspace.create(name, summary.schema)
     writer = summary.writeStream.outputMode("complete").foreachBatch(publish)
-    with _shuffle_partitions(workspace.spark, state_partitions):
-        return _start(writer, workspace, name, interval)
+    return _start(writer, workspace, name, interval)
 
 
 def for_each_batch(
@@ -83,15 +93,3 @@ def _start(
         workspace.create(checkpoint)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=workspace.location(checkpoint))
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """A stream copies this setting when it starts, so the session gets its own back right after."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from casewright.models.catalog import ModelCatalog
 from casewright.plans.loading_sql import REJECTED_RECORDS
+from casewright.sources.files import Files
 from casewright.sources.tables import local_table, read_table, stream_table
 from casewright.sources.workspace import Workspace
 from casewright.streaming import jobs, jobs_sql
 from casewright.streaming.confusion import RunningConfusion
-from casewright.streaming.sinks import append_to_table, finish, mirror_to_table
+from casewright.streaming.sinks import append_to_table, finish, mirror_to_table, summary_session
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, assert_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, rows_of, work_done
 
 PREDICTIONS = "id long, model_name string, predicted_value int, probability double"
 
@@ -48,11 +49,11 @@ def test_a_summary_survives_stops_before_and_after_it_is_stored(
 ):
     replace = Workspace.replace
 
-    def stop_before(*arguments):
+    def stop_before(*arguments, **options):
         raise OSError("a stop made up for the test")
 
-    def stop_after(*arguments):
-        replace(*arguments)
+    def stop_after(*arguments, **options):
+        replace(*arguments, **options)
         stop_before()
 
     stops = [None, stop_before, stop_after]
@@ -96,7 +97,8 @@ def test_a_resumed_stream_scores_with_the_same_forest(spark, odd_dir, tmp_path,
 def test_a_running_stream_follows_new_files(spark, tmp_path, workspace):
     folder = str(tmp_path / "numbers.parquet")
     spark.range(3).write.parquet(folder)
-    total = stream_table(spark, str(tmp_path), "numbers").agg(F.count("*").alias("n"))
+    numbers = stream_table(summary_session(spark), str(tmp_path), "numbers")
+    total = numbers.agg(F.count("*").alias("n"))
     query = mirror_to_table(total, workspace, "total", interval="100 milliseconds")
     try:
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
@@ -108,10 +110,10 @@ def test_a_running_stream_follows_new_files(spark, tmp_path, workspace):
         query.stop()
 
 
-@pytest.mark.parametrize("broadcast_ids", [0, 100])
-def test_a_late_better_prediction_moves_its_cases(spark, workspace, broadcast_ids):
+@pytest.mark.parametrize("cases_per_bucket", [1, 100])
+def test_a_late_better_prediction_moves_its_cases(spark, workspace, cases_per_bucket):
     cases = local_table(spark, [(1, 1), (1, 1), (2, 0)], "id long, label int")
-    running = RunningConfusion(cases, "id", "label", workspace, broadcast_ids)
+    running = RunningConfusion(cases, "id", "label", workspace, cases_per_bucket)
     steps = [
         ([(1, "m", 0, 0.6), (2, "m", 1, 0.7)], [("m", 1, 0, 2), ("m", 0, 1, 1)]),
         ([(1, "m", 1, 0.9), (2, "m", 0, 0.6)], [("m", 1, 1, 2), ("m", 0, 1, 1)]),
@@ -121,3 +123,26 @@ def test_a_late_better_prediction_moves_its_cases(spark, workspace, broadcast_id
         running.apply_batch(local_table(spark, arrivals, PREDICTIONS), batch_id)
         assert_rows(running.matrices(), matrix)
     assert_rows(running.best_predictions(), [("m", 1, 1, 0.9), ("m", 2, 0, 0.7)])
+
+
+def test_a_batch_costs_the_same_however_many_came_before(spark, workspace, monkeypatch):
+    cases = spark.range(4_000).select("id", (F.col("id") % 2).cast("int").alias("label"))
+    running = RunningConfusion(cases, "id", "label", workspace, cases_per_bucket=200)
+    names_in, listed, costs = Files.names_in, [], []
+
+    def counting(files, folder):
+        listed.extend(names := names_in(files, folder))
+        return names
+
+    monkeypatch.setattr(Files, "names_in", counting)
+    for batch_id in range(12):
+        listed.clear()
+        arrivals = [(batch_id, f"model {n}", 1, 0.9) for n in range(100)]
+        with work_done(spark) as work:
+            running.apply_batch(local_table(spark, arrivals, PREDICTIONS), batch_id)
+        costs.append((work["rows_read"], len(listed)))
+    rows_read, names_listed = zip(*costs[2:])
+    assert max(rows_read) < 1.25 * min(rows_read) < 4_000 / 2 and len(set(names_listed)) == 1
+    assert_rows(running.matrices().drop("model_name").distinct(), [(0, 1, 6), (1, 1, 6)])
+    live = workspace.read("case_standings").inputFiles()
+    assert not [file for file in live for folder in workspace.superseded() if folder in file]
