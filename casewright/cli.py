@@ -1,4 +1,4 @@
-"""Classify comma-separated files, run one job on a folder of tables, or query stored results."""
+"""Classify or score comma-separated files, profile tables, run a job, or query stored results."""
 
 import argparse
 import inspect
@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
-from casewright.models.deployment import PREDICTIONS
+from casewright.models.deployment import PREDICTIONS, Export, score_delivery
 from casewright.models.training_set import Problem
 from casewright.operators.scores import THRESHOLD
 from casewright.plans import (
@@ -21,6 +21,7 @@ from casewright.plans import (
     profiling,
     scoring,
     training,
+    views,
     workflow,
 )
 from casewright.session import build_session
@@ -38,6 +39,7 @@ _JOB_MODULES = (
     inspection,
     scoring,
     evaluation,
+    views,
     streaming,
 )
 
@@ -62,8 +64,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in available_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
-    if args.command == "run" and args.output and not _stores_results(args.job):
-        parser.error(f"{args.job} stores nothing, so it takes no --output")
+    if args.command == "run":
+        accepted = inspect.signature(available_jobs()[args.job]).parameters
+        if args.output and "output" not in accepted:
+            parser.error(f"{args.job} stores nothing, so it takes no --output")
+        for option in _job_options(args).keys() - accepted.keys():
+            parser.error(f"{args.job} takes no --{option}")
     if args.command == "classify":
         layout = [args.schema, args.id, args.target]
         if any([*layout, args.predictors, args.classes]) and not all(layout):
@@ -73,13 +79,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.action(build_session(args.local, args.memory), args)
 
 
-def _stores_results(job: str) -> bool:
-    return "output" in inspect.signature(available_jobs()[job]).parameters
+def _job_options(args: argparse.Namespace) -> dict:
+    given = vars(args)
+    return {name: given[name] for name in ("output", "table", "tables") if given.get(name)}
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"output": args.output} if args.output else {}
-    available_jobs()[args.job](spark, args.data, **options).show(args.show, truncate=60)
+    available_jobs()[args.job](spark, args.data, **_job_options(args)).show(args.show, truncate=60)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    study, workspace = workflow.PASSENGER_STUDY, Workspace(spark, args.output)
+    schema = declared_schema(args.schema) if args.schema else study.unlabelled_schema
+    header = None if args.schema else study.export.header
+    export = Export(header, args.threshold, args.single_file)
+    score_delivery(args.files, schema, workspace, args.model, export)
+    print(workspace.location(PREDICTIONS))
 
 
 def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,16 +137,38 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     run.add_argument("--output", help="workspace for what the job stores (default: scratch)")
     run.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
+    run.add_argument("--table", help="for a job that works on any one table")
+    run.add_argument("--tables", nargs="+", help="for a job that works on any list of tables")
     run.set_defaults(action=_run)
 
-    classify = commands.add_parser("classify", help="take delivered files to exported predictions")
+    profile = commands.add_parser("profile", help="profile tables by name and store the reports")
+    profile.add_argument("tables", nargs="+", metavar="TABLE")
+    profile.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
+    profile.add_argument("--output", help="workspace for the reports (default: scratch)")
+    profile.add_argument("--show", type=int, default=200, metavar="ROWS", help="rows to print")
+    profile.set_defaults(action=_run, job=profiling.profile_tables_by_name.__name__)
+
+    exporting = argparse.ArgumentParser(add_help=False)
+    exporting.add_argument(
+        "--threshold", type=float, default=THRESHOLD, help="probability to exceed (default: 0.5)"
+    )
+    exporting.add_argument("--single-file", action="store_true", help="for a small export only")
+
+    score = commands.add_parser(
+        "score", parents=[exporting], help="take new files to an export with a stored model"
+    )
+    score.add_argument("model", help="the model's name, such as RF_MODEL_FULL")
+    score.add_argument("files", help="file, folder or pattern")
+    score.add_argument("--output", required=True, help="the workspace that holds the model")
+    score.add_argument("--schema", help="a record, for other files than passenger lists")
+    score.set_defaults(action=_score)
+
+    classify = commands.add_parser(
+        "classify", parents=[exporting], help="take delivered files to exported predictions"
+    )
     classify.add_argument("--labelled", required=True, help="file, folder or pattern")
     classify.add_argument("--unlabelled", required=True, help="file, folder or pattern")
     classify.add_argument("--output", required=True, help="workspace for all results")
-    classify.add_argument(
-        "--threshold", type=float, default=THRESHOLD, help="probability to exceed (default: 0.5)"
-    )
-    classify.add_argument("--single-file", action="store_true", help="for a small export only")
     layout = classify.add_argument_group("for other files than passenger lists")
     layout.add_argument("--schema", help="a labelled record: 'id bigint, plan varchar(8), ...'")
     layout.add_argument("--id", help="the field that identifies a case")
@@ -140,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     layout.add_argument("--classes", nargs="+", help="the labels to learn (default: 0 1)")
     classify.set_defaults(action=_classify)
 
-    sql = commands.add_parser("sql", help="query the tables of a workspace by name")
+    sql = commands.add_parser("sql", help="query the tables and views of a workspace by name")
     sql.add_argument("query", help="Spark SQL, such as 'SHOW TABLES'")
     sql.add_argument("--output", required=True, help="the workspace")
     sql.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")

@@ -1,18 +1,20 @@
 """The text profile for documents, where shuffling the values would move the whole table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from casewright.functions.columns import TEXT, as_text, columns_of_kind
 from casewright.operators.counts import stack
 from casewright.operators.profile import text_profile
+from casewright.session import map_together
 from casewright.sources.tables import local_table
 from casewright.sources.workspace import stage
 
 BROADCAST_DIGESTS = 100_000
+_HEAD_CHARS = 24
+_PROFILE = "column_name string, n_values long, n_unique long, top string, freq long"
 
 
 def long_text_profile(
@@ -20,44 +22,57 @@ def long_text_profile(
     columns: Sequence[str] | None = None,
     broadcast_digests: int = BROADCAST_DIGESTS,
 ) -> DataFrame:
-    """The result of ``text_profile``, counted on the SHA-256 digest of each whole value.
+    """The result of ``text_profile``, without ever shuffling a long value.
 
-    The first scan shuffles 32 bytes per distinct value and finds which digests are the most
-    frequent. The second finds the smallest text that has one of them.
+    A short value is counted as itself, and a long one as its first characters and the SHA-256 of
+    the whole. Only if the most frequent value is a long one is the table read again to find it.
     """
-    spark = rows.sparkSession
     columns = columns_of_kind(rows, TEXT) if columns is None else columns
     if not columns:
         return text_profile(rows, columns)
-    digests = stack(rows, {name: _digest(as_text(name)) for name in columns})
-    counts = stage(digests.dropna().groupBy("column_name", "value").agg(F.count("*").alias("freq")))
-    spectrum = counts.groupBy("column_name", "freq").agg(F.count("*").alias("n_tied"))
-    per_column = spectrum.groupBy("column_name").agg(
-        F.sum(F.col("freq") * F.col("n_tied")),
-        F.sum("n_tied"),
-        F.max("freq"),
-        F.max_by("n_tied", "freq"),
-    )
-    summary = dict.fromkeys(columns, (0, 0, 0, 0)) | {r[0]: r[1:] for r in per_column.collect()}
-
-    def profile(name: str) -> DataFrame:
-        n_values, n_unique, freq, n_tied = summary[name]
-        texts = rows.select(as_text(name).alias("text")).dropna()
-        if n_tied < n_unique:
-            leaders = counts.where((F.col("column_name") == name) & (F.col("freq") == freq))
-            # With too many tied leaders to broadcast, no value is frequent enough to skew the join.
-            leaders = F.broadcast(leaders) if n_tied <= broadcast_digests else leaders
-            texts = texts.join(leaders, _digest(F.col("text")) == F.col("value"), "left_semi")
-        return texts.agg(F.lit(name).alias("column_name"), F.min("text").alias("top"))
-
-    known = [(name, *numbers[:3]) for name, numbers in summary.items()]
-    schema = "column_name string, n_values long, n_unique long, freq long"
-    counted = local_table(spark, known, schema)
-    tops = reduce(DataFrame.union, map(profile, columns))
-    return tops.join(F.broadcast(counted), "column_name").select(
-        "column_name", "n_values", "n_unique", "top", "freq"
-    )
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+    cells = stack(rows, {name: as_text(name) for name in columns}).dropna()
+    keys = ["column_name", *_head_and_digest(F.col("value"))]
+    counts = stage(cells.groupBy(keys).agg(F.count("*").alias("freq")))
+    leader = F.min(F.struct(-F.col("freq"), "head", F.isnotnull("digest").alias("is_long"), "freq"))
+    per_column = counts.groupBy("column_name").agg(F.sum("freq"), F.count("*"), leader)
+    summary = {name: found for name, *found in per_column.collect()}
+
+    def profile(name: str) -> tuple:
+        if name not in summary:
+            return name.lower(), 0, 0, None, 0
+        n_values, n_unique, first = summary[name]
+        top = first["head"]
+        if first["is_long"]:
+            own = counts.where(F.col("column_name") == name)
+            top = _smallest_leader(rows.select(as_text(name)), own, first, broadcast_digests)
+        return name.lower(), n_values, n_unique, top, first["freq"]
+
+    spark = rows.sparkSession
+    return local_table(spark, map_together(spark, profile, columns), _PROFILE)
+
+
+def _smallest_leader(values: DataFrame, counts: DataFrame, first: Row, batch: int) -> str:
+    """The smallest of the texts that tie with ``first`` in frequency and in their beginning.
+
+    Each pass finds the smallest among one broadcast batch of digests. Only texts below that one
+    stay in the running, which are about one in as many as the batch holds.
+    """
+    text, batch = F.col("text"), max(batch, 1)
+    texts = values.toDF("text").where(text.startswith(first["head"]))
+    texts = texts.select(text, *_head_and_digest(text))
+    tied = counts.where((F.col("freq") == first["freq"]) & (F.col("head") == first["head"]))
+    while True:
+        some = F.broadcast(tied.select("digest").orderBy("digest").limit(batch))
+        (smallest,) = texts.join(some, "digest", "left_semi").select(text).orderBy(text).first()
+        if tied.count() <= batch:
+            return smallest
+        below = texts.where(text < smallest).select("digest").distinct()
+        tied = stage(tied.join(below, "digest", "left_semi"))
+        if tied.isEmpty():
+            return smallest
+
+
+def _head_and_digest(text: Column) -> list[Column]:
+    head = F.substring(text, 1, _HEAD_CHARS)
+    digest = F.when(text != head, F.unhex(F.sha2(text, 256)))
+    return [head.alias("head"), digest.alias("digest")]

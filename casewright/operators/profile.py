@@ -2,6 +2,7 @@
 
 Columns are found from the schema at run time. Pass ``columns`` to choose them yourself, say to
 profile a numeric code as a category. The number of scans does not grow with the number of columns.
+Profiles and null reports name the columns in lower case.
 """
 
 from collections import defaultdict
@@ -26,14 +27,13 @@ from casewright.operators.counts import (
     count_by_position,
     most_frequent,
     name_positions,
-    stack,
     with_groups,
 )
 from casewright.operators.quantiles import distributions
 from casewright.session import map_together, run_together
 from casewright.sources.delimited import declared_widths
 from casewright.sources.tables import local_table
-from casewright.sources.workspace import Workspace
+from casewright.sources.workspace import Workspace, stage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -54,7 +54,10 @@ def numeric_profile(
     """
     columns = columns_of_kind(rows, NUMERIC) if columns is None else columns
     found = distributions(rows, columns, QUARTILES, rank_error)
-    profile = [(n, d.count, d.mean, d.std, d.low, *d.quantiles, d.high) for n, d in found.items()]
+    profile = [
+        (name.lower(), d.count, d.mean, d.std, d.low, *d.quantiles, d.high)
+        for name, d in found.items()
+    ]
     return local_table(rows.sparkSession, profile, _NUMERIC_PROFILE)
 
 
@@ -85,6 +88,22 @@ def store_profiles(rows: DataFrame, workspace: Workspace, prefix: str = "") -> D
     return _union_all(*tagged)
 
 
+def store_full_profile(rows: DataFrame, workspace: Workspace, prefix: str) -> DataFrame:
+    """Replace both profiles and the null report ``<prefix>null_ct``.
+
+    Returns a row for every column of any type. There ``n_values`` counts all that is not missing.
+    """
+    profiles, missing = run_together(
+        rows.sparkSession,
+        lambda: store_profiles(rows, workspace, prefix),
+        lambda: stage(missing_values(rows)),
+    )
+    workspace.replace(f"{prefix}null_ct", missing.where("null_ct > 0").drop("kind", "n_rows"))
+    present = (F.col("n_rows") - F.col("null_ct")).alias("n_values")
+    described = missing.select("column_name", "kind", present, "null_ct", "pct_null")
+    return described.join(profiles.drop("kind", "n_values"), "column_name", "left")
+
+
 def column_statistics(rows: DataFrame) -> DataFrame:
     """Exact present, missing and distinct counts of each numeric and text column.
 
@@ -140,19 +159,23 @@ def null_report(rows: DataFrame) -> DataFrame:
 
     The percentage is a whole number, so a rare null is reported with 0.
     """
-    counts = [F.count_if(is_missing(field)) for field in rows.schema]
-    totals = rows.agg(F.count("*").alias("n_rows"), F.array(counts).alias("missing"))
-    missing = {name: F.col("missing")[index] for index, name in enumerate(rows.columns)}
-    return (
-        stack(totals, missing, keep=["n_rows"])
-        .where(F.col("value") > 0)
-        .select(
-            "column_name",
-            "n_rows",
-            F.col("value").alias("null_ct"),
-            scaled_share(F.col("value"), F.col("n_rows"), 100).alias("pct_null"),
+    return missing_values(rows).where("null_ct > 0").drop("kind")
+
+
+def missing_values(rows: DataFrame) -> DataFrame:
+    """The same for every column, with its ``kind``. An empty table misses 0 percent."""
+    columns = [
+        F.struct(
+            F.lit(field.name.lower()).alias("column_name"),
+            F.lit(kind_of(field.dataType)).alias("kind"),
+            F.count("*").alias("n_rows"),
+            F.count_if(is_missing(field)).alias("null_ct"),
         )
-    )
+        for field in rows.schema
+    ]
+    share = scaled_share(F.col("null_ct"), F.greatest("n_rows", F.lit(1)), 100)
+    counted = rows.agg(F.array(columns).alias("columns")).select(F.inline_outer("columns"))
+    return counted.withColumn("pct_null", share)
 
 
 def describe_columns(rows: DataFrame, widths: Mapping[str, int] | None = None) -> DataFrame:
@@ -190,4 +213,4 @@ def _summarize_values(rows: DataFrame, values: Mapping[str, Column], *more: Colu
         .groupBy("position")
         .agg(n_values.alias("n_values"), n_unique.alias("n_unique"), *more)
     )
-    return name_positions(summary, list(values))
+    return name_positions(summary, [name.lower() for name in values])

@@ -8,33 +8,45 @@ from pyspark.sql import functions as F
 from casewright.functions.columns import TEXT, as_text, columns_of_kind
 from casewright.operators.counts import stack, with_groups
 
-# One task merges all sketches of a column, so their number must not grow with the table.
-_MAX_SKETCHES = 16_384
+# Sketches are merged in two levels: this many partitions at a time, and then those results.
+PARTITIONS_PER_MERGE = 512
 # A relative standard error of 0.4% for distinct counts.
 _HLL_LOG2_BUCKETS = 16
 # Counts of frequent values are off by less than 0.1% of the column's values.
 _TRACKED_VALUES = 2_000
 
 
-def sketch_text_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def sketch_text_profile(
+    rows: DataFrame,
+    columns: Sequence[str] | None = None,
+    partitions_per_merge: int = PARTITIONS_PER_MERGE,
+) -> DataFrame:
     """The columns of ``text_profile`` from a HyperLogLog sketch and a frequent-items sketch.
 
     If no value stands out of the sketch's error, every value is as good a mode as any other. The
     smallest is then given, with a count of 1.
     """
     columns = columns_of_kind(rows, TEXT) if columns is None else columns
-    cells = stack(rows.coalesce(_MAX_SKETCHES), {name: as_text(name) for name in columns})
-    present = cells.where(F.col("value").isNotNull())
-    leaders = f"approx_top_k(value, 1, {_TRACKED_VALUES}) FILTER (WHERE value IS NOT NULL)"
+    cells = stack(rows, {name.lower(): as_text(name) for name in columns}).dropna()
+    tracked = f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) FILTER (WHERE value IS NOT NULL)"
+    merged = f"approx_top_k_estimate(approx_top_k_combine(tracked, {_TRACKED_VALUES}), 1)"
     summary = (
-        with_groups(present, "column_name", columns)
-        .groupBy("column_name")
+        with_groups(cells, "column_name", [name.lower() for name in columns])
+        .withColumn("merge", F.floor(F.spark_partition_id() / partitions_per_merge))
+        .groupBy("column_name", "merge")
         .agg(
             F.count("value").alias("n_values"),
             F.hll_sketch_agg("value", _HLL_LOG2_BUCKETS).alias("seen"),
-            F.get(F.expr(leaders), 0).alias("leader"),
+            F.expr(tracked).alias("tracked"),
             F.min("value").alias("smallest"),
         )
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.hll_union_agg("seen").alias("seen"),
+            F.get(F.expr(merged), 0).alias("leader"),
+            F.min("smallest").alias("smallest"),
+        )
     )
     # The distinct-count sketch skips the empty string, which is the smallest value if it occurs.
     n_unique = F.hll_sketch_estimate("seen") + F.col("smallest").eqNullSafe("").cast("long")

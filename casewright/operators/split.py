@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.columns import as_number, column
+from casewright.functions.columns import as_number, column, quoted
 from casewright.functions.hashing import hash_bucket
 from casewright.operators.counts import with_groups
 from casewright.operators.crosstab import outcome_counts
@@ -30,6 +30,11 @@ class HashSplit:
     def bucket(self) -> Column:
         return hash_bucket(column(self.id_col), self.buckets, self.seed)
 
+    def bucket_sql(self) -> str:
+        """The same as Spark SQL, for a stored view."""
+        digest = f"md5('{self.seed}:' || string({quoted(self.id_col)}))"
+        return f"bigint(conv(left({digest}, 8), 16, 10)) % {self.buckets}"
+
     def build(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.bucket() < self.build_buckets)
 

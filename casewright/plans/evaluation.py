@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewright.operators import evaluation
 from casewright.operators.ledger import Ledger, evaluate_predictions
+from casewright.operators.roc import roc_curves
 from casewright.plans.passengers import CLASSES, ID, TARGET
 from casewright.sources.tables import read_table
 from casewright.sources.workspace import Workspace
@@ -71,6 +72,11 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(_outcomes(spark, data_dir))
 
 
+def roc_curve_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each model's full ROC curve and the area under it, to compare them at any threshold."""
+    return roc_curves(_outcomes(spark, data_dir), *CLASSES)
+
+
 def _predictions_and_cases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     predictions = read_table(spark, data_dir, "past_predictions")
     return predictions, read_table(spark, data_dir, "passengers")

@@ -73,3 +73,20 @@ THRESHOLD_SWEEP = f"""{_PAIRS}
     FROM (SELECT *, probability > threshold_pct / 100 AS kept
           FROM (SELECT *, unnest([50, 60, 70, 80, 90]) AS threshold_pct FROM pairs))
     GROUP BY 1, 2"""
+
+ROC_CURVES = f"""{_PAIRS},
+    points AS (
+        SELECT model_name,
+               round(CASE predicted_value WHEN 1 THEN probability ELSE 1 - probability END, 9)
+                   AS score,
+               count(*) FILTER (survived = 1) AS ones, count(*) FILTER (survived = 0) AS zeros
+        FROM pairs WHERE survived IN (0, 1) GROUP BY 1, 2),
+    curve AS (
+        SELECT *, row_number() OVER falling AS point_no,
+               (sum(ones) OVER falling)::BIGINT AS true_positives,
+               (sum(zeros) OVER falling)::BIGINT AS false_positives
+        FROM points WINDOW falling AS (PARTITION BY model_name ORDER BY score DESC))
+    SELECT model_name, point_no, score, true_positives, false_positives,
+           sum(zeros * (true_positives - ones / 2)) OVER model
+               / nullif(sum(ones) OVER model * sum(zeros) OVER model, 0) AS auc
+    FROM curve WINDOW model AS (PARTITION BY model_name)"""

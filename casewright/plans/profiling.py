@@ -13,6 +13,7 @@ from casewright.operators.profile import (
     compare_profiles,
     null_report,
     numeric_profile,
+    store_full_profile,
     store_profiles,
 )
 from casewright.operators.sketches import sketch_text_profile
@@ -20,7 +21,7 @@ from casewright.operators.validation import check_case_ids, unseen_values
 from casewright.plans.exploration import prepare_exploration_view
 from casewright.plans.passengers import ID, PREDICTORS, TARGET
 from casewright.session import map_together, run_together
-from casewright.sources.tables import read_table
+from casewright.sources.tables import find_table, read_table
 from casewright.sources.workspace import Workspace
 
 MONITORED_TABLES = (
@@ -31,6 +32,7 @@ MONITORED_TABLES = (
     "events",
     "embeddings",
 )
+PROFILED_TABLES = ("ORDERS", "Events", "embeddings", "new_passengers")
 
 
 def profile_labelled_table(
@@ -69,14 +71,14 @@ def profile_numeric_any_table(
     spark: SparkSession, data_dir: str, table: str = "lineitem"
 ) -> DataFrame:
     """Profile the numeric columns of any table, with exact quartiles."""
-    return numeric_profile(read_table(spark, data_dir, table))
+    return numeric_profile(find_table(spark, data_dir, table))
 
 
 def profile_text_any_table(
     spark: SparkSession, data_dir: str, table: str = "documents"
 ) -> DataFrame:
     """Profile the text columns of any table, however long their values are."""
-    return long_text_profile(read_table(spark, data_dir, table))
+    return long_text_profile(find_table(spark, data_dir, table))
 
 
 def null_report_many_tables(
@@ -85,13 +87,32 @@ def null_report_many_tables(
     """Report the missing values of several tables, whatever their schemas."""
 
     def report(name: str) -> DataFrame:
-        nulls = null_report(read_table(spark, data_dir, name))
-        nulls = nulls.withColumn("column_name", F.lower("column_name"))
+        nulls = null_report(find_table(spark, data_dir, name))
         return nulls.select(F.lit(name.lower()).alias("table_name"), "*")
 
     return reduce(DataFrame.union, map_together(spark, report, tables))
 
 
+def profile_tables_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tables: Sequence[str] = PROFILED_TABLES,
+) -> DataFrame:
+    """Profile every column of the named tables, whatever their types, and store their reports.
+
+    Each table's ``<table>_num_stats``, ``_char_stats`` and ``_null_ct`` replace its earlier ones.
+    """
+    workspace = Workspace(spark, output)
+
+    def profile(name: str) -> DataFrame:
+        columns = store_full_profile(find_table(spark, data_dir, name), workspace, f"{name}_")
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    names = dict.fromkeys(name.lower() for name in tables)
+    return reduce(DataFrame.union, map_together(spark, profile, names))
+
+
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the numeric passenger columns cheaply, with quartiles within 0.1% in rank."""
     passengers = read_table(spark, data_dir, "passengers")

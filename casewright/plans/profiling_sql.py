@@ -92,3 +92,32 @@ UNSEEN_CATEGORIES = union_all(
         WHERE {name} IS NOT NULL GROUP BY 2"""
     for name in ("sex", "embarked", "cabin", "ticket")
 )
+
+# The columns of the tables that are profiled by default: numeric ones, text and others.
+_COLUMN_KINDS = {
+    "orders": ("o_orderkey o_custkey o_totalprice", "o_orderstatus o_orderpriority", "o_orderdate"),
+    "events": ("event_id user_id value", "event_type props", "ts"),
+    "embeddings": ("vec_id label", "", "embedding"),
+    "new_passengers": ("passengerid pclass age sibsp parch fare", " ".join(WIDTHS), ""),
+}
+
+
+def _full_profile(table: str, kind: str, name: str) -> str:
+    missing = f"{name} IS NULL" + (f" OR isnan({name}::DOUBLE)" if kind == "numeric" else "")
+    counts = f"""
+        SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS kind,
+               count(*) FILTER (NOT ({missing})) AS n_values, count(*) - n_values AS null_ct,
+               (200 * null_ct + count(*)) // greatest(2 * count(*), 1) AS pct_null
+        FROM {table}"""
+    if kind == "other":
+        return counts
+    found = (numeric_statistics if kind == "numeric" else text_statistics)(name, table)
+    return f"FROM ({counts}), (SELECT * EXCLUDE (column_name, n_values) FROM ({found}))"
+
+
+NAMED_TABLE_PROFILES = union_all(
+    _full_profile(table, kind, name)
+    for table, groups in _COLUMN_KINDS.items()
+    for kind, names in zip(("numeric", "text", "other"), groups)
+    for name in names.split()
+)

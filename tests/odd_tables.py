@@ -49,8 +49,11 @@ SCHEMAS = {
         "l_shipdate": TIME,
     },
     "documents": {"doc_id": LONG, "text": TEXT, "lang": TEXT, "source": TEXT},
-    "events": {"event_id": LONG, "ts": TIME, "value": REAL, "props": TEXT},
-    "embeddings": {"vec_id": LONG, "embedding": pa.list_(pa.float32())},
+    "events": {"event_id": LONG, "ts": TIME, "value": REAL, "props": TEXT}
+    | {"user_id": LONG, "event_type": TEXT},
+    "embeddings": {"vec_id": LONG, "embedding": pa.list_(pa.float32()), "label": INT},
+    "orders": {"O_OrderKey": LONG, "o_custkey": LONG, "O_ORDERSTATUS": TEXT, "O_TotalPrice": REAL}
+    | {"o_orderdate": TIME, "o_orderpriority": TEXT},
 }
 
 NAN, INF = float("nan"), float("inf")
@@ -123,8 +126,10 @@ def awkward() -> dict[str, list[tuple]]:
             for i in range(50)
         ],
         "documents": [(i, text, None, "ab"[i % 2]) for i, text in enumerate(texts)],
-        "events": [(1, None, NAN, ""), (2, _START, None, "nan")] + [(3, _START, INF, "{}")] * 398,
-        "embeddings": [(1, None), (2, []), (3, [None, NAN])],
+        "events": [(1, None, NAN, "", None, None), (2, _START, None, "nan", 1, None)]
+        + [(3, _START, INF, "{}", 2, None)] * 398,
+        "embeddings": [(1, None, None), (2, [], None), (3, [None, NAN], 4)],
+        "orders": [(i, None, "FO"[i % 2], price, None, "") for i, price in enumerate(measures)],
     }
 
 

@@ -21,6 +21,8 @@ from casewright.plans import (
     scoring_sql,
     training,
     training_sql,
+    views,
+    views_sql,
     workflow,
     workflow_sql,
 )
@@ -85,6 +87,9 @@ EXPECTED = {
     evaluation.model_agreement_pairs: evaluation_sql.MODEL_AGREEMENT,
     evaluation.threshold_coverage_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.probability_calibration: evaluation_sql.CALIBRATION,
+    evaluation.roc_curve_per_model: evaluation_sql.ROC_CURVES,
+    profiling.profile_tables_by_name: profiling_sql.NAMED_TABLE_PROFILES,
+    views.query_views_in_new_session: views_sql.GROWN_VIEW_COUNTS,
     streaming.stream_load_labelled: streaming_sql.LOADED_LABELLED,
     streaming.stream_daily_load_report: streaming_sql.DAILY_LOAD_LOG,
     streaming.stream_numeric_profile: streaming_sql.NEW_CASE_PROFILE,

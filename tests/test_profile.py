@@ -15,7 +15,7 @@ from casewright.operators.quantiles import distributions
 from casewright.operators.sketches import sketch_text_profile
 from casewright.plans.profiling import approx_numeric_quartiles, approx_text_profile
 from casewright.sources.tables import local_table
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, plan_of, rows_of, setting, work_done
 
 FRACTIONS = [0, 0.001, 0.25, 0.5, 0.9, 1]
 
@@ -113,6 +113,33 @@ def test_all_text_profiles_agree_on_ties_and_empty_strings(spark):
     assert rows_of(sketch_text_profile(rows, ["blank"])) == expected[:1]
 
 
+def test_no_long_text_is_shuffled_when_many_tie_for_the_lead(spark):
+    noise = F.transform(F.sequence(F.lit(1), F.lit(300)), lambda i: F.md5(F.concat_ws("-", "n", i)))
+    text = F.concat(F.lit("the same opening " * 9), F.array_join(noise, "")).alias("Text")
+    rows = spark.range(1_000).withColumn("n", F.col("id") % 600).select(text)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), work_done(spark) as work:
+        found = rows_of(long_text_profile(rows, broadcast_digests=20))
+    assert found == rows_of(text_profile(rows))
+    assert 0 < work["bytes_shuffled"] < 1_000 * 300 * 32 / 20
+
+
+def test_sketches_of_many_partitions_are_merged_in_two_levels(spark):
+    value = F.when(F.col("id") % 5 == 0, "often").otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 20_000, numPartitions=40).select(value.alias("v"))
+    profile = sketch_text_profile(rows, partitions_per_merge=6)
+    assert "Coalesce 16" not in plan_of(profile)
+    estimates = pytest.approx(16_001, rel=0.02), "often", pytest.approx(4_000, abs=40)
+    assert profile.first() == ("v", 20_000, *estimates)
+
+
+def test_every_profile_names_columns_in_lower_case(spark):
+    rows = local_table(spark, [(1, "a"), (None, None)], "CaseId long, PORT string")
+    for profile in (text_profile, long_text_profile, sketch_text_profile):
+        assert profile(rows).first().column_name == "port"
+    assert numeric_profile(rows).first().column_name == "caseid"
+    assert_rows(null_report(rows).select("column_name"), [("caseid",), ("port",)])
+
+
 def test_a_table_without_columns_of_a_kind_has_an_empty_profile(spark):
     numbers, texts = spark.range(3), spark.range(3).select(F.lit("a").alias("t"))
     for profile in (text_profile, long_text_profile, sketch_text_profile):
