@@ -5,6 +5,7 @@ characters and tokens below it. An edit descends to the leaves that it touches,
 again together with enough context to be sure of their borders, and the sums above them are renewed.
 """
 
+from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from casewright.functions.columns import column
 from casewright.llm.bpe import Encoder, Vocabulary, encoder_udf
 from casewright.llm.texts import text_of
-from casewright.operators.joins import spare_name
+from casewright.operators.joins import attach, spare_name
+from casewright.operators.ordering import number_rows
+from casewright.sources.workspace import stage
 
 PRE_TOKENS_PER_LEAF = 16
+EDITS_PER_PASS = 100_000
 EDITS = "array<struct<start: bigint, length: bigint, replacement: string>>"
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
@@ -39,18 +44,6 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _with_total(docs.withColumn("token_tree", tree))
 
 
-def attach_edits(docs: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``edits`` from a log of (doc_id, sequence, start, length, replacement).
-
-    A document's edits are ordered by ``sequence``, ties by the other fields and nulls first. Edits
-    of unknown or null ids are ignored, and rows that share an id all get its edits.
-    """
-    entry = F.struct("sequence", "start", "length", "replacement")
-    edits = F.transform(F.sort_array(F.collect_list(entry)), lambda e: e.dropFields("sequence"))
-    per_document = log.where("doc_id IS NOT NULL").groupBy("doc_id").agg(edits.alias("edits"))
-    return docs.drop("edits").join(per_document, "doc_id", "left")
-
-
 def apply_edits(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Apply each row's ``edits`` to its text, token_tree and n_tokens, and add reencoded_chars.
 
@@ -72,6 +65,40 @@ def apply_edits(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _with_total(edited.withColumns(fields).drop(result))
 
 
+def apply_edit_log(
+    counted: DataFrame, log: DataFrame, vocabulary: Vocabulary, per_pass: int = EDITS_PER_PASS
+) -> DataFrame:
+    """Like ``apply_edits``, from a log of (doc_id, sequence, start, length, replacement).
+
+    A document's edits are ordered by ``sequence``, ties by the other fields and nulls last. Edits
+    of unknown or null ids are ignored, and rows that share an id all get its edits. A document with
+    more than ``per_pass`` edits takes further passes, so no row ever holds more. Adds no column.
+    """
+    fields = ["doc_id", "sequence", "start", "length", "replacement"]
+    numbered = stage(number_rows(stage(log.select(fields).where("doc_id IS NOT NULL")), fields))
+    extent = F.min("row_no").alias("first"), F.count("*").alias("n")
+    entries = F.sort_array(F.collect_list(F.struct("row_no", *fields[2:])))
+    portions = stage(
+        attach(numbered, stage(numbered.groupBy("doc_id").agg(*extent)), ["doc_id"], "n")
+        .groupBy("doc_id", F.expr(f"(row_no - first) DIV {per_pass} AS pass"))
+        .agg(
+            F.transform(entries, lambda entry: entry.dropFields("row_no")).alias("edits"),
+            F.expr("bool_and(row_no < first + n - 1) AS has_more"),
+            F.lit(1).alias("uses"),
+        )
+    )
+    changing = ("text", "token_tree", "n_tokens")
+    others = F.struct("*").dropFields(*changing).alias("others")
+    pending, finished = counted.select(others, *changing), []
+    for number in range(1 + (portions.agg(F.max("pass")).first()[0] or 0)):
+        own = portions.where(F.col("pass") == number)
+        keyed = pending.withColumn("doc_id", F.col("others.doc_id"))
+        edited = stage(apply_edits(attach(keyed, own, ["doc_id"], "uses", "left"), vocabulary))
+        finished.append(edited.where("has_more IS NOT TRUE").select("others.*", *changing))
+        pending = edited.where("has_more").select("others", *changing)
+    return reduce(DataFrame.union, finished).select([column(name) for name in counted.columns])
+
+
 class _SegmentTree:
     """Node 1 is the root, node i has the children 2i and 2i + 1, and the back half is leaves."""
 

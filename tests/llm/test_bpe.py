@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from casewright.llm.bpe import Encoder, Vocabulary, decode, encode
-from casewright.llm.token_counts import EDITS, apply_edits, attach_edits, count_tokens
+from casewright.llm.token_counts import EDITS, apply_edit_log, apply_edits, count_tokens
 from casewright.sources.tables import local_table
 from casewright.sources.workspace import stage
 from tests.helpers import assert_rows, plan_of
@@ -82,7 +82,7 @@ def test_counts_stay_exact_through_two_stored_runs_of_edits(spark, vocabulary, t
 
     texts = [scrap(400) for _ in range(300)] + ODD_TEXTS
     counted = stage(count_tokens(with_clashing_columns(documents(spark, texts)), vocabulary))
-    for _ in range(2):
+    for per_pass in (1_000, 15):
         counts = [(i, len(ids_of(tokenizer, text))) for i, text in enumerate(texts)]
         assert_rows(counted.select("doc_id", "n_tokens"), counts)
         log, texts = [], [text or "" for text in texts]
@@ -93,8 +93,9 @@ def test_counts_stay_exact_through_two_stored_runs_of_edits(spark, vocabulary, t
             log.append((i, sequence, start, length, new))
         rng.shuffle(log)
         schema = "doc_id long, sequence int, start int, length int, replacement string"
-        edited = attach_edits(counted, local_table(spark, log, schema))
-        counted = stage(apply_edits(edited, vocabulary))
+        log = local_table(spark, [*log, (None, 0, 0, 0, "x"), (-1, 0, 0, 0, "x")], schema)
+        columns, counted = counted.columns, apply_edit_log(counted, log, vocabulary, per_pass)
+        assert counted.columns == columns
     expected = [(i, text, len(ids_of(tokenizer, text))) for i, text in enumerate(texts)]
     assert_rows(counted.select("doc_id", "text", "n_tokens"), expected)
 
