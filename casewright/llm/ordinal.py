@@ -21,7 +21,7 @@ from casewright.sources.workspace import Workspace, stage
 
 # How far from chance a feature's link with the grade must be, in standard errors. The second,
 # robust error also rules out features whose whole link rests on one or two texts.
-_SCREEN_Z = 4
+_SCREEN_Z = 3
 _SCREEN_ROBUST_Z = 1.5
 
 
