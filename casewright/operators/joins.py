@@ -22,7 +22,8 @@ def attach(
 
     Its ``weight`` column says how many of ``rows`` have each key. A table that is measured to be
     small is broadcast. Otherwise both sides are shuffled, and the rows of a heavy key are dealt
-    over several copies of its table row.
+    over several copies of its table row. A heavy key that the table lacks is left to adaptive
+    execution, which splits it.
     """
     if _fits_in_memory(table):
         return _join(rows, F.broadcast(table), keys, how)

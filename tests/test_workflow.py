@@ -1,5 +1,8 @@
 """Whole workflows and the command line."""
 
+import gzip
+import subprocess
+import sys
 from pathlib import Path
 
 import pandas as pd
@@ -70,6 +73,17 @@ def test_files_of_another_schema_are_classified_and_queried(spark, tmp_path, wor
     main(["sql", "--output", workspace.root, "SELECT line_no, reason FROM labelled_rejects"])
     assert "402| width" in capsys.readouterr().out
 
+    workspace.drop("labelled")
+    (tmp_path / "later.csv.gz").write_bytes(gzip.compress(b"code,weight,wrap\nr1,80,box\nr2,?,\n"))
+    command = [sys.executable, "-m", "casewright", "--local", "2", "score", "RF_MODEL_FULL"]
+    command += [str(tmp_path / "later.csv.gz"), "--output", workspace.root, "--threshold", "0"]
+    command += ["--schema", "code string, weight int, wrap varchar(3)"]
+    subprocess.run(command, check=True, cwd=Path(__file__).parents[1], timeout=300)
+    assert exported(workspace) == ["r1,large"]
+    assert_rows(workspace.read("delivery_rejects").select("line_no", "reason"), [(3, "number")])
+    main(["sql", "--output", workspace.root, "SELECT * FROM kept_predictions"])
+    assert "r1|large" in capsys.readouterr().out
+
 
 def test_profiling_the_view_leaves_no_row_of_the_earlier_profile(spark, small_dir, workspace):
     profiling.profile_labelled_table(spark, small_dir, workspace.root)
@@ -107,3 +121,14 @@ def test_an_output_is_refused_for_a_job_that_stores_nothing(small_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "preview_rows", "--data", small_dir, "--output", "anywhere"])
     assert "stores nothing" in capsys.readouterr().err
+
+
+def test_tables_are_profiled_by_name_and_keep_their_own_reports(odd_dir, workspace, capsys):
+    folders = ["--data", odd_dir, "--output", workspace.root]
+    main(["profile", "EVENTS", "Orders", *folders])
+    main(["profile", "orders", *folders])
+    assert all("/orders_" in folder for folder in workspace.superseded())
+    missing = workspace.read("events_null_ct").select("column_name")
+    assert_rows(missing, zip(["ts", "value", "user_id", "event_type"]))
+    main(["run", "profile_numeric_any_table", "--data", odd_dir, "--table", "Past_Scores"])
+    assert "probability" in capsys.readouterr().out
