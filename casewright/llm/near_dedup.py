@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.llm.bag_minhash import parities, shingle_bags, signatures, weighted_jaccard
@@ -31,6 +31,7 @@ from casewright.sources.workspace import stage
 _TEXTS_PER_SLICE = 256
 # A pair is passed over if its signatures agree this many standard errors less than a link's would.
 _ESTIMATE_ERRORS = 5
+_SKETCH = ("node", "size", "signature", "parity")
 
 
 @dataclass(frozen=True)
@@ -75,27 +76,22 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     texts = docs.select("doc_id", text_of().alias("text"))
     texts = texts.withColumn("text_key", text_key(F.col("text")))
     rows = stage(_sketched(texts, similarity))
-    claim = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key", "row")
-    nodes = stage(
-        rows.groupBy("text_key")
-        .agg(F.min(claim).alias("claim"), F.count("*").alias("copies"))
-        .withColumn("node", F.col("claim.row"))
-    )
-    candidates = _candidates(texts, rows, nodes, similarity)
-    links = _verified(_forests(candidates, similarity), candidates, similarity)
-    roots = connected_components(links)
-    missed = _verified(_across_classes(candidates, roots, similarity), candidates, similarity)
+    nodes = _distinct_texts(rows)
+    candidates = _candidates(nodes, similarity)
+    fetched = _texts_of(candidates, texts)
+    roots = connected_components(_verified(_forests(candidates, similarity), fetched, similarity))
+    missed = _verified(_across_classes(candidates, roots, similarity), fetched, similarity)
     if not missed.isEmpty():
         roots = connected_components(missed.union(roots))
 
-    members = _with_roots(nodes, roots)
+    members = _with_roots(nodes.select("node", "doc_id", "text_key", "copies"), roots)
     classes = stage(
         members.groupBy("root")
-        .agg(F.min("claim").alias("keeper"), F.sum("copies").alias("class_size"))
+        .agg(_first("node").alias("keeper"), F.sum("copies").alias("class_size"))
         .where("class_size > 1")
-        .selectExpr("root", "keeper.doc_id AS class_id", "keeper.row AS keep_row", "class_size")
+        .selectExpr("root", "keeper.doc_id AS class_id", "keeper.node AS keep_row", "class_size")
     )
-    classed = stage(attach(members, classes, ["root"], "class_size").drop("claim", "node", "root"))
+    classed = stage(attach(members, classes, ["root"], "class_size").drop("doc_id", "node", "root"))
     alone = F.col("class_size").isNull()
     return attach(rows, classed, ["text_key"], "copies", "left").select(
         "doc_id",
@@ -127,42 +123,75 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.withColumn("sketch", sketches).select(row, "doc_id", "text_key", "sketch.*")
 
 
-def _candidates(
-    texts: DataFrame, rows: DataFrame, nodes: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The nodes that may have a link, each with its sketch, its text and the buckets to look in."""
-    sketches = rows.withColumnRenamed("row", "node")
-    width = 2 * similarity.band_slots
-    band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
-    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    members = (
-        sketches.join(nodes, "node", "left_semi")
-        .select("node", "signature", band)
-        .select("node", bucket.alias("bucket"))
-    )
-    # Close texts meet in many bands. Naming a bucket after its members merges those repeats.
-    shared = stage(
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("n_members"), F.bit_xor(F.xxhash64("node")).alias("name"))
-        .where("n_members > 1")
-    )
+def _first(row: str) -> Column:
+    """The aggregate that picks the row to keep."""
+    return F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key", row))
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """The first row of each text as its ``node``, with the number of its ``copies``."""
+    per_text = _first("row")["row"].alias("node"), F.count("*").alias("copies")
+    repeated = stage(rows.groupBy("text_key").agg(*per_text).where("copies > 1"))
+    firsts = attach(rows, repeated, ["text_key"], "copies", "left").where("nvl(node, row) = row")
+    return stage(firsts.drop("node").withColumnRenamed("row", "node").fillna(1, "copies"))
+
+
+def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that may have a link, each with the buckets to look in."""
     fullest_first = F.sort_array(F.collect_list(F.struct("n_members", "name")), asc=False)
     buckets = F.array_distinct(F.slice(fullest_first, similarity.spare_bands + 1, similarity.bands))
     wanted = stage(
-        attach(members, shared, ["bucket"], "n_members")
+        _shared_buckets(nodes, similarity)
         .groupBy("node")
-        .agg(buckets.alias("buckets"))
+        .agg(buckets.alias("buckets"), F.lit(1).alias("uses"))
         .where(F.size("buckets") > 0)
-        .join(sketches, "node")
-        .join(nodes.select("node", "copies"), "node")
     )
-    places = stage(wanted.select("doc_id", "text_key", "node", "copies"))
-    fetched = attach(texts, places, ["doc_id", "text_key"], "copies").select("node", "text")
-    return stage(wanted.drop("doc_id", "text_key", "copies").join(fetched.distinct(), "node"))
+    return stage(attach(nodes, wanted, ["node"], "uses"))
+
+
+def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """(node, name, n_members) for each band on which a node agrees with any other.
+
+    The bands are shuffled once. A count over some of the nodes tells beforehand which buckets are
+    too crowded for one task; those need no exact size, and are scattered. Any other bucket is named
+    after its members, which merges the many bands in which close texts meet.
+    """
+    width = 2 * similarity.band_slots
+    band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
+    members = nodes.select("node", "signature", band).select("node", bucket.alias("bucket"))
+    one_in = math.isqrt(similarity.block_size)
+    crowded = stage(
+        members.where(F.hash("node") % one_in == 0)
+        .groupBy("bucket")
+        .agg((F.count("*") * one_in).alias("estimate"))
+        .where(F.col("estimate") > similarity.block_size)
+    )
+    is_crowded = F.col("estimate").isNotNull()
+    route = F.when(is_crowded, F.xxhash64("bucket", "node")).otherwise(F.col("bucket"))
+    mates = Window.partitionBy("route")
+    return (
+        attach(members, crowded, ["bucket"], "estimate", "left")
+        .withColumns({"route": route, "name": F.when(is_crowded, F.col("bucket"))})
+        .select(
+            "node",
+            F.coalesce("name", F.bit_xor(F.xxhash64("node")).over(mates)).alias("name"),
+            F.coalesce("estimate", F.count("*").over(mates)).alias("n_members"),
+        )
+        .where("n_members > 1")
+    )
+
+
+def _texts_of(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, text) of the candidates. Only rows that may be repeated are shuffled to merge them."""
+    places = stage(candidates.select("doc_id", "text_key", "node", "copies"))
+    found = stage(attach(texts, places, ["doc_id", "text_key"], "copies"))
+    single, copied = (found.where(n).select("node", "text") for n in ("copies = 1", "copies > 1"))
+    return single.union(copied.distinct())
 
 
 def _forests(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    members = candidates.select("node", "size", "signature", "parity", F.inline("buckets"))
+    members = candidates.select(*_SKETCH, F.inline("buckets"))
     blocks = members.withColumn("block", _block(F.col("n_members"), similarity))
     return _propose(blocks, ["name", "block"], _Sketches.spanning_forest, similarity)
 
@@ -173,8 +202,8 @@ def _across_classes(candidates: DataFrame, roots: DataFrame, similarity: Similar
     Blocks 0 and up hold the members outside the bucket's largest class, and blocks -1 and down that
     class, which need not meet itself. A tile is a pair of blocks.
     """
-    members = _with_roots(candidates.drop("text"), roots).select("*", F.inline("buckets"))
-    members = members.drop("buckets", "n_members")
+    members = _with_roots(candidates, roots).select(*_SKETCH, "root", F.inline("buckets"))
+    members = members.drop("n_members")
     unsettled = stage(
         members.groupBy("name", "root")
         .count()
@@ -212,23 +241,23 @@ def _propose(
     return members.groupBy(keys).applyInArrow(pairs, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose whole bags of shingles overlap enough, as a stored table."""
     pairs = stage(pairs)
     if pairs.isEmpty():
         return pairs
-    degrees = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    ends = stage(degrees.join(candidates.select("node", "text"), "node"))
-    for end in ("a", "b"):
-        side = ends.withColumnsRenamed({"node": end, "text": f"text_{end}"})
-        pairs = attach(pairs, side, [end], "count").drop("count")
+    ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
+    degrees = stage(ends.groupBy("node").agg(F.count("*").alias("degree"), F.lit(1).alias("uses")))
+    needed = stage(attach(texts, degrees, ["node"], "uses"))
+    sides = [F.expr(f"max(if(node = {end}, text, null)) AS text_{end}") for end in ("a", "b")]
+    met = attach(ends, needed, ["node"], "degree").groupBy("a", "b").agg(*sides)
 
     def work(texts: pa.Array) -> pa.Array:
         bags = (shingle_bags(side, similarity.shingle_words) for side in texts.flatten())
         return pa.array(weighted_jaccard(*bags))
 
     overlap = sliced_udf(pairs.sparkSession, "double", lambda: work)(F.struct("text_a", "text_b"))
-    measured = pairs.withColumn("overlap", overlap)
+    measured = met.withColumn("overlap", overlap)
     return stage(measured.where(F.col("overlap") >= similarity.threshold).select("a", "b"))
 
 
