@@ -58,14 +58,16 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, least_gain: int = 2) -> DataFrame:
     """Give every core a share of a table that is too small for Spark to read in enough splits.
 
-    It pays before costly per-row work. A larger table, or a stream, is returned as it is.
+    It pays before costly per-row work, if it gives over ``least_gain`` times as many tasks. A
+    larger table, or a stream, is returned as it is.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     shares = min(cores, size // _SMALLEST_SHARE_BYTES)
-    return rows.repartition(shares) if shares > 2 * (1 + size // _SMALLEST_SPLIT_BYTES) else rows
+    splits = 1 + size // _SMALLEST_SPLIT_BYTES
+    return rows.repartition(shares) if shares > least_gain * splits else rows
