@@ -7,7 +7,8 @@ and a class is a connected set of links. No bucket is expanded into its pairs:
 2. Buckets are cut into bounded blocks, and each block proposes a spanning forest of its most
    similar members: fewer links than members. Verified, these settle nearly every bucket.
 3. Where a bucket still holds several classes, those outside its largest class are compared with
-   all others, tile by tile. This finds any link that the forests passed over.
+   all others, tile by tile. This finds any link that the forests passed over. A large bucket first
+   sheds the texts that provably have too much of their own, such as pages filled into a template.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from casewright.llm.bag_minhash import parities, shingle_bags, signatures, weighted_jaccard
 from casewright.llm.components import connected_components
-from casewright.llm.tasks import records, sliced_udf
+from casewright.llm.tasks import lists, records, sliced_udf
 from casewright.llm.texts import text_key, text_of
 from casewright.llm.verdicts import keep_documents
 from casewright.operators.joins import attach
@@ -80,7 +81,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     candidates = _candidates(nodes, similarity)
     fetched = _texts_of(candidates, texts)
     roots = connected_components(_verified(_forests(candidates, similarity), fetched, similarity))
-    missed = _verified(_across_classes(candidates, roots, similarity), fetched, similarity)
+    missed = _verified(_across_classes(candidates, roots, fetched, similarity), fetched, similarity)
     if not missed.isEmpty():
         roots = connected_components(missed.union(roots))
 
@@ -196,7 +197,9 @@ def _forests(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return _propose(blocks, ["name", "block"], _Sketches.spanning_forest, similarity)
 
 
-def _across_classes(candidates: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+def _across_classes(
+    candidates: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Plausible pairs of bucket mates that are not yet in one class.
 
     Blocks 0 and up hold the members outside the bucket's largest class, and blocks -1 and down that
@@ -204,13 +207,11 @@ def _across_classes(candidates: DataFrame, roots: DataFrame, similarity: Similar
     """
     members = _with_roots(candidates, roots).select(*_SKETCH, "root", F.inline("buckets"))
     members = members.drop("n_members")
-    unsettled = stage(
-        members.groupBy("name", "root")
-        .count()
-        .groupBy("name")
-        .agg(F.sum("count").alias("n_members"), F.max(F.struct("count", "root")).alias("largest"))
-        .where("n_members > largest.count")
-    )
+    unsettled = _unsettled(members)
+    large = unsettled.where(F.col("n_members") > similarity.block_size)
+    if not large.isEmpty():
+        members = _without_loners(members, large, texts, similarity)
+        unsettled = _unsettled(members)
     n_inside = F.col("largest.count")
     n_outside = F.col("n_members") - n_inside
     inside = F.col("root") == F.col("largest.root")
@@ -226,6 +227,54 @@ def _across_classes(candidates: DataFrame, roots: DataFrame, similarity: Similar
     return _propose(tiles, ["name", "low", "high"], _Sketches.across_classes, similarity)
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The buckets with several classes: their size, their largest class and their shortest text."""
+    return stage(
+        members.groupBy("name", "root")
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
+        .groupBy("name")
+        .agg(
+            F.sum("count").alias("n_members"),
+            F.max(F.struct("count", "root")).alias("largest"),
+            F.min("size").alias("shortest"),
+        )
+        .where("n_members > largest.count")
+    )
+
+
+def _without_loners(
+    members: DataFrame, large: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Take out of the large buckets each text whose private shingles rule out a link there.
+
+    A shingle is private if no other member of any large bucket has it. Linked texts share at least
+    t / (1 + t) of their summed sizes, and a partner is at least t times as long.
+    """
+    placed = attach(members, large, ["name"], "n_members", "left")
+    nodes = stage(placed.where("n_members > 0").groupBy("node").agg(F.lit(1).alias("uses")))
+
+    def work(texts: pa.Array) -> pa.Array:
+        bags = shingle_bags(texts, similarity.shingle_words)
+        return lists(bags.occurrences().view(np.int64), bags.sizes)
+
+    shingles = sliced_udf(texts.sparkSession, "array<bigint>", lambda: work)("text")
+    private = stage(
+        attach(texts, nodes, ["node"], "uses")
+        .select("node", shingles.alias("shingles"))
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("uses"))
+        .where("uses = 1")
+        .groupBy("node", "uses")
+        .agg(F.count("*").alias("n_private"))
+    )
+    t, size = similarity.threshold, F.col("size")
+    needed = F.floor(t / (1 + t) * (size + F.greatest(t * size, "shortest")))
+    is_loner = F.isnotnull("shortest") & (size - F.zeroifnull("n_private") < needed)
+    judged = attach(placed, private, ["node"], "uses", "left")
+    return stage(judged.where(~is_loner).select(members.columns))
+
+
 def _block(n_members: Column, similarity: Similarity) -> Column:
     return F.pmod(F.xxhash64("node", "name"), F.ceil(n_members / similarity.block_size))
 

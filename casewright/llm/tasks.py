@@ -1,7 +1,8 @@
 """Running Arrow and numpy code inside Spark tasks, in bounded memory."""
 
-import functools
 import io
+import uuid
+import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -20,6 +21,8 @@ SLICE_BYTES = 3 << 20
 
 Work = Callable[[pa.Array], pa.Array]
 
+_SHIPPED_TO: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def sliced_udf(
     spark: SparkSession, return_type: str, start: Callable[[], Work], limit: int = SLICE_BYTES
@@ -58,23 +61,18 @@ def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application."""
-    _ship(spark.sparkContext)
-
-
-@functools.cache
-def _ship(context: SparkContext) -> None:
-    root = Path(casewright.__file__).parent
-    if not root.is_dir():
-        # The library already runs from an archive that spark-submit distributes.
+    context, root = spark.sparkContext, Path(casewright.__file__).parent
+    # If the library runs from an archive, spark-submit has distributed that already.
+    if context in _SHIPPED_TO or not root.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(root.rglob("*.py")):
             archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
     folder = scratch_folder(spark)
     files = Files(spark, folder)
-    path = f"{folder}/casewright-{context.startTime}.zip"
+    path = f"{folder}/casewright-{uuid.uuid4().hex}.zip"
     files.write_bytes(path, content.getvalue())
     files.remove_at_exit(folder)
     context.addPyFile(files.uri(path))
+    _SHIPPED_TO.add(context)

@@ -136,6 +136,22 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert sum(proposed) < 1_500 * Similarity().bands
 
 
+def test_large_buckets_of_pages_that_share_a_template_never_reach_the_tiles(spark, monkeypatch):
+    propose, fullest = near_dedup._propose, []
+
+    def counting(members, *rest):
+        fullest.append(members.groupBy("name").count().groupBy().max("count").first()[0] or 0)
+        return propose(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "_propose", counting)
+    rng = random.Random(5)
+    template = prose(rng, 160)
+    docs = documents(spark, [f"{template} {prose(rng, 40)}" for _ in range(800)])
+    assert find_near_duplicates(docs, Similarity(block_size=20)).where("kept").count() == 800
+    in_forests, in_tiles = fullest
+    assert in_forests > 200 and in_tiles <= 20
+
+
 def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     text = prose(random.Random(3), 100)
     rows = [(5, text, "b"), (5, text, "a"), (None, text, "c"), (6, f"{text} more", "d")]
