@@ -25,7 +25,7 @@ def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     If none of them has a label, all stay.
     """
     ratings = quality_ratings(read_table(spark, sf_dir, "labels"))
-    return select_by_quality(spread(docs), fit_quality_model(docs, ratings))
+    return select_by_quality(spread(docs, least_gain=1), fit_quality_model(docs, ratings))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
