@@ -12,9 +12,9 @@ from casewright.sources.workspace import stage
 
 HARMLESS, OCCASIONAL, SUSTAINED = range(3)
 
-# A word is abusive if so many flagged texts hold it, and they are this share of all that do.
+# A word is abusive if so many flagged texts hold it, at so many times its rate in the others.
 _ABUSIVE_IN_TEXTS = 4
-_ABUSIVE_PRECISION = 0.8
+_ABUSIVE_RATIO = 30
 
 
 def fit_severity_model(
@@ -75,10 +75,13 @@ def _graded(examples: DataFrame, sustained_words: int) -> DataFrame:
     flagged = F.col("grade") > HARMLESS
     examples = examples.withColumn("example", F.xxhash64("text", "grade"))
     uses = examples.select("example", "grade", F.explode(words).alias("word"))
+    n_flagged, n_others = examples.agg(F.count_if(flagged), F.count_if(~flagged)).first()
+    expected = F.col("in_others") * (n_flagged / max(n_others, 1))
     abusive = (
         uses.groupBy("word")
-        .agg(F.count_if(flagged).alias("n_flagged"), F.count("*").alias("n_texts"))
-        .where(f"n_flagged >= {_ABUSIVE_IN_TEXTS} AND n_flagged >= {_ABUSIVE_PRECISION} * n_texts")
+        .agg(F.count_if(flagged).alias("in_flagged"), F.count_if(~flagged).alias("in_others"))
+        .where(F.col("in_flagged") >= _ABUSIVE_IN_TEXTS)
+        .where(F.col("in_flagged") >= _ABUSIVE_RATIO * expected)
     )
     counts = uses.where(flagged).join(abusive, "word").groupBy("example").count()
     severity = F.when(F.col("count") >= sustained_words, SUSTAINED).otherwise(OCCASIONAL)
