@@ -7,7 +7,6 @@ candidates, the winner is stored for every prefix, and following the winners bac
 gives the ids. No merge queue is needed, and the time is linear even for one endless word.
 """
 
-import functools
 import json
 import os
 import re
@@ -17,6 +16,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import groupby
 from pathlib import Path
 
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from casewright.llm.tasks import Work, lists, sliced_udf
+from casewright.llm.tasks import Work, lists, records, sliced_udf
 from casewright.llm.texts import text_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -76,6 +76,10 @@ class Vocabulary:
             specials if match_specials else {},
         )
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each id, and after them an empty entry for unknown ids."""
+        return pa.array([*self.tokens, b""], pa.binary())
+
 
 class Encoder:
     """One task's automaton and bounded caches."""
@@ -153,12 +157,7 @@ class Encoder:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids`` and ``n_tokens`` to every row, repeated ones too. An empty text has no ids."""
-
-    def work(encoder: Encoder, texts: pa.Array) -> pa.Array:
-        ids = [encoder.ids(encoder.split(text)) for text in texts.to_pylist()]
-        return lists(np.concatenate(ids), [len(row) for row in ids])
-
-    ids = encoder_udf(docs.sparkSession, vocabulary, "array<int>", work)(text_of())
+    ids = encoder_udf(docs.sparkSession, vocabulary, "array<int>", _encoded)(text_of())
     return docs.withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -167,16 +166,26 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and unknown ids are skipped, a null list is empty, and broken UTF-8 becomes U+FFFD.
     """
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""], pa.binary()))
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.spellings())
+    decoded = sliced_udf(rows.sparkSession, "string", lambda: partial(_decoded, shared.value))
+    return rows.withColumn("decoded", decoded(F.col("ids")))
 
-    def work(ids: pa.Array) -> pa.Array:
-        flat, nothing = ids.flatten().fill_null(-1).to_numpy(), len(shared.value) - 1
-        tokens = shared.value.take(np.where((flat < 0) | (flat > nothing), nothing, flat))
-        texts = pc.binary_join(lists(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    return rows.withColumn("decoded", sliced_udf(spark, "string", lambda: work)(F.col("ids")))
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like ``encode``, and add ``round_trips``: whether the ids decode to the text again.
+
+    Both happen in one Python worker, where ``encode`` followed by ``decode`` takes two per task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.spellings())
+
+    def work(encoder: Encoder, texts: pa.Array) -> pa.Array:
+        ids = _encoded(encoder, texts)
+        return records(ids=ids, round_trips=pc.equal(_decoded(shared.value, ids), texts))
+
+    kind = "struct<ids: array<int>, round_trips: boolean>"
+    both = docs.withColumn("ids", encoder_udf(docs.sparkSession, vocabulary, kind, work)(text_of()))
+    checked = both.withColumns({name: F.col("ids")[name] for name in ("ids", "round_trips")})
+    return checked.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def encoder_udf(
@@ -195,6 +204,18 @@ def encoder_udf(
     return sliced_udf(spark, return_type, start)
 
 
+def _encoded(encoder: Encoder, texts: pa.Array) -> pa.Array:
+    ids = [encoder.ids(encoder.split(text)) for text in texts.to_pylist()]
+    return lists(np.concatenate(ids), [len(row) for row in ids])
+
+
+def _decoded(spellings: pa.Array, ids: pa.Array) -> pa.Array:
+    flat, nothing = ids.flatten().fill_null(-1).to_numpy(), len(spellings) - 1
+    tokens = spellings.take(np.where((flat < 0) | (flat > nothing), nothing, flat))
+    texts = pc.binary_join(lists(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
+    return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
 class _Cache(dict):
     """Remembers a function's results for short keys, and starts afresh when it is full."""
 
@@ -227,7 +248,7 @@ def _is_beyond_pattern(character: str) -> bool:
     return category == "Cn" or (category[0] in "LN" and ord(character) >= _BASIC_PLANE)
 
 
-@functools.cache
+@cache
 def _pattern() -> re.Pattern:
     classes = defaultdict(str, Z=r"\t-\r\x85")
     for kind, run in groupby(range(_BASIC_PLANE), lambda at: unicodedata.category(chr(at))[0]):

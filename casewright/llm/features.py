@@ -26,11 +26,11 @@ class SparseRows(NamedTuple):
     n_rows: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        products = self.values * weights[self.columns]
+        products = self.values * weights.take(self.columns)
         return np.bincount(self.rows, products, self.n_rows).astype(np.float64)
 
     def transposed_times(self, per_row: np.ndarray, n_columns: int) -> np.ndarray:
-        return np.bincount(self.columns, self.values * per_row[self.rows], n_columns)
+        return np.bincount(self.columns, self.values * per_row.take(self.rows), n_columns)
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casewright.llm.features import FEATURE_BITS, REPEATED_WORD, SparseRows, hashed_features
 from casewright.llm.minimise import minimise
-from casewright.llm.tasks import Work, lists, records, sliced_udf
+from casewright.llm.tasks import Work, lists, records, release_memory, sliced_udf, slices
 from casewright.llm.texts import text_of
 from casewright.sources.files import Files
 from casewright.sources.workspace import Workspace, stage
@@ -23,6 +23,7 @@ from casewright.sources.workspace import Workspace, stage
 # robust error also rules out features whose whole link rests on one or two texts.
 _SCREEN_Z = 3
 _SCREEN_ROBUST_Z = 1.5
+_BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def rated_examples(docs: DataFrame, ratings: DataFrame, max_examples: int) -> Da
     rated = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = rated.groupBy("doc_id", "grade").agg(F.min("text").alias("text")).drop("doc_id")
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return stage(examples.repartition(cores, "text").distinct())
+    return stage(examples.repartition(cores, "text").distinct().sortWithinPartitions("text"))
 
 
 def fit_ordinal(
@@ -118,17 +119,8 @@ def fit_ordinal(
     if len(grades) < 2:
         return OrdinalModel(tuple(grades or [default_grade]), ())
     features = _screen(examples, training.max_features, rising_only)
-    entries = _entries(examples.sparkSession, features)(F.col("text")).alias("entries")
-    table = examples.select(F.xxhash64("text", "grade").alias("order"), "grade", entries).toArrow()
-    table = table.sort_by("order")
-    rows = table["entries"].combine_chunks()
-    columns, values = (field.to_numpy() for field in rows.flatten().flatten())
-    owners = rows.value_parent_indices().to_numpy()
-    matrix = SparseRows(owners, np.searchsorted(features, columns), values, len(rows))
-    ranks = np.searchsorted(grades, table["grade"].to_numpy())
-
     n_cuts = len(grades) - 1
-    loss = cumulative_link_loss(matrix, ranks, n_cuts, training.penalty)
+    loss = cumulative_link_loss(_blocks(examples, features, grades), n_cuts, training.penalty)
     best = minimise(loss, np.r_[np.arange(n_cuts), np.zeros(len(features))]).tolist()
     return OrdinalModel(
         tuple(grades), tuple(best[:n_cuts]), tuple(features.tolist()), tuple(best[n_cuts:])
@@ -136,18 +128,22 @@ def fit_ordinal(
 
 
 def cumulative_link_loss(
-    matrix: SparseRows, ranks: np.ndarray, n_cuts: int, penalty: float
+    blocks: list[tuple[SparseRows, np.ndarray]], n_cuts: int, penalty: float
 ) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
     """The penalised negative log-likelihood of (thresholds, weights), and its gradient.
 
-    It grows without bound as two thresholds approach each other, which keeps them in order.
+    A block holds some examples' features and the ranks of their grades. The loss grows without
+    bound as two thresholds approach each other, which keeps them in order.
     """
+    matrices = [matrix for matrix, _ in blocks]
+    ranks = np.concatenate([ranks for _, ranks in blocks])
+    ends = np.cumsum([matrix.n_rows for matrix in matrices])
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         cuts, weights = np.r_[-np.inf, parameters[:n_cuts], np.inf], parameters[n_cuts:]
         if (np.diff(cuts) <= 0).any():
             return np.inf, parameters
-        scores = matrix.times(weights)
+        scores = np.concatenate([matrix.times(weights) for matrix in matrices])
         lower, upper = cuts[ranks] - scores, cuts[ranks + 1] - scores
         # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * gap
         gap = -np.expm1(lower - upper)
@@ -155,12 +151,32 @@ def cumulative_link_loss(
         by_lower = np.exp(-np.logaddexp(0, -lower)) + (1 / gap - 1)
         by_upper = -np.exp(-np.logaddexp(0, upper)) - (1 / gap - 1)
         by_cut = np.bincount(np.r_[ranks, ranks + 1], np.r_[by_lower, by_upper], len(cuts))[1:-1]
-        by_weight = penalty * weights - matrix.transposed_times(by_lower + by_upper, len(weights))
+        by_weight = penalty * weights
+        for matrix, by_score in zip(matrices, np.split(by_lower + by_upper, ends)):
+            by_weight -= matrix.transposed_times(by_score, len(weights))
         return value + penalty / 2 * weights @ weights, np.r_[by_cut, by_weight]
 
     return loss
 
 
+def _blocks(
+    examples: DataFrame, features: np.ndarray, grades: list[int]
+) -> list[tuple[SparseRows, np.ndarray]]:
+    """The examples over the screened features, in small blocks with narrow indexes."""
+    entries = _entries(examples.sparkSession, features)(F.col("text")).alias("entries")
+    batches, blocks = examples.select("grade", entries).toArrow().to_batches(), []
+    while batches:
+        for block in slices(batches.pop(), _BLOCK_BYTES):
+            rows = block["entries"]
+            hashed, values = (field.to_numpy() for field in rows.flatten().flatten())
+            owners, columns = rows.value_parent_indices().to_numpy(), features.searchsorted(hashed)
+            narrow = (a.astype(np.min_scalar_type(a.max(initial=0))) for a in (owners, columns))
+            ranks = np.searchsorted(grades, block["grade"].to_numpy())
+            blocks.append((SparseRows(*narrow, values.copy(), len(rows)), ranks))
+        release_memory()
+    return blocks
+
+
 def _screen(examples: DataFrame, limit: int, rising_only: bool) -> np.ndarray:
     """The features that a score test links most strongly with the grade, in rising order."""
     n, mean, variance = examples.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()

@@ -31,14 +31,19 @@ def sliced_udf(
     ship_package(spark)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = start()
-        for batch in batches:
-            yield from map(work, slices(batch, limit))
+        yield from map(start(), (piece for batch in batches for piece in slices(batch, limit)))
+        release_memory()
 
     # Otherwise Spark copies the call into any filter on its result, and does the work twice.
     return F.arrow_udf(run, return_type).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Give freed memory back. A Python worker outlives its task, and would sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of at most ``limit`` bytes. A larger value forms a run by itself."""
     if len(values) > 1 and values.nbytes > limit:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from casewright.llm.bpe import Encoder, Vocabulary, decode, encode
+from casewright.llm.bpe import Encoder, Vocabulary, decode, encode, encode_checked
 from casewright.llm.token_counts import EDITS, apply_edit_log, apply_edits, count_tokens
 from casewright.sources.tables import local_table
 from casewright.sources.workspace import stage
@@ -54,6 +54,8 @@ def test_odd_and_repeated_rows_make_the_round_trip(spark, vocabulary, tokenizer)
     assert found.columns == docs.columns
     expected = [(i, len(ids_of(tokenizer, t)), ids_of(tokenizer, t), t or "") for i, t, _ in rows]
     assert_rows(found.select("doc_id", "n_tokens", "ids", "decoded"), expected)
+    checked = encode_checked(docs, vocabulary).select("doc_id", "n_tokens", "ids", "round_trips")
+    assert_rows(checked, [(*row[:3], True) for row in expected])
 
 
 def test_broken_and_unknown_ids_are_decoded_as_the_library_does(spark, vocabulary, tokenizer):

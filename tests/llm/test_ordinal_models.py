@@ -59,8 +59,9 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     rng, truth = np.random.default_rng(1), np.array([-1.0, 0.2, 2.0, 1.5, -0.7])
     x = rng.normal(size=(20_000, 2))
     ranks = np.searchsorted(truth[:3], x @ truth[3:] + rng.logistic(size=len(x)))
-    matrix = SparseRows(*np.indices(x.shape).reshape(2, -1), x.ravel(), len(x))
-    loss = cumulative_link_loss(matrix, ranks, 3, penalty=0.5)
+    places = np.indices((5_000, 2)).reshape(2, -1)
+    matrices = [SparseRows(*places, part.ravel(), 5_000) for part in np.split(x, 4)]
+    loss = cumulative_link_loss(list(zip(matrices, np.split(ranks, 4))), 3, penalty=0.5)
     slopes = [(loss(truth + step)[0] - loss(truth - step)[0]) / 2e-5 for step in 1e-5 * np.eye(5)]
     assert loss(truth)[1] == pytest.approx(slopes, rel=1e-4)
     assert minimise(loss, np.array([0, 1, 2, 0, 0])) == pytest.approx(truth, abs=0.06)
