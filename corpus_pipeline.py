@@ -7,14 +7,12 @@ docstrings say how ties and repeated rows are settled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from casewright.llm import bpe
+from casewright.llm.bpe import Vocabulary, encode_checked
 from casewright.llm.exact_dedup import drop_exact_copies
 from casewright.llm.mixing import Mixture
 from casewright.llm.near_dedup import drop_near_duplicates
 from casewright.llm.quality_classifier import fit_quality_model, quality_ratings, select_by_quality
-from casewright.llm.texts import text_key, text_of
 from casewright.sources.tables import read_table, spread
 from casewright.sources.workspace import stage
 
@@ -45,11 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: doc_id, source, ids, n_tokens, and whether the ids decode to the text again."""
-    vocabulary = bpe.Vocabulary.load()
-    keyed = docs.select("doc_id", "source", "text", text_key(text_of()).alias("original"))
-    decoded = bpe.decode(bpe.encode(keyed, vocabulary), vocabulary)
-    intact = text_key(F.col("decoded")) == F.col("original")
-    return decoded.select("doc_id", "source", "ids", "n_tokens", intact.alias("round_trips"))
+    encoded = encode_checked(docs, Vocabulary.load())
+    return encoded.select("doc_id", "source", "ids", "n_tokens", "round_trips")
 
 
 STAGES = [
