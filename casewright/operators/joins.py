@@ -8,25 +8,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.sources.workspace import stage
-
 BROADCAST_BYTES = 16 << 20
 ROWS_PER_SALT = 10_000
 _HOT_KEYS = 100_000
 
 
 def attach(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    weight: str | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Add the columns of ``table``, a stored table with one row per key. Null keys match.
 
-    Its ``weight`` column says how many of ``rows`` have each key. A table that is measured to be
-    small is broadcast. Otherwise both sides are shuffled, and the rows of a heavy key are dealt
-    over several copies of its table row. A heavy key that the table lacks is left to adaptive
-    execution, which splits it.
+    A table that is measured to be small is broadcast. Otherwise both sides are shuffled. Where keys
+    may be heavy, name the table's ``weight`` column, which says how many of ``rows`` have each key:
+    the rows of a heavy key are then dealt over several copies of its table row. A heavy key that
+    the table lacks is left to adaptive execution.
     """
     if _fits_in_memory(table):
         return _join(rows, F.broadcast(table), keys, how)
+    if weight is None:
+        return _join(rows, table, keys, how)
     salt, salts, fingerprint = spare_name(), spare_name(), spare_name()
     total = table.agg(F.sum(weight)).first()[0] or 0
     # No more than _HOT_KEYS keys can each have more than this share, which bounds the broadcast.
