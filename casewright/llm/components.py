@@ -18,25 +18,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """A stored table (node, root) from a stored table of links (a, b) between whole numbers.
 
     The root is the smallest node of its component and has no row of its own. In each pass, every
-    task reduces its own links to stars, and then every node skips to its root's root.
+    task reduces its own links to stars, and then every node skips to its root's root. A task
+    leaves a node one link at most, so grouping the links by node never overfills one.
     """
     ship_package(links.sparkSession)
     tasks = max(1, -(-links.count() // links_per_task))
     links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     links = links.repartition(tasks)
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= 2 * links_per_task:
-                yield _stars(pa.Table.from_batches(held))
-                held = []
-        if held:
-            yield _stars(pa.Table.from_batches(held))
-
     while True:
-        stars = stage(links.mapInArrow(contract, "node long, root long"))
+        stars = stage(links.mapInArrow(_stars, "node long, root long"))
         ends = stars.union(stars.select("root", F.lit(None)))
         unsettled = stage(
             ends.groupBy(F.col("node").alias("root"))
@@ -50,7 +40,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         links = links.repartition(tasks, "node").sortWithinPartitions("node")
 
 
-def _stars(links: pa.Table) -> pa.RecordBatch:
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (held := list(batches)):
+        return
+    links = pa.Table.from_batches(held)
     ends = np.concatenate([column.to_numpy() for column in links.columns]).astype(np.int64)
     nodes, places = np.unique(ends, return_inverse=True)
     first, second = np.split(places, 2)
@@ -61,4 +54,4 @@ def _stars(links: pa.Table) -> pa.RecordBatch:
             roots = roots[roots]
         first, second = roots[first], roots[second]
     below = roots != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[below], "root": nodes[roots[below]]})
+    yield pa.record_batch({"node": nodes[below], "root": nodes[roots[below]]})

@@ -124,11 +124,11 @@ class Mixture:
             .withColumn("middle", F.sum("size").over(ranked) - F.col("size") / 2)
             .where("middle <= room")
             .groupBy(keys)
-            .agg(F.max("rank").alias("last_rank"), F.lit(1).alias("uses"))
+            .agg(F.max("rank").alias("last_rank"))
         )
         whole = (F.col("room") > 0) & (F.col("room") >= F.col("size"))
         last_rank = F.when(whole, np.iinfo(np.int64).max).otherwise(F.col("last_rank"))
-        return attach(blocks, cuts, keys, "uses", "left").select(
+        return attach(blocks, cuts, keys, how="left").select(
             *keys, "n_docs", "full_epochs", "span", last_rank.alias("last_rank")
         )
 

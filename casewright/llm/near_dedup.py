@@ -144,10 +144,10 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = stage(
         _shared_buckets(nodes, similarity)
         .groupBy("node")
-        .agg(buckets.alias("buckets"), F.lit(1).alias("uses"))
+        .agg(buckets.alias("buckets"))
         .where(F.size("buckets") > 0)
     )
-    return stage(attach(nodes, wanted, ["node"], "uses"))
+    return stage(attach(nodes, wanted, ["node"]))
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -251,7 +251,7 @@ def _without_loners(
     t / (1 + t) of their summed sizes, and a partner is at least t times as long.
     """
     placed = attach(members, large, ["name"], "n_members", "left")
-    nodes = stage(placed.where("n_members > 0").groupBy("node").agg(F.lit(1).alias("uses")))
+    nodes = stage(placed.where("n_members > 0").select("node").distinct())
 
     def work(texts: pa.Array) -> pa.Array:
         bags = shingle_bags(texts, similarity.shingle_words)
@@ -259,19 +259,19 @@ def _without_loners(
 
     shingles = sliced_udf(texts.sparkSession, "array<bigint>", lambda: work)("text")
     private = stage(
-        attach(texts, nodes, ["node"], "uses")
+        attach(texts, nodes, ["node"])
         .select("node", shingles.alias("shingles"))
         .select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("uses"))
         .where("uses = 1")
-        .groupBy("node", "uses")
+        .groupBy("node")
         .agg(F.count("*").alias("n_private"))
     )
     t, size = similarity.threshold, F.col("size")
     needed = F.floor(t / (1 + t) * (size + F.greatest(t * size, "shortest")))
     is_loner = F.isnotnull("shortest") & (size - F.zeroifnull("n_private") < needed)
-    judged = attach(placed, private, ["node"], "uses", "left")
+    judged = attach(placed, private, ["node"], how="left")
     return stage(judged.where(~is_loner).select(members.columns))
 
 
@@ -296,8 +296,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     if pairs.isEmpty():
         return pairs
     ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
-    degrees = stage(ends.groupBy("node").agg(F.count("*").alias("degree"), F.lit(1).alias("uses")))
-    needed = stage(attach(texts, degrees, ["node"], "uses"))
+    degrees = stage(ends.groupBy("node").agg(F.count("*").alias("degree")))
+    needed = stage(attach(texts, degrees, ["node"]))
     sides = [F.expr(f"max(if(node = {end}, text, null)) AS text_{end}") for end in ("a", "b")]
     met = attach(ends, needed, ["node"], "degree").groupBy("a", "b").agg(*sides)
 

@@ -84,7 +84,6 @@ def apply_edit_log(
         .agg(
             F.transform(entries, lambda entry: entry.dropFields("row_no")).alias("edits"),
             F.expr("bool_and(row_no < first + n - 1) AS has_more"),
-            F.lit(1).alias("uses"),
         )
     )
     changing = ("text", "token_tree", "n_tokens")
@@ -93,7 +92,7 @@ def apply_edit_log(
     for number in range(1 + (portions.agg(F.max("pass")).first()[0] or 0)):
         own = portions.where(F.col("pass") == number)
         keyed = pending.withColumn("doc_id", F.col("others.doc_id"))
-        edited = stage(apply_edits(attach(keyed, own, ["doc_id"], "uses", "left"), vocabulary))
+        edited = stage(apply_edits(attach(keyed, own, ["doc_id"], how="left"), vocabulary))
         finished.append(edited.where("has_more IS NOT TRUE").select("others.*", *changing))
         pending = edited.where("has_more").select("others", *changing)
     return reduce(DataFrame.union, finished).select([column(name) for name in counted.columns])

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "It's  I'LL we've\n\n  don't 's \n",
-    "no break wide\x1c\x85 gaps",
+    "no\u00a0break\u2003wide\x1c\x85\u2028gaps",
     "𐐎𐐎 日本語のテキスト。 é İß \0 🙂🙂",
     "a<|endoftext|> b <|endoftext|><|endoftext|>c <|endoftext",
     "x" * 30_000,

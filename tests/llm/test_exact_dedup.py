@@ -37,7 +37,7 @@ def expected_verdicts(rows):
 def rows():
     long = prose(random.Random(1), 5_000)
     texts = ODD_TEXTS * 2 + [long, long.replace("\n", "\r\n"), long + "x", "X" + long[1:], "One"]
-    texts += ["a b", "ab", "b a", "a b"] + ["hot"] * 40
+    texts += ["a b", "ab", "b a", "a\u00a0b"] + ["hot"] * 40
     repeated = [(900, "same", "s")] * 3 + [(None, "same", "s"), (None, "no id", "s")] * 2
     return [(i, text, None) for i, text in enumerate(texts)] + repeated + [(3, "other", "s")]
 
