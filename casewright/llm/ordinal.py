@@ -101,8 +101,7 @@ def rated_examples(docs: DataFrame, ratings: DataFrame, max_examples: int) -> Da
     )
     rated = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = rated.groupBy("doc_id", "grade").agg(F.min("text").alias("text")).drop("doc_id")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return stage(examples.repartition(cores, "text").distinct().sortWithinPartitions("text"))
+    return stage(examples.distinct().sortWithinPartitions("text"))
 
 
 def fit_ordinal(
