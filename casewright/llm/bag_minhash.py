@@ -22,6 +22,8 @@ from casewright.llm.texts import hash_strings, scramble, split_words
 PARITY_BITS = 2048
 
 _EMPTY_SLOT = np.iinfo(np.uint64).max
+# Few enough that 32-bit floats count exactly.
+_INCIDENCE_CELLS = 1 << 22
 
 
 class Bags(NamedTuple):
@@ -66,6 +68,27 @@ def weighted_jaccard(first: Bags, second: Bags) -> np.ndarray:
     return shared / (first.sizes + second.sizes - shared)
 
 
+def jaccard_matrix(bags: Bags, down: np.ndarray, across: np.ndarray) -> np.ndarray:
+    """The exact weighted Jaccard similarity of each bag in ``down`` with each in ``across``.
+
+    Shared occurrences are counted by multiplying strips of the matrix of which bag holds which.
+    Those that only one bag holds need no column.
+    """
+    sizes, keys = bags.sizes, bags.occurrences()
+    owners = np.repeat(np.arange(len(sizes)), sizes)[keys.argsort()]
+    holders = np.unique(keys, return_counts=True)[1]
+    owners, holders = owners[np.repeat(holders > 1, holders)], holders[holders > 1]
+    columns = np.repeat(np.arange(len(holders)), holders)
+    shared, width = np.zeros((len(down), len(across))), max(1, _INCIDENCE_CELLS // len(sizes))
+    for start in range(0, len(holders), width):
+        entries = slice(*columns.searchsorted([start, start + width]))
+        strip = np.zeros((len(sizes), min(width, len(holders) - start)), np.float32)
+        strip[owners[entries], columns[entries] - start] = 1
+        shared += strip[down] @ strip[across].T
+    shared = np.where(down[:, None] == across, sizes[across], shared)
+    return shared / (sizes[down, None] + sizes[across] - shared)
+
+
 def parities(bags: Bags) -> np.ndarray:
     """Per bag, the bytes of a bitmap in which every occurrence flips one bit.
 

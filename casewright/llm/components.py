@@ -40,12 +40,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         links = links.repartition(tasks, "node").sortWithinPartitions("node")
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (held := list(batches)):
-        return
-    links = pa.Table.from_batches(held)
-    ends = np.concatenate([column.to_numpy() for column in links.columns]).astype(np.int64)
-    nodes, places = np.unique(ends, return_inverse=True)
+def contract(first: np.ndarray, second: np.ndarray) -> pa.Table:
+    """Stars (node, root) that connect the same nodes as the links from ``first`` to ``second``."""
+    nodes, places = np.unique(np.r_[first, second].astype(np.int64), return_inverse=True)
     first, second = np.split(places, 2)
     roots = np.arange(len(nodes))
     while (first != second).any():
@@ -54,4 +51,10 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roots = roots[roots]
         first, second = roots[first], roots[second]
     below = roots != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[below], "root": nodes[roots[below]]})
+    return pa.table({"node": nodes[below], "root": nodes[roots[below]]})
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        yield from contract(*ends).to_batches()

@@ -6,13 +6,15 @@ and a class is a connected set of links. No bucket is expanded into its pairs:
 1. Equal texts become one node, and nodes that agree on a band share a bucket.
 2. Buckets are cut into bounded blocks, and each block proposes a spanning forest of its most
    similar members: fewer links than members. Verified, these settle nearly every bucket.
-3. Where a bucket still holds several classes, those outside its largest class are compared with
-   all others, tile by tile. This finds any link that the forests passed over. A large bucket first
+3. Where a bucket still holds several classes, the sketches outside its largest class are compared
+   with all others, tile by tile, for any link that the forests passed over. A large bucket first
    sheds the texts that provably have too much of their own, such as pages filled into a template.
+4. What the sketches cannot rule out is settled exactly between shelves, bounded sets of similar
+   texts. A text moves once per rival shelf, however many texts there resemble it.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewright.llm.bag_minhash import parities, shingle_bags, signatures, weighted_jaccard
-from casewright.llm.components import connected_components
+from casewright.llm.bag_minhash import (
+    jaccard_matrix,
+    parities,
+    shingle_bags,
+    signatures,
+    weighted_jaccard,
+)
+from casewright.llm.components import connected_components, contract
 from casewright.llm.tasks import lists, records, sliced_udf
 from casewright.llm.texts import text_key, text_of
 from casewright.llm.verdicts import keep_documents
@@ -32,6 +40,7 @@ from casewright.sources.workspace import stage
 _TEXTS_PER_SLICE = 256
 # A pair is passed over if its signatures agree this many standard errors less than a link's would.
 _ESTIMATE_ERRORS = 5
+_SHINGLES_PER_SHELF = 500_000
 _SKETCH = ("node", "size", "signature", "parity")
 
 
@@ -81,9 +90,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     candidates = _candidates(nodes, similarity)
     fetched = _texts_of(candidates, texts)
     roots = connected_components(_verified(_forests(candidates, similarity), fetched, similarity))
-    missed = _verified(_across_classes(candidates, roots, fetched, similarity), fetched, similarity)
-    if not missed.isEmpty():
-        roots = connected_components(missed.union(roots))
+    suspects = stage(_suspects(candidates, roots, fetched, similarity))
+    if not suspects.isEmpty():
+        missed = _links_between_shelves(suspects, fetched, similarity)
+        if not missed.isEmpty():
+            roots = connected_components(missed.union(roots))
 
     members = _with_roots(nodes.select("node", "doc_id", "text_key", "copies"), roots)
     classes = stage(
@@ -192,15 +203,20 @@ def _texts_of(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _forests(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    def pairs(block: pa.Table) -> pa.Table:
+        places = np.array(list(_Sketches(block, similarity).spanning_forest()), np.int64)
+        nodes = block["node"].to_numpy()[places.reshape(-1, 2)]
+        return pa.table({"a": nodes.min(axis=1), "b": nodes.max(axis=1)})
+
     members = candidates.select(*_SKETCH, F.inline("buckets"))
     blocks = members.withColumn("block", _block(F.col("n_members"), similarity))
-    return _propose(blocks, ["name", "block"], _Sketches.spanning_forest, similarity)
+    return blocks.groupBy("name", "block").applyInArrow(pairs, "a long, b long").distinct()
 
 
-def _across_classes(
+def _suspects(
     candidates: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Plausible pairs of bucket mates that are not yet in one class.
+    """(node, root, shelf, rival) where a node may link to another class on the shelf ``rival``.
 
     Blocks 0 and up hold the members outside the bucket's largest class, and blocks -1 and down that
     class, which need not meet itself. A tile is a pair of blocks.
@@ -219,12 +235,46 @@ def _across_classes(
     block = F.when(inside, inner).otherwise(outer)
     lowest = F.when(inside, 0).otherwise(-F.ceil(n_inside / similarity.block_size))
     partners = F.sequence(lowest, F.ceil(n_outside / similarity.block_size) - 1)
-    tiles = (
-        attach(members, unsettled, ["name"], "n_members")
-        .select(*members.columns, block.alias("block"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    contested = attach(members, unsettled, ["name"], "n_members")
+    tiles = attach(contested, _shelves(contested, similarity), ["node"]).select(
+        *members.columns, "shelf", block.alias("block"), F.explode(partners).alias("partner")
+    )
+
+    def suspects(tile: pa.Table) -> pa.Table:
+        return _Sketches(tile, similarity).suspects()
+
+    return (
+        tiles.withColumns(_tile("block", "partner"))
+        .groupBy("name", "low", "high")
+        .applyInArrow(suspects, "node long, root long, shelf long, rival long")
+        .distinct()
     )
-    return _propose(tiles, ["name", "low", "high"], _Sketches.across_classes, similarity)
+
+
+def _shelves(contested: DataFrame, similarity: Similarity) -> DataFrame:
+    """(node, shelf). Nodes that have the same fullest bucket are dealt over the same shelves."""
+    fullest = F.max(F.struct("n_members", "name"))["name"].alias("name")
+    homes = stage(contested.groupBy("node", "size").agg(fullest))
+    load = F.greatest(F.count("*") / similarity.block_size, F.sum("size") / _SHINGLES_PER_SHELF)
+    loads = stage(homes.groupBy("name").agg(F.count("*").alias("n_nodes"), load.alias("load")))
+    shelf = F.xxhash64("name", F.pmod(F.xxhash64("node"), F.ceil("load"))).alias("shelf")
+    return stage(attach(homes, loads, ["name"], "n_nodes").select("node", shelf))
+
+
+def _links_between_shelves(
+    suspects: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """A stored table of verified links (a, b) between classes, fewer per tile than it has texts."""
+
+    def links(tile: pa.Table) -> pa.Table:
+        roots, shelves = tile["root"].to_numpy(), tile["shelf"].to_numpy()
+        down, across = (np.flatnonzero(shelves == tile[end].to_numpy()) for end in ("low", "high"))
+        bags = shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
+        rows, columns = np.nonzero(jaccard_matrix(bags, down, across) >= similarity.threshold)
+        return contract(roots[down[rows]], roots[across[columns]]).rename_columns(["a", "b"])
+
+    tiles = _with_texts(suspects, texts).withColumns(_tile("shelf", "rival"))
+    return stage(tiles.groupBy("low", "high").applyInArrow(links, "a long, b long"))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -279,15 +329,15 @@ def _block(n_members: Column, similarity: Similarity) -> Column:
     return F.pmod(F.xxhash64("node", "name"), F.ceil(n_members / similarity.block_size))
 
 
-def _propose(
-    members: DataFrame, keys: list[str], choose: Callable, similarity: Similarity
-) -> DataFrame:
-    def pairs(group: pa.Table) -> pa.Table:
-        places = np.array(list(choose(_Sketches(group, similarity))), np.int64).reshape(-1, 2)
-        nodes = group["node"].to_numpy()[places]
-        return pa.table({"a": nodes.min(axis=1), "b": nodes.max(axis=1)})
+def _tile(one: str, other: str) -> dict[str, Column]:
+    """The key under which two blocks or shelves meet, from whichever side it is seen."""
+    return {"low": F.least(one, other), "high": F.greatest(one, other)}
+
 
-    return members.groupBy(keys).applyInArrow(pairs, "a long, b long").distinct()
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each node's text. One node may be in very many of the rows."""
+    degrees = stage(rows.groupBy("node").agg(F.count("*").alias("degree")))
+    return attach(rows, stage(attach(texts, degrees, ["node"])), ["node"], "degree")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -296,10 +346,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     if pairs.isEmpty():
         return pairs
     ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
-    degrees = stage(ends.groupBy("node").agg(F.count("*").alias("degree")))
-    needed = stage(attach(texts, degrees, ["node"]))
     sides = [F.expr(f"max(if(node = {end}, text, null)) AS text_{end}") for end in ("a", "b")]
-    met = attach(ends, needed, ["node"], "degree").groupBy("a", "b").agg(*sides)
+    met = _with_texts(ends, texts).groupBy("a", "b").agg(*sides)
 
     def work(texts: pa.Array) -> pa.Array:
         bags = (shingle_bags(side, similarity.shingle_words) for side in texts.flatten())
@@ -341,16 +389,22 @@ class _Sketches:
             others = waiting != newest
             waiting, best, nearest = waiting[others], best[others], nearest[others]
 
-    def across_classes(self) -> Iterator[tuple[int, int]]:
-        """Every plausible pair of different classes, with one end in each of the tile's blocks."""
-        roots, blocks, low, high = (
-            self._members[name].to_numpy() for name in ("root", "block", "low", "high")
+    def suspects(self) -> pa.Table:
+        """Each member with the shelves of its plausible partners in the tile's other block."""
+        roots, blocks, low, high, shelves = (
+            self._members[name].to_numpy() for name in ("root", "block", "low", "high", "shelf")
         )
+        shelves, shelf_of = np.unique(shelves, return_inverse=True)
+        suspected = np.zeros((len(roots), len(shelves)), bool)
         facing = np.flatnonzero(blocks == low)
         differs = np.less if low[0] == high[0] else np.not_equal
         for one in np.flatnonzero(blocks == high):
             others = facing[differs(roots[facing], roots[one])]
-            yield from ((one, other) for other in others[self._closeness(one, others) > 0])
+            close = others[self._closeness(one, others) > 0]
+            suspected[one, shelf_of[close]] = suspected[close, shelf_of[one]] = True
+        places, rivals = np.nonzero(suspected)
+        found = self._members.select(["node", "root", "shelf"]).take(places)
+        return found.append_column("rival", pa.array(shelves[rivals]))
 
     def _closeness(self, one: int, others: np.ndarray) -> np.ndarray:
         """A rank of similarity, which is zero where the sketches rule a link out."""

@@ -7,8 +7,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from casewright.llm import near_dedup
+from casewright.llm import bag_minhash, near_dedup
 from casewright.llm.bag_minhash import Bags, parities, shingle_bags, signatures, weighted_jaccard
 from casewright.llm.components import connected_components
 from casewright.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
@@ -105,6 +106,14 @@ def test_overlap_is_exact_and_parities_never_overstate_a_difference(texts):
     assert ((total - differing) / (total + differing) >= exact).all()
 
 
+def test_a_matrix_of_overlaps_is_exact_however_narrow_its_strips(texts, monkeypatch):
+    monkeypatch.setattr(bag_minhash, "_INCIDENCE_CELLS", 20_000)
+    bags, counted = shingle_bags(pa.array([text or "" for text in texts]), 5), list(map(bag, texts))
+    down, across = np.arange(0, len(texts), 2), np.arange(0, len(texts), 3)
+    exact = [[overlap(counted[a], counted[b]) for b in across] for a in down]
+    assert bag_minhash.jaccard_matrix(bags, down, across).tolist() == exact
+
+
 def test_classes_are_those_of_comparing_every_pair(spark, texts):
     found = find_near_duplicates(with_clashing_columns(documents(spark, texts)))
     assert_rows(found.drop("text_key"), expected_classes(texts))
@@ -137,19 +146,45 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
 
 
 def test_large_buckets_of_pages_that_share_a_template_never_reach_the_tiles(spark, monkeypatch):
-    propose, fullest = near_dedup._propose, []
+    forests, shelves, fullest = near_dedup._forests, near_dedup._shelves, []
 
-    def counting(members, *rest):
+    def count(members):
         fullest.append(members.groupBy("name").count().groupBy().max("count").first()[0] or 0)
-        return propose(members, *rest)
 
-    monkeypatch.setattr(near_dedup, "_propose", counting)
+    def counting_forests(candidates, similarity):
+        count(candidates.select(F.inline("buckets")))
+        return forests(candidates, similarity)
+
+    def counting_shelves(contested, similarity):
+        count(contested)
+        return shelves(contested, similarity)
+
+    monkeypatch.setattr(near_dedup, "_forests", counting_forests)
+    monkeypatch.setattr(near_dedup, "_shelves", counting_shelves)
     rng = random.Random(5)
     template = prose(rng, 160)
     docs = documents(spark, [f"{template} {prose(rng, 40)}" for _ in range(800)])
     assert find_near_duplicates(docs, Similarity(block_size=20)).where("kept").count() == 800
     in_forests, in_tiles = fullest
-    assert in_forests > 200 and in_tiles <= 20
+    assert in_forests > 200 and in_tiles <= 10
+
+
+def test_long_texts_just_short_of_a_link_move_once_per_shelf_and_not_per_pair(spark, monkeypatch):
+    settle, moved = near_dedup._links_between_shelves, []
+
+    def counting(suspects, *rest):
+        moved.append(suspects.count())
+        return settle(suspects, *rest)
+
+    monkeypatch.setattr(near_dedup, "_links_between_shelves", counting)
+    rng = random.Random(6)
+    common = prose(rng, 2_600)
+    editions = [f"{common} {prose(rng, 360)}" for _ in range(42)]
+    copies = [f"{edition} copy {n}" for edition in editions[:2] for n in range(200)]
+    found = find_near_duplicates(documents(spark, copies + editions[2:]))
+    expected = [(0, 200), (200, 200), *((alone, 1) for alone in range(400, 440))]
+    assert_rows(found.where("kept").select("class_id", "class_size"), expected)
+    assert 440 <= sum(moved) < 440 * 10
 
 
 def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
