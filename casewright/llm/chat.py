@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from casewright.llm.bpe import Encoder, Vocabulary, encoder_udf
 from casewright.llm.texts import text_of
+from casewright.operators.joins import attach
+from casewright.operators.ordering import ascending, number_rows
+from casewright.sources.workspace import stage
 
 MEDIA = ("image", "audio", "document")
 PART_FIELDS = {
@@ -35,6 +38,8 @@ _RISKY_BRACKET = rf"<(?=/?(?:turn|{'|'.join(MEDIA)})|/?[a-z]*+\z)"
 _TEXT_ENTITIES = {"&": "&amp;", "<": "&lt;"}
 _ROLE_ENTITIES = {**_TEXT_ENTITIES, '"': "&quot;"}
 _TURN = r'(?s)<turn role="([^"]*)">(.*?)</turn>\n'
+_SEGMENT = ("conv_id", "segment")
+_TURN_ORDER = ("turn", "role", "parts")
 
 
 def content_part(kind: str, **fields: Column | str | float) -> Column:
@@ -99,61 +104,50 @@ def format_chats(
 ) -> DataFrame:
     """Format turns (conv_id, turn, role, parts) into one row per conversation and segment.
 
-    The columns are conv_id, segment, n_turns, formatted, loss_spans, attachments, media_tokens and
-    n_tokens. Spans (start, length) cover the text parts of ``loss_role``, and attachments are
-    (start, kind, uri, n_tokens); both count code points of ``formatted`` from 0. ``n_tokens`` adds
-    the expanded tokens to those of each marker and text part, encoded by itself.
+    The columns are conv_id, segment, whole, n_turns, formatted, loss_spans, attachments,
+    media_tokens and n_tokens. Spans (start, length) cover the text parts of ``loss_role``, and
+    attachments are (start, kind, uri, n_tokens); both count code points of ``formatted`` from 0.
+    ``n_tokens`` adds the expanded tokens to those of each marker and text part, encoded by itself.
 
-    A conversation whose turns are numbered from 0 to below ``turns_per_segment`` is one row. A
-    longer one is cut between turns so that no row or task grows with it, and its rows join up in
-    the order of ``segment``. Turns sort by number, null last, then by role and parts. Repeated rows
-    stay. Null ids form one conversation; a null role, list of parts or part is empty.
+    A conversation of up to ``turns_per_segment`` turns is one row, marked ``whole``. A longer one
+    is cut between turns so that no row or task grows with it, and its rows join up in the order of
+    ``segment``. Turns sort by number, null last, then by role and parts. Repeated rows stay. Null
+    ids form one conversation; a null role, list of parts or part is empty.
     """
-    role = text_of("role")
-    opening = F.concat(F.lit('<turn role="'), _replaced(role, _ROLE_ENTITIES), F.lit('">'))
+    turns = turns.select("conv_id", "turn", text_of("role").alias("role"), "parts")
+    opening = F.concat(F.lit('<turn role="'), _replaced(F.col("role"), _ROLE_ENTITIES), F.lit('">'))
     pieces = F.concat(
         F.array(_piece("marker", opening)),
         F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part)),
         F.array(_piece("marker", F.lit("</turn>\n"))),
     )
-    # Unnumbered turns form the last stretch.
-    stretch = F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(2**63 - 1))
-    in_stretch = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "parts")
-    numbered = (
-        turns.select("conv_id", "turn", role.alias("role"), "parts", stretch.alias("stretch"))
-        .withColumn("nth", F.row_number().over(in_stretch) - 1)
-        .withColumn("part", F.floor(F.col("nth") / turns_per_segment))
-    )
-    keys = ["conv_id", "stretch", "part"]
-    flat = numbered.select(*keys, "nth", "role", F.posexplode(pieces).alias("place", "piece"))
-
-    def count(encoder: Encoder, texts: pa.Array) -> pa.Array:
-        return pa.array([encoder.count(encoder.split(text)) for text in texts.to_pylist()])
-
-    encoded = encoder_udf(turns.sparkSession, vocabulary, "long", count)("content")
-    so_far = Window.partitionBy(keys).orderBy("nth", "place")
+    nth = F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy(*map(ascending, _TURN_ORDER)))
+    numbered = _with_segments(turns, turns_per_segment).withColumn("nth", nth)
+    flat = numbered.select("*", F.posexplode(pieces).alias("place", "piece"))
+    so_far = Window.partitionBy(*_SEGMENT).orderBy("nth", "place")
     placed = (
-        flat.select(*keys, "nth", "role", "place", "piece.*")
+        flat.select(*_SEGMENT, "whole", "nth", "role", "place", "piece.*")
         .withColumn("length", F.length("content").cast("long"))
         .withColumn("start", F.sum("length").over(so_far) - F.col("length"))
-        .withColumn("encoded", encoded)
     )
 
     def in_order(where: Column, *fields: str) -> Column:
         return F.sort_array(F.collect_list(F.when(where, F.struct("start", *fields))))
 
-    is_filled = F.col("length") > 0
+    is_filled, is_media = F.col("length") > 0, F.col("kind").isin(*MEDIA)
     is_learned = is_filled & (F.col("kind") == "text") & (F.col("role") == loss_role)
-    segments = placed.groupBy(keys).agg(
+    segments = placed.groupBy(*_SEGMENT).agg(
+        F.bool_and("whole").alias("whole"),
         F.count_if(F.col("place") == 0).alias("n_turns"),
         F.array_join(in_order(is_filled, "content")["content"], "").alias("formatted"),
         in_order(is_learned, "length").alias("loss_spans"),
-        in_order(F.col("kind").isin(*MEDIA), "kind", "uri", "n_tokens").alias("attachments"),
+        in_order(is_media, "kind", "uri", "n_tokens").alias("attachments"),
         F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("media_tokens"),
-        F.sum(F.coalesce("n_tokens", "encoded")).alias("n_tokens"),
+        F.collect_list(F.when(~is_media, F.col("content"))).alias("texts"),
     )
-    segment = F.struct("stretch", "part").alias("segment")
-    return segments.select("conv_id", segment, *segments.columns[len(keys) :])
+    # Python comes last: Spark forgets the partitioning behind it, and would shuffle again.
+    text_tokens = encoder_udf(turns.sparkSession, vocabulary, "long", _count_tokens)("texts")
+    return segments.withColumn("n_tokens", F.col("media_tokens") + text_tokens).drop("texts")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -178,6 +172,38 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, text), "")
 
 
+def _with_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``whole`` and ``segment`` (stretch, part), which at most ``size`` turns share.
+
+    A long conversation is cut into stretches of turn numbers, which needs no sort. Only a stretch
+    that repeated or missing numbers overfill is sorted, over many tasks, and cut into parts.
+    """
+
+    def overfull(rows: DataFrame, *keys: str) -> DataFrame:
+        return stage(rows.groupBy(*keys).count().where(F.col("count") > size))
+
+    fits = F.col("count").isNull()
+    # Unnumbered turns form the last stretch.
+    by_number = F.coalesce(F.floor(F.col("turn") / size), F.lit(2**63 - 1))
+    stretch = F.when(fits, 0).otherwise(by_number).alias("stretch")
+    segment = F.struct(stretch, F.lit(0).cast("long").alias("part"))
+    sized = attach(turns, overfull(turns, "conv_id"), ["conv_id"], "count", "left")
+    placed = sized.withColumns({"whole": fits, "segment": segment}).drop("count")
+    crowded = overfull(placed.where("NOT whole"), *_SEGMENT)
+    if crowded.isEmpty():
+        return placed
+    marked = attach(placed, crowded, _SEGMENT, "count", "left")
+    tied = number_rows(stage(marked.where(~fits)), ["conv_id", *_TURN_ORDER])
+    part = F.expr(f"(row_no - 1) DIV {size}")
+    cut = tied.withColumn("segment", F.col("segment").withField("part", part))
+    return marked.where(fits).select(placed.columns).union(cut.select(placed.columns))
+
+
+def _count_tokens(encoder: Encoder, rows: pa.Array) -> pa.Array:
+    counts = (map(encoder.count, map(encoder.split, texts)) for texts in rows.to_pylist())
+    return pa.array(map(sum, counts), pa.int64())
+
+
 def _piece(
     kind: str, content: Column, uri: Column | None = None, tokens: Column | None = None
 ) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from casewright.llm.chat import read_loss_text, read_turns
 from casewright.llm.tasks import ship_package, slices
+from casewright.sources.workspace import stage
 
 _REPORT = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
@@ -25,25 +26,30 @@ def audit_chats(segments: DataFrame) -> DataFrame:
     """One row per conversation, read back from the output of ``format_chats`` alone.
 
     ``turns_sha256`` digests role, line break, text and line break of each turn, and ``loss_sha256``
-    the text under the loss mask. A digest must see its bytes in order, so the segments of a
-    conversation stream through one task, which holds only a few of them at a time.
+    the text under the loss mask. A conversation of one segment is digested where it lies. A digest
+    must see its bytes in order, so the segments of a longer one stream through one task, which
+    holds only a few of them at a time.
     """
     formatted = F.col("formatted")
     read = segments.withColumns(
         {"turns": read_turns(formatted), "loss": read_loss_text(formatted, F.col("loss_spans"))}
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parts = read.select(
-        "conv_id",
-        "segment",
-        F.array_join(lines, "").alias("turns"),
-        "loss",
-        F.size("turns").alias("n_turns"),
-        F.length("loss").alias("loss_chars"),
-        F.length(formatted).alias("formatted_chars"),
-        F.size("attachments").alias("n_attachments"),
-        "media_tokens",
-        "n_tokens",
+    texts = {"turns": F.array_join(lines, ""), "loss": F.col("loss")}
+    parts = stage(
+        read.select(
+            "conv_id",
+            "segment",
+            "whole",
+            *(F.sha2(text, 256).alias(f"{name}_sha256") for name, text in texts.items()),
+            *(F.when(~F.col("whole"), text).alias(name) for name, text in texts.items()),
+            F.size("turns").alias("n_turns"),
+            F.length("loss").alias("loss_chars"),
+            F.length(formatted).alias("formatted_chars"),
+            F.size("attachments").alias("n_attachments"),
+            "media_tokens",
+            "n_tokens",
+        )
     )
     schema = to_arrow_schema(StructType.fromDDL(_REPORT))
 
@@ -53,8 +59,8 @@ def audit_chats(segments: DataFrame) -> DataFrame:
         return (pa.RecordBatch.from_pylist(some, schema) for some in batched(reports, 4_096))
 
     ship_package(segments.sparkSession)
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return ordered.mapInArrow(digest, _REPORT)
+    cut = parts.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return cut.mapInArrow(digest, _REPORT).union(parts.where("whole").select(schema.names))
 
 
 def _report(conv_id: int | None, segments: Iterable[dict]) -> dict:

@@ -15,7 +15,8 @@ from casewright.llm.chat import (
 )
 from casewright.llm.chat_audit import audit_chats
 from casewright.sources.tables import local_table
-from tests.helpers import assert_rows
+from casewright.sources.workspace import stage
+from tests.helpers import assert_rows, setting
 from tests.llm.corpus import ODD_TEXTS, sha256, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string"
@@ -117,5 +118,31 @@ def test_an_endless_conversation_is_cut_into_bounded_segments(spark, vocabulary)
     assert audit_chats(segments).first()[:5] == digests(1, [turn[1:] for turn in turns])
 
 
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark, vocabulary):
+    rows = [(1, turn, "user", str(turn)) for turn in (None, 10**12, -5, 511, 512)]
+    (chat,) = format_chats(text_turns(spark, rows), vocabulary).collect()
+    ordered = (f'<turn role="user">{turn}</turn>\n' for turn in (-5, 511, 512, 10**12, None))
+    assert chat.whole and chat.formatted == "".join(ordered)
+
+
+def test_texts_are_shuffled_once(spark, vocabulary, capsys):
+    turns = stage(text_turns(spark, [(1, 0, "user", "hello"), (2, 0, "user", "again")]))
+    format_chats(turns, vocabulary).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_turns_that_share_one_number_are_cut_over_many_tasks(spark, vocabulary, as_if_large):
+    turns = [("assistant", f"line {max(n, 5_000):05d}") for n in range(12_000)]
+    rows = [(1, 0, *turn) for turn in reversed(turns)] + [(2, 0, "user", "hello")]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        segments = format_chats(text_turns(spark, rows), vocabulary, turns_per_segment=64)
+        segments = stage(segments.withColumn("task", F.spark_partition_id()))
+    loads = [load for _, load in segments.groupBy("task").sum("n_turns").collect()]
+    assert max(loads) < len(rows) / 4 and segments.agg(F.max("n_turns")).first()[0] == 64
+    found = audit_chats(segments)
+    expected = [digests(1, turns), digests(2, [("user", "hello")])]
+    assert_rows(found.select(found.columns[:5]), expected)
+
+
 def test_an_empty_table_stays_empty(spark, vocabulary):
     assert audit_chats(format_chats(text_turns(spark, []), vocabulary)).collect() == []
