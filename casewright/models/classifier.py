@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casewright.functions.columns import column
 from casewright.models.bayes import BayesScorer
+from casewright.models.cells import with_stand_ins
 from casewright.models.linear import LinearScorer
 from casewright.models.preparation import Preparation
 from casewright.models.settings import (
@@ -19,11 +20,13 @@ from casewright.models.settings import (
     SUPPORT_VECTORS,
     Settings,
 )
-from casewright.models.training_set import Problem, TrainingSet, collapse, training_set
+from casewright.models.training_set import WEIGHT, Problem, TrainingSet, collapse, training_set
 from casewright.models.trees import ForestScorer, TreeScorer
 from casewright.operators.evaluation import as_outcomes
 from casewright.session import map_together
 from casewright.sources.files import Files
+from casewright.sources.tables import spread
+from casewright.sources.workspace import stage
 
 _SCORERS = {
     DECISION_TREE: TreeScorer,
@@ -131,15 +134,25 @@ def train_many(
 
 
 def outcomes(models: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
-    """What models of one problem predict for the labelled ``rows``, scored where they are read.
+    """What models of one problem predict for the labelled ``rows``.
 
     The label travels with its row, so nothing is joined and repeated ids count once per row. Each
     model scores in a branch of its own: chained in one projection, they would make generated code
-    too long for the JVM to compile, which is several times slower.
+    too long for the JVM to compile, which is several times slower. Rows that none of the trees and
+    forests tells apart are scored once for them, and counted in ``n_cases``.
     """
     problem = next(iter(models.values())).problem
-    rows = problem.labelled(rows)
-    branches = [as_outcomes(m.predict(rows), name, problem.target) for name, m in models.items()]
+    rows = problem.labelled(rows).select(*map(column, [*problem.predictors, problem.target]))
+    trees = {name: m for name, m in models.items() if isinstance(m.scorer, TreeScorer)}
+    others = {name: m for name, m in models.items() if name not in trees}
+    if len(others) > 1:
+        rows = stage(rows)
+    branches = [as_outcomes(m.predict(rows), name, problem.target) for name, m in others.items()]
+    if trees:
+        splits = [m.scorer.thresholds() for m in trees.values()]
+        cells = spread(collapse(with_stand_ins(rows, splits), problem))
+        for name, model in trees.items():
+            branches.append(as_outcomes(model.predict(cells), name, problem.target, WEIGHT))
     return reduce(DataFrame.union, branches)
 
 

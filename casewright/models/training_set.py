@@ -1,9 +1,10 @@
 """The classification problem, and its rows in the form that all five algorithms learn from."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from casewright.functions.arithmetic import sum_if
 from casewright.functions.columns import OTHER, column, kind_of
 from casewright.models.preparation import Preparation
 from casewright.operators.copies import repeat_rows
-from casewright.session import cached, run_together
+from casewright.session import Result, cached, run_together
 from casewright.sources.tables import collect_at_most
 from casewright.sources.workspace import stage
 
@@ -67,9 +68,27 @@ class Problem:
         return F.coalesce(*matches)
 
 
+class SharedWork(ExitStack):
+    """What models that train side by side derive from the same rows, held until all are done."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._results, self._lock = {}, Lock()
+
+    def once(self, key: Hashable, work: Callable[[], Result]) -> Result:
+        """The result of ``work``, which only the first caller with this ``key`` runs."""
+        with self._lock:
+            if key not in self._results:
+                self._results[key] = work()
+            return self._results[key]
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` holds each distinct combination of raw predictors and class index once, weighted."""
+    """``rows`` holds each distinct combination of raw predictors and class index once, weighted.
+
+    They are dealt and cached when first read. Work that only sums them can read ``undealt``.
+    """
 
     problem: Problem
     label_type: str
@@ -77,6 +96,8 @@ class TrainingSet:
     rows: DataFrame
     n_distinct: int
     class_counts: tuple[int, ...]
+    undealt: DataFrame
+    shared: SharedWork
 
     @property
     def n_rows(self) -> int:
@@ -127,8 +148,10 @@ def training_set(weighted: DataFrame, problem: Problem) -> Iterator[TrainingSet]
         labelled.agg(F.count("*"), *per_class).collect,
     )
     label_type = weighted.select(column(problem.target)).schema[0].dataType.simpleString()
-    with cached(deal(labelled, n_distinct)) as rows:
-        yield TrainingSet(problem, label_type, preparation, rows, n_distinct, tuple(counts))
+    with cached(deal(labelled, n_distinct)) as rows, SharedWork() as shared:
+        yield TrainingSet(
+            problem, label_type, preparation, rows, n_distinct, tuple(counts), labelled, shared
+        )
 
 
 def deal(rows: DataFrame, max_rows: int) -> DataFrame:

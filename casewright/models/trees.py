@@ -1,10 +1,11 @@
-"""Decision trees and random forests, grown by MLlib from the cases as they are.
+"""Decision trees and random forests, as MLlib models that learn from every case.
 
 A text predictor enters as each category's share of a class. With two classes, the best subset of
 categories is always a range of that share (Breiman and others, 1984), so one method serves three
 categories or three million.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
@@ -21,17 +22,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.arithmetic import sum_if
+from casewright.models.cells import Thresholds, count_cells, find_thresholds
+from casewright.models.growing import grow
 from casewright.models.preparation import Preparation
 from casewright.models.settings import Settings
 from casewright.models.training_set import LABEL, WEIGHT, TrainingSet, one_row_per_case
+from casewright.models.tree_files import write_trees
 from casewright.operators.counts import stack
 from casewright.operators.lookup import Lookup
 from casewright.session import cached
 from casewright.sources.files import Files
-from casewright.sources.workspace import stage
+from casewright.sources.workspace import scratch_folder, stage
 
 SEED = 42
 
+# MLlib keeps a count per case and tree, and visits each on every level. More cases than this are
+# counted into cells first, and grown from those by the same rules.
+MAX_UNCOUNTED_CASES = 500_000
+
 
 @dataclass(frozen=True)
 class TreeInputs:
@@ -50,7 +58,7 @@ class TreeInputs:
         texts = {name: preparation.fills.filled(name) for name in preparation.texts}
         shares = [sum_if(F.col(LABEL) == index, WEIGHT) / F.sum(WEIGHT) for index in classes]
         entries = (
-            stack(data.rows, texts, keep=[LABEL, WEIGHT])
+            stack(data.undealt, texts, keep=[LABEL, WEIGHT])
             .dropna()
             .groupBy("column_name", F.col("value").alias("key"))
             .agg(F.array(shares).alias("value"), F.sum(WEIGHT).alias("n_rows"))
@@ -98,7 +106,7 @@ class TreeScorer:
     def fit(cls, data: TrainingSet, settings: Settings) -> Self:
         """MLlib draws rows for its bootstrap and its thresholds, so it gets one row per case."""
         label, _ = data.label_and_weight()
-        inputs = TreeInputs.learn(data)
+        inputs = data.shared.once("tree inputs", lambda: TreeInputs.learn(data))
         learner = cls._learner(
             settings,
             featuresCol="_features",
@@ -111,14 +119,39 @@ class TreeScorer:
             maxBins=settings.max_bins,
             seed=SEED,
         )
-        weighted = inputs.attach(data.rows).select(*inputs.columns, LABEL, WEIGHT)
-        with cached(one_row_per_case(weighted, data.n_rows, settings.max_cases)) as cases:
-            return cls(inputs, learner.fit(inputs.assemble(cases).select("_features", label)))
+        weighted = inputs.attach(data.undealt).select(*inputs.columns, LABEL, WEIGHT)
+        cases = one_row_per_case(weighted, data.n_rows, settings.max_cases)
+        n_cases = min(data.n_rows, settings.max_cases or data.n_rows)
+        if n_cases <= MAX_UNCOUNTED_CASES:
+            with cached(cases):
+                return cls(inputs, learner.fit(inputs.assemble(cases).select("_features", label)))
+
+        def count() -> tuple[Thresholds, DataFrame]:
+            rows = weighted if n_cases == data.n_rows else cases.withColumn(WEIGHT, F.lit(1))
+            found = find_thresholds(rows, inputs.columns, settings.max_bins)
+            return found, data.shared.enter_context(cached(count_cells(rows, found)))
+
+        thresholds, cells = data.shared.once(("cells", settings.max_bins, n_cases), count)
+        roots = grow(cells, len(data.class_counts), settings, SEED)
+        spark, folder = cells.sparkSession, scratch_folder(cells.sparkSession)
+        write_trees(spark, folder, roots, list(thresholds.values()), learner)
+        Files(spark, folder).remove_at_exit(folder)
+        return cls(inputs, cls.model_class.read().session(spark).load(folder))
 
     @property
     def preparation(self) -> Preparation:
         return self.inputs.preparation
 
+    def thresholds(self) -> dict[str, set[float]]:
+        """The values at which some node splits each numeric predictor."""
+        features, found = self.inputs.features, {name: set() for name in self.preparation.numbers}
+        # The listing is one call to the JVM, where walking the nodes takes several for each.
+        for position, value in re.findall(r"\(feature (\d+) <= (.+)\)", self.model.toDebugString):
+            name, share_of = features[int(position)]
+            if share_of is None:
+                found[name].add(float(value))
+        return found
+
     def probabilities(self, rows: DataFrame, output: str) -> DataFrame:
         scored = self.model.transform(self.inputs.assemble(self.inputs.attach(rows)))
         return scored.withColumn(output, vector_to_array(F.col("_probability")))

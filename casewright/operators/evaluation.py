@@ -50,13 +50,18 @@ def match_labels(
     return best.join(count_labels(cases, id_col, target, segments), id_col)
 
 
-def as_outcomes(scored: DataFrame, model_name: str, target: str) -> DataFrame:
-    """Outcomes from rows that hold both their label and one model's ``predicted_value``."""
+def as_outcomes(
+    scored: DataFrame, model_name: str, target: str, weight: str | None = None
+) -> DataFrame:
+    """Outcomes from rows that hold both their label and one model's ``predicted_value``.
+
+    With ``weight``, a row counts as often as that column says.
+    """
     return scored.select(
         F.lit(model_name).alias("model_name"),
         column(target).alias(ACTUAL),
         F.col("predicted_value").alias(PREDICTED),
-        F.lit(1).alias("n_cases"),
+        (column(weight) if weight else F.lit(1)).alias("n_cases"),
     )
 
 
