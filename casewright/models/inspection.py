@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casewright.functions.arithmetic import sum_if
 from casewright.functions.columns import column
 from casewright.functions.literals import literal
+from casewright.models.cells import with_stand_ins
 from casewright.models.classifier import Classifier
 from casewright.models.training_set import WEIGHT, collapse
 from casewright.operators.counts import value_counts
@@ -166,9 +167,11 @@ def predictor_importance(forest: Classifier, rows: DataFrame) -> DataFrame:
     ``place``. That measure favours predictors with many values, so ``accuracy_loss`` gives a second
     opinion: how far accuracy on the labelled ``rows`` falls when the predictor is withheld and
     takes its fill throughout. A predictor that is low on both can be dropped.
+
+    Rows that the forest cannot tell apart are scored once, with their count as weight.
     """
     problem, names = forest.problem, forest.preparation.predictors
-    merged = collapse(problem.labelled(rows), problem)
+    merged = collapse(with_stand_ins(problem.labelled(rows), [forest.scorer.thresholds()]), problem)
     variants = merged.repartition(rows.sparkSession.sparkContext.defaultParallelism).withColumn(
         "_withheld", F.explode(F.lit([None, *names]))
     )
