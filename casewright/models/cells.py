@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Collection, Mapping, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -22,9 +22,14 @@ def find_thresholds(weighted: DataFrame, columns: Sequence[str], max_bins: int)
     They part all values where there are few, and otherwise lie nearest to the exact quantiles of
     the cases. Ranks are running totals within ranges of values, so no task sorts a whole column.
     """
+    stacked = weighted.select(F.posexplode(F.array(*columns)).alias("feature", "value"), WEIGHT)
+    return thresholds_of_values(stacked, columns, max_bins)
+
+
+def thresholds_of_values(stacked: DataFrame, columns: Sequence[str], max_bins: int) -> Thresholds:
+    """The same, from weighted rows of ``feature``, a position among the columns, and ``value``."""
     values = stage(
-        weighted.select(F.posexplode(F.array(*columns)).alias("feature", "value"), WEIGHT)
-        .groupBy("feature", "value")
+        stacked.groupBy("feature", "value")
         .agg(F.sum(WEIGHT).alias(WEIGHT))
         .repartitionByRange("feature", "value")
         .withColumn("range", F.spark_partition_id())
@@ -84,7 +89,16 @@ def with_stand_ins(rows: DataFrame, splits: Sequence[Mapping[str, Collection[flo
 
 
 def count_cells(weighted: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Each combination of bins and class index once, weighted by its cases."""
-    groups = with_bins(weighted, thresholds).groupBy(*thresholds, LABEL)
-    cells = stage(groups.agg(F.sum(WEIGHT).alias(WEIGHT)))
+    """Each combination of bins and class index once, weighted by its cases.
+
+    For the count, bins are packed into as few longs as hold them, which makes a short key.
+    """
+    bits = max(1, *(len(own).bit_length() for own in thresholds.values()))
+    keys, bins = [], []
+    for number, names in enumerate(batched(thresholds, 63 // bits)):
+        key, shifts = f"_key_{number}", {name: bits * place for place, name in enumerate(names)}
+        keys.append(sum(F.shiftleft(F.col(n).cast("long"), shifts[n]) for n in names).alias(key))
+        bins += [(F.shiftright(key, shifts[n]) % (1 << bits)).cast("int").alias(n) for n in names]
+    groups = with_bins(weighted, thresholds).groupBy(*keys, LABEL)
+    cells = stage(groups.agg(F.sum(WEIGHT).alias(WEIGHT)).select(*bins, LABEL, WEIGHT))
     return deal(cells, cells.count())

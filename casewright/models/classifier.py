@@ -1,6 +1,7 @@
 """A trained model that scores raw rows, whichever algorithm it came from."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -20,8 +21,15 @@ from casewright.models.settings import (
     SUPPORT_VECTORS,
     Settings,
 )
-from casewright.models.training_set import WEIGHT, Problem, TrainingSet, collapse, training_set
-from casewright.models.trees import ForestScorer, TreeScorer
+from casewright.models.training_set import (
+    WEIGHT,
+    Problem,
+    TrainingSet,
+    collapse,
+    training_set,
+    uncollapsed,
+)
+from casewright.models.trees import ForestScorer, TreeScorer, need_no_collapse
 from casewright.operators.evaluation import as_outcomes
 from casewright.session import map_together
 from casewright.sources.files import Files
@@ -120,7 +128,7 @@ class Classifier:
 
 def train(rows: DataFrame, problem: Problem, settings: Settings) -> Classifier:
     """Learn the fills and the preparation from ``rows``, and a model from the labelled ones."""
-    with training_set(collapse(rows, problem), problem) as data:
+    with _training_set(rows, problem, [settings]) as data:
         return Classifier.fit(data, settings)
 
 
@@ -128,7 +136,7 @@ def train_many(
     rows: DataFrame, problem: Problem, settings: Mapping[str, Settings]
 ) -> dict[str, Classifier]:
     """Train several models side by side. The rows are read and prepared once for all of them."""
-    with training_set(collapse(rows, problem), problem) as data:
+    with _training_set(rows, problem, settings.values()) as data:
         models = map_together(rows.sparkSession, partial(Classifier.fit, data), settings.values())
     return dict(zip(settings, models))
 
@@ -156,5 +164,14 @@ def outcomes(models: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, branches)
 
 
+def _training_set(
+    rows: DataFrame, problem: Problem, settings: Iterable[Settings]
+) -> AbstractContextManager[TrainingSet]:
+    """All cases, in the form that is cheaper for these models. Both forms give the same models."""
+    if need_no_collapse(rows, problem, settings):
+        return training_set(uncollapsed(rows, problem), problem, sum_values=True)
+    return training_set(collapse(rows, problem), problem)
+
+
 def _top_index(probabilities: str) -> Column:
     return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.binning import equal_width_bin
-from casewright.functions.columns import NUMERIC, OTHER, TEXT, as_number, column, columns_of_kind
+from casewright.functions.columns import column
 from casewright.functions.literals import literal
-from casewright.operators.counts import most_frequent, value_counts
+from casewright.models.tally import Tally
+from casewright.operators.counts import most_frequent, name_positions
 from casewright.operators.impute import Fills
 from casewright.operators.lookup import INLINE_ENTRIES, Lookup
 from casewright.operators.ordering import number_rows
@@ -65,13 +66,15 @@ class Preparation:
         inline_entries: int = INLINE_ENTRIES,
     ) -> "Preparation":
         """Learn from all ``rows``. With ``weight``, a row counts as often as that column says."""
-        chosen = rows.select([column(name) for name in predictors])
-        if unusable := columns_of_kind(chosen, OTHER):
-            raise TypeError(f"predictors must be numbers or text: {', '.join(unusable)}")
+        return cls.from_tally(Tally.of(rows, predictors, weight), inline_entries)
+
+    @classmethod
+    def from_tally(cls, tally: Tally, inline_entries: int = INLINE_ENTRIES) -> "Preparation":
+        """The same, from the values of the predictors."""
         numbers, (texts, categories) = run_together(
-            rows.sparkSession,
-            lambda: _learn_numbers(rows, columns_of_kind(chosen, NUMERIC), weight),
-            lambda: _learn_texts(rows, columns_of_kind(chosen, TEXT), weight, inline_entries),
+            tally.numbers.sparkSession,
+            lambda: _learn_numbers(tally.numbers, tally.number_names),
+            lambda: _learn_texts(tally.texts, tally.text_names, inline_entries),
         )
         return cls(numbers, texts, Lookup(categories, inline_entries))
 
@@ -159,14 +162,10 @@ class Preparation:
         return rows.select(column(id_col), *(self.bin(n).alias(f"{n}_bin") for n in self.numbers))
 
 
-def _learn_numbers(
-    rows: DataFrame, names: Sequence[str], weight: str | None
-) -> dict[str, NumberStats]:
+def _learn_numbers(cells: DataFrame, names: Sequence[str]) -> dict[str, NumberStats]:
     if not names:
         return {}
-    stacked = F.posexplode(F.array([as_number(name) for name in names])).alias("position", "value")
-    cells = rows.select((F.col(weight) if weight else F.lit(1)).alias("times"), stacked)
-    times, value = F.col("times"), F.col("value")
+    times, value = F.col("n_rows"), F.col("value")
     mean = F.sum(times * value) / F.sum(F.when(value.isNotNull(), times))
     # The weighted sum of squared distances from the mean, in one pass and without subtracting large
     # squares. Filled values sit on the mean, so they add to the count only.
@@ -180,12 +179,13 @@ def _learn_numbers(
 
 
 def _learn_texts(
-    rows: DataFrame, names: Sequence[str], weight: str | None, inline_entries: int
+    cells: DataFrame, names: Sequence[str], inline_entries: int
 ) -> tuple[dict[str, TextStats], DataFrame]:
-    counts = value_counts(rows, names, weight)
+    present = cells.dropna(subset="value").groupBy("position", "value")
+    counts = name_positions(present.agg(F.sum("n_rows").alias("n_rows")), names)
     fetched = counts.limit(inline_entries + 1).collect()
     if len(fetched) <= inline_entries:
-        return _number_few(rows.sparkSession, fetched, names)
+        return _number_few(cells.sparkSession, fetched, names)
     return _number_many(stage(counts), names)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casewright.functions.arithmetic import sum_if
 from casewright.functions.columns import OTHER, column, kind_of
 from casewright.models.preparation import Preparation
+from casewright.models.tally import Tally
 from casewright.operators.copies import repeat_rows
 from casewright.session import Result, cached, run_together
 from casewright.sources.tables import collect_at_most
@@ -19,6 +20,8 @@ from casewright.sources.workspace import stage
 
 LABEL, WEIGHT = "_label", "_weight"
 
+_PROBED_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -85,9 +88,10 @@ class SharedWork(ExitStack):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` holds each distinct combination of raw predictors and class index once, weighted.
+    """``rows`` holds the raw predictors and class index of the labelled cases, weighted.
 
-    They are dealt and cached when first read. Work that only sums them can read ``undealt``.
+    They are dealt and cached when first read. Work that only sums them can read ``undealt``, and
+    work that takes one predictor at a time can read their ``tally``, which has the class index too.
     """
 
     problem: Problem
@@ -97,6 +101,7 @@ class TrainingSet:
     n_distinct: int
     class_counts: tuple[int, ...]
     undealt: DataFrame
+    tally: Tally
     shared: SharedWork
 
     @property
@@ -135,22 +140,54 @@ def collapse(rows: DataFrame, problem: Problem, keep: Sequence[Column] = ()) ->
     return stage(groups.agg(F.count("*").alias(WEIGHT)))
 
 
+def is_large_and_varied(rows: DataFrame, problem: Problem, n_cases: int) -> bool:
+    """Whether over ``n_cases`` rows are labelled, and collapsing the first would not halve them."""
+    labelled = problem.labelled(rows)
+    first = labelled.select(F.xxhash64(*map(column, problem.predictors))).take(_PROBED_ROWS)
+    if 2 * len(set(first)) <= _PROBED_ROWS:
+        return False
+    return bool(labelled.select(F.lit(1)).offset(n_cases).take(1))
+
+
+def uncollapsed(rows: DataFrame, problem: Problem) -> DataFrame:
+    """The columns of ``collapse``, also staged, but with a row per case and so without a shuffle."""
+    cases = stage(rows.select(*map(column, [*problem.predictors, problem.target])))
+    return cases.withColumn(WEIGHT, F.lit(1).cast("long"))
+
+
 @contextmanager
-def training_set(weighted: DataFrame, problem: Problem) -> Iterator[TrainingSet]:
-    """Learn the preparation from all collapsed rows, and hold the labelled ones for many passes."""
+def training_set(
+    weighted: DataFrame, problem: Problem, sum_values: bool = False
+) -> Iterator[TrainingSet]:
+    """Learn the preparation from all weighted rows, and hold the labelled ones for many passes.
+
+    ``sum_values`` counts each predictor's values once for all who need them. That pays where the
+    rows are many.
+    """
     predictors = [column(name) for name in problem.predictors]
     label = problem.class_index().alias(LABEL)
     labelled = problem.labelled(weighted).select(*predictors, label, WEIGHT)
     per_class = [sum_if(F.col(LABEL) == index, WEIGHT) for index in range(len(problem.classes))]
+    tally = Tally.of(weighted, problem.predictors, WEIGHT, keep=[label])
+    if sum_values:
+        tally = tally.summed()
     preparation, ((n_distinct, *counts),) = run_together(
         weighted.sparkSession,
-        lambda: Preparation.learn(weighted, problem.predictors, WEIGHT),
+        lambda: Preparation.from_tally(tally),
         labelled.agg(F.count("*"), *per_class).collect,
     )
     label_type = weighted.select(column(problem.target)).schema[0].dataType.simpleString()
     with cached(deal(labelled, n_distinct)) as rows, SharedWork() as shared:
         yield TrainingSet(
-            problem, label_type, preparation, rows, n_distinct, tuple(counts), labelled, shared
+            problem,
+            label_type,
+            preparation,
+            rows,
+            n_distinct,
+            tuple(counts),
+            labelled,
+            tally.where(F.col(LABEL).isNotNull()),
+            shared,
         )
 
 

@@ -6,7 +6,7 @@ categories or three million.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -22,13 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.arithmetic import sum_if
-from casewright.models.cells import Thresholds, count_cells, find_thresholds
+from casewright.functions.literals import literal
+from casewright.models.cells import Thresholds, count_cells, find_thresholds, thresholds_of_values
 from casewright.models.growing import grow
 from casewright.models.preparation import Preparation
-from casewright.models.settings import Settings
-from casewright.models.training_set import LABEL, WEIGHT, TrainingSet, one_row_per_case
+from casewright.models.settings import DECISION_TREE, RANDOM_FOREST, Settings
+from casewright.models.tally import Tally
+from casewright.models.training_set import (
+    LABEL,
+    WEIGHT,
+    Problem,
+    TrainingSet,
+    is_large_and_varied,
+    one_row_per_case,
+)
 from casewright.models.tree_files import write_trees
-from casewright.operators.counts import stack
+from casewright.operators.counts import name_positions
 from casewright.operators.lookup import Lookup
 from casewright.session import cached
 from casewright.sources.files import Files
@@ -41,6 +50,18 @@ SEED = 42
 MAX_UNCOUNTED_CASES = 500_000
 
 
+def need_no_collapse(rows: DataFrame, problem: Problem, settings: Iterable[Settings]) -> bool:
+    """Whether all these models grow from the cells of all cases, and few of the cases are equal.
+
+    Cells merge cases anyway, so shuffling these by their raw values first would gain nothing.
+    """
+    are_trees = all(
+        own.algorithm in (DECISION_TREE, RANDOM_FOREST) and own.max_cases is None
+        for own in settings
+    )
+    return are_trees and is_large_and_varied(rows, problem, MAX_UNCOUNTED_CASES)
+
+
 @dataclass(frozen=True)
 class TreeInputs:
     """What a tree sees of a row: the filled numbers, then the class shares of its categories.
@@ -55,13 +76,14 @@ class TreeInputs:
     @classmethod
     def learn(cls, data: TrainingSet) -> "TreeInputs":
         preparation, classes = data.preparation, range(len(data.class_counts))
-        texts = {name: preparation.fills.filled(name) for name in preparation.texts}
-        shares = [sum_if(F.col(LABEL) == index, WEIGHT) / F.sum(WEIGHT) for index in classes]
+        modes = literal([stats.mode for stats in preparation.texts.values()], "array<string>")
+        filled = data.tally.texts.withColumn("value", F.coalesce("value", modes[F.col("position")]))
+        shares = [sum_if(F.col(LABEL) == index, "n_rows") / F.sum("n_rows") for index in classes]
         entries = (
-            stack(data.undealt, texts, keep=[LABEL, WEIGHT])
+            name_positions(filled, data.tally.text_names)
             .dropna()
             .groupBy("column_name", F.col("value").alias("key"))
-            .agg(F.array(shares).alias("value"), F.sum(WEIGHT).alias("n_rows"))
+            .agg(F.array(shares).alias("value"), F.sum("n_rows").alias("n_rows"))
         )
         overall = [count / data.n_rows for count in data.class_counts]
         return cls(preparation, Lookup(stage(entries)), overall)
@@ -90,6 +112,21 @@ class TreeInputs:
         ]
         return self.shares.attach(rows, wanted).withColumns(dict(zip(self.columns, values)))
 
+    def values(self, tally: Tally) -> DataFrame:
+        """Weighted ``feature, value`` rows: the inputs that ``attach`` gives the training cases."""
+        numbers, texts = self.preparation.numbers, self.preparation.texts
+        means = literal([stats.mean or 0.0 for stats in numbers.values()], "array<double>")
+        filled = F.coalesce("value", means[F.col("position")])
+        predictors = [name for name, _ in self.features]
+        first = literal({name: predictors.index(name) for name in texts}, "map<string,int>")
+        used = F.slice("value", 2, 1) if len(self.overall) == 2 else F.col("value")
+        shares = self.shares.entries.select("column_name", "n_rows", F.posexplode(used))
+        return (
+            tally.numbers.select("position", filled, "n_rows")
+            .union(shares.select(first[F.col("column_name")] + F.col("pos"), "col", "n_rows"))
+            .toDF("feature", "value", WEIGHT)
+        )
+
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add those columns as the vector ``_features``."""
         return VectorAssembler(inputCols=self.columns, outputCol="_features").transform(rows)
@@ -127,8 +164,12 @@ class TreeScorer:
                 return cls(inputs, learner.fit(inputs.assemble(cases).select("_features", label)))
 
         def count() -> tuple[Thresholds, DataFrame]:
-            rows = weighted if n_cases == data.n_rows else cases.withColumn(WEIGHT, F.lit(1))
-            found = find_thresholds(rows, inputs.columns, settings.max_bins)
+            if n_cases == data.n_rows:
+                rows, values = weighted, inputs.values(data.tally)
+                found = thresholds_of_values(values, inputs.columns, settings.max_bins)
+            else:
+                rows = cases.withColumn(WEIGHT, F.lit(1))
+                found = find_thresholds(rows, inputs.columns, settings.max_bins)
             return found, data.shared.enter_context(cached(count_cells(rows, found)))
 
         thresholds, cells = data.shared.once(("cells", settings.max_bins, n_cases), count)

@@ -149,8 +149,12 @@ def retrain_and_promote_model(
             ModelCatalog(workspace).store(train_many(SPLIT.build(passengers), SURVIVAL, settings))
 
     def grow_table() -> None:
-        workspace.replace("cases", passengers)
-        workspace.append("cases", load_delivery(data_dir, "labelled", workspace))
+        _, delivered = run_together(
+            spark,
+            lambda: workspace.replace("cases", passengers),
+            lambda: load_delivery(data_dir, "labelled", workspace),
+        )
+        workspace.append("cases", delivered)
 
     run_together(spark, ensure_incumbent, grow_table)
     experiment = Experiment(workspace.read("cases"), SURVIVAL, workspace, SPLIT)
