@@ -94,10 +94,14 @@ class Classifier:
         ``is_likeliest`` marks exactly one score per row, so that rows can be counted and decided
         from the scores even where ids repeat or are missing.
         """
-        per_class = self.probabilities(rows, "_shares").select(
+        return self.class_scores(self.probabilities(rows, "_shares"), "_shares")
+
+    def class_scores(self, scored: DataFrame, probabilities: str) -> DataFrame:
+        """The scores of ``apply``, for rows that have their array of ``probabilities`` already."""
+        per_class = scored.select(
             column(self.problem.id_col),
-            _top_index("_shares").alias("_top"),
-            F.posexplode_outer("_shares").alias("_index", "probability"),
+            _top_index(probabilities).alias("_top"),
+            F.posexplode_outer(probabilities).alias("_index", "probability"),
         )
         return per_class.select(
             column(self.problem.id_col),

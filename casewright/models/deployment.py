@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from casewright.functions.columns import column, quoted
 from casewright.models.catalog import ModelCatalog
-from casewright.models.classifier import Classifier
 from casewright.models.training_set import Problem
 from casewright.operators.loading import SOURCE_FILE, load_table
 from casewright.operators.scores import THRESHOLD, count_uncovered
@@ -36,7 +35,8 @@ class Export:
 
 def store_scores(new_cases: DataFrame, workspace: Workspace, model_name: str) -> DataFrame:
     """Apply a stored model to raw cases, into the table ``scores``, which is returned."""
-    return _store_scores(new_cases, workspace, ModelCatalog(workspace).load(model_name))
+    model = ModelCatalog(workspace).load(model_name)
+    return workspace.replace(SCORES, model.apply(spread(new_cases)))
 
 
 def export_predictions(
@@ -76,11 +76,14 @@ def score_delivery(
     model = ModelCatalog(workspace).load(model_name)
     lines = read_lines(workspace.spark, path)
     cases = load_table(lines, schema, workspace, DELIVERY, with_source_file=True)
-    _store_scores(cases, workspace, model)
+    # The model runs once, for both the stored scores and the returned records.
+    scored = model.probabilities(spread(cases))
+    scored = stage(scored.select(SOURCE_FILE, column(model.problem.id_col), "probabilities"))
+    workspace.replace(SCORES, model.class_scores(scored, "probabilities"))
     export_predictions(model.problem, workspace, export)
 
     is_decided = F.array_max("probabilities") > export.threshold
-    loaded = model.probabilities(cases).select(
+    loaded = scored.select(
         F.col(SOURCE_FILE).alias("file_name"),
         column(model.problem.id_col),
         "probabilities",
@@ -91,10 +94,6 @@ def score_delivery(
     return rejected.unionByName(loaded, allowMissingColumns=True)
 
 
-def _store_scores(new_cases: DataFrame, workspace: Workspace, model: Classifier) -> DataFrame:
-    return workspace.replace(SCORES, model.apply(spread(new_cases)))
-
-
 def _report_unscored(
     decided: DataFrame, kept: DataFrame, problem: Problem, workspace: Workspace
 ) -> None:

@@ -20,6 +20,9 @@ HEADER, SKIPPED, REJECTED, LOADED = "header", "skipped", "rejected", "loaded"
 _READ_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _OVERFLOW = "_overflow"
 
+_UNSPLITTABLE = (".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_LINES_PER_RUN = 1_000
+
 # The syntax of one field. All quantifiers are possessive, so matching takes linear time.
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _EMPTY_FIELD = r'(?:"")?+'
@@ -52,13 +55,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The rows are ``file_name, split_start, serial, line``. Within a split, ``serial`` rises by one
     per line. That places every line without counting the lines before it.
+
+    A compressed file is read whole by one task, and Spark packs the largest into the same task.
+    Where there are any, the lines are dealt out in short runs, so all cores share what follows.
     """
-    return spark.read.text(path, recursiveFileLookup=True).select(
+    text = spark.read.text(path, recursiveFileLookup=True)
+    lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
+    if not any(name.endswith(_UNSPLITTABLE) for name in text.inputFiles()):
+        return lines
+    return lines.repartition(F.col("serial") - F.col("serial") % _LINES_PER_RUN)
 
 
 def judge_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
